@@ -30,7 +30,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
@@ -41,7 +42,9 @@ def _utc_time(text: str) -> datetime:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Lists take several values, mappings a JSON object and times ISO text; empty text is None where allowed."""
-    kinds = typing.get_args(parameter.annotation) if isinstance(parameter.annotation, UnionType) else [parameter.annotation]
+    kinds = (
+        typing.get_args(parameter.annotation) if isinstance(parameter.annotation, UnionType) else [parameter.annotation]
+    )
     kind = typing.get_origin(kinds[0]) or kinds[0]
     parse = {Sequence: str, Mapping: json.loads, datetime: _utc_time}.get(kind, kind)
 

@@ -37,6 +37,15 @@ def holds_role(role: str) -> Column:
     return has_item("roles", role) | has_item("pending_roles", role)
 
 
+def primary_name(role: Column) -> Column:
+    return F.concat(F.lit("primary-"), role)
+
+
+def ranked_role(role: Column) -> Column:
+    """The name under which a node has a role: ``primary-<role>`` if it leads those that have it."""
+    return F.when(has_item("primary_roles", role), primary_name(role)).otherwise(role)
+
+
 def has_pending_roles() -> Column:
     return F.size(items("pending_roles")) > 0
 

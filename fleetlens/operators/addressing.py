@@ -24,7 +24,7 @@ from fleetlens.functions.scalars import is_true, non_empty, or_default
 from fleetlens.operators.intervals import gaps_between, join_containing
 from fleetlens.operators.lookups import cluster_nodes, keyed, with_admin_network
 from fleetlens.operators.ordering import number_rows, over_earlier_rows, running_sum
-from fleetlens.operators.rows import first_per_key, union_all, update_rows, with_computed
+from fleetlens.operators.rows import first_per_key, splittable, union_all, update_rows, with_computed
 from fleetlens.sources.staging import concurrently, stage
 
 # The networks in which every node of a group has an address.
@@ -89,19 +89,23 @@ def derive_pools(networks: DataFrame) -> DataFrame:
     return keyed(derived, "network_id", *dotted_ends("pool"), size, ip_text("gateway").alias("gateway"))
 
 
+def _reserved(networks: DataFrame) -> DataFrame:
+    """``(network_id, ip)`` of gateways and virtual addresses."""
+    return keyed(networks, "network_id", F.explode(F.array_append(or_empty("vips"), F.col("gateway"))).alias("ip"))
+
+
 def free_spans(networks: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(network_id, span)`` for each longest run of pool addresses that is not gateway, VIP or lease.
 
     What lies outside the pool is treated as taken too, which makes the free runs simply the gaps.
     """
-    pools = with_computed(keyed(networks, "network_id", "ip_ranges", "gateway", "vips"), pool=pool())
+    pools = with_computed(keyed(networks, "network_id", "ip_ranges"), pool=pool())
     # The outside starts below address 0 and ends above the last address, so every pool has a wall on both sides.
     outside = F.expr("""
         zip_with(array_prepend(pool.hi, -2L), array_append(pool.lo, 4294967297L),
                  (before, after) -> struct(before + 1 AS lo, after - 1 AS hi))""")
-    reserved = pools.select("network_id", F.explode(F.array_append(or_empty("vips"), F.col("gateway"))).alias("ip"))
     leased = nodes.select(F.inline("leases")).join(keyed(networks, "network_id"), "network_id", "left_semi")
-    used = with_computed(reserved.unionByName(leased), number=ip_number("ip")).where("number IS NOT NULL")
+    used = with_computed(_reserved(networks).unionByName(leased), number=ip_number("ip")).where("number IS NOT NULL")
     taken = used.select("network_id", span(F.col("number"), F.col("number")).alias("span"))
     return gaps_between(taken.union(pools.select("network_id", F.explode(outside))), ["network_id"])
 
@@ -129,7 +133,11 @@ def allocate_vips(clusters: DataFrame, nodes: DataFrame, networks: DataFrame, fr
     deployed_first = F.struct(~has_item("roles", CONTROLLER), "id")
     groups = (
         keyed(clusters.where(is_ha()), "cluster_id", "default_group_id")
-        .join(controllers.groupBy("cluster_id").agg(F.min_by("group_id", deployed_first).alias("home")), "cluster_id", "left")
+        .join(
+            controllers.groupBy("cluster_id").agg(F.min_by("group_id", deployed_first).alias("home")),
+            "cluster_id",
+            "left",
+        )
         .select("cluster_id", F.coalesce("home", "default_group_id").alias("group_id"))
     )
     return (
@@ -153,7 +161,9 @@ def allocate_node_addresses(nodes: DataFrame, clusters: DataFrame, networks: Dat
     A lease inside the pool is ``kept``. The n-th of the other nodes, by id, gets the n-th free address as
     ``new``, until the pool is ``exhausted``. In the admin network a node keeps the address it booted with.
     """
-    members = cluster_nodes(keyed(nodes, "node_id", "cluster_id", "group_id", "ip", "leases"), clusters, "default_group_id")
+    members = cluster_nodes(
+        keyed(nodes, "node_id", "cluster_id", "group_id", "ip", "leases"), clusters, "default_group_id"
+    )
     pools = keyed(networks.where(F.col("name").isin(*NODE_NETWORKS)), "network_id", "group_id", pool().alias("pool"))
     needs = stage(
         members.withColumn("group_id", F.coalesce("group_id", "default_group_id"))
@@ -161,7 +171,9 @@ def allocate_node_addresses(nodes: DataFrame, clusters: DataFrame, networks: Dat
         .select("node_id", "cluster_id", "network_id", _lowest_in_pool(leased_on("network_id")).alias("kept"))
     )
     admin = with_admin_network(members, networks).where("admin IS NOT NULL")
-    admin = with_computed(admin, network_id=F.col("admin.id"), kept=F.array_min(leased_on("admin.id")), new=ip_number("ip"))
+    admin = with_computed(
+        admin, network_id=F.col("admin.id"), kept=F.array_min(leased_on("admin.id")), new=ip_number("ip")
+    )
     parts = [needs.where("kept IS NOT NULL"), _serve_in_order(needs.where("kept IS NULL"), free), admin]
     return union_all(parts).select("node_id", "network_id", *_allocation("kept", "new"), "cluster_id")
 
@@ -173,8 +185,9 @@ def _serve_in_order(waiting: DataFrame, free: DataFrame) -> DataFrame:
         lambda: number_rows(waiting, ["network_id"], ["node_id"], "turn"),
         lambda: over_earlier_rows(free, ["network_id"], ["span.lo"], before=running_sum(span_size("span"))),
     )
+    demand = waiting.groupBy("network_id").agg(F.count("*").alias("demand"))
     offers = (
-        runs.join(waiting.groupBy("network_id").agg(F.count("*").alias("demand")), "network_id")
+        runs.join(splittable(demand, "network_id"), "network_id")
         .where("before < demand")
         .withColumn("last_turn", F.least(F.col("before") + span_size("span"), F.col("demand")))
         .withColumn("block", F.expr(f"explode(sequence(before + 1, last_turn, {_BLOCK}L))"))
@@ -191,6 +204,35 @@ def allocate_addresses(clusters: DataFrame, nodes: DataFrame, networks: DataFram
     return vips, stage(allocate_node_addresses(nodes, clusters, networks, free_after_vips(free, vips)))
 
 
+def mirrored_addresses(nodes: DataFrame, networks: DataFrame, vips: DataFrame, addresses: DataFrame) -> DataFrame:
+    """New node addresses with the last octet of the node's admin address, so that a machine is easy to recognise.
+
+    Nothing makes such an address usable, so each has a ``violation`` or null: ``no_admin_address``,
+    ``outside_pool``, ``in_use`` or ``collision`` with another node's mirrored address.
+    """
+    named = addresses.join(keyed(networks, "network_id", "name", pool().alias("pool")), "network_id")
+    octets = named.where(F.col("name") == ADMIN_NETWORK).selectExpr("node_id", "substring_index(ip, '.', -1) AS octet")
+    mirrored = (
+        named.where((F.col("name") != ADMIN_NETWORK) & (F.col("outcome") == "new"))
+        .join(octets, "node_id", "left")
+        .selectExpr("node_id", "network_id", "substring_index(ip, '.', 3) || '.' || octet AS ip", "pool")
+    )
+    holders = [_reserved(networks), nodes.select(F.inline("leases")), vips.select("network_id", "ip")]
+    claims = (
+        union_all([*holders, mirrored.select("network_id", "ip", "node_id")])
+        .groupBy("network_id", "ip")
+        .agg(F.count("node_id").alias("claims"), F.expr("bool_or(node_id IS NULL) AS in_use"))
+    )
+    violation = (
+        F.when(F.isnull("ip"), "no_admin_address")
+        .when(~within_any(ip_number("ip"), "pool"), "outside_pool")
+        .when(F.col("in_use"), "in_use")
+        .when(F.col("claims") > 1, "collision")
+    )
+    judged = mirrored.join(splittable(claims, "network_id", "ip"), ["network_id", "ip"], "left")
+    return judged.select("node_id", "network_id", "ip", violation.alias("violation"))
+
+
 def shortfalls(vips: DataFrame, addresses: DataFrame) -> DataFrame:
     """How many more addresses each exhausted network would need."""
     unserved = union_all([vips, addresses]).where("outcome = 'exhausted'")
@@ -227,13 +269,17 @@ def assign_groups(nodes: DataFrame, clusters: DataFrame, networks: DataFrame) ->
         "coalesce(group_id, subnet_group, default_group_id) AS group_id",
         "CASE WHEN group_id IS NOT NULL THEN 'kept' WHEN subnet_group IS NULL THEN 'default' ELSE 'subnet' END AS reason",
     )
-    return with_admin_network(placed, networks).selectExpr("node_id", "group_id", "reason", "admin.id AS admin_network_id")
+    return with_admin_network(placed, networks).selectExpr(
+        "node_id", "group_id", "reason", "admin.id AS admin_network_id"
+    )
 
 
 def cluster_endpoints(clusters: DataFrame, networks: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each cluster's public address and URLs: its virtual address if it is HA, else its first controller's."""
     public = networks.where("name = 'public'")
-    virtual = _with_stored_vip(public).where("vip IS NOT NULL").groupBy("cluster_id").agg(F.min_by("vip", "id").alias("vip"))
+    virtual = (
+        _with_stored_vip(public).where("vip IS NOT NULL").groupBy("cluster_id").agg(F.min_by("vip", "id").alias("vip"))
+    )
     controllers = nodes.where(has_item("roles", CONTROLLER)).select("cluster_id", "id", "leases")
     leased = (
         first_per_key(controllers, ["cluster_id"], ["id"])

@@ -88,7 +88,8 @@ def audit_requests(requests: DataFrame, routes: Mapping[str, Mapping[str, str]]
     actions = {ending: (group, name) for group, endings in routes.items() for ending, name in endings.items()}
     any_ending = "|".join(actions).replace("N", r"\d+")
     changing = with_computed(
-        requests.where(F.col("method").isin(*AUDITED_METHODS)), ending=F.regexp_extract("url", rf"({any_ending})/?\z", 1)
+        requests.where(F.col("method").isin(*AUDITED_METHODS)),
+        ending=F.regexp_extract("url", rf"({any_ending})/?\z", 1),
     )
     action = lookup({ending: list(names) for ending, names in actions.items()}, F.regexp_replace("ending", r"\d+", "N"))
     audited = changing.where("ending != ''").withColumn("action", action)
@@ -113,7 +114,9 @@ def is_unacknowledged() -> Column:
 def export_chunks(audit_rows: DataFrame, site_uid: str, chunks_before: Column, size: int = ROWS_PER_CHUNK) -> DataFrame:
     """Wrap audit rows in envelopes and pack them, in order, into ``(chunk_no, envelopes)`` rows."""
     envelope = F.struct(
-        F.col("seq").alias("external_id"), F.lit(site_uid).alias("site_uid"), F.struct(*audit_rows.columns).alias("body")
+        F.col("seq").alias("external_id"),
+        F.lit(site_uid).alias("site_uid"),
+        F.struct(*audit_rows.columns).alias("body"),
     )
     return (
         number_rows(audit_rows, [], ["seq"], "position")

@@ -41,14 +41,18 @@ def rank_releases(releases: DataFrame) -> DataFrame:
 def upgrade_paths(releases: DataFrame) -> DataFrame:
     """``(release_id, target_release_id)``: a release itself, and those of its system that it or they list as a source."""
     sources = releases.selectExpr("id AS newer_id", "operating_system", "explode(can_update_from_versions) AS version")
-    linked = sources.join(releases.selectExpr("id AS older_id", "operating_system", "version"), ["operating_system", "version"])
+    linked = sources.join(
+        releases.selectExpr("id AS older_id", "operating_system", "version"), ["operating_system", "version"]
+    )
     itself = releases.selectExpr("id AS release_id", "id AS target_release_id")
     return itself.union(linked.selectExpr("stack(2, older_id, newer_id, newer_id, older_id)")).distinct()
 
 
 def cluster_upgrade_paths(clusters: DataFrame, releases: DataFrame) -> DataFrame:
     """The releases that each cluster may move to."""
-    targets = upgrade_paths(releases).join(rank_releases(releases).withColumnRenamed("release_id", "target_release_id"), "target_release_id")
+    targets = upgrade_paths(releases).join(
+        rank_releases(releases).withColumnRenamed("release_id", "target_release_id"), "target_release_id"
+    )
     return clusters.join(targets, "release_id").selectExpr(
         "id AS cluster_id",
         "target_release_id",
@@ -78,12 +82,16 @@ def newest_plugins(plugin_rows: DataFrame) -> DataFrame:
 
 def compatible_plugins(clusters: DataFrame, releases: DataFrame, plugin_rows: DataFrame) -> DataFrame:
     """The plugins that fit each cluster's system, release version and mode, in their newest fitting version."""
-    platforms = keyed(releases, "release_id", F.lower("operating_system").alias("os"), F.col("version").alias("release"))
+    platforms = keyed(
+        releases, "release_id", F.lower("operating_system").alias("os"), F.col("version").alias("release")
+    )
     # Fit depends only on release and mode, so plugins meet those few combinations and not every cluster.
     kinds = clusters.select("release_id", "mode").distinct().join(platforms, "release_id")
     fitting = (
         plugin_rows.withColumn("target", F.explode("releases"))
-        .selectExpr("seq", "name", "version", "lower(target.os) AS os", "target.version AS release", "target.mode AS modes")
+        .selectExpr(
+            "seq", "name", "version", "lower(target.os) AS os", "target.version AS release", "target.mode AS modes"
+        )
         .join(kinds, ["os", "release"])
         .where(F.exists("modes", lambda mode: F.col("mode").contains(mode)))
         .select("release_id", "mode", "seq", "name", "version")

@@ -18,17 +18,18 @@ from fleetlens.functions.fleet import (
     nics,
     pool,
 )
-from fleetlens.functions.scalars import is_true, lookup, non_empty, or_default
+from fleetlens.functions.scalars import is_true, lookup, non_empty
 from fleetlens.operators.disks import audit_disks
 from fleetlens.operators.inventory import work_flags
 from fleetlens.operators.lookups import cluster_nodes, keyed
 from fleetlens.operators.roles import cluster_roles
-from fleetlens.operators.rows import union_all, with_computed, with_unused_ids
+from fleetlens.operators.rows import splittable, union_all, update_rows, where_in, with_computed, with_unused_ids
 
 # The type of cluster that runs a cloud, and so needs controllers, public addresses and checks.
 CLOUD_CLUSTER_TYPE = 1
 # The share of each subtask in the progress of a deployment.
 SUBTASK_WEIGHTS = {"node_deletion": 0.4, "provision": 0.4, "deployment": 1.0}
+MAX_NODES_PER_TASK = 100_000
 DOMAIN = "fleet.test"
 
 
@@ -53,7 +54,7 @@ def deployment_plan(nodes: DataFrame, clusters: DataFrame, releases: DataFrame)
     dependent = is_true(F.arrays_overlap("roles", "stale_roles"))
     touched_controllers = (
         nodes.where(holds_role(CONTROLLER))
-        .join(stale_roles, "cluster_id", "left")
+        .join(splittable(stale_roles, "cluster_id"), "cluster_id", "left")
         .where(F.col("changed") | dependent)
         .selectExpr("cluster_id", "true AS controller_touched")
         .distinct()
@@ -66,19 +67,37 @@ def deployment_plan(nodes: DataFrame, clusters: DataFrame, releases: DataFrame)
     follows = is_ha() & F.col("controller_touched") & is_staying() & holds_role(CONTROLLER)
     reason = F.when(F.col("changed"), "changed").when(dependent, "dependent").when(follows, "ha_controller")
     decided = with_computed(
-        nodes.join(context, "cluster_id"),
+        nodes.join(splittable(context, "cluster_id"), "cluster_id"),
         to_delete=flags["needs_delete"],
         to_provision=flags["needs_provision"],
         deploy_reason=reason,
     ).where("to_delete OR to_provision OR deploy_reason IS NOT NULL")
     roles_after = F.when(F.isnull("deploy_reason"), sorted_set("roles")).otherwise(held_roles())
-    return keyed(decided, "node_id", "cluster_id", "to_delete", "to_provision", "deploy_reason", roles_after.alias("roles_after"))
+    return keyed(
+        decided, "node_id", "cluster_id", "to_delete", "to_provision", "deploy_reason", roles_after.alias("roles_after")
+    )
+
+
+def promote_roles(nodes: DataFrame, plan: DataFrame) -> DataFrame:
+    """The nodes as a deployment starts: those that it deploys have their pending roles and are no longer new."""
+    values = {"roles": F.col("change.roles_after"), "pending_roles": F.array(), "pending_addition": F.lit(False)}
+    return update_rows(nodes, plan.where("deploy_reason IS NOT NULL"), "node_id", values)
+
+
+def nodes_to_upgrade(nodes: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The nodes of these clusters that can take a new release. In HA, one controller draws in all staying ones."""
+    members = cluster_nodes(nodes, clusters, "mode").withColumn("fit", work_flags()["can_upgrade"])
+    drawn = members.where(is_ha() & F.col("fit") & holds_role(CONTROLLER)).select("cluster_id").distinct()
+    others = members.where(~F.col("fit") & is_staying() & holds_role(CONTROLLER))
+    return members.where("fit").union(where_in(others, "cluster_id", drawn)).select(nodes.columns)
 
 
 def _replicas_needed() -> Column:
     """How many storage nodes a cluster's parsed ``settings`` ask for; null if it does not use Ceph."""
     storage = F.map_entries(json_values.members(json_values.at("settings", "storage")))
-    uses_ceph = F.exists(storage, lambda entry: entry["key"].contains("_ceph") & setting_is("value", "true", entry["value"]))
+    uses_ceph = F.exists(
+        storage, lambda entry: entry["key"].contains("_ceph") & setting_is("value", "true", entry["value"])
+    )
     size = F.to_json(json_values.at("settings", "storage.osd_pool_size.value"))
     return F.when(uses_ceph, F.regexp_extract(size, r'\A"?(\d+)"?\z', 1).try_cast("double"))
 
@@ -94,7 +113,9 @@ def deployment_blockers(clusters: DataFrame, nodes: DataFrame, networks: DataFra
         "controllers": holds_role(CONTROLLER),
         "settled_controllers": settled_controller,
     }
-    per_group = nodes.groupBy("cluster_id", "group_id").agg(*(F.count_if(test).alias(name) for name, test in counts.items()))
+    per_group = nodes.groupBy("cluster_id", "group_id").agg(
+        *(F.count_if(test).alias(name) for name, test in counts.items())
+    )
     per_cluster = per_group.groupBy("cluster_id").agg(*(F.sum(name).alias(name) for name in counts))
     is_cloud = F.col("cluster_type") == CLOUD_CLUSTER_TYPE
     was_deployed = F.col("status").isin("operational", "error", "update_error")
@@ -121,7 +142,9 @@ def deployment_blockers(clusters: DataFrame, nodes: DataFrame, networks: DataFra
         [
             understaffed,
             offline.selectExpr("cluster_id", "'offline_nodes' AS blocker", "id AS node_id"),
-            audit_disks(uninstalled, clusters, releases).selectExpr("cluster_id", "'disk_space' AS blocker", "node_id").distinct(),
+            audit_disks(uninstalled, clusters, releases)
+            .selectExpr("cluster_id", "'disk_space' AS blocker", "node_id")
+            .distinct(),
             small_pools.selectExpr("cluster_id", "'public_pool' AS blocker", "network_id"),
         ]
     )
@@ -152,11 +175,17 @@ def provisioning_manifests(nodes: DataFrame, clusters: DataFrame, domain: str =
     # Keys are listed in sorted order, which to_json keeps.
     generated = F.struct(
         F.coalesce("fqdn", F.concat("name", F.lit(f".{domain}"))).alias("hostname"),
-        F.map_from_entries(F.transform(first_of_name, lambda port: F.struct(port["name"], port["mac"]))).alias("interfaces"),
+        F.map_from_entries(
+            F.transform(first_of_name, lambda port: F.struct(port["name"], port["mac"]))
+        ).alias("interfaces"),
         F.coalesce(non_empty("kernel_params"), "cluster_params").alias("kernel_params"),
         F.col("power_ip").alias("power_address"),
-        F.transform(items("volumes"), lambda part: F.struct(part["disk"], part["size_mib"], part["volume"])).alias("spaces"),
-        F.array_join(F.transform("ports", lambda port: F.concat_ws("_", port["mac"], port["name"])), ",").alias("udevrules"),
+        F.transform(
+            items("volumes"), lambda part: F.struct(part["disk"], part["size_mib"], part["volume"])
+        ).alias("spaces"),
+        F.array_join(
+            F.transform("ports", lambda port: F.concat_ws("_", port["mac"], port["name"])), ","
+        ).alias("udevrules"),
         F.col("id").cast("string").alias("uid"),
     )
     override = documents.canonical(F.when(F.col("overridden"), F.col("replaced_info")))
@@ -185,27 +214,38 @@ def decide_clusters(clusters: DataFrame, nodes: DataFrame, plan: DataFrame, find
     marked = marks.groupBy("cluster_id").agg(*(is_true(F.bool_or(name)).alias(name) for name in marks.columns[1:]))
     blocked = (F.col("cluster_type") == CLOUD_CLUSTER_TYPE) & F.expr("has_findings AND NOT has_overrides")
     outcome = F.when(~is_true("has_changes"), "no_changes").when(blocked, "blocked").otherwise("planned")
-    return keyed(clusters, "cluster_id", "cluster_type").join(marked, "cluster_id", "left").select("cluster_id", outcome.alias("outcome"))
+    return (
+        keyed(clusters, "cluster_id", "cluster_type")
+        .join(marked, "cluster_id", "left")
+        .select("cluster_id", outcome.alias("outcome"))
+    )
+
 
+def deployment_tasks(plan: DataFrame, tasks: DataFrame, max_nodes: int = MAX_NODES_PER_TASK) -> DataFrame:
+    """New rows for the task table: a ``deploy`` task per cluster in the plan, with a subtask per kind of work.
 
-def deployment_tasks(plan: DataFrame, tasks: DataFrame) -> DataFrame:
-    """New rows for the task table: a ``deploy`` task per cluster in the plan, with a subtask per kind of work."""
-    work = {"node_deletion": F.col("to_delete"), "provision": F.col("to_provision"), "deployment": F.isnotnull("deploy_reason")}
-    orders = (
-        plan.select("cluster_id", "node_id", F.explode(F.array_append(names_where(work), "deploy")).alias("name"))
-        .groupBy("cluster_id", "name")
-        .agg(sorted_list(F.expr("if(name = 'deploy', NULL, node_id)")).alias("node_ids"))
+    A subtask lists its nodes in one row. Work on more than ``max_nodes`` is therefore spread over several
+    subtasks of about that size, which share its weight.
+    """
+    kinds = {
+        "node_deletion": F.col("to_delete"),
+        "provision": F.col("to_provision"),
+        "deployment": F.isnotnull("deploy_reason"),
+    }
+    work = plan.select("cluster_id", "node_id", F.explode(names_where(kinds)).alias("name"))
+    sizes = work.groupBy("cluster_id", "name").count()
+    subtasks = (
+        work.join(splittable(sizes, "cluster_id", "name"), ["cluster_id", "name"])
+        .groupBy("cluster_id", "name", "count", F.expr(f"pmod(xxhash64(node_id), ceil(count / {max_nodes})) AS part"))
+        .agg(sorted_list("node_id").alias("node_ids"))
+        .withColumn("weight", lookup(SUBTASK_WEIGHTS, "name") * (F.size("node_ids") / F.col("count")))
     )
-    numbered = with_unused_ids(orders, tasks, ["cluster_id", "name"])
-    parents = numbered.where("name = 'deploy'").selectExpr("cluster_id", "id AS parent_id")
-    return numbered.join(parents, "cluster_id").withColumns(
-        {
-            "parent_id": F.nullif("parent_id", "id"),
-            "status": F.lit("running"),
-            "progress": F.lit(0),
-            "weight": or_default(lookup(SUBTASK_WEIGHTS, "name"), 1.0),
-            "ts": F.current_timestamp(),
-        }
+    roots = plan.selectExpr("cluster_id", "'deploy' AS name", "1D AS weight").distinct()
+    numbered = with_unused_ids(union_all([roots, subtasks]), tasks, ["cluster_id", "name", "part"])
+    parents = numbered.where("name = 'deploy'").selectExpr("cluster_id", "id AS root_id")
+    return numbered.join(parents, "cluster_id").selectExpr(
+        *("id", "nullif(root_id, id) AS parent_id", "cluster_id", "name", "weight", "node_ids"),
+        *("'running' AS status", "0 AS progress", "current_timestamp() AS ts"),
     )
 
 
@@ -222,5 +262,7 @@ def change_summary(
         ]
     )
     names = tallies.columns[1:]
-    counts = tallies.groupBy("cluster_id", F.lit("planned").alias("outcome")).agg(*(F.count_if(n).alias(n) for n in names))
+    counts = tallies.groupBy("cluster_id", F.lit("planned").alias("outcome")).agg(
+        *(F.count_if(n).alias(n) for n in names)
+    )
     return outcomes.join(counts, ["cluster_id", "outcome"], "left").fillna(0, names)

@@ -4,7 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import json_values
-from fleetlens.functions.arrays import ColumnOrName, count_where, has_item, items, or_empty, ordered_by, sorted_set, total
+from fleetlens.functions.arrays import (
+    ColumnOrName,
+    count_where,
+    has_item,
+    items,
+    or_empty,
+    ordered_by,
+    sorted_set,
+    total,
+)
 from fleetlens.functions.fleet import held_roles
 from fleetlens.functions.scalars import BIG_INTEGER, divide_floor, or_default
 from fleetlens.operators.lookups import accepted_requests, keyed
@@ -47,14 +56,18 @@ def with_demands(nodes: DataFrame, clusters: DataFrame, releases: DataFrame) ->
 
     ``in_cluster`` is true for nodes of a known cluster, and ``operating_system`` is that of its release.
     """
-    templates = F.transform(ordered_by("roles", "name"), lambda role: F.struct(role["name"], items(role["volumes"]).alias("volumes")))
+    templates = F.transform(
+        ordered_by("roles", "name"), lambda role: F.struct(role["name"], items(role["volumes"]).alias("volumes"))
+    )
     wanted = F.flatten(F.filter("templates", lambda role: has_item("held", role["name"]))["volumes"])
     nodes = with_computed(
         nodes.withColumn("held", held_roles())
         .join(keyed(clusters, "cluster_id", "release_id", F.lit(True).alias("in_cluster")), "cluster_id", "left")
         .join(keyed(releases, "release_id", "operating_system", templates.alias("templates")), "release_id", "left"),
         wanted=or_empty(wanted),
-        disks=F.transform(ordered_by("meta.disks", "name"), lambda disk: F.struct(disk["name"], mebibytes(disk["size"]).alias("mib"))),
+        disks=F.transform(
+            ordered_by("meta.disks", "name"), lambda disk: F.struct(disk["name"], mebibytes(disk["size"]).alias("mib"))
+        ),
     )
     first_mentions = F.filter("wanted", lambda volume, n: F.array_position("wanted.volume", volume["volume"]) == n + 1)
     defaults = F.array(*(F.struct(*map(F.lit, volume)) for volume in DEFAULT_VOLUMES)).cast(_VOLUMES)
@@ -100,7 +113,9 @@ def plan_disks(nodes: DataFrame, clusters: DataFrame, releases: DataFrame) -> Da
         groups = count_where("demands", lambda volume: volume["type"] == "vg")
         reserves = F.array(F.lit(BOOT_RECORD), F.when(index == 0, BOOT_PARTITION).otherwise(0), groups * GROUP_METADATA)
         size = F.greatest(disk["mib"], F.lit(0))
-        return F.aggregate(reserves, size, lambda left, reserve: F.when(reserve <= left, left - reserve).otherwise(left))
+        return F.aggregate(
+            reserves, size, lambda left, reserve: F.when(reserve <= left, left - reserve).otherwise(left)
+        )
 
     def claim(volume: Column, start: Column, end: Column) -> Column:
         return F.struct(volume["volume"], start.alias("start"), end.alias("end"))
@@ -108,7 +123,9 @@ def plan_disks(nodes: DataFrame, clusters: DataFrame, releases: DataFrame) -> Da
     def shared_claim(volume: Column, index: Column) -> Column:
         start, end, sharers = F.col("shared_start"), F.col("shared_end"), F.size("sharers")
         share = divide_floor(end - start, sharers)
-        return claim(volume, start + index * share, F.when(index + 1 < sharers, start + (index + 1) * share).otherwise(end))
+        return claim(
+            volume, start + index * share, F.when(index + 1 < sharers, start + (index + 1) * share).otherwise(end)
+        )
 
     lines = with_computed(
         with_demands(nodes, clusters, releases),
@@ -120,9 +137,13 @@ def plan_disks(nodes: DataFrame, clusters: DataFrame, releases: DataFrame) -> Da
     line_end = F.element_at("disk_ends", -1)
     used = F.least(F.element_at("min_ends", -1), line_end)
     next_disk = F.array_min(F.filter("disk_ends", lambda end: end >= used))
-    lines = with_computed(lines, shared_start=used, shared_end=F.when(F.size("whole_disks") > 0, next_disk).otherwise(line_end))
+    lines = with_computed(
+        lines, shared_start=used, shared_end=F.when(F.size("whole_disks") > 0, next_disk).otherwise(line_end)
+    )
     claims = F.concat(
-        F.transform(with_policy("min"), lambda volume, n: claim(volume, F.get("min_ends", n), F.get("min_ends", n + 1))),
+        F.transform(
+            with_policy("min"), lambda volume, n: claim(volume, F.get("min_ends", n), F.get("min_ends", n + 1))
+        ),
         F.transform("whole_disks", lambda volume: claim(volume, F.col("shared_end"), line_end)),
         F.transform("sharers", shared_claim),
     )
@@ -146,7 +167,9 @@ def requested_sizes(requests: DataFrame) -> DataFrame:
     sizes = (
         accepted_requests(requests, "PUT", "/api/nodes/ID/disks")
         .select("url_id", "ts", "seq", F.posexplode(body).alias("position", "item"))
-        .selectExpr("url_id AS node_id", "ts", "seq", "position", "item.disk", "item.volume", "item.size_mib AS requested")
+        .selectExpr(
+            "url_id AS node_id", "ts", "seq", "position", "item.disk", "item.volume", "item.size_mib AS requested"
+        )
     )
     return latest_per_key(sizes.where("requested >= 0"), ["node_id", "disk", "volume"], ["ts", "seq", "position"])
 
@@ -177,7 +200,9 @@ def audit_disks(nodes: DataFrame, clusters: DataFrame, releases: DataFrame) -> D
     """The cluster nodes whose disks, or whose stored layout, cannot hold what their roles need."""
 
     def findings(rule: str, subjects: Column) -> Column:
-        return F.transform(or_empty(subjects), lambda subject: F.struct(F.lit(rule).alias("rule"), subject.alias("subject")))
+        return F.transform(
+            or_empty(subjects), lambda subject: F.struct(F.lit(rule).alias("rule"), subject.alias("subject"))
+        )
 
     def finding(rule: str, test: Column) -> Column:
         return findings(rule, F.when(test, F.lit([""])))
@@ -190,7 +215,9 @@ def audit_disks(nodes: DataFrame, clusters: DataFrame, releases: DataFrame) -> D
 
     service_space = (BOOT_RECORD + BOOT_PARTITION) * count_where("disks", lambda disk: disk["mib"] >= 1)
     too_small = F.filter("demands", lambda volume: stored_size("volume", volume["volume"]) < volume["min_mib"])
-    system_disks = sorted_set(F.filter("volumes", lambda part: (part["volume"] == "os") & (part["size_mib"] > 0))["disk"])
+    system_disks = sorted_set(
+        F.filter("volumes", lambda part: (part["volume"] == "os") & (part["size_mib"] > 0))["disk"]
+    )
     of_layout = F.concat(
         findings("overfull_disk", F.filter(sorted_set("disks.name"), is_overfull)),
         findings("below_minimum", too_small["volume"]),
@@ -201,4 +228,6 @@ def audit_disks(nodes: DataFrame, clusters: DataFrame, releases: DataFrame) -> D
         or_empty(F.when(F.size(items("volumes")) > 0, of_layout)),
     )
     everything = F.when(F.size("disks") > 0, of_disks).otherwise(finding("no_disk", F.lit(True)))
-    return keyed(with_demands(nodes, clusters, releases).where("in_cluster"), "node_id", F.inline(everything), "cluster_id")
+    return keyed(
+        with_demands(nodes, clusters, releases).where("in_cluster"), "node_id", F.inline(everything), "cluster_id"
+    )

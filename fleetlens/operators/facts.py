@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import documents, json_values
 from fleetlens.functions.arrays import has_item, or_empty, sorted_list
-from fleetlens.functions.fleet import held_roles, is_staying
-from fleetlens.functions.scalars import or_default
+from fleetlens.functions.fleet import held_roles, is_staying, primary_name
+from fleetlens.functions.scalars import is_true, or_default
 from fleetlens.operators import inventory, settings, wiring
 from fleetlens.operators.lookups import cluster_nodes, keyed
-from fleetlens.operators.steps import definitions
+from fleetlens.operators.rows import splittable
+from fleetlens.operators.steps import CONTAINER_TYPES, STEP, definitions, edges
 
 
 def cluster_members(nodes: DataFrame, clusters: DataFrame, endpoints: DataFrame) -> DataFrame:
@@ -47,15 +48,24 @@ def cluster_facts(clusters: DataFrame, releases: DataFrame, members: DataFrame,
         .groupBy("cluster_id")
         .agg(sorted_list(F.struct("role", "nodes", "leader")).alias("peers"))
     )
-    virtual = vips.where("ip IS NOT NULL").groupBy("cluster_id").agg(sorted_list(F.struct("network_id", "ip")).alias("vips"))
-    cluster = F.struct("id", "mode", "net_provider", "net_config", "version", "operating_system", or_empty("vips").alias("vips"))
+    virtual = (
+        vips.where("ip IS NOT NULL").groupBy("cluster_id").agg(sorted_list(F.struct("network_id", "ip")).alias("vips"))
+    )
+    cluster = F.struct(
+        "id", "mode", "net_provider", "net_config", "version", "operating_system", or_empty("vips").alias("vips")
+    )
     return (
         keyed(clusters, "cluster_id", "*")
         .join(keyed(releases, "release_id", "version", "operating_system"), "release_id", "left")
         .join(peers, "cluster_id")
         .join(values, "cluster_id", "left")
         .join(virtual, "cluster_id", "left")
-        .select("cluster_id", F.to_json(cluster).alias("cluster"), or_default("settings", "{}").alias("settings"), F.to_json("peers").alias("peers"))
+        .select(
+            "cluster_id",
+            F.to_json(cluster).alias("cluster"),
+            or_default("settings", "{}").alias("settings"),
+            F.to_json("peers").alias("peers"),
+        )
     )
 
 
@@ -73,29 +83,36 @@ def network_schemes(nodes: DataFrame, clusters: DataFrame, networks: DataFrame,
 
 
 def role_steps(steps: DataFrame, levels: DataFrame, members: DataFrame) -> DataFrame:
-    """The ordinary ``steps`` that each role of each cluster runs, in an order that respects their dependencies.
+    """The ordinary ``steps`` of each role in each cluster, in an order that respects their dependencies.
 
-    A step on or behind a cycle has no level and comes last.
+    A step runs on its own roles and on those of the groups it is in. One on or behind a cycle comes last.
     """
-    ordinary = definitions(steps, "type", "roles").where("type IS NULL OR type NOT IN ('group', 'stage')")
-    audience = F.when(has_item("roles", "*"), F.lit(["*"])).when(~has_item("roles", "master"), F.array_distinct("roles"))
-    roles = members.select("cluster_id", "role").distinct().withColumn("audience", F.expr("explode(array_distinct(array(role, '*')))"))
+    defined = definitions(steps, "type", "roles")
+    groups = defined.where("type = 'group'").selectExpr("cluster_id", "step AS to_step", "roles")
+    inherited = edges(steps).join(splittable(groups, "cluster_id", "to_step"), ["cluster_id", "to_step"])
+    audiences = defined.select(*STEP, "roles").union(inherited.select("cluster_id", "from_step", "roles"))
+    audience = F.when(has_item("roles", "*"), F.lit(["*"])).when(~has_item("roles", "master"), F.col("roles"))
+    roles = members.select("cluster_id", "role").distinct().withColumn("audience", F.expr("explode(array(role, '*'))"))
+    ordinary = defined.where(~is_true(F.col("type").isin(*CONTAINER_TYPES))).join(levels, STEP)
+    in_order = F.struct(F.isnull("level"), F.struct("level", "step", "type").alias("step"))
     return (
-        ordinary.withColumn("audience", F.explode(audience))
-        .join(levels, ["cluster_id", "step"])
+        audiences.select(*STEP, F.explode(audience).alias("audience"))
         .join(roles, ["cluster_id", "audience"])
+        .join(ordinary, STEP)
         .groupBy("cluster_id", "role")
-        .agg(sorted_list(F.struct(F.isnull("level"), F.struct("level", "step", "type").alias("step")))["step"].alias("steps"))
+        .agg(F.sort_array(F.collect_set(in_order))["step"].alias("steps"))
     )
 
 
-def deployment_facts(members: DataFrame, shared: DataFrame, schemes: DataFrame, steps: DataFrame, waves: DataFrame) -> DataFrame:
+def deployment_facts(
+    members: DataFrame, shared: DataFrame, schemes: DataFrame, steps: DataFrame, waves: DataFrame
+) -> DataFrame:
     """One ``document`` per member row. Its ``priority`` is the first wave it runs in, null if no group has its role."""
     unit = ["cluster_id", "node_id", "role"]
     document = json_values.object_of(
         {
             "node": F.to_json(F.struct(F.col("node_id").cast("string").alias("uid"), "fqdn")),
-            "role": json_values.quoted(F.when(F.col("primary"), inventory.primary_name(F.col("role"))).otherwise(F.col("role"))),
+            "role": json_values.quoted(F.when(F.col("primary"), primary_name(F.col("role"))).otherwise(F.col("role"))),
             "priority": F.col("priority").cast("string"),
             "steps": F.to_json(or_empty("steps")),
             **{name: F.col(name) for name in ("cluster", "settings", "peers", "network_scheme")},

@@ -1,7 +1,7 @@
 """Folding the messages that running tasks send back into the state of nodes, tasks and services.
 
-Each subject has a function that turns events into writes, a ``Fold`` that reduces them and a function that
-applies the result. The three together are the batch form; the streaming jobs store the folds in between.
+Each subject has a function that turns events into writes, and a ``Fold`` that reduces them for
+``apply_writes``. The three together are the batch form; the streaming jobs store the folds in between.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import json_values
 from fleetlens.functions.scalars import is_true, lookup, non_empty, utc_text
-from fleetlens.operators.folds import Fold, not_before, write_if, written_or
+from fleetlens.operators.folds import Fold, apply_writes, not_before, write_if, written_or
 from fleetlens.operators.lookups import accepted_requests, keyed
 from fleetlens.operators.rows import latest_per_key, with_computed
 
@@ -22,7 +22,13 @@ SERVICE_ROLLBACKS = {"start": NOT_STARTED, "started": STOPPED, "stop": RUNNING}
 # The one type of cluster that tells a stopped service from one that never ran.
 RESTARTABLE_CLUSTER_TYPE = 5
 
-_NODE_FIELDS = {"status": "string", "progress": "int", "online": "boolean", "error_type": "string", "error_msg": "string"}
+_NODE_FIELDS = {
+    "status": "string",
+    "progress": "int",
+    "online": "boolean",
+    "error_type": "string",
+    "error_msg": "string",
+}
 _TASK_FIELDS = {"status": "string", "progress": "int", "error": "string"}
 
 NODE_FOLD = Fold(["node_id"], {**{f"{name}_write": F.max for name in (*_NODE_FIELDS, "offline")}, "applied": F.sum})
@@ -36,7 +42,9 @@ def _decoded(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
     raw = json_values.parse("payload", f"struct<{', '.join(f'{name}: variant' for name in fields)}>")
     typed = F.struct(*(json_values.scalar(f"raw.{name}", kind).alias(name) for name, kind in fields.items()))
     present = F.struct(*(F.isnotnull(f"raw.{name}").alias(name) for name in fields))
-    return with_computed(with_computed(messages, raw=raw), said=F.when(F.isnotnull("raw"), typed), has=present).drop("raw")
+    return with_computed(
+        with_computed(messages, raw=raw), said=F.when(F.isnotnull("raw"), typed), has=present
+    ).drop("raw")
 
 
 def node_messages(messages: DataFrame) -> DataFrame:
@@ -91,10 +99,9 @@ def node_writes(decoded: DataFrame) -> DataFrame:
 
 def apply_node_writes(nodes: DataFrame, folded: DataFrame) -> DataFrame:
     """The nodes after their folded messages."""
-    updates = {name: written_or(f"{name}_write", name) for name in _NODE_FIELDS}
-    unexplained = not_before("offline_write", "error_msg_write") & non_empty(updates["error_msg"]).isNull()
-    updates["error_msg"] = F.when(unexplained, OFFLINE_MESSAGE).otherwise(updates["error_msg"])
-    return nodes.join(folded, F.expr("id = node_id"), "left").withColumns(updates).select(nodes.columns)
+    message = written_or("error_msg_write", "error_msg")
+    unexplained = not_before("offline_write", "error_msg_write") & non_empty(message).isNull()
+    return apply_writes(nodes, folded, "node_id", error_msg=F.when(unexplained, OFFLINE_MESSAGE).otherwise(message))
 
 
 def task_writes(decoded: DataFrame) -> DataFrame:
@@ -108,12 +115,6 @@ def task_writes(decoded: DataFrame) -> DataFrame:
     )
 
 
-def apply_task_writes(tasks: DataFrame, folded: DataFrame) -> DataFrame:
-    """The tasks after their own folded messages."""
-    updates = {name: written_or(f"{name}_write", name) for name in ("status", "progress")}
-    return tasks.join(folded, F.expr("id = task_id"), "left").withColumns(updates).select(tasks.columns)
-
-
 def failure_notices(decoded: DataFrame) -> DataFrame:
     """``(task_id, node_id, message, ts)`` for each node message that users are told about."""
     fallback = F.when(_reports_offline(), OFFLINE_MESSAGE).otherwise(UNKNOWN_ERROR)
@@ -149,7 +150,9 @@ def notification_feed(notifications: DataFrame, requests: DataFrame) -> DataFram
         utc_text("raised_at", "HH:mm:ss").alias("time_text"),
         F.expr("if(status = 'read', 'read', 'unread') AS status"),
     )
-    unread = feed.groupBy(F.col("cluster_id").alias("counted")).agg(F.expr("count_if(status = 'unread') AS unread_in_cluster"))
+    unread = feed.groupBy(F.col("cluster_id").alias("counted")).agg(
+        F.expr("count_if(status = 'unread') AS unread_in_cluster")
+    )
     return feed.join(unread, F.expr("cluster_id <=> counted")).drop("counted")
 
 
@@ -157,7 +160,11 @@ def service_events(tasks: DataFrame) -> DataFrame:
     """The tasks that start or stop the service of one role, as input for ``SERVICE_FOLD``."""
     orders = with_computed(tasks, order=json_values.decode("payload", "struct<role: string, action: string>"))
     return orders.where((F.col("order.role") != "all") & F.col("order.action").isin(*SERVICE_ROLLBACKS)).selectExpr(
-        "id", "cluster_id", "order.role", "struct(ts, id, order.action, status = 'error' AS failed) AS last_event", "1L AS events"
+        "id",
+        "cluster_id",
+        "order.role",
+        "struct(ts, id, order.action, status = 'error' AS failed) AS last_event",
+        "1L AS events",
     )
 
 

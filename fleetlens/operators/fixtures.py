@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fleetlens.functions import documents, json_values
-from fleetlens.operators.rows import with_computed
+from fleetlens.operators.rows import splittable, with_computed
 from fleetlens.sources.schemas import HARDWARE
 
 NODE_FIELDS = ("name", "mac", "ip", "status", "online", "progress", "error_msg", "cluster_id", "roles")
@@ -44,11 +44,13 @@ def load_outcomes(records: DataFrame, nodes: DataFrame, clusters: DataFrame) ->
              WHEN fields.cluster_id IS NOT NULL AND known_cluster IS NULL THEN 'unresolved'
              ELSE 'inserted' END""")
     return (
-        read.join(first_uses, "pk", "left")
+        read.join(splittable(first_uses, "pk"), "pk", "left")
         .join(nodes.selectExpr("id AS stored_id"), F.expr("pk = stored_id"), "left")
         .join(clusters.selectExpr("id AS known_cluster"), F.expr("fields.cluster_id = known_cluster"), "left")
         .withColumn("outcome", outcome)
-        .selectExpr("seq", "pk", "outcome", "if(outcome IN ('unresolved', 'inserted'), fields, NULL) AS fields", "record")
+        .selectExpr(
+            "seq", "pk", "outcome", "if(outcome IN ('unresolved', 'inserted'), fields, NULL) AS fields", "record"
+        )
     )
 
 

@@ -38,3 +38,12 @@ def not_before(write: ColumnOrName, other: ColumnOrName) -> Column:
     """Whether ``write`` happened, and ``other`` either did not or was no later."""
     write, other = column(write), column(other)
     return write.isNotNull() & (other.isNull() | (write["at"] >= other["at"]))
+
+
+def apply_writes(table: DataFrame, folded: DataFrame, key: str, **special: Column) -> DataFrame:
+    """The table after a partial update: each column ``<field>_write`` of ``folded`` overwrites that field.
+
+    Rows meet where ``id`` is the fold's ``key``. ``special`` gives the new values of fields with rules of their own.
+    """
+    plain = {name: written_or(f"{name}_write", name) for name in table.columns if f"{name}_write" in folded.columns}
+    return table.join(folded, F.col("id") == F.col(key), "left").withColumns(plain | special).select(table.columns)

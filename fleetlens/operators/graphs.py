@@ -4,28 +4,30 @@ import contextlib
 import graphlib
 import itertools
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.scalars import is_true, or_default
-from fleetlens.operators.rows import union_all
+from fleetlens.operators.rows import splittable, union_all
 from fleetlens.sources.staging import stage, stage_counting
 
-# A graph with up to this many vertices and edges is solved inside one task, in a single shuffle. A larger one
-# is solved by a round of joins per level, with no task holding more than its share.
+# Graphs with up to this many vertices and edges are solved inside tasks, after a single shuffle. Larger ones
+# are solved by a round of joins per level, with no task holding more than its share.
 MAX_LOCAL_GRAPH = 200_000
 
+_VERTEX = ["graph", "vertex"]
+
 
 def longest_paths(vertices: DataFrame, edges: DataFrame, max_local: int = MAX_LOCAL_GRAPH) -> DataFrame:
     """The weight of the heaviest path that ends in each vertex; null on or downstream of a cycle.
 
     Takes vertices ``(graph, vertex, weight)`` and the edges ``(graph, src, dst)`` between them, and returns
-    ``(graph, vertex, depth)``. Weights may not be negative.
+    ``(graph, vertex, depth)``. Rows may repeat: a vertex has its greatest weight, which may not be negative.
     """
-    shape = vertices.select("graph", "vertex", F.lit(None).cast("bigint").alias("depth"))
+    shape = vertices.select(*_VERTEX, F.lit(None).cast("bigint").alias("depth"))
     return _solve_by_size(vertices, edges, shape, _longest_paths_in_task, _longest_paths_by_joins, max_local)
 
 
@@ -37,51 +39,53 @@ def reachable(seeds: DataFrame, edges: DataFrame, max_local: int = MAX_LOCAL_GRA
 def _solve_by_size(
     vertices: DataFrame, edges: DataFrame, shape: DataFrame, in_task: Callable, by_joins: Callable, limit: int
 ) -> DataFrame:
-    def solve_small(some_vertices: DataFrame, some_edges: DataFrame) -> DataFrame:
-        # toDF gives each side columns of its own, although both often come from one scan.
-        left, right = (side.toDF(*side.columns).groupBy("graph") for side in (some_vertices, some_edges))
-        return left.cogroup(right).applyInArrow(in_task, shape.schema)
-
-    sizes = vertices.select("graph").union(edges.select("graph")).groupBy("graph").count()
-    large = sizes.where(F.col("count") > limit).select("graph")
-    if large.isEmpty():
-        return solve_small(vertices, edges)
-    large = stage(large)
-    solved = solve_small(*(side.join(large, "graph", "left_anti") for side in (vertices, edges)))
-    return solved.unionByName(by_joins(*(stage(side.join(large, "graph", "left_semi")) for side in (vertices, edges))))
-
-
-def _neighbours(edges: pa.Table, of: str, other: str) -> dict:
-    neighbours = defaultdict(list)
-    for vertex, neighbour in zip(edges[of].to_pylist(), edges[other].to_pylist()):
-        neighbours[vertex].append(neighbour)
-    return neighbours
-
-
-def _longest_paths_in_task(vertices: pa.Table, edges: pa.Table) -> pa.Table:
-    weights = dict(zip(vertices["vertex"].to_pylist(), vertices["weight"].to_pylist()))
-    before = _neighbours(edges, "dst", "src")
+    rows = union_all([vertices, edges])
+    sizes = rows.groupBy("graph").count()
+    total, largest = sizes.select(or_default(F.sum("count"), 0), or_default(F.max("count"), 0)).first()
+    # Calling Python costs more than solving a small graph, so one call gets a bundle of them.
+    bundles = max(total // MAX_LOCAL_GRAPH, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    rows = rows.withColumn("bundle", F.pmod(F.xxhash64("graph"), F.lit(bundles)))
+    if largest <= limit:
+        return rows.groupBy("bundle").applyInArrow(in_task, shape.schema)
+    large = stage(sizes.where(F.col("count") > limit).select("graph"))
+    small = rows.join(large, "graph", "left_anti").groupBy("bundle").applyInArrow(in_task, shape.schema)
+    return small.unionByName(by_joins(*(stage(side.join(large, "graph", "left_semi")) for side in (vertices, edges))))
+
+
+def _filled(rows: pa.Table, *columns: str) -> Iterator[tuple]:
+    """The values of the rows that have all these columns: the vertices or the edges of a bundle."""
+    return zip(*rows.select(columns).drop_null().to_pydict().values())
+
+
+def _vertex_table(vertices: Collection[tuple], rows: pa.Table) -> pa.Table:
+    return pa.table({name: pa.array([key[n] for key in vertices], rows[name].type) for n, name in enumerate(_VERTEX)})
+
+
+def _longest_paths_in_task(rows: pa.Table) -> pa.Table:
+    weights, before, depths = defaultdict(int), defaultdict(list), {}
+    for graph, vertex, weight in _filled(rows, "graph", "vertex", "weight"):
+        weights[graph, vertex] = max(weights[graph, vertex], weight)
+    for graph, src, dst in _filled(rows, "graph", "src", "dst"):
+        before[graph, dst].append((graph, src))
     sorter = graphlib.TopologicalSorter({vertex: before[vertex] for vertex in weights})
     with contextlib.suppress(graphlib.CycleError):
         sorter.prepare()
-    depths = {}
     while ready := sorter.get_ready():
         for vertex in ready:
-            depths[vertex] = weights[vertex] + max((depths[other] for other in before[vertex]), default=0)
+            depths[vertex] = weights[vertex] + max(map(depths.get, before[vertex]), default=0)
         sorter.done(*ready)
-    depth = pa.array([depths.get(vertex) for vertex in weights], pa.int64())
-    return pa.table({"graph": vertices["graph"], "vertex": vertices["vertex"], "depth": depth})
+    return _vertex_table(weights, rows).append_column("depth", pa.array(map(depths.get, weights), pa.int64()))
 
 
 def _longest_paths_by_joins(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    key, target = ["graph", "vertex"], F.col("dst").alias("vertex")
-    is_ready = F.col("awaited") == 0
+    target, is_ready = F.col("dst").alias("vertex"), F.col("awaited") == 0
     incoming = edges.groupBy("graph", target).agg(F.count("*").alias("awaited"))
-    waiting = vertices.join(incoming, key, "left").fillna({"awaited": 0})
-    waiting, ready = stage_counting(waiting.withColumn("depth", F.col("weight").cast("bigint")), is_ready)
+    weighted = vertices.groupBy(*_VERTEX).agg(F.max("weight").cast("bigint").alias("weight"))
+    waiting = weighted.join(incoming, _VERTEX, "left").fillna({"awaited": 0}).withColumn("depth", F.col("weight"))
+    waiting, ready = stage_counting(waiting, is_ready)
     levels = []
     while ready:
-        levels.append(waiting.where(is_ready).select(*key, "depth"))
+        levels.append(waiting.where(is_ready).select(*_VERTEX, "depth"))
         arrivals = (
             edges.join(levels[-1].withColumnRenamed("vertex", "src"), ["graph", "src"])
             .groupBy("graph", target)
@@ -89,22 +93,23 @@ def _longest_paths_by_joins(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         )
         advanced = (
             waiting.where(~is_ready)
-            .join(arrivals, key, "left")
+            .join(arrivals, _VERTEX, "left")
             .withColumn("awaited", F.col("awaited") - or_default("arrived", 0))
             .withColumn("depth", F.greatest("depth", F.col("deepest") + F.col("weight")))
         )
         waiting, ready = stage_counting(advanced.drop("arrived", "deepest"), is_ready)
-    return union_all([*levels, waiting.select(*key, F.lit(None).cast("bigint").alias("depth"))])
+    return union_all([*levels, waiting.select(*_VERTEX, F.lit(None).cast("bigint").alias("depth"))])
 
 
-def _reachable_in_task(seeds: pa.Table, edges: pa.Table) -> pa.Table:
-    after = _neighbours(edges, "src", "dst")
-    reached, frontier = set(), set(seeds["vertex"].to_pylist())
+def _reachable_in_task(rows: pa.Table) -> pa.Table:
+    after = defaultdict(list)
+    for graph, src, dst in _filled(rows, "graph", "src", "dst"):
+        after[graph, src].append((graph, dst))
+    reached, frontier = set(), set(_filled(rows, *_VERTEX))
     while frontier:
         reached |= frontier
         frontier = {other for vertex in frontier for other in after[vertex]} - reached
-    graph = seeds["graph"].take(pa.repeat(0, len(reached)))
-    return pa.table({"graph": graph, "vertex": pa.array(reached, seeds["vertex"].type)})
+    return _vertex_table(reached, rows)
 
 
 def _reachable_by_joins(seeds: DataFrame, edges: DataFrame) -> DataFrame:
@@ -112,7 +117,7 @@ def _reachable_by_joins(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     while new:
         frontier = reached.where("is_new").withColumnRenamed("vertex", "src")
         found = edges.join(frontier, ["graph", "src"]).select("graph", F.col("dst").alias("vertex"), "is_new")
-        merged = reached.unionByName(found).groupBy("graph", "vertex").agg(F.bool_and("is_new").alias("is_new"))
+        merged = reached.unionByName(found).groupBy(*_VERTEX).agg(F.bool_and("is_new").alias("is_new"))
         reached, new = stage_counting(merged, F.col("is_new"))
     return reached.drop("is_new")
 
@@ -142,28 +147,35 @@ def connected_components(links: DataFrame) -> DataFrame:
         followed = earlier.join(labels.toDF("leader", "final"), "leader", "left")
         labels = followed.select("vertex", F.coalesce("final", "leader").alias("leader"))
     components = labels.groupBy("leader").agg(F.min("vertex").alias("component"), F.count("*").alias("size"))
-    return labels.join(components, "leader").drop("leader")
+    return labels.join(splittable(components, "leader"), "leader").drop("leader")
 
 
-def settle_parents(rows: DataFrame, summary: Sequence[Column], outcome: Mapping[str, Column]) -> DataFrame:
+def settle_parents(
+    rows: DataFrame, summary: Sequence[Column], outcome: Mapping[str, Column], details: Sequence[Column] = ()
+) -> DataFrame:
     """Recompute the rows that have children in a forest of ``(id, parent_id, ...)``, from the deepest up.
 
-    ``summary`` aggregates a row's settled children. ``outcome`` gives the row's new values from its own
-    columns and that summary. Only recomputed rows are returned: leaves and rows on a cycle are not.
+    ``summary`` aggregates a row's settled children. ``details`` are further aggregates that can refer to the
+    summary, and so collect only what is needed. ``outcome`` gives the row's new values from its own columns and
+    both of these. Only recomputed rows are returned: leaves and rows on a cycle are not.
     """
     parents = rows.select(F.col("parent_id").alias("id"), F.lit(True).alias("_waiting")).distinct()
     pending = rows.join(parents, "id", "left").fillna({"_waiting": False})
+    due = is_true("_due")
+    values = [
+        F.when(due, outcome[name]).otherwise(F.col(name)).alias(name) if name in outcome else name
+        for name in rows.columns
+    ]
     levels, passing_up = [], True
     while passing_up:
-        families = pending.where("parent_id IS NOT NULL").groupBy(F.col("parent_id").alias("id"))
-        complete = families.agg((~F.bool_or("_waiting")).alias("_due"), *summary).where("_due")
-        due = is_true("_due")
+        families = pending.groupBy("parent_id").agg((~F.bool_or("_waiting")).alias("_due"), *summary).where("_due")
+        complete = splittable(families, "parent_id")
+        described = pending.join(complete, "parent_id").groupBy(families.columns).agg(*details) if details else complete
         advanced = (
             pending.where("_waiting OR parent_id IS NOT NULL")
-            .join(complete.select(F.col("id").alias("parent_id")), "parent_id", "left_anti")
-            .join(complete, "id", "left")
-            .withColumns({name: F.when(due, value).otherwise(F.col(name)) for name, value in outcome.items()})
-            .select(*rows.columns, (F.col("_waiting") & ~due).alias("_waiting"), due.alias("_settled"))
+            .join(complete, "parent_id", "left_anti")
+            .join(described.withColumnRenamed("parent_id", "id"), "id", "left")
+            .select(*values, (F.col("_waiting") & ~due).alias("_waiting"), due.alias("_settled"))
         )
         advanced, passing_up = stage_counting(advanced, F.expr("_settled AND parent_id IS NOT NULL"))
         levels.append(advanced.where("_settled").select(rows.columns))

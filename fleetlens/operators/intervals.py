@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.addresses import span
 from fleetlens.operators.ordering import over_earlier_rows, running_max
+from fleetlens.operators.rows import splittable
 
 
 def join_containing(points: DataFrame, intervals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -22,7 +23,7 @@ def join_containing(points: DataFrame, intervals: DataFrame, keys: Sequence[str]
     graded = intervals.withColumn("_grid", F.expr("length(bin(span.hi - span.lo))"))
     cells = graded.withColumn("_cell", F.expr("explode(sequence(span.lo >> _grid, span.hi >> _grid))"))
     grids = graded.groupBy(*keys).agg(F.collect_set("_grid").alias("_grids"))
-    points = points.join(grids, list(keys)) if keys else points.withColumn("_grids", grids.scalar())
+    points = points.join(splittable(grids, *keys), list(keys)) if keys else points.withColumn("_grids", grids.scalar())
     probes = points.withColumn("_grid", F.explode("_grids")).withColumn("_cell", F.expr("point >> _grid"))
     candidates = probes.join(cells, [*keys, "_grid", "_cell"])
     return candidates.where("point BETWEEN span.lo AND span.hi").drop("_grids", "_grid", "_cell")

@@ -6,13 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.arrays import has_item, items, ordered_by, sorted_list, sorted_set
-from fleetlens.functions.fleet import bonds, failed_with, has_pending_roles, held_roles, is_staying, nics, node_macs
+from fleetlens.functions.fleet import (
+    bonds,
+    failed_with,
+    has_pending_roles,
+    held_roles,
+    is_staying,
+    nics,
+    node_macs,
+    ranked_role,
+)
 from fleetlens.functions.scalars import is_true, natural_key, or_default
 from fleetlens.operators.graphs import connected_components
 from fleetlens.operators.hardware import UNSET_FIRMWARE_TEXT
 from fleetlens.operators.lookups import carried_network_ids, keyed
 from fleetlens.operators.ordering import number_rows
-from fleetlens.operators.rows import union_all
+from fleetlens.operators.rows import splittable, union_all
 
 
 def search_nodes(nodes: DataFrame, text: str) -> DataFrame:
@@ -58,10 +67,6 @@ def cluster_flags(clusters: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def primary_name(role: Column) -> Column:
-    return F.concat(F.lit("primary-"), role)
-
-
 def node_details(nodes: DataFrame, clusters: DataFrame, networks: DataFrame) -> DataFrame:
     """One nested record per node, with networks shown by name and unknown ones left out."""
     mentioned = F.array_union(carried_network_ids(), items("leases.network_id"))
@@ -89,9 +94,6 @@ def node_details(nodes: DataFrame, clusters: DataFrame, networks: DataFrame) ->
         network = name_of(lease["network_id"])
         return F.when(network.isNotNull(), F.struct(network.alias("network"), lease["ip"]))
 
-    def describe_role(role: Column) -> Column:
-        return F.when(has_item("primary_roles", role), primary_name(role)).otherwise(role)
-
     leases = ordered_by(F.array_distinct("leases"), "network_id", "ip")
     return keyed(
         nodes.join(clusters.selectExpr("id AS cluster_id", "name AS cluster_name"), "cluster_id", "left").join(
@@ -99,7 +101,7 @@ def node_details(nodes: DataFrame, clusters: DataFrame, networks: DataFrame) ->
         ),
         "node_id",
         "cluster_name",
-        F.sort_array(F.transform(held_roles(), describe_role)).alias("roles"),
+        F.sort_array(F.transform(held_roles(), ranked_role)).alias("roles"),
         F.transform(ordered_by(nics(), "name", "id"), describe_nic).alias("nics"),
         F.transform(ordered_by(bonds(), "name", "id"), describe_bond).alias("bonds"),
         items(F.transform(leases, describe_lease)).alias("addresses"),
@@ -150,8 +152,8 @@ def duplicate_machine_groups(nodes: DataFrame) -> DataFrame:
     marks = field_values(nodes, {"mac": node_macs(), "serial": serial})
     # Linking each holder to the first one connects them all without listing every pair.
     shared = marks.groupBy("field", "value").agg(F.min("id").alias("a"), F.count("*").alias("holders"))
-    links = marks.join(shared.where("holders > 1"), ["field", "value"]).select("a", F.col("id").alias("b"))
-    groups = connected_components(links).withColumnRenamed("vertex", "id")
+    links = marks.join(splittable(shared.where("holders > 1"), "field", "value"), ["field", "value"])
+    groups = connected_components(links.selectExpr("a", "id AS b")).withColumnRenamed("vertex", "id")
     return keyed(
         nodes.join(groups, "id", "left"),
         "node_id",

@@ -11,6 +11,7 @@ from fleetlens.functions.fleet import held_roles
 from fleetlens.functions.scalars import or_default
 from fleetlens.operators.lookups import carried_network_ids, cluster_nodes, keyed
 from fleetlens.operators.rows import union_all, update_rows, where_in, where_not_in, with_computed
+from fleetlens.sources.json_files import EXACT_TIMES
 from fleetlens.sources.staging import stage
 
 # What a new node starts with, where nothing else is known.
@@ -38,9 +39,9 @@ def clusters_with_finished(tasks: DataFrame, clusters: DataFrame, name: str) ->
     return keyed(clusters, "cluster_id").join(finished, "cluster_id", "left_semi")
 
 
-def nodes_to_reset(tasks: DataFrame, clusters: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The cluster nodes that a finished reset of their own cluster lists, with the addresses they give up."""
-    resets = tasks.where("name = 'reset_environment' AND status = 'ready'")
+def nodes_to_reset(tasks: DataFrame, clusters: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
+    """The cluster nodes that a successful task of this name and their own cluster lists, with their addresses."""
+    resets = tasks.where((F.col("name") == name) & (F.col("status") == "ready"))
     listed = resets.select("cluster_id", F.explode("node_ids").alias("id")).distinct()
     members = cluster_nodes(nodes, clusters).join(listed, ["cluster_id", "id"], "left_semi")
     return keyed(members, "node_id", sorted_set("leases.ip").alias("freed_ips"))
@@ -92,7 +93,9 @@ def find_deletions(tables: Mapping[str, DataFrame]) -> DataFrame:
         *((name, where_in(tables[name], "cluster_id", gone)) for name in ("networks", "tasks", "nodes")),
         ("nodes", where_in(tables["nodes"], "id", removed)),
     ]
-    return union_all(rows.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id")) for name, rows in parts).distinct()
+    return union_all(
+        rows.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id")) for name, rows in parts
+    ).distinct()
 
 
 def cascade(tables: Mapping[str, DataFrame], deletions: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -110,7 +113,9 @@ def cascade(tables: Mapping[str, DataFrame], deletions: DataFrame) -> tuple[dict
     def unplugged(interface: Column) -> Column:
         return interface.withField("network_ids", F.filter(interface["network_ids"], is_kept))
 
-    remaining = {name: where_not_in(tables[name], "id", deleted(name)) for name in ("clusters", "networks", "tasks", "nodes")}
+    remaining = {
+        name: where_not_in(tables[name], "id", deleted(name)) for name in ("clusters", "networks", "tasks", "nodes")
+    }
     mentioned = F.array_union(carried_network_ids(), items("leases.network_id"))
     losses = stage(
         keyed(remaining["nodes"], "node_id", F.explode(mentioned).alias("row_id"))
@@ -143,7 +148,9 @@ def cascade(tables: Mapping[str, DataFrame], deletions: DataFrame) -> tuple[dict
 
 def upgrade_clusters(clusters: DataFrame) -> DataFrame:
     """The clusters in the new layout, whose overrides no longer list nodes."""
-    return clusters.withColumn("replaced_info", or_default(documents.canonical("replaced_info", without=["nodes"]), "{}"))
+    return clusters.withColumn(
+        "replaced_info", or_default(documents.canonical("replaced_info", without=["nodes"]), "{}")
+    )
 
 
 def node_overrides(nodes: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -178,8 +185,7 @@ def compare_tables(sources: Mapping[str, DataFrame], copies: Mapping[str, DataFr
     Rows differ if only one side has them, repeats counted. They are compared by SHA-256, so that the shuffle
     carries 32 bytes for each however wide it is.
     """
-    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*"), exact), 256)).alias("digest")
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*"), EXACT_TIMES), 256)).alias("digest")
     digests = union_all(
         rows.select(F.lit(name).alias("table_name"), digest, F.lit(sign).alias("sign"))
         for sign, tables in ((-1, sources), (1, copies))

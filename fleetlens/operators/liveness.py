@@ -25,9 +25,9 @@ def heartbeat_runs(reports: DataFrame, nodes: DataFrame, timeout: int = TIMEOUT_
 
     However often a machine reports, the later steps thus see a bounded number of rows for it per day.
     """
-    beats = identify(reports.select("ts", "ip", "mac"), nodes).join(keyed(nodes, "node_id", "last_seen"), "node_id")
     return (
-        beats.where("ts > last_seen")
+        identify(reports.select("ts", "ip", "mac"), nodes, "last_seen")
+        .where("ts > node.last_seen")
         .groupBy("node_id", divide_floor(F.unix_micros("ts"), timeout * 1_000_000 + 1))
         .agg(F.min("ts").alias("first_beat"), F.max("ts").alias("last_beat"))
         .select("node_id", "first_beat", "last_beat")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from fleetlens.functions import json_values
 from fleetlens.functions.scalars import is_true, or_default
 from fleetlens.operators.feedback import node_messages
-from fleetlens.operators.logs import FILE, is_error, node_folders
+from fleetlens.operators.logs import FILE, node_folders
 from fleetlens.operators.lookups import accepted_requests
 from fleetlens.operators.ordering import over_earlier_rows, previous, running_sum
-from fleetlens.operators.rows import union_all, with_computed
+from fleetlens.operators.rows import splittable, union_all, with_computed
 
 PAGE_SIZE = 100
 
@@ -23,7 +23,13 @@ def page_requests(requests: DataFrame, nodes: DataFrame) -> DataFrame:
     body = json_values.decode("body", "struct<node: bigint, source: string, older: boolean, cursor: bigint>")
     asked = with_computed(accepted_requests(requests, "GET", "/api/logs"), asked=body)
     located = asked.join(node_folders(nodes), F.expr("asked.node = node_id"))
-    return located.select(F.col("seq").alias("request_seq"), "folder", "asked.source", is_true("asked.older").alias("older"), "asked.cursor")
+    return located.select(
+        F.col("seq").alias("request_seq"),
+        "folder",
+        "asked.source",
+        is_true("asked.older").alias("older"),
+        "asked.cursor",
+    )
 
 
 def log_pages(entries: DataFrame, asked: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -40,7 +46,7 @@ def log_pages(entries: DataFrame, asked: DataFrame, page_size: int = PAGE_SIZE)
     looks_back = F.col("older") & F.isnotnull("cursor")
     pages = (
         indexed.where("is_entry = 0")
-        .join(numbered.groupBy(*FILE).count(), FILE)
+        .join(splittable(numbered.groupBy(*FILE).count(), *FILE), FILE)
         .select(
             "request_seq",
             *FILE,
@@ -69,10 +75,13 @@ def reported_failures(messages: DataFrame, nodes: DataFrame) -> DataFrame:
     return failures.distinct().join(node_folders(nodes), "node_id").drop("cluster_id")
 
 
-def failure_context(failures: DataFrame, entries: DataFrame) -> DataFrame:
+def failure_context(failures: DataFrame, error_entries: DataFrame) -> DataFrame:
     """Add to each failure the node's last logged error and its number of errors in the 24 hours before."""
-    errors = entries.where(is_error()).select(
-        *FILE, "line_no", "ts", F.struct("source", F.col("ts").alias("error_ts"), F.col("text").alias("error_text")).alias("error")
+    errors = error_entries.select(
+        *FILE,
+        "byte_offset",
+        "ts",
+        F.struct("source", F.col("ts").alias("error_ts"), F.col("text").alias("error_text")).alias("error"),
     )
     # The count over a day is the running count at its end less the running count at its start.
     probes = failures.selectExpr(
@@ -81,7 +90,7 @@ def failure_context(failures: DataFrame, entries: DataFrame) -> DataFrame:
     swept = over_earlier_rows(
         union_all([errors, probes]),
         ["folder"],
-        ["ts", F.isnull("error"), F.desc("source"), "line_no", "seq"],
+        ["ts", F.isnull("error"), F.desc("source"), "byte_offset", "seq"],
         errors_before=running_sum(F.isnotnull("error").cast("int")),
         last_error=previous("error"),
     )

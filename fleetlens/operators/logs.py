@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.arrays import or_empty, sorted_list
-from fleetlens.functions.scalars import is_true, or_default, utc_hour
+from fleetlens.functions.scalars import is_true, utc_hour
 from fleetlens.operators.folds import Fold
-from fleetlens.operators.rows import first_per_key, with_computed
+from fleetlens.operators.rows import first_per_key, splittable, with_computed
 from fleetlens.sources.staging import stage
 
 FILE = ["folder", "source"]
+_BLOCK = [*FILE, "block"]
 # Shipped lines are cut into blocks of 2 ** BLOCK_BITS line numbers.
 BLOCK_BITS = 14
 
@@ -65,10 +66,6 @@ def _by_format(formats: Sequence[LogFormat], expression: Callable[[LogFormat], C
     return result
 
 
-def is_header(formats: Sequence[LogFormat] = FORMATS) -> Column:
-    return _by_format(formats, lambda log_format: F.col("line").rlike(rf"\A{log_format.header}"))
-
-
 def is_at_least(threshold: str, formats: Sequence[LogFormat] = FORMATS) -> Column:
     """Whether ``level`` is the threshold or above it in the order of the source's own format."""
     if not any(threshold in log_format.levels for log_format in formats):
@@ -98,94 +95,84 @@ def with_headers(lines: DataFrame, formats: Sequence[LogFormat] = FORMATS) -> Da
     )
 
 
-def in_blocks(shipped: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
-    """Shipped lines as ``(folder, source, block, line_no, line)``, each once and partitioned by block."""
-    blocks = shipped.select(*FILE, F.shiftright("line_no", block_bits).alias("block"), "line_no", "line")
-    return blocks.repartition(*FILE, "block").distinct()
+def log_records(lines: DataFrame, wanted: Column | None = None, formats: Sequence[LogFormat] = FORMATS) -> DataFrame:
+    """Cut files into one record per header, and one for each non-empty line before the first header.
 
+    ``lines`` has ``(folder, source, block, line_no, line)``, is ordered in a file by ``(block, line_no)`` and may
+    repeat a line. A record has its header's ``line_no``, ``byte_offset``, ``ts`` and ``level``, and its ``text``
+    and ``line_count``. It is an entry if ``ts`` is set; otherwise ``text`` holds whole lines that belong to none.
 
-def log_records(lines: DataFrame, formats: Sequence[LogFormat] = FORMATS) -> DataFrame:
-    """Cut files into one record per header, and one for any lines before the first header.
-
-    ``lines`` holds each line once, ordered in its file by ``(block, line_no)``. A record has the ``line_no``,
-    ``byte_offset``, ``ts`` and ``level`` of its header, and its ``text`` and ``line_count``. It is an entry if
-    ``ts`` is set. Otherwise its lines, kept whole in ``text``, belong to none.
+    ``wanted`` selects records by their header. It is tested before the shuffle, which then carries only the
+    length of every other header.
     """
-    block = [*FILE, "block"]
-    width = F.octet_length("line") + 1
-    so_far = Window.partitionBy(*block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    header = F.struct("offset", "ts", "level", F.expr("if(ts IS NULL, line, text) AS text"))
-    fragments = (
-        with_headers(lines, formats)
-        .withColumn("offset", F.sum(width).over(so_far) - width)
-        .withColumn("header_no", F.max(F.expr("if(level IS NULL, NULL, line_no)")).over(so_far))
-        .where("line != ''")
-        .groupBy(*block, "header_no")
-        .agg(
-            F.first(F.when(F.isnotnull("level"), header), ignorenulls=True).alias("header"),
-            sorted_list(F.expr("if(level IS NULL, struct(line_no, line), NULL)"))["line"].alias("rest"),
+    marked = stage(_mark_lines(with_headers(lines, formats), F.lit(True) if wanted is None else wanted))
+    earlier = Window.partitionBy(*FILE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    later_blocks = (
+        marked.where("ends_block")
+        .select(
+            *_BLOCK,
+            F.sum("end").over(earlier).alias("block_offset"),
+            F.last("header_no", ignorenulls=True).over(earlier).alias("open_header_no"),
         )
+        .where("block_offset IS NOT NULL")
+    )
+    placed = (
+        marked.where("text IS NOT NULL")
+        .join(later_blocks, _BLOCK, "left")
+        .withColumn("header_no", F.coalesce("header_no", "open_header_no"))
+        .withColumn("byte_offset", F.expr("coalesce(block_offset, 0) + end - width"))
     )
-    whole = F.concat(
-        F.array_compact(F.array("header.text")), "rest", or_empty(F.expr("if(header_no <=> last_header_no, overflow, NULL)"))
+    continuations = (
+        placed.where("level IS NULL AND header_no IS NOT NULL")
+        .groupBy(*FILE, F.col("header_no").alias("line_no"))
+        .agg(sorted_list(F.struct("byte_offset", "text"))["text"].alias("rest"))
     )
     return (
-        fragments.join(_block_links(lines, formats), block)
-        .where("header_no IS NOT NULL OR NOT continues")
-        .withColumn("lines", whole)
+        placed.where("level IS NOT NULL OR (header_no IS NULL AND wanted)")
+        .join(continuations, [*FILE, "line_no"], "left")
         .select(
-            *FILE,
-            F.col("header_no").alias("line_no"),
-            (F.col("block_offset") + or_default("header.offset", 0)).alias("byte_offset"),
-            "header.ts",
-            "header.level",
-            F.array_join("lines", "\n").alias("text"),
-            F.size("lines").alias("line_count"),
+            *(*FILE, "line_no", "byte_offset", "ts", "level"),
+            F.concat_ws("\n", "text", "rest").alias("text"),
+            (F.size(or_empty("rest")) + 1).alias("line_count"),
         )
     )
 
 
-def _block_links(lines: DataFrame, formats: Sequence[LogFormat]) -> DataFrame:
-    """What each block needs to know of the others.
+def _mark_lines(parsed: DataFrame, wanted: Column) -> DataFrame:
+    """Give each line its header and its ``end`` offset within its block.
 
-    That is its ``block_offset``, whether its first lines ``continues`` an earlier entry, and the ``overflow``:
-    the lines of later blocks that belong to its last header.
+    Only lines that may be part of a wanted record keep their text and remain, and the last of each block.
     """
-    block = [*FILE, "block"]
-    so_far = Window.partitionBy(*block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summaries = (
-        lines.withColumn("header_no", F.max(F.when(is_header(formats), F.col("line_no"))).over(so_far))
-        .groupBy(*block)
-        .agg(
-            F.sum(F.octet_length("line") + 1).alias("bytes"),
-            F.max("header_no").alias("last_header_no"),
-            sorted_list(F.expr("if(header_no IS NULL AND line != '', struct(line_no, line), NULL)"))["line"].alias("lead"),
-        )
-    )
-    earlier = Window.partitionBy(*FILE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    # A stretch is a block with a header and the headerless blocks after it. Its last entry goes on in the
-    # leading lines of the block that follows each of them.
-    stretch = Window.partitionBy(*FILE, "stretch")
-    next_lead = F.lead("lead").over(Window.partitionBy(*FILE).orderBy("block"))
-    overflow = F.flatten(F.sort_array(F.collect_list(F.struct("block", "next_lead")).over(stretch))["next_lead"])
+    in_order = Window.partitionBy(*_BLOCK).orderBy("line_no")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    text = "CASE WHEN level IS NULL THEN nullif(line, '') WHEN wanted THEN if(ts IS NULL, line, text) END AS text"
     return (
-        summaries.withColumn("headed_before", F.count("last_header_no").over(earlier))
-        .withColumn("block_offset", or_default(F.sum("bytes").over(earlier), 0))
-        .withColumn("next_lead", or_empty(next_lead))
-        .withColumn("stretch", F.expr("headed_before + int(last_header_no IS NOT NULL)"))
-        .select(
-            *block,
-            "block_offset",
-            "last_header_no",
-            (F.col("headed_before") > 0).alias("continues"),
-            F.when(F.isnotnull("last_header_no"), overflow).alias("overflow"),
+        parsed.withColumn("wanted", is_true(wanted))
+        .selectExpr(*_BLOCK, "line_no", "octet_length(line) + 1 AS width", "ts", "level", "wanted", text)
+        .withColumn("next_no", F.lead("line_no").over(in_order))
+        .where("next_no IS DISTINCT FROM line_no")
+        .withColumns(
+            {
+                "ends_block": F.isnull("next_no"),
+                "end": F.sum("width").over(so_far),
+                "header_no": F.max(F.expr("if(level IS NULL, NULL, line_no)")).over(so_far),
+                "wanted_no": F.max(F.expr("if(level IS NOT NULL AND wanted, line_no, NULL)")).over(so_far),
+            }
         )
+        .where("ends_block OR (text IS NOT NULL AND header_no <=> wanted_no)")
+        .drop("next_no", "wanted_no")
     )
 
 
-def log_entries(shipped: DataFrame, formats: Sequence[LogFormat] = FORMATS, block_bits: int = BLOCK_BITS) -> DataFrame:
-    """The entries in shipped lines, which may come in any order and more than once."""
-    return log_records(in_blocks(shipped, block_bits), formats).where("ts IS NOT NULL")
+def log_entries(
+    shipped: DataFrame,
+    wanted: Column | None = None,
+    formats: Sequence[LogFormat] = FORMATS,
+    block_bits: int = BLOCK_BITS,
+) -> DataFrame:
+    """The entries, or those whose header is ``wanted``, in shipped lines that come in any order and may repeat."""
+    is_entry = F.isnotnull("ts") if wanted is None else F.isnotnull("ts") & wanted
+    return log_records(shipped.withColumn("block", F.shiftright("line_no", block_bits)), is_entry, formats)
 
 
 def node_folders(nodes: DataFrame) -> DataFrame:
@@ -195,27 +182,33 @@ def node_folders(nodes: DataFrame) -> DataFrame:
 
 def with_folder_node(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add ``node_id`` and ``cluster_id`` of the lowest-id node that logs to a row's folder, if there is one."""
-    return rows.join(first_per_key(node_folders(nodes), ["folder"], ["node_id"]), "folder", "left")
+    owners = first_per_key(node_folders(nodes), ["folder"], ["node_id"])
+    return rows.join(splittable(owners, "folder"), "folder", "left")
 
 
-def filter_entries(
-    entries: DataFrame, threshold: str | None = None, after: datetime | None = None, before: datetime | None = None
-) -> DataFrame:
-    """The entries at or above a level with ``after <= ts < before``; each test is optional."""
-    if threshold is not None:
-        entries = entries.where(is_at_least(threshold))
+def of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of the files that another table names, by ``folder`` alone or with ``source``."""
+    keys = [name for name in FILE if name in files.columns]
+    return rows.join(splittable(files.select(keys).distinct(), *keys), keys, "left_semi")
+
+
+def entry_filter(threshold: str | None = None, after: datetime | None = None, before: datetime | None = None) -> Column:
+    """Whether an entry is at or above a level and has ``after <= ts < before``; each test is optional."""
+    test = F.lit(True) if threshold is None else is_at_least(threshold)
     if after is not None:
-        entries = entries.where(F.col("ts") >= after)
+        test &= F.col("ts") >= after
     if before is not None:
-        entries = entries.where(F.col("ts") < before)
-    return entries
+        test &= F.col("ts") < before
+    return test
 
 
 def sources_by_node(shipped: DataFrame, nodes: DataFrame) -> DataFrame:
     """The log files of each node with their number of lines, their size and when they last grew."""
     once = shipped.select(*FILE, "line_no", "received_at", (F.octet_length("line") + 1).alias("width")).distinct()
     files = once.groupBy(*FILE).agg(
-        F.count("*").alias("line_count"), F.sum("width").alias("size_bytes"), F.max("received_at").alias("last_received")
+        F.count("*").alias("line_count"),
+        F.sum("width").alias("size_bytes"),
+        F.max("received_at").alias("last_received"),
     )
     return node_folders(nodes).join(files, "folder").drop("folder", "cluster_id")
 
@@ -228,7 +221,9 @@ def header_facts(shipped: DataFrame) -> DataFrame:
 
 def hourly_counts(headers: DataFrame, nodes: DataFrame) -> DataFrame:
     """Entries and errors per file and hour, with the file's cluster, as input for ``RATE_FOLD``."""
-    per_file = headers.groupBy(*FILE, "hour_start").agg(F.count("*").alias("entries"), F.count_if("is_error").alias("errors"))
+    per_file = headers.groupBy(*FILE, "hour_start").agg(
+        F.count("*").alias("entries"), F.count_if("is_error").alias("errors")
+    )
     return with_folder_node(per_file, nodes).drop("folder", "node_id")
 
 
@@ -241,8 +236,8 @@ def tail_lines(shipped: DataFrame, entries: int) -> DataFrame:
     from_end = F.dense_rank().over(Window.partitionBy(*FILE).orderBy(F.desc("line_no")))
     headers = with_headers(shipped).where("ts IS NOT NULL").select(*FILE, "line_no", from_end.alias("from_end"))
     starts = headers.where(F.col("from_end") == entries).select(*FILE, F.col("line_no").alias("first_needed"))
-    needed = shipped.join(starts.distinct(), FILE, "left").where("first_needed IS NULL OR line_no >= first_needed")
-    return needed.select(shipped.columns)
+    marked = shipped.join(splittable(starts.distinct(), *FILE), FILE, "left")
+    return marked.where("first_needed IS NULL OR line_no >= first_needed").select(shipped.columns)
 
 
 def newest_entries(tails: DataFrame) -> DataFrame:
@@ -256,7 +251,8 @@ def frequent_errors(shipped: DataFrame, min_share: float = 0.01) -> DataFrame:
     errors = with_headers(shipped).where(F.isnotnull("ts") & is_error())
     once = errors.select(*FILE, "line_no", F.regexp_replace("text", r"\d+", "#").alias("signature")).distinct()
     counts = once.groupBy("signature").agg(
-        F.count("*").alias("entries"), F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("folder"), 14)).alias("folders")
+        F.count("*").alias("entries"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("folder"), 14)).alias("folders"),
     )
     counts = stage(counts)
     return counts.where(F.col("entries") / counts.select(F.sum("entries")).scalar() >= min_share)

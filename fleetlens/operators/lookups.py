@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.arrays import ColumnOrName, items
+from fleetlens.functions.arrays import ColumnOrName, items, or_empty
 from fleetlens.functions.fleet import ADMIN_NETWORK, is_accepted
+from fleetlens.operators.rows import splittable
 
 
 def keyed(table: DataFrame, key: str, *columns: ColumnOrName) -> DataFrame:
@@ -36,7 +37,16 @@ def with_admin_network(nodes: DataFrame, networks: DataFrame, *columns: ColumnOr
         .agg(F.min_by(F.struct("id", *columns), "id").alias("admin"))
     )
     shared = shared_admin_network(networks, *columns)
-    return nodes.join(of_group, "group_id", "left").withColumn("admin", F.coalesce("admin", shared))
+    return nodes.join(splittable(of_group, "group_id"), "group_id", "left").withColumn(
+        "admin", F.coalesce("admin", shared)
+    )
+
+
+def with_group_networks(members: DataFrame, networks: DataFrame, network: ColumnOrName) -> DataFrame:
+    """Add ``group_networks`` to nodes with a ``default_group_id``, which stands in for a missing group."""
+    of_group = networks.groupBy(F.col("group_id").alias("home")).agg(F.collect_list(network).alias("group_networks"))
+    placed = members.join(splittable(of_group, "home"), F.expr("coalesce(group_id, default_group_id) = home"), "left")
+    return placed.withColumn("group_networks", or_empty("group_networks")).drop("home")
 
 
 def carried_network_ids() -> Column:

@@ -8,11 +8,21 @@ from fleetlens.functions.addresses import PLAIN_MAC_PATTERN
 from fleetlens.functions.arrays import sorted_set
 from fleetlens.functions.fleet import NODE_STATUSES, is_accepted, is_offline, is_staying, nics
 from fleetlens.functions.scalars import is_true, or_default
-from fleetlens.operators.folds import written_or
+from fleetlens.operators.catalog import upgrade_paths
+from fleetlens.operators.folds import Fold, apply_writes
 from fleetlens.operators.graphs import follow_pointers
 from fleetlens.operators.lookups import accepted_requests, keyed
 from fleetlens.operators.ordering import over_earlier_rows, previous
-from fleetlens.operators.rows import first_per_key, latest_per_key, union_all, where_not_in, with_computed
+from fleetlens.operators.rows import (
+    first_per_key,
+    latest_per_key,
+    splittable,
+    union_all,
+    validate,
+    where_in,
+    where_not_in,
+    with_computed,
+)
 
 # The URLs whose change takes effect only with the next deployment, by the kind of change.
 CLUSTER_CHANGE_URLS = {
@@ -32,7 +42,9 @@ def request_items(requests: DataFrame, method: str, url: str, item_schema: str)
 
     A request whose body is no list gives one row with a null item.
     """
-    listed = with_computed(accepted_requests(requests, method, url), list=json_values.decode("body", f"array<{item_schema}>"))
+    listed = with_computed(
+        accepted_requests(requests, method, url), list=json_values.decode("body", f"array<{item_schema}>")
+    )
     spread = listed.select("*", F.posexplode_outer("list").alias("position", "item"))
     return (
         spread.where("list IS NULL OR item IS NOT NULL")
@@ -44,11 +56,16 @@ def request_items(requests: DataFrame, method: str, url: str, item_schema: str)
 def membership_diff(requests: DataFrame, clusters: DataFrame, nodes: DataFrame) -> DataFrame:
     """Whom to ``add``, ``keep`` and ``remove`` to reach each cluster's last requested list of members."""
     wanted = json_values.decode("body", "struct<nodes: array<bigint>>")["nodes"]
-    lists = with_computed(accepted_requests(requests, "PUT", "/api/clusters/ID"), wanted=wanted).where("wanted IS NOT NULL")
-    last = latest_per_key(lists.selectExpr("url_id AS cluster_id", "ts", "seq", "wanted"), ["cluster_id"], ["ts", "seq"])
+    lists = with_computed(
+        accepted_requests(requests, "PUT", "/api/clusters/ID"), wanted=wanted
+    ).where("wanted IS NOT NULL")
+    last = latest_per_key(
+        lists.selectExpr("url_id AS cluster_id", "ts", "seq", "wanted"), ["cluster_id"], ["ts", "seq"]
+    )
     last = last.join(keyed(clusters, "cluster_id"), "cluster_id", "left_semi")
     desired = last.select("cluster_id", F.explode(sorted_set("wanted")).alias("node_id"), F.lit(True).alias("desired"))
-    current = keyed(nodes, "node_id", "cluster_id", F.lit(True).alias("current")).join(last, "cluster_id", "left_semi")
+    members = where_in(nodes, "cluster_id", last.select("cluster_id"))
+    current = keyed(members, "node_id", "cluster_id", F.lit(True).alias("current"))
     obstacle = F.when(is_offline(), "offline").when(F.isnotnull("cluster_id"), "other_cluster").alias("obstacle")
     return (
         desired.join(current, ["cluster_id", "node_id"], "full")
@@ -62,6 +79,26 @@ def membership_diff(requests: DataFrame, clusters: DataFrame, nodes: DataFrame)
     )
 
 
+def check_cluster_updates(requests: DataFrame, clusters: DataFrame, releases: DataFrame) -> DataFrame:
+    """Judge each accepted update of a cluster against the stored tables: ``(seq, cluster_id, reasons, valid)``."""
+    body = json_values.decode("body", "struct<name: string, net_provider: string, pending_release_id: bigint>")
+    paths = upgrade_paths(releases).toDF("from_release", "to_release")
+    updates = (
+        with_computed(accepted_requests(requests, "PUT", "/api/clusters/ID"), asked=body)
+        .join(keyed(clusters, "url_id", "net_provider", "release_id"), "url_id", "left")
+        .join(keyed(clusters, "name_owner", "name"), F.expr("asked.name = name"), "left")
+        .join(paths, F.expr("release_id = from_release AND asked.pending_release_id = to_release"), "left")
+    )
+    faults = {
+        "unreadable_body": F.isnull("asked"),
+        "unknown_cluster": F.isnull("release_id"),
+        "name_taken": F.expr("name_owner IS NOT NULL AND name_owner IS DISTINCT FROM url_id"),
+        "provider_changed": F.expr("asked.net_provider != net_provider"),
+        "upgrade_not_allowed": F.expr("asked.pending_release_id IS NOT NULL AND to_release IS NULL"),
+    }
+    return validate(updates, faults).selectExpr("seq", "url_id AS cluster_id", "reasons", "valid")
+
+
 def _unassignments(requests: DataFrame) -> DataFrame:
     return request_items(requests, "POST", "/api/clusters/ID/unassignment", "struct<id: bigint>")
 
@@ -76,15 +113,19 @@ def pending_changes(requests: DataFrame, tasks: DataFrame, nodes: DataFrame, clu
         return changing.select("seq", "ts", kind.alias("kind"), subject).where("kind IS NOT NULL").distinct()
 
     of_nodes = raised(NODE_CHANGE_URLS, "node_id").join(keyed(nodes, "node_id", "cluster_id"), "node_id")
-    deployed = tasks.where("name = 'deploy' AND status = 'ready'").groupBy("cluster_id").agg(F.max("ts").alias("deployed_at"))
+    deployed = (
+        tasks.where("name = 'deploy' AND status = 'ready'").groupBy("cluster_id").agg(F.max("ts").alias("deployed_at"))
+    )
     left = (
         _unassignments(requests)
         .groupBy(F.col("url_id").alias("cluster_id"), F.col("item.id").alias("node_id"))
         .agg(F.max("at.ts").alias("left_at"))
     )
+    of_nodes = of_nodes.join(splittable(left, "cluster_id", "node_id"), ["cluster_id", "node_id"], "left")
+    known = keyed(clusters, "cluster_id").join(deployed, "cluster_id", "left")
     return (
-        union_all([raised(CLUSTER_CHANGE_URLS, "cluster_id"), of_nodes.join(left, ["cluster_id", "node_id"], "left")])
-        .join(keyed(clusters, "cluster_id").join(deployed, "cluster_id", "left"), "cluster_id")
+        union_all([raised(CLUSTER_CHANGE_URLS, "cluster_id"), of_nodes])
+        .join(splittable(known, "cluster_id"), "cluster_id")
         .where("ts = greatest(ts, deployed_at, left_at)")
         .groupBy("cluster_id", "kind", "node_id")
         .agg(F.count("*").alias("requests"), F.min("ts").alias("since"))
@@ -96,8 +137,12 @@ def assignment_items(requests: DataFrame, nodes: DataFrame, clusters: DataFrame)
 
     ``fault`` says why an item can never apply, whatever came before it.
     """
-    assigning = request_items(requests, "POST", "/api/clusters/ID/assignment", "struct<id: bigint, roles: array<string>>")
-    both = union_all([assigning.withColumn("assigns", F.lit(True)), _unassignments(requests).withColumn("assigns", F.lit(False))])
+    assigning = request_items(
+        requests, "POST", "/api/clusters/ID/assignment", "struct<id: bigint, roles: array<string>>"
+    )
+    both = union_all(
+        [assigning.withColumn("assigns", F.lit(True)), _unassignments(requests).withColumn("assigns", F.lit(False))]
+    )
     traits = keyed(nodes, "node_id", (F.col("status") == "discover").alias("unused"), is_staying().alias("staying"))
     fault = F.expr("""
         CASE WHEN item IS NULL THEN 'unreadable_body'
@@ -108,7 +153,9 @@ def assignment_items(requests: DataFrame, nodes: DataFrame, clusters: DataFrame)
         both.withColumn("node_id", F.col("item.id"))
         .join(traits, "node_id", "left")
         .join(keyed(clusters, "url_id", F.lit(True).alias("known_cluster")), "url_id", "left")
-        .select("node_id", "at", F.col("url_id").alias("target"), "assigns", "item.roles", "unused", fault.alias("fault"))
+        .select(
+            "node_id", "at", F.col("url_id").alias("target"), "assigns", "item.roles", "unused", fault.alias("fault")
+        )
     )
 
 
@@ -127,7 +174,9 @@ def judge_assignments(item_rows: DataFrame, nodes: DataFrame) -> DataFrame:
     assigns, target = F.col("assigns"), F.col("target")
     needs = possible.select("node_id", "at", state(F.when(~assigns, target)), F.lit(True).alias("is_need"))
     # Taking out a node that is in use only marks it for deletion, after which nothing more applies.
-    leaves = possible.select("node_id", "at", F.when(assigns | F.col("unused"), state(F.when(assigns, target))).alias("state"))
+    leaves = possible.select(
+        "node_id", "at", F.when(assigns | F.col("unused"), state(F.when(assigns, target))).alias("state")
+    )
     starts = keyed(nodes, "node_id", state(F.col("cluster_id"))).join(possible.select("node_id").distinct(), "node_id")
     swept = over_earlier_rows(
         union_all([needs, leaves, starts]),
@@ -157,7 +206,9 @@ def apply_assignments(nodes: DataFrame, judged: DataFrame) -> DataFrame:
         "cluster_id": F.when(~free, F.coalesce("assignment.target", "cluster_id")),
         "group_id": F.when(~released, F.col("group_id")),
         "roles": sorted_set(F.when(~released, F.col("roles"))),
-        "pending_roles": sorted_set(F.when(~free, F.when(assigned, F.col("assignment.roles")).otherwise(F.col("pending_roles")))),
+        "pending_roles": sorted_set(
+            F.when(~free, F.when(assigned, F.col("assignment.roles")).otherwise(F.col("pending_roles")))
+        ),
         "pending_addition": is_true("pending_addition") | assigned,
         "pending_deletion": is_true("pending_deletion") | (taken_out & ~released),
     }
@@ -176,7 +227,9 @@ def update_items(requests: DataFrame, nodes: DataFrame) -> DataFrame:
         .join(nodes.selectExpr("id AS by_id"), F.expr("item.id = by_id AND item.mac IS NULL"), "left")
         .withColumn("named_id", F.coalesce("by_mac", "by_id"))
     )
-    nic_owners = nodes.select("id", F.explode(nics()["mac"]).alias("nic")).groupBy("nic").agg(F.min("id").alias("by_nic"))
+    nic_owners = (
+        nodes.select("id", F.explode(nics()["mac"]).alias("nic")).groupBy("nic").agg(F.min("id").alias("by_nic"))
+    )
 
     def write(field: str) -> Column:
         value = json_values.scalar(f"item.{field}", EDITABLE_FIELDS[field]).alias("value")
@@ -192,7 +245,7 @@ def update_items(requests: DataFrame, nodes: DataFrame) -> DataFrame:
     return (
         described.withColumn("nic", F.explode_outer("nic"))
         .withColumn("nic", F.lower("nic"))
-        .join(nic_owners, "nic", "left")
+        .join(splittable(nic_owners, "nic"), "nic", "left")
         .groupBy(*(name for name in described.columns if name != "nic"))
         .agg(F.coalesce("named_id", F.min("by_nic")).alias("node_id"))
         .drop("named_id")
@@ -220,16 +273,10 @@ def created_nodes(inserts: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def edit_nodes(nodes: DataFrame, updates: DataFrame, requests: DataFrame) -> DataFrame:
     """The stored nodes that no request deletes, after their updates; ``change`` is ``updated`` or ``kept``."""
-    writes = updates.groupBy(F.col("node_id").alias("id"), F.lit("updated").alias("change")).agg(
-        *(F.max(f"{field}_write").alias(f"{field}_write") for field in EDITABLE_FIELDS)
-    )
+    writes = Fold(["node_id"], {f"{field}_write": F.max for field in EDITABLE_FIELDS})(updates)
     deleted = accepted_requests(requests, "DELETE", "/api/nodes/ID").select("url_id").distinct()
-    return (
-        where_not_in(nodes, "id", deleted)
-        .join(writes, "id", "left")
-        .withColumns({field: written_or(f"{field}_write", field) for field in EDITABLE_FIELDS})
-        .select(*nodes.columns, or_default("change", "kept").alias("change"))
-    )
+    remaining = where_not_in(nodes, "id", deleted).withColumn("change", F.lit("kept"))
+    return apply_writes(remaining, writes, "node_id", change=F.expr("if(node_id IS NULL, change, 'updated')"))
 
 
 def rejected_changes(updates: DataFrame, inserts: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from fleetlens.operators.lookups import (
     shared_admin_network,
     with_admin_network,
     with_carried,
+    with_group_networks,
 )
 from fleetlens.operators.rows import union_all, with_computed
 from fleetlens.operators.wiring import bond_of, carries_networks
@@ -67,7 +68,9 @@ def address_overlaps(clusters: DataFrame, networks: DataFrame) -> DataFrame:
 
     def listed(kind: str, ranges: str, *owner: str) -> Column:
         name = F.lit(kind)
-        return F.transform(or_empty(range_spans(ranges)), lambda s, n: space(name, F.concat_ws(":", name, *owner, n + 1), s))
+        return F.transform(
+            or_empty(range_spans(ranges)), lambda s, n: space(name, F.concat_ws(":", name, *owner, n + 1), s)
+        )
 
     is_public = F.col("name") == "public"
     subnet = space(F.when(is_public, "public").otherwise("network"), F.expr("'network:' || id"), cidr_span("cidr"))
@@ -160,7 +163,10 @@ def audit_addresses(clusters: DataFrame, networks: DataFrame) -> DataFrame:
         "floating_on_edge": (F.col("name") == "public") & (within_any(lo, "floating") | within_any(hi, "floating")),
     }
     plans = with_computed(
-        _plans(clusters), subnet=cidr_span("internal_cidr"), router=ip_number("internal_gateway"), fixed=cidr_span("fixed_cidr")
+        _plans(clusters),
+        subnet=cidr_span("internal_cidr"),
+        router=ip_number("internal_gateway"),
+        fixed=cidr_span("fixed_cidr"),
     )
     uses_fixed_vlans = F.expr("net_provider = 'nova_network' AND net_manager = 'VlanManager'")
     cluster_rules = {
@@ -174,13 +180,13 @@ def audit_addresses(clusters: DataFrame, networks: DataFrame) -> DataFrame:
 
 def audit_interfaces(nodes: DataFrame, clusters: DataFrame, networks: DataFrame) -> DataFrame:
     """Wiring faults of cluster nodes. ``subject_id`` is the network, interface or bond that a rule is about."""
-    of_group = networks.groupBy(F.col("group_id").alias("home")).agg(F.collect_list("id").alias("group_networks"))
-    wired = with_carried(nodes.select("id", "cluster_id", "group_id", "interfaces"), networks.where(is_untagged()), "untagged")
+    wired = with_carried(
+        nodes.select("id", "cluster_id", "group_id", "interfaces"), networks.where(is_untagged()), "untagged"
+    )
+    members = with_admin_network(cluster_nodes(wired, clusters, "default_group_id"), networks)
     members = with_computed(
-        with_admin_network(cluster_nodes(wired, clusters, "default_group_id"), networks)
-        .withColumn("home", F.coalesce("group_id", "default_group_id"))
-        .join(of_group, "home", "left"),
-        wanted=items(F.array_append(or_empty("group_networks"), F.col("admin.id"))),
+        with_group_networks(members, networks, "id"),
+        wanted=items(F.array_append("group_networks", F.col("admin.id"))),
         carried=carried_network_ids(),
     )
 
@@ -231,7 +237,9 @@ def network_violations(clusters: DataFrame, networks: DataFrame, nodes: DataFram
 
 def network_verdicts(clusters: DataFrame, violations: DataFrame) -> DataFrame:
     """Each cluster's number of violations by category; anything but warnings makes its status ``error``."""
-    counts = violations.groupBy("cluster_id").agg(*(F.count_if(F.col("category") == n).alias(n) for n in VERDICT_COUNTS))
+    counts = violations.groupBy("cluster_id").agg(
+        *(F.count_if(F.col("category") == n).alias(n) for n in VERDICT_COUNTS)
+    )
     errors = sum(F.col(name) for name in VERDICT_COUNTS if name != "warnings")
     counted = keyed(clusters, "cluster_id").join(counts, "cluster_id", "left").fillna(0, VERDICT_COUNTS)
     return counted.withColumn("status", F.when(errors > 0, "error").otherwise("ready"))

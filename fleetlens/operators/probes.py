@@ -9,7 +9,7 @@ from fleetlens.functions import json_values
 from fleetlens.functions.addresses import canonical_mac
 from fleetlens.functions.arrays import first_where, has_item, items, or_empty, sorted_set
 from fleetlens.operators.lookups import keyed
-from fleetlens.operators.rows import latest_per_key, union_all, with_computed
+from fleetlens.operators.rows import latest_per_key, with_computed
 
 _PROBE = ["task_id", "node_id"]
 _VLAN_ANSWER = "struct<networks: array<struct<iface: string, vlans: array<int>>>>"
@@ -38,7 +38,14 @@ def missing_vlans(tasks: DataFrame, messages: DataFrame, expected: DataFrame) ->
         .join(ports, F.expr("node_id = owner_id AND answer IS NOT NULL"), "left")
         .withColumn("missing_vlans", F.array_except("vlans", or_empty(seen)))
         .where("answer IS NULL OR size(missing_vlans) > 0")
-        .selectExpr(*_PROBE, "interface_id", "if(answer IS NULL, 'silent', 'missing') AS problem", "iface", "mac", "missing_vlans")
+        .selectExpr(
+            *_PROBE,
+            "interface_id",
+            "if(answer IS NULL, 'silent', 'missing') AS problem",
+            "iface",
+            "mac",
+            "missing_vlans",
+        )
     )
 
 
@@ -55,7 +62,11 @@ def unreachable_peers(tasks: DataFrame, messages: DataFrame) -> DataFrame:
     return (
         _answers(tasks, messages, name, "struct<heard: array<bigint>>")
         .join(members, F.expr("task_id = probe_id AND answer IS NOT NULL"), "left")
-        .select(*_PROBE, F.isnull("answer").alias("silent"), F.array_except("members", or_empty("answer.heard")).alias("not_heard"))
+        .select(
+            *_PROBE,
+            F.isnull("answer").alias("silent"),
+            F.array_except("members", or_empty("answer.heard")).alias("not_heard"),
+        )
         .where("silent OR size(not_heard) > 0")
     )
 

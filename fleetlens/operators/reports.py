@@ -1,4 +1,7 @@
-"""The hardware reports that every machine's agent sends: checking them, finding their node and applying them."""
+"""The hardware reports that every machine's agent sends: checking them, finding their node and applying them.
+
+A machine reports the same hardware minute after minute, so each distinct text is parsed only once.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +11,18 @@ from fleetlens.functions.addresses import IP_PATTERN, PLAIN_MAC_PATTERN, cidr_sp
 from fleetlens.functions.arrays import items, total
 from fleetlens.functions.fleet import NODE_STATUSES
 from fleetlens.functions.scalars import BIG_INTEGER, matches, or_default
-from fleetlens.operators.folds import Fold, not_before, write_if, written_or
+from fleetlens.operators.folds import Fold, apply_writes, not_before, write_if, written_or
 from fleetlens.operators.lookups import keyed, with_admin_network
 from fleetlens.operators.ordering import number_rows, over_earlier_rows, previous
-from fleetlens.operators.rows import first_per_key, latest_per_key, union_all, validate, where_not_in, with_computed
+from fleetlens.operators.rows import (
+    latest_per_key,
+    per_distinct_text,
+    splittable,
+    union_all,
+    validate,
+    where_not_in,
+    with_computed,
+)
 from fleetlens.sources.schemas import HARDWARE
 
 # As much of a report's hardware as its checks need; decoding all of it costs several times more.
@@ -22,47 +33,55 @@ _REPORT_WRITES = ("power_ip_write", "status_write", "discovery_write", "disks_wr
 REPORT_FOLD = Fold(["node_id"], dict.fromkeys(("heard_at", *_REPORT_WRITES), F.max))
 
 
+def _outline(texts: DataFrame) -> DataFrame:
+    interfaces = F.try_variant_get("outline.interfaces", "$", "array<struct<>>")
+    return with_computed(texts, outline=json_values.decode("meta", _OUTLINE)).select(
+        "meta",
+        F.isnull("outline").alias("bad_meta"),
+        (F.isnotnull("outline.interfaces") & interfaces.isNull()).alias("bad_interfaces"),
+        F.col("outline.cpu.total").alias("cpu_total"),
+        F.col("outline.memory.total").alias("ram_bytes"),
+        F.array_size(F.array_compact("outline.disks")).alias("disk_count"),
+        F.array_size(F.array_compact(interfaces)).alias("nic_count"),
+    )
+
+
 def check_reports(reports: DataFrame) -> DataFrame:
     """Add ``reasons`` and ``valid``, and the headline figures of the hardware where they can be read."""
-    outlined = with_computed(reports, outline=json_values.decode("meta", _OUTLINE))
-    interfaces = F.try_variant_get("outline.interfaces", "$", "array<struct<>>")
     faults = {
         "bad_mac": ~matches("mac", PLAIN_MAC_PATTERN),
         "bad_ip": ~matches("ip", IP_PATTERN),
         "bad_status": ~F.col("status").isin(*NODE_STATUSES),
-        "bad_meta": F.expr("meta IS NOT NULL AND outline IS NULL"),
-        "bad_interfaces": F.col("outline.interfaces").isNotNull() & interfaces.isNull(),
+        "bad_meta": F.col("bad_meta"),
+        "bad_interfaces": F.col("bad_interfaces"),
     }
-    figures = {
-        "cpu_total": F.col("outline.cpu.total"),
-        "ram_bytes": F.col("outline.memory.total"),
-        "disk_count": F.array_size(F.array_compact("outline.disks")),
-        "nic_count": F.array_size(F.array_compact(interfaces)),
-    }
-    return validate(outlined, faults).withColumns(figures).drop("outline")
+    return validate(per_distinct_text(reports, "meta", _outline), faults).drop("bad_meta", "bad_interfaces")
 
 
 def with_typed_hardware(reports: DataFrame) -> DataFrame:
     """Replace the JSON text in ``meta`` by the struct that the node table uses."""
-    return with_computed(reports, meta=json_values.decode("meta", HARDWARE))
+    hardware = json_values.decode("meta", HARDWARE)
+    decoded = per_distinct_text(reports, "meta", lambda texts: texts.withColumn("hardware", hardware))
+    return decoded.withColumn("meta", F.col("hardware")).select(reports.columns)
 
 
-def identify(reports: DataFrame, nodes: DataFrame) -> DataFrame:
+def identify(reports: DataFrame, nodes: DataFrame, *node_columns: str) -> DataFrame:
     """Match rows with an ``ip`` and a ``mac`` to a node: by its IP, else its power IP, else its MAC.
 
-    Adds ``node_id`` and ``node_mac`` of the lowest-id match, the key it was ``matched_by`` (``new`` if none)
-    and how many ``candidates`` that key found. Each key is first reduced to one node, so an address that many
-    nodes share does not multiply the reports.
+    Adds the ``node_id`` of the lowest-id match and some of its columns as the struct ``node``, the key it was
+    ``matched_by`` (``new`` if none) and how many ``candidates`` that key found. Each key is first reduced to one
+    node, so an address that many nodes share does not multiply the reports.
     """
-    first = [F.min("id").alias("node_id"), F.min_by("mac", "id").alias("node_mac"), F.count("*").alias("candidates")]
-    match = F.struct("node_id", "node_mac", "matched_by", "candidates")
-    addresses = nodes.unpivot(["id", "mac"], ["ip", "power_ip"], "matched_by", "ip").where("ip IS NOT NULL")
-    by_address = first_per_key(addresses.groupBy("ip", "matched_by").agg(*first), ["ip"], [F.expr("matched_by != 'ip'")])
-    by_mac = nodes.groupBy(F.col("mac").alias("machine"), F.lit("mac").alias("matched_by")).agg(*first)
+    nodes = nodes.select("mac", "ip", "power_ip", F.struct("id", *node_columns).alias("node"))
+    found = [F.min("node").alias("node"), F.count("*").alias("candidates")]
+    match = F.struct(F.col("node.id").alias("node_id"), "node", "matched_by", "candidates")
+    addresses = nodes.unpivot("node", ["ip", "power_ip"], "matched_by", "ip").groupBy("ip", "matched_by").agg(*found)
+    by_address = addresses.groupBy("ip").agg(F.min_by(match, F.col("matched_by") != "ip").alias("by_address"))
+    macs = nodes.groupBy(F.col("mac").alias("machine"), F.lit("mac").alias("matched_by")).agg(*found)
     return (
         reports.withColumn("machine", F.lower("mac"))
-        .join(by_address.select("ip", match.alias("by_address")), "ip", "left")
-        .join(by_mac.select("machine", match.alias("by_mac")), "machine", "left")
+        .join(splittable(by_address, "ip"), "ip", "left")
+        .join(splittable(macs.select("machine", match.alias("by_mac")), "machine"), "machine", "left")
         .withColumn("match", F.coalesce("by_address", "by_mac"))
         .select(*reports.columns, "match.*")
         .fillna({"matched_by": "new", "candidates": 0})
@@ -71,15 +90,16 @@ def identify(reports: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def resolve_identity(reports: DataFrame, nodes: DataFrame) -> DataFrame:
     """One row per report saying which node it belongs to, why, and whether the MACs disagree."""
-    differs = F.col("node_id").isNotNull() & ~F.lower("mac").eqNullSafe(F.col("node_mac"))
-    matched = identify(reports.select("seq", "ip", "mac").distinct(), nodes)
+    differs = F.col("node_id").isNotNull() & ~F.lower("mac").eqNullSafe(F.col("node.mac"))
+    matched = identify(reports.select("seq", "ip", "mac").distinct(), nodes, "mac")
     return matched.select("seq", "node_id", "matched_by", "candidates", differs.alias("mac_differs"))
 
 
 def from_unknown_machines(reports: DataFrame, nodes: DataFrame) -> DataFrame:
     """The reports that match no node."""
-    strangers = where_not_in(reports, "ip", nodes.select(F.explode(F.array("ip", "power_ip"))).distinct())
-    return strangers.join(nodes.selectExpr("mac AS node_mac"), F.expr("lower(mac) = node_mac"), "left_anti")
+    # Nearly all reports match by MAC, which leaves few to compare by address.
+    strangers = reports.join(nodes.selectExpr("mac AS node_mac"), F.expr("lower(mac) = node_mac"), "left_anti")
+    return where_not_in(strangers, "ip", nodes.select(F.explode(F.array("ip", "power_ip"))).distinct())
 
 
 def _by_machine(reports: DataFrame) -> DataFrame:
@@ -96,10 +116,13 @@ def latest_reports(reports: DataFrame) -> DataFrame:
 
 def with_fingerprints(reports: DataFrame) -> DataFrame:
     """The reports that name a machine, with a digest of their content that ignores JSON key order and spacing."""
-    document = F.to_json(json_values.parse("meta"))
-    reports = with_computed(_by_machine(reports), document=document)
-    hardware = F.when(F.col("document").startswith("{"), F.col("document")).otherwise(F.col("meta"))
-    fingerprint = F.sha2(F.to_json(F.array("ip", "status", hardware)), 256)
+
+    def digested(texts: DataFrame) -> DataFrame:
+        parsed = with_computed(texts, document=F.to_json(json_values.parse("meta")))
+        return parsed.selectExpr("meta", "sha2(if(document LIKE '{%', document, meta), 256) AS hardware")
+
+    reports = per_distinct_text(_by_machine(reports), "meta", digested)
+    fingerprint = F.sha2(F.to_json(F.array("ip", "status", "hardware")), 256)
     return reports.select("seq", "mac", "ts", fingerprint.alias("fingerprint"), "ip", "status", "meta")
 
 
@@ -129,7 +152,7 @@ def revise_changes(changes: DataFrame, history: DataFrame, arrived: DataFrame) -
     Each machine is replayed from its earliest new report only. A late report can take the place of a change,
     which is then withdrawn by a null ``change_no``.
     """
-    since = arrived.groupBy("mac").agg(F.min(F.struct("ts", "seq")).alias("since"))
+    since = splittable(arrived.groupBy("mac").agg(F.min(F.struct("ts", "seq")).alias("since")), "mac")
     affected = F.struct("ts", "seq") >= F.col("since")
     standing = changes.where("change_no IS NOT NULL").join(since, "mac")
     last_changes = latest_per_key(standing.where(~affected), ["mac"], ["ts", "seq"])
@@ -161,9 +184,9 @@ def report_writes(checked: DataFrame, nodes: DataFrame, networks: DataFrame) ->
     )
     # Node and network depend on the sender alone, so its reports are folded before they are joined.
     senders = Fold(["ip", "mac"], REPORT_FOLD.aggregates)(writes)
-    subnets = with_admin_network(keyed(nodes, "node_id", "group_id"), networks, cidr_span("cidr").alias("subnet"))
-    trusted = within(ip_number("ip"), "admin.subnet")
-    return with_computed(identify(senders, nodes).join(subnets, "node_id"), trusted=trusted).select(
+    known = identify(senders, nodes, "group_id").where("node_id IS NOT NULL").select("*", "node.group_id")
+    located = with_admin_network(known, networks, cidr_span("cidr").alias("subnet"))
+    return with_computed(located, trusted=within(ip_number("ip"), "admin.subnet")).select(
         "node_id", "heard_at", *(F.when(F.col("trusted"), F.col(name)).alias(name) for name in _REPORT_WRITES)
     )
 
@@ -183,13 +206,14 @@ def apply_reports(nodes: DataFrame, folded: DataFrame) -> DataFrame:
     hardware = F.struct(
         "meta.cpu", "meta.memory", reported("disks_write", "disks"), reported("nics_write", "interfaces"), "meta.system"
     )
-    updates = {
-        "status": F.when(rediscovered, "discover").otherwise(status),
-        "power_ip": written_or("power_ip_write", "power_ip"),
-        "last_seen": F.greatest("last_seen", "heard_at"),
-        "meta": F.when(F.coalesce("disks_write", "nics_write").isNotNull(), hardware).otherwise(F.col("meta")),
-    }
-    return nodes.join(folded, F.expr("id = node_id"), "left").withColumns(updates).select(nodes.columns)
+    return apply_writes(
+        nodes,
+        folded,
+        "node_id",
+        status=F.when(rediscovered, "discover").otherwise(status),
+        last_seen=F.greatest("last_seen", "heard_at"),
+        meta=F.when(F.coalesce("disks_write", "nics_write").isNotNull(), hardware).otherwise(F.col("meta")),
+    )
 
 
 def hardware_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -53,9 +53,15 @@ def examples(nodes: DataFrame) -> DataFrame:
 
 def fit_model(example_rows: DataFrame) -> PipelineModel:
     """Fit a logistic regression on the training split. A fleet has few kinds of machine, so equal ones are one row."""
-    kinds = example_rows.where("split = 'train'").groupBy("traits", "label").agg(F.count("*").cast("double").alias("weight"))
+    kinds = (
+        example_rows.where("split = 'train'")
+        .groupBy("traits", "label")
+        .agg(F.count("*").cast("double").alias("weight"))
+    )
     # Half an imagined node of each outcome keeps the fit defined when the fleet has seen only one, or none.
-    prior = kinds.sparkSession.range(2, numPartitions=1).selectExpr("array('') AS traits", "int(id) AS label", "0.5D AS weight")
+    prior = kinds.sparkSession.range(2, numPartitions=1).selectExpr(
+        "array('') AS traits", "int(id) AS label", "0.5D AS weight"
+    )
     training = stage(kinds.unionByName(prior))
     nodes = training.agg(F.sum("weight")).first()[0]
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
@@ -67,7 +73,9 @@ def fit_model(example_rows: DataFrame) -> PipelineModel:
 
 def score(example_rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Each node's probability of failing, as ``risk``."""
-    return model.transform(example_rows).select("node_id", "label", "split", vector_to_array("probability")[1].alias("risk"))
+    return model.transform(example_rows).select(
+        "node_id", "label", "split", vector_to_array("probability")[1].alias("risk")
+    )
 
 
 def held_out_metrics(scores: DataFrame) -> DataFrame:
@@ -76,7 +84,11 @@ def held_out_metrics(scores: DataFrame) -> DataFrame:
     points = (
         scores.where("split = 'test'")
         .groupBy(F.round("risk", 5).alias("risk"))
-        .agg(F.sum("label").alias("failed"), F.expr("sum(1 - label) AS passed"), F.expr("sum(pow(risk - label, 2)) AS loss"))
+        .agg(
+            F.sum("label").alias("failed"),
+            F.expr("sum(1 - label) AS passed"),
+            F.expr("sum(pow(risk - label, 2)) AS loss"),
+        )
     )
     lower = Window.orderBy("risk").rowsBetween(Window.unboundedPreceding, -1)
     return points.withColumn("passed_below", or_default(F.sum("passed").over(lower), 0)).selectExpr(

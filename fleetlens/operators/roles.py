@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import conditions, json_values
 from fleetlens.functions.arrays import has_item, items, or_empty, sorted_list
-from fleetlens.functions.fleet import held_roles, is_ha, is_staying
+from fleetlens.functions.fleet import held_roles, is_ha, is_staying, primary_name
 from fleetlens.functions.scalars import or_default
-from fleetlens.operators.inventory import primary_name
 from fleetlens.operators.lookups import cluster_nodes, keyed, release_roles
 from fleetlens.operators.rows import update_rows, with_computed
 
@@ -54,7 +53,12 @@ def audit_role_limits(nodes: DataFrame, clusters: DataFrame, releases: DataFrame
         value = F.coalesce(strictest(f"overrides.{limit_type}"), strictest(f"defaults.{limit_type}"))
         return F.struct(F.lit(limit_type).alias("limit_type"), value.alias("limit_value"))
 
-    counts = nodes.where(is_staying()).select("cluster_id", F.explode(held_roles()).alias("role")).groupBy("cluster_id", "role").count()
+    counts = (
+        nodes.where(is_staying())
+        .select("cluster_id", F.explode(held_roles()).alias("role"))
+        .groupBy("cluster_id", "role")
+        .count()
+    )
     rules = with_computed(
         cluster_roles(clusters, releases),
         overrides=F.filter("limits", lambda item: conditions.holds(item["condition"], "settings")),
@@ -68,6 +72,21 @@ def audit_role_limits(nodes: DataFrame, clusters: DataFrame, releases: DataFrame
     )
 
 
+def role_usage(nodes: DataFrame, clusters: DataFrame, releases: DataFrame) -> DataFrame:
+    """The roles that each release lists or that its nodes hold. A listed role is ``removable`` if none holds it."""
+    in_use = (
+        nodes.select("cluster_id", F.explode(held_roles()).alias("role"))
+        .groupBy("cluster_id", "role")
+        .count()
+        .join(keyed(clusters, "cluster_id", "release_id"), "cluster_id")
+        .groupBy("release_id", "role")
+        .agg(F.count("*").alias("clusters"), F.sum("count").alias("nodes"))
+    )
+    listed = release_roles(releases).selectExpr("release_id", "role", "true AS listed")
+    both = listed.join(in_use, ["release_id", "role"], "full").fillna({"listed": False, "clusters": 0, "nodes": 0})
+    return both.withColumn("removable", F.col("nodes") == 0)
+
+
 def elect_primaries(nodes: DataFrame, clusters: DataFrame, releases: DataFrame) -> DataFrame:
     """The primary node of each role that needs one in an HA cluster: the present one, else a ready one, else any."""
     offices = cluster_roles(clusters.where(is_ha()), releases).where("has_primary").select("cluster_id", "role")
@@ -99,7 +118,10 @@ def store_primaries(nodes: DataFrame, winners: DataFrame) -> DataFrame:
     changes = (
         deposed.union(winners.selectExpr("node_id", "role", "true AS won"))
         .groupBy("node_id")
-        .agg(sorted_list(F.expr("if(won, role, NULL)")).alias("won"), sorted_list(F.expr("if(won, NULL, role)")).alias("lost"))
+        .agg(
+            sorted_list(F.expr("if(won, role, NULL)")).alias("won"),
+            sorted_list(F.expr("if(won, NULL, role)")).alias("lost"),
+        )
     )
     marks = F.array_union(F.array_except(or_empty("primary_roles"), "change.lost"), "change.won")
     return update_rows(nodes, changes, "node_id", {"primary_roles": marks})

@@ -3,14 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions import json_values
 from fleetlens.functions.addresses import PADDED_IP_PATTERN, PLAIN_MAC_PATTERN
 from fleetlens.functions.arrays import has_item, or_empty, sorted_list
 from fleetlens.functions.fleet import NOT_IN_ROSTER
 from fleetlens.functions.scalars import matches, non_empty
 from fleetlens.operators.hardware import hardware_labels
 from fleetlens.operators.inventory import roster_keys
-from fleetlens.operators.reports import check_reports, from_unknown_machines, with_typed_hardware
-from fleetlens.operators.rows import first_per_key, union_all, validate, where_not_in, with_unused_ids
+from fleetlens.operators.reports import check_reports, from_unknown_machines
+from fleetlens.operators.rows import (
+    first_per_key,
+    splittable,
+    union_all,
+    validate,
+    where_in,
+    where_not_in,
+    with_computed,
+    with_unused_ids,
+)
+from fleetlens.sources.schemas import HARDWARE
+from fleetlens.sources.staging import stage
 
 # A machine's name: anything but white space and these special characters.
 NAME_PATTERN = r"\A[^\s~#^$@%&!、\\/*]+\z"
@@ -33,7 +45,8 @@ def check_uploads(uploads: DataFrame, stored: DataFrame) -> DataFrame:
     keys = roster_keys(uploads)
     everyone = keys.unionByName(roster_keys(where_not_in(stored, "id", uploads.select("id"))))
     shared = everyone.groupBy("field", "value").count().where("count > 1")
-    repeats = keys.join(shared, ["field", "value"]).groupBy("id").agg(F.collect_list("field").alias("repeated"))
+    clashes = keys.join(splittable(shared, "field", "value"), ["field", "value"])
+    repeats = clashes.groupBy("id").agg(F.collect_list("field").alias("repeated"))
     faults = {
         "bad_name": ~matches("name", NAME_PATTERN),
         "bad_ip": ~matches("ip", PADDED_IP_PATTERN),
@@ -54,13 +67,13 @@ def store_uploads(stored: DataFrame, checked: DataFrame) -> DataFrame:
 def with_node_status(roster: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add ``node_id`` and ``node_status`` of the lowest-id node that has the row's IP."""
     at_address = nodes.where("ip != ''").selectExpr("ip", "id AS node_id", "status AS node_status")
-    matched = roster.join(first_per_key(at_address, ["ip"], ["node_id"]), "ip", "left")
+    matched = roster.join(splittable(first_per_key(at_address, ["ip"], ["node_id"]), "ip"), "ip", "left")
     return matched.select(*roster.columns, "node_id", "node_status")
 
 
 def registration_attempts(reports: DataFrame, nodes: DataFrame) -> DataFrame:
     """Reports from unknown machines. To register, one needs a plain MAC, a valid IP and a list of interfaces."""
-    checked = check_reports(from_unknown_machines(reports.drop("facts"), nodes).distinct())
+    checked = check_reports(stage(from_unknown_machines(reports.drop("facts"), nodes).distinct()))
     faults = {
         "bad_ip": has_item("reasons", "bad_ip"),
         "bad_mac": has_item("reasons", "bad_mac"),
@@ -76,12 +89,12 @@ def discover_machines(attempts: DataFrame, nodes: DataFrame, roster: DataFrame)
     without being in the roster are earlier sightings, listed in ``replaced_ids``.
     """
     valid = attempts.where("valid").selectExpr("lower(mac) AS mac", "ts", "seq", "ip AS power_ip", "meta")
-    machines = with_typed_hardware(first_per_key(valid, ["mac"], ["ts", "seq"]))
+    machines = with_computed(first_per_key(valid, ["mac"], ["ts", "seq"]), meta=json_values.decode("meta", HARDWARE))
     entries = stored_rows(roster).selectExpr("lower(mac) AS nic", "id AS roster_id", "name", "ip", "use_type")
     listed = (
         machines.select("mac", F.explode("meta.interfaces.mac").alias("nic"))
         .withColumn("nic", F.lower("nic"))
-        .join(first_per_key(entries, ["nic"], ["roster_id"]), "nic")
+        .join(splittable(first_per_key(entries, ["nic"], ["roster_id"]), "nic"), "nic")
     )
     unlisted = F.col("roster_id").isNull()
     default_name = F.concat(F.lit("node"), F.substring_index("power_ip", ".", -1))
@@ -95,8 +108,13 @@ def discover_machines(attempts: DataFrame, nodes: DataFrame, roster: DataFrame)
         F.when(unlisted, NOT_IN_ROSTER).otherwise(F.col("use_type")).alias("node_type"),
         "meta",
     )
-    sightings = nodes.where(F.col("node_type") == NOT_IN_ROSTER).groupBy("ip").agg(sorted_list("id").alias("ids"))
-    return named.join(sightings, "ip", "left").select(*named.columns, or_empty("ids").alias("replaced_ids"))
+    return _with_replaced_ids(stage(named), nodes)
+
+
+def _with_replaced_ids(machines: DataFrame, nodes: DataFrame) -> DataFrame:
+    sightings = where_in(nodes.where(F.col("node_type") == NOT_IN_ROSTER), "ip", machines.select("ip").distinct())
+    at_address = splittable(sightings.groupBy("ip").agg(sorted_list("id").alias("ids")), "ip")
+    return machines.join(at_address, "ip", "left").select(*machines.columns, or_empty("ids").alias("replaced_ids"))
 
 
 def as_new_nodes(machines: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import functools
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, StructType
 from fleetlens.functions.arrays import names_where, sorted_set
 from fleetlens.functions.scalars import divide_whole, natural_key, or_default
 from fleetlens.operators.ordering import number_rows
+from fleetlens.sources.staging import stage
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,6 +29,25 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(computed)))
 
 
+def splittable(lookup: DataFrame, *keys: str) -> DataFrame:
+    """Prepare the result of an aggregate or join for a many-to-one join in which a key may be hot.
+
+    Adaptive execution splits a skewed join only if both sides come straight out of a shuffle. A side that is
+    already partitioned by the keys gets none, so this hides its partitioning. A broadcast is not affected.
+    """
+    return with_computed(lookup.dropna(subset=list(keys)), **{key: F.col(key) for key in keys})
+
+
+def per_distinct_text(rows: DataFrame, text: str, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the columns that ``describe`` derives from a text column, working on each distinct text only once.
+
+    This pays where long texts mostly repeat and are costly to parse. The results are joined back by SHA-256.
+    """
+    digest = F.unhex(F.sha2(text, 256))
+    described = stage(describe(rows.select(text).distinct()).withColumn("_digest", digest).drop(text))
+    return rows.withColumn("_digest", digest).join(described, "_digest", "left").drop("_digest")
+
+
 def _require_fields(rows: DataFrame, fields: Iterable[str]) -> None:
     if unknown := [field for field in fields if field not in rows.columns]:
         raise ValueError(f"no such field: {', '.join(unknown)}")
@@ -62,14 +82,14 @@ def where_in(rows: DataFrame, field: str, keys: DataFrame | Sequence) -> DataFra
     """Rows whose field is among ``keys``: a few values, or a one-column table of any size."""
     _require_fields(rows, [field])
     if isinstance(keys, DataFrame):
-        return rows.join(keys.toDF(field), field, "left_semi").select(rows.columns)
+        return rows.join(splittable(keys.toDF(field), field), field, "left_semi").select(rows.columns)
     return rows.where(F.col(field).isin(list(keys)))
 
 
 def where_not_in(rows: DataFrame, field: str, keys: DataFrame) -> DataFrame:
     """Rows whose field is null or matches nothing in a one-column table."""
     _require_fields(rows, [field])
-    return rows.join(keys.toDF(field), field, "left_anti").select(rows.columns)
+    return rows.join(splittable(keys.toDF(field), field), field, "left_anti").select(rows.columns)
 
 
 def sort_order(rows: DataFrame, keys: Sequence[str], natural: bool = False) -> list[Column]:
@@ -92,11 +112,11 @@ def sort_by(rows: DataFrame, keys: Sequence[str], natural: bool = False) -> Data
     return rows.orderBy(*sort_order(rows, keys, natural))
 
 
-def paginate(rows: DataFrame, keys: Sequence[str], page_size: int, page: int = 0) -> DataFrame:
+def paginate(rows: DataFrame, keys: Sequence[str], page_size: int, page: int = 0, natural: bool = False) -> DataFrame:
     """Add ``page_no`` and ``row_no``, both from 1, and keep one page; page 0 keeps them all."""
     if page < 0 or page_size < 1:
         raise ValueError("the page may not be negative and must hold at least one row")
-    order = sort_order(rows, keys)
+    order = sort_order(rows, keys, natural)
     if page:
         one_page = rows.orderBy(*order).offset((page - 1) * page_size).limit(page_size)
         row_no = F.row_number().over(Window.orderBy(*order))

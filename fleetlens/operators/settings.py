@@ -67,14 +67,18 @@ def merge_layers(leaves: DataFrame) -> DataFrame:
 
 def settings_patches(requests: DataFrame, clusters: DataFrame) -> DataFrame:
     """The accepted requests that patch a known cluster's editable settings."""
-    patches = accepted_requests(requests, "PATCH", "/api/clusters/ID/attributes").withColumnRenamed("url_id", "cluster_id")
+    patches = accepted_requests(
+        requests, "PATCH", "/api/clusters/ID/attributes"
+    ).withColumnRenamed("url_id", "cluster_id")
     return patches.join(keyed(clusters, "cluster_id"), "cluster_id", "left_semi")
 
 
 def patch_settings(clusters: DataFrame, patches: DataFrame) -> DataFrame:
     """The clusters with their patches deep-merged onto ``editable_attrs`` in order of time."""
     patched = patches.select("cluster_id").distinct()
-    stored = keyed(clusters, "cluster_id", F.col("editable_attrs").alias("body")).join(patched, "cluster_id", "left_semi")
+    stored = keyed(clusters, "cluster_id", F.col("editable_attrs").alias("body")).join(
+        patched, "cluster_id", "left_semi"
+    )
     # The stored document has neither ts nor seq, which makes it the first layer.
     leaves = (
         union_all([stored, patches])
@@ -82,7 +86,9 @@ def patch_settings(clusters: DataFrame, patches: DataFrame) -> DataFrame:
         .where("layer.seq IS NULL OR (path[0] = 'editable' AND size(path) > 1)")
         .withColumn("path", F.expr("if(layer.seq IS NULL, path, slice(path, 2, size(path)))"))
     )
-    merged = merge_layers(leaves).groupBy("cluster_id").agg(F.collect_list(F.struct("path", "value_json")).alias("leaves"))
+    merged = (
+        merge_layers(leaves).groupBy("cluster_id").agg(F.collect_list(F.struct("path", "value_json")).alias("leaves"))
+    )
     texts = merged.select("cluster_id", documents.from_leaves("leaves").alias("text"))
     return update_rows(clusters, texts, "cluster_id", {"editable_attrs": F.col("change.text")})
 
@@ -121,7 +127,9 @@ def effective_settings(leaves: DataFrame) -> DataFrame:
         .where("is_common OR NOT has_common")
     )
     return (
-        lifted.withColumn("is_component", F.expr("path[0] = 'additional_components' AND (size(path) > 1 OR value_json = '{}')"))
+        lifted.withColumn(
+            "is_component", F.expr("path[0] = 'additional_components' AND (size(path) > 1 OR value_json = '{}')")
+        )
         .where("NOT is_component OR (size(path) = 2 AND value_json IN ('true', 'false'))")
         .withColumn("path", F.expr("if(is_component, array(path[1], 'enabled'), path)"))
         .withColumn("has_switch", anywhere_in("is_component", "path[0]"))
@@ -138,7 +146,9 @@ def template_leaves(releases: DataFrame, site: Mapping[str, str]) -> DataFrame:
 
 def expand_templates(clusters: DataFrame, templates: DataFrame, site: Mapping[str, str]) -> DataFrame:
     """The leaves of each cluster's template with its placeholders filled in one pass."""
-    values = {name: F.lit(value) for name, value in site.items()} | {n: F.expr(e) for n, e in CLUSTER_PLACEHOLDERS.items()}
+    values = (
+        {name: F.lit(value) for name, value in site.items()} | {n: F.expr(e) for n, e in CLUSTER_PLACEHOLDERS.items()}
+    )
     context = F.create_map(*(part for name, value in values.items() for part in (F.lit(name), value)))
     escaped = F.transform_values(context, lambda _, value: F.regexp_replace(json_values.quoted(value), r'\A"|"\z', ""))
     filled = F.transform("pieces", lambda piece: F.coalesce(piece["text"], F.try_element_at("context", piece["slot"])))
@@ -154,7 +164,9 @@ def expand_templates(clusters: DataFrame, templates: DataFrame, site: Mapping[st
 def template_gaps(templates: DataFrame) -> DataFrame:
     """The placeholders and generators in each release's template that nothing fills."""
     leaves = templates.select("release_id", F.inline("leaves"))
-    gaps = leaves.select("release_id", documents.pointer("path").alias("path"), F.explode("pieces.unknown").alias("unknown"))
+    gaps = leaves.select(
+        "release_id", documents.pointer("path").alias("path"), F.explode("pieces.unknown").alias("unknown")
+    )
     return gaps.dropna(subset="unknown").distinct()
 
 
@@ -189,8 +201,13 @@ def audit_settings(clusters: DataFrame) -> DataFrame:
     settings = (
         with_computed(keyed(clusters, "cluster_id", "editable_attrs"), settings=json_values.parse("editable_attrs"))
         .select("cluster_id", "settings", F.explode(json_values.members("settings")).alias("setting_group", "group"))
-        .where(~is_true(setting_is("metadata.enabled", "false", "group")) & ~is_restricted("group", "metadata.restrictions"))
-        .select("cluster_id", "settings", "setting_group", F.explode(json_values.members("group")).alias("setting", "spec"))
+        .where(
+            ~is_true(setting_is("metadata.enabled", "false", "group"))
+            & ~is_restricted("group", "metadata.restrictions")
+        )
+        .select(
+            "cluster_id", "settings", "setting_group", F.explode(json_values.members("group")).alias("setting", "spec")
+        )
     )
     tested = with_computed(settings, value=text_at("spec", "value"), pattern=text_at("spec", "regex.source"))
     # A malformed pattern would fail the job, and Spark has no try_ form of regexp_like.

@@ -1,24 +1,25 @@
-"""Every cluster's graph of deployment steps: its order, its parts, and the nodes and waves it runs in."""
+"""Every cluster's graph of deployment steps: its order, its parts and the nodes it runs on."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.arrays import has_item, items, or_empty, sorted_set
-from fleetlens.functions.fleet import held_roles, is_staying
-from fleetlens.functions.scalars import divide_whole, is_true, or_default
+from fleetlens.functions.fleet import held_roles
+from fleetlens.functions.scalars import is_true
 from fleetlens.operators.graphs import MAX_LOCAL_GRAPH, longest_paths, reachable
 from fleetlens.operators.lookups import keyed
 from fleetlens.operators.ordering import number_rows
-from fleetlens.operators.rows import latest_per_key, union_all
+from fleetlens.operators.rows import latest_per_key, splittable, union_all
 from fleetlens.sources.staging import stage
 
-WAVE_SPACING = 100
-_STEP = ["cluster_id", "step"]
+STEP = ["cluster_id", "step"]
+# The types of step that only structure the graph and run nothing themselves.
+CONTAINER_TYPES = ("group", "stage")
 
 
 def definitions(steps: DataFrame, *columns: str) -> DataFrame:
     """Some columns of each step; of a step defined twice, the later definition counts."""
-    return latest_per_key(steps.select(*_STEP, "step_no", *columns), _STEP, ["step_no"]).drop("step_no")
+    return latest_per_key(steps.select(*STEP, "step_no", *columns), STEP, ["step_no"]).drop("step_no")
 
 
 def _predecessors() -> Column:
@@ -34,38 +35,42 @@ def _mentioned() -> Column:
 
 
 def edges(steps: DataFrame) -> DataFrame:
-    """The distinct ``(cluster_id, from_step, to_step)`` that all definitions of the steps give."""
+    """``(cluster_id, from_step, to_step)`` as often as the definitions of the steps mention it."""
     pairs = F.concat(
         F.transform(_predecessors(), lambda other: F.struct(other.alias("from_step"), F.col("step").alias("to_step"))),
         F.transform(_successors(), lambda other: F.struct(F.col("step").alias("from_step"), other.alias("to_step"))),
     )
-    return steps.select("cluster_id", F.inline(pairs)).distinct()
+    return steps.select("cluster_id", F.inline(pairs))
 
 
 def dependency_edges(steps: DataFrame) -> DataFrame:
     """The edges, ``dangling`` where an end is a name that the cluster does not define."""
-    names = steps.select(*_STEP, F.lit(True)).distinct()
-    marked = edges(steps)
+    names = splittable(steps.select(*STEP).distinct(), *STEP).select(*STEP, F.lit(True))
+    marked = edges(steps).distinct()
     for end in ("from_step", "to_step"):
         marked = marked.join(names.toDF("cluster_id", end, f"{end}_defined"), ["cluster_id", end], "left")
-    return marked.selectExpr("cluster_id", "from_step", "to_step", "from_step_defined IS NULL OR to_step_defined IS NULL AS dangling")
+    return marked.selectExpr(
+        "cluster_id", "from_step", "to_step", "from_step_defined IS NULL OR to_step_defined IS NULL AS dangling"
+    )
 
 
-def _with_cyclic(depths: DataFrame) -> DataFrame:
+def with_cyclic(depths: DataFrame) -> DataFrame:
     """Mark all rows of a graph that has a cycle. A window would gather a large graph in one task."""
     cyclic = depths.where("depth IS NULL").selectExpr("graph", "true AS cyclic").distinct()
-    return depths.join(cyclic, "graph", "left").fillna({"cyclic": False})
+    return depths.join(splittable(cyclic, "graph"), "graph", "left").fillna({"cyclic": False})
 
 
 def dependency_levels(steps: DataFrame, max_local: int = MAX_LOCAL_GRAPH) -> DataFrame:
     """The level of every name in every graph: 0 without predecessors, null on or behind a cycle."""
-    vertices = steps.select("cluster_id", F.explode(_mentioned()), F.lit(1)).distinct()
-    depths = longest_paths(vertices.toDF("graph", "vertex", "weight"), edges(steps).toDF("graph", "src", "dst"), max_local)
+    vertices = steps.select("cluster_id", F.explode(_mentioned()), F.lit(1))
+    depths = longest_paths(
+        vertices.toDF("graph", "vertex", "weight"), edges(steps).toDF("graph", "src", "dst"), max_local
+    )
     return (
-        _with_cyclic(stage(depths))
+        with_cyclic(stage(depths))
         .selectExpr("graph AS cluster_id", "vertex AS step", "int(depth - 1) AS level", "cyclic")
-        .join(steps.selectExpr(*_STEP, "true AS defined").distinct(), _STEP, "left")
-        .select(*_STEP, "level", is_true("defined").alias("defined"), "cyclic")
+        .join(steps.selectExpr(*STEP, "true AS defined").distinct(), STEP, "left")
+        .select(*STEP, "level", is_true("defined").alias("defined"), "cyclic")
     )
 
 
@@ -76,24 +81,47 @@ def dependency_slice(
 
     Ordinary steps for which ``to_run`` is not true stay in the slice, to keep its order, but are ``skipped``.
     """
-    ends = {forward: name for forward, name in ((True, start), (False, end)) if name is not None}
-    if not ends:
-        raise ValueError("a slice needs a start or an end")
-    links = edges(steps)
-    # Searching forward from the start and backward from the end is one search over twice as many graphs.
+    # Searching forward from the start and backward from the end is one search over two marked copies of each name.
+    directions = {">": (start, "from_step", "to_step"), "<": (end, "to_step", "from_step")}
     seeds, arcs = [], []
-    for forward, name in ends.items():
-        graph = F.struct("cluster_id", F.lit(forward).alias("forward")).alias("graph")
-        seeds.append(steps.where(has_item(_mentioned(), name)).select(graph, F.lit(name).alias("vertex")))
-        arcs.append(links.select(graph, *(("from_step", "to_step") if forward else ("to_step", "from_step"))).toDF("graph", "src", "dst"))
+    for mark, (origin, src, dst) in directions.items():
+        if origin is not None:
+            seeds.append(
+                steps.where(has_item(_mentioned(), origin)).select("cluster_id", F.lit(mark + origin).alias("seed"))
+            )
+            arcs.append(
+                edges(steps).selectExpr("cluster_id AS graph", f"'{mark}' || {src} AS src", f"'{mark}' || {dst} AS dst")
+            )
+    if not seeds:
+        raise ValueError("a slice needs a start or an end")
     return (
-        reachable(union_all(seeds).distinct(), union_all(arcs), max_local)
-        .groupBy("graph.cluster_id", F.col("vertex").alias("step"))
+        reachable(union_all(seeds).toDF("graph", "vertex"), union_all(arcs), max_local)
+        .selectExpr("graph AS cluster_id", "substring(vertex, 2) AS step")
+        .groupBy(*STEP)
         .count()
-        .where(F.col("count") == len(ends))
-        .join(definitions(steps, "type"), _STEP, "left")
-        .select(*_STEP, "type", (~is_true(F.col("type").isin("group", "stage") | to_run)).alias("skipped"))
+        .where(F.col("count") == len(seeds))
+        .join(definitions(steps, "type"), STEP, "left")
+        .select(*STEP, "type", (~is_true(F.col("type").isin(*CONTAINER_TYPES) | to_run)).alias("skipped"))
+    )
+
+
+def group_steps(steps: DataFrame, max_local: int = MAX_LOCAL_GRAPH) -> DataFrame:
+    """The ordinary steps that lead directly into each group or stage, numbered in an order they can run in.
+
+    Steps follow their ``level`` in the whole graph, so a dependency through another group counts too. Those on
+    or behind a cycle have no level and come last.
+    """
+    kinds = definitions(steps, "type").withColumn("is_container", is_true(F.col("type").isin(*CONTAINER_TYPES)))
+    containers = kinds.where("is_container").selectExpr("cluster_id", "step AS group_name")
+    members = (
+        edges(steps)
+        .selectExpr("cluster_id", "to_step AS group_name", "from_step AS step")
+        .distinct()
+        .join(splittable(containers, "cluster_id", "group_name"), ["cluster_id", "group_name"])
+        .join(kinds.where("NOT is_container").join(dependency_levels(steps, max_local), STEP), STEP)
+        .select("cluster_id", "group_name", "step", "type", "level")
     )
+    return number_rows(members, ["cluster_id", "group_name"], [F.asc_nulls_last("level"), "step"], "position")
 
 
 def step_targets(steps: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -110,52 +138,6 @@ def step_targets(steps: DataFrame, nodes: DataFrame) -> DataFrame:
         .join(holders.withColumn("role", F.explode("held")), ["cluster_id", "role"])
         # Keeping only the first role in common lists a pair once without shuffling the result again.
         .where("role = array_min(array_intersect(wanted, held))")
-        .select(*_STEP, "node_id", "matched_by")
-    )
-    return union_all([on_nodes, defined.where("matched_by = 'master'").select(*_STEP, "matched_by")])
-
-
-def rollout_waves(steps: DataFrame, nodes: DataFrame, max_local: int = MAX_LOCAL_GRAPH) -> tuple[DataFrame, DataFrame]:
-    """The wave in which each staying node gets each role, and the clusters whose groups form a cycle.
-
-    Groups run in rounds that follow their dependencies; a group without nodes takes no round. Within a round,
-    one-by-one groups go first, then those that run ``amount`` units at a time, then all others together.
-    """
-    groups = stage(definitions(steps, "type", "roles", "strategy", "amount").where("type = 'group'"))
-    holders = keyed(nodes.where(is_staying()), "node_id", "cluster_id", F.explode(held_roles()).alias("role"))
-    group_roles = groups.withColumn("role", F.explode(sorted_set("roles")))
-    staffed = group_roles.join(holders.select("cluster_id", "role").distinct(), ["cluster_id", "role"], "left_semi")
-    weights = union_all([groups.selectExpr(*_STEP, "0 AS weight"), staffed.selectExpr(*_STEP, "1 AS weight")])
-    between_groups = edges(steps)
-    for end in ("from_step", "to_step"):
-        between_groups = between_groups.join(groups.select(*_STEP).toDF("cluster_id", end), ["cluster_id", end], "left_semi")
-    depths = longest_paths(
-        weights.groupBy(*_STEP).max("weight").toDF("graph", "vertex", "weight"),
-        between_groups.selectExpr("cluster_id AS graph", "from_step AS src", "to_step AS dst"),
-        max_local,
-    )
-    rounds = _with_cyclic(stage(depths)).selectExpr("graph AS cluster_id", "vertex AS step", "depth AS round", "cyclic")
-    units = group_roles.join(rounds.where("NOT cyclic"), _STEP).join(holders, ["cluster_id", "role"])
-    return _number_waves(units), rounds.where("cyclic").select("cluster_id").distinct()
-
-
-def _number_waves(units: DataFrame) -> DataFrame:
-    """Give each unit its turn within its slot of the schedule, then add the turns of all earlier slots."""
-    pace = F.when(F.col("strategy") == "one_by_one", 1).when(F.col("amount") > 0, 2).otherwise(3)
-    paced = pace < 3
-    # A paced group is one queue in a slot of its own. The other groups share a slot with a queue per node.
-    units = units.select(
-        *_STEP,
-        "node_id",
-        "role",
-        F.struct("round", pace.alias("pace"), F.when(paced, F.col("step")).alias("step")).alias("slot"),
-        F.when(~paced, F.col("node_id")).alias("queue"),
-        F.when(pace == 2, F.col("amount")).otherwise(1).alias("at_once"),
-    )
-    queued = number_rows(units, ["cluster_id", "slot", "queue"], ["step", "role", "node_id"], "position")
-    turns = queued.withColumn("turn", divide_whole(F.col("position") - 1, F.col("at_once")) + 1)
-    earlier = Window.partitionBy("cluster_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    slots = turns.groupBy("cluster_id", "slot").agg(or_default(F.sum(F.max("turn")).over(earlier), 0).alias("before"))
-    return turns.join(slots, ["cluster_id", "slot"]).selectExpr(
-        "cluster_id", "step AS group_name", "node_id", "role", f"(before + turn) * {WAVE_SPACING} AS wave"
+        .select(*STEP, "node_id", "matched_by")
     )
+    return union_all([on_nodes, defined.where("matched_by = 'master'").select(*STEP, "matched_by")])

@@ -48,7 +48,9 @@ def settle_statuses(tasks: DataFrame) -> DataFrame:
         "progress": F.when(finished, 100).otherwise(F.col("progress")),
     }
     narrow = tasks.select("id", "parent_id", "name", "status", "progress")
-    return overwrite_columns(tasks, settle_parents(narrow, [_child_verdict().alias("verdict")], outcome), "id", list(outcome))
+    return overwrite_columns(
+        tasks, settle_parents(narrow, [_child_verdict().alias("verdict")], outcome), "id", list(outcome)
+    )
 
 
 def _weighted_progress() -> Column:
@@ -64,24 +66,27 @@ def rollup_tasks(tasks: DataFrame) -> DataFrame:
 
     A parent that fails this way aborts its children that are still running.
     """
-    in_time_order = F.expr("if(status = 'ready' AND message IS NOT NULL, struct(ts, id, message), NULL)")
+    in_time_order = F.expr("if(verdict = 'ready' AND message IS NOT NULL, struct(ts, id, message), NULL)")
     complaint = F.when((F.col("status") == "error") & ~F.col("message").isin("", ABORTED), F.col("message"))
-    summary = [
-        _child_verdict().alias("verdict"),
-        _weighted_progress().alias("mean_progress"),
+    summary = [_child_verdict().alias("verdict"), _weighted_progress().alias("mean_progress")]
+    messages = [
         sorted_list(in_time_order)["message"].alias("reports"),
         F.sort_array(F.collect_set(complaint)).alias("complaints"),
     ]
     derived = {
         "status": F.coalesce("verdict", "status"),
         "progress": F.expr("if(verdict IS NULL, mean_progress, 100)"),
-        "message": F.expr(r"if(verdict IS NULL, message, array_join(if(verdict = 'ready', reports, complaints), '\n'))"),
+        "message": F.expr(
+            r"if(verdict IS NULL, message, array_join(if(verdict = 'ready', reports, complaints), '\n'))"
+        ),
         "aborts": F.expr("verdict <=> 'error'"),
     }
     own_judge = F.col("name") == SELF_JUDGING_TASK
     outcome = {name: F.when(own_judge, F.col(name)).otherwise(value) for name, value in derived.items()}
-    narrow = tasks.selectExpr("id", "parent_id", "name", "status", "progress", "weight", "message", "ts", "false AS aborts")
-    parents = settle_parents(narrow, summary, outcome)
+    narrow = tasks.selectExpr(
+        "id", "parent_id", "name", "status", "progress", "weight", "message", "ts", "false AS aborts"
+    )
+    parents = settle_parents(narrow, summary, outcome, messages)
     aborted = is_true("aborts") & (F.col("status") == "running")
     abort = {"status": "error", "progress": 100, "message": ABORTED}
     return (
@@ -112,7 +117,9 @@ def clusters_after(clusters: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The clusters after their last outcomes. A finished update makes the pending release the current one."""
     updates = {
         "status": lookup(CLUSTER_OUTCOMES, "change.outcome"),
-        "release_id": F.expr("if(change.outcome = 'update ready', coalesce(pending_release_id, release_id), release_id)"),
+        "release_id": F.expr(
+            "if(change.outcome = 'update ready', coalesce(pending_release_id, release_id), release_id)"
+        ),
         "pending_release_id": F.expr("if(change.outcome = 'update ready', NULL, pending_release_id)"),
     }
     return update_rows(clusters, outcomes, "cluster_id", updates)
@@ -156,7 +163,9 @@ def rollout_progress(clusters: DataFrame, nodes: DataFrame) -> DataFrame:
     provisioning = F.when(status.isin("provisioning", "provisioned"), progress)
 
     def mean(share: Column, finished: Column) -> Column:
-        return divide_whole(or_default(F.sum(share), 0) + 100 * finished, F.nullifzero(F.count(share) + finished)).cast("int")
+        return divide_whole(
+            or_default(F.sum(share), 0) + 100 * finished, F.nullifzero(F.count(share) + finished)
+        ).cast("int")
 
     means = nodes.groupBy("cluster_id").agg(
         mean(deployment, F.count_if(is_offline())).alias("deployment_progress"),
@@ -165,7 +174,9 @@ def rollout_progress(clusters: DataFrame, nodes: DataFrame) -> DataFrame:
     return keyed(clusters, "cluster_id").join(means, "cluster_id", "left")
 
 
-def failure_digest(clusters: DataFrame, nodes: DataFrame, error_types: tuple[str, ...] = ("deploy", "provision")) -> DataFrame:
+def failure_digest(
+    clusters: DataFrame, nodes: DataFrame, error_types: tuple[str, ...] = ("deploy", "provision")
+) -> DataFrame:
     """For each cluster with failed or offline nodes of the given error types, their names and messages."""
     failed = nodes.where(F.col("error_type").isin(*error_types) & ((F.col("status") == "error") | is_offline()))
     name = F.format_string("'%s'", or_default("name", ""))

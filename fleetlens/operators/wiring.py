@@ -18,6 +18,7 @@ from fleetlens.operators.lookups import (
     shared_admin_network,
     with_admin_network,
     with_carried,
+    with_group_networks,
 )
 from fleetlens.operators.rows import union_all, update_rows, with_computed, with_unused_ids
 
@@ -40,7 +41,9 @@ def admin_interfaces(nodes: DataFrame, networks: DataFrame) -> DataFrame:
     That is the first one ``assigned`` an admin network, else the first NIC in the shared admin ``subnet``,
     else the ``first`` of all. A bond boots through its PXE member or the one with the node's MAC.
     """
-    wired = with_carried(nodes.select("id", "mac", "interfaces"), networks.where(F.col("name") == ADMIN_NETWORK), "admin_ids")
+    wired = with_carried(
+        nodes.select("id", "mac", "interfaces"), networks.where(F.col("name") == ADMIN_NETWORK), "admin_ids"
+    )
     wired = with_computed(
         wired.withColumn("shared", shared_admin_network(networks, cidr_span("cidr").alias("subnet"))),
         ports=F.concat(ordered_by(nics(), "name", "id"), ordered_by(bonds(), "name", "id")),
@@ -84,7 +87,9 @@ def expected_vlans(nodes: DataFrame, clusters: DataFrame, networks: DataFrame) -
 
     def as_port(nic: Column) -> Column:
         carried = F.coalesce(bond_of(nic), nic)["network_ids"]
-        return F.struct(nic["id"].alias("interface_id"), nic["name"].alias("iface"), nic["mac"], carried.alias("carried"))
+        return F.struct(
+            nic["id"].alias("interface_id"), nic["name"].alias("iface"), nic["mac"], carried.alias("carried")
+        )
 
     tags = networks.selectExpr(
         "id AS network_id",
@@ -92,7 +97,9 @@ def expected_vlans(nodes: DataFrame, clusters: DataFrame, networks: DataFrame) -
         "if(group_id IS NULL, 0, coalesce(vlan_start, 0)) AS tag",
     )
     private = F.expr("if(vlan_lo <= vlan_hi, sequence(vlan_lo, vlan_hi), array(0))")
-    fixed = F.expr("if(fixed_amount > 0, sequence(fixed_vlan_start, try_add(fixed_vlan_start, fixed_amount - 1)), NULL)")
+    fixed = F.expr(
+        "if(fixed_amount > 0, sequence(fixed_vlan_start, try_add(fixed_vlan_start, fixed_amount - 1)), NULL)"
+    )
     vlans = F.concat(
         "tags",
         or_empty(F.when(has_item("tag_ranges", "private"), private)),
@@ -103,7 +110,10 @@ def expected_vlans(nodes: DataFrame, clusters: DataFrame, networks: DataFrame) -
         .withColumn("network_id", F.explode("carried"))
         .join(tags, "network_id")
         .groupBy("interface_id", "node_id", "cluster_id", "iface", "mac")
-        .agg(F.expr("collect_set(if(tag_range IS NULL, tag, NULL)) AS tags"), F.collect_set("tag_range").alias("tag_ranges"))
+        .agg(
+            F.expr("collect_set(if(tag_range IS NULL, tag, NULL)) AS tags"),
+            F.collect_set("tag_range").alias("tag_ranges"),
+        )
         .join(keyed(clusters, "cluster_id", "net_config.*"), "cluster_id")
         .select("interface_id", "node_id", "iface", sorted_set(vlans).alias("vlans"), "mac")
     )
@@ -112,9 +122,16 @@ def expected_vlans(nodes: DataFrame, clusters: DataFrame, networks: DataFrame) -
 def node_networks(nodes: DataFrame, clusters: DataFrame, networks: DataFrame) -> DataFrame:
     """Each cluster node's device, VLAN and address in the networks it carries and in its admin network."""
     fixed_vlan = F.col("net_config.fixed_vlan_start").alias("fixed_vlan")
-    members = keyed(cluster_nodes(nodes, clusters, fixed_vlan), "node_id", "group_id", "interfaces", "leases", "fixed_vlan")
+    members = keyed(
+        cluster_nodes(nodes, clusters, fixed_vlan), "node_id", "group_id", "interfaces", "leases", "fixed_vlan"
+    )
     carried = members.select("node_id", "leases", "fixed_vlan", F.inline("interfaces")).selectExpr(
-        "node_id", "leases", "fixed_vlan", "id AS interface_id", "name AS dev", "explode(array_distinct(network_ids)) AS network_id"
+        "node_id",
+        "leases",
+        "fixed_vlan",
+        "id AS interface_id",
+        "name AS dev",
+        "explode(array_distinct(network_ids)) AS network_id",
     )
     admin = (
         with_admin_network(members, networks)
@@ -180,22 +197,20 @@ def default_nic_mapping(nodes: DataFrame, clusters: DataFrame, networks: DataFra
     What no NIC takes is ``leftover`` and goes to the first.
     """
     traits = ["map_priority", is_true("dedicated_nic").alias("dedicated"), is_untagged().alias("untagged")]
-    of_group = networks.where(F.col("name") != ADMIN_NETWORK).groupBy(F.col("group_id").alias("home"))
-    members = (
-        with_admin_network(cluster_nodes(nodes, clusters, "default_group_id"), networks, *traits)
-        .withColumn("home", F.coalesce("group_id", "default_group_id"))
-        .join(of_group.agg(F.collect_list(F.struct("id", *traits)).alias("others")), "home", "left")
-    )
+    members = with_admin_network(cluster_nodes(nodes, clusters, "default_group_id"), networks, *traits)
+    members = with_group_networks(members, networks.where(F.col("name") != ADMIN_NETWORK), F.struct("id", *traits))
     members = with_computed(
         members,
         ports=ordered_by(nics(), "name", "id"),
-        wanted=ordered_by(F.array_append(or_empty("others"), F.col("admin")), "map_priority", "id"),
+        wanted=ordered_by(F.array_append("group_networks", F.col("admin")), "map_priority", "id"),
     ).where("size(ports) > 0")
     first_port = F.col("ports")[0]
     admin_port = F.coalesce(first_where("ports", lambda port: port["mac"] == F.col("mac")), first_port)
 
     def placement(network_ids: Column, port: Column, leftover: bool) -> Column:
-        return F.transform(network_ids, lambda network_id: F.struct(network_id, port["id"], port["name"], F.lit(leftover)))
+        return F.transform(
+            network_ids, lambda network_id: F.struct(network_id, port["id"], port["name"], F.lit(leftover))
+        )
 
     def choose(offered: Column) -> Column:
         shareable = F.filter(offered, lambda network: ~network["dedicated"])
@@ -259,18 +274,28 @@ def reconcile_interfaces(nodes: DataFrame, networks: DataFrame) -> DataFrame:
         F.zip_with("reported", "partners", for_reported),
         F.transform(unpaired, lambda nic: action(F.lit("delete"), nic["id"], nic)),
     )
-    reachable = F.exists("reported", lambda nic: (nic["mac"] == F.col("mac")) | within(ip_number(nic["ip"]), "admin.subnet"))
+    reachable = F.exists(
+        "reported", lambda nic: (nic["mac"] == F.col("mac")) | within(ip_number(nic["ip"]), "admin.subnet")
+    )
     cuts_networks = F.exists("stored", lambda nic: carries_networks(nic) & ~has_item("reported.name", nic["name"]))
-    return keyed(nodes, "node_id", F.inline_outer(F.when(reachable & ~cuts_networks, actions))).fillna({"action": "skip"})
+    return keyed(
+        nodes, "node_id", F.inline_outer(F.when(reachable & ~cuts_networks, actions))
+    ).fillna({"action": "skip"})
 
 
 def store_interfaces(nodes: DataFrame, actions: DataFrame) -> DataFrame:
     """The nodes after reconciling. Bonds stay, and so do the networks, MTU and bond of a paired NIC."""
     inserts = with_unused_ids(
-        actions.where("action = 'insert'"), nodes.select(F.explode("interfaces.id").alias("id")), ["node_id", *REPORTED_FIELDS]
+        actions.where("action = 'insert'"),
+        nodes.select(F.explode("interfaces.id").alias("id")),
+        ["node_id", *REPORTED_FIELDS],
+    )
+    edits = union_all(
+        [inserts, actions.where("action IN ('update', 'delete')").withColumn("id", F.col("interface_id"))]
+    )
+    edits = edits.groupBy("node_id").agg(
+        F.sort_array(F.collect_list(F.struct("id", "action", *REPORTED_FIELDS))).alias("edits")
     )
-    edits = union_all([inserts, actions.where("action IN ('update', 'delete')").withColumn("id", F.col("interface_id"))])
-    edits = edits.groupBy("node_id").agg(F.sort_array(F.collect_list(F.struct("id", "action", *REPORTED_FIELDS))).alias("edits"))
     interface_type = nodes.schema["interfaces"].dataType.elementType
     defaults = {"type": F.lit("ether"), "pxe": F.lit(False), "network_ids": F.array()}
 

@@ -57,6 +57,13 @@ def address_allocation(spark: SparkSession, data_dir: str, out_dir: str | None =
     return addresses.drop("cluster_id")
 
 
+def mirrored_address_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try out giving each node new addresses that end like its admin address, and flag those that cannot work."""
+    fleet = Fleet(spark, data_dir)
+    vips, addresses = addressing.allocate_addresses(fleet.clusters, fleet.nodes, fleet.networks)
+    return addressing.mirrored_addresses(fleet.nodes, fleet.networks, vips, addresses)
+
+
 def node_group_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Place ungrouped nodes in the group whose admin subnet holds their address, and write the next ``nodes``."""
     fleet = Fleet.for_writing(spark, data_dir, out_dir)

@@ -56,7 +56,9 @@ def audit_export_unsent(
     with fleet.commit("audit_export_unsent") as draft:
         draft.append("exported_audit_rows", chunks.selectExpr("explode(envelopes.external_id) AS seq", "chunk_no"))
         write_json(chunks, draft.export_path("audit_export", mode="append"))
-    envelopes = read_json(spark, fleet.stored.paths("audit_export"), chunks.schema).selectExpr("chunk_no", "inline(envelopes)")
+    envelopes = read_json(spark, fleet.stored.paths("audit_export"), chunks.schema).selectExpr(
+        "chunk_no", "inline(envelopes)"
+    )
     return envelopes.select("external_id", "site_uid", "chunk_no", "body.action_name", "body.actor_id", "body.ts")
 
 

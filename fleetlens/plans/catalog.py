@@ -33,3 +33,9 @@ def role_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each cluster's number of nodes per role against minimum, maximum and recommended counts."""
     fleet = Fleet(spark, data_dir)
     return roles.audit_role_limits(fleet.nodes, fleet.clusters, fleet.releases)
+
+
+def release_role_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the roles that each release lists with those in use, to tell which could be removed from it."""
+    fleet = Fleet(spark, data_dir)
+    return roles.role_usage(fleet.nodes, fleet.clusters, fleet.releases)

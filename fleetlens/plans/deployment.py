@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import addressing, deployment, facts, network_audit, roles, steps, wiring
+from fleetlens.operators import addressing, catalog, deployment, facts, network_audit, roles, steps, wiring
+from fleetlens.operators.lookups import keyed
 from fleetlens.operators.rows import union_all, where_in, where_not_in
+from fleetlens.operators.waves import role_order_waves, rollout_waves
 from fleetlens.sources.json_files import write_by_cluster
 from fleetlens.sources.staging import concurrently, stage
 from fleetlens.sources.tables import Fleet
@@ -15,6 +17,39 @@ def deployment_plan(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return fleet.publish("deployment_plan", deployment.deployment_plan(fleet.nodes, fleet.clusters, fleet.releases))
 
 
+def role_promotion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the pending roles of all nodes that are about to be deployed into deployed ones.
+
+    Writes the next ``nodes``, and returns those nodes with their ``roles`` and the ones they ``gained``.
+    """
+    fleet = Fleet.for_writing(spark, data_dir, out_dir)
+    before = fleet.nodes
+    plan = stage(deployment.deployment_plan(before, fleet.clusters, fleet.releases))
+    fleet.publish("nodes", deployment.promote_roles(before, plan))
+    deployed = plan.where("deploy_reason IS NOT NULL").join(keyed(before, "node_id", "roles"), "node_id")
+    return deployed.selectExpr(
+        "node_id", "cluster_id", "roles_after AS roles", "array_except(roles_after, coalesce(roles, array())) AS gained"
+    )
+
+
+def upgrade_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Schedule the move of every cluster to its pending release, one node and role per wave.
+
+    Clusters that may not move to that release are left out and written to ``refused_upgrades``.
+    """
+    fleet = Fleet.for_writing(spark, data_dir, out_dir)
+    allowed = catalog.cluster_upgrade_paths(fleet.clusters, fleet.releases).where("is_pending")
+    allowed = stage(allowed.select("cluster_id", "target_release_id"))
+    requested = keyed(
+        fleet.clusters.where("pending_release_id IS NOT NULL"), "cluster_id", "release_id", "pending_release_id"
+    )
+    fleet.publish("refused_upgrades", requested.join(allowed, "cluster_id", "left_anti"))
+    clusters = where_in(fleet.clusters, "id", allowed.select("cluster_id"))
+    return role_order_waves(
+        deployment.nodes_to_upgrade(fleet.nodes, clusters), clusters, one_by_one=True
+    ).join(allowed, "cluster_id")
+
+
 def deployment_readiness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the pre-deployment checks on every cluster and list what blocks it.
 
@@ -56,7 +91,7 @@ def apply_cluster_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     (vips, addresses), waves, violations, blockers, plan, primaries = concurrently(
         spark,
         lambda: addressing.allocate_addresses(clusters, nodes, networks),
-        lambda: stage(steps.rollout_waves(fleet.deploy_steps, nodes)[0]),
+        lambda: stage(rollout_waves(fleet.deploy_steps, nodes)[0]),
         lambda: stage(network_audit.network_violations(clusters, networks, nodes)),
         lambda: stage(deployment.deployment_blockers(clusters, nodes, networks, releases)),
         lambda: stage(deployment.deployment_plan(nodes, clusters, releases)),
@@ -97,13 +132,15 @@ def deployment_facts_export(spark: SparkSession, data_dir: str, out_dir: str | N
     (vips, addresses), waves, levels, primaries = concurrently(
         spark,
         lambda: addressing.allocate_addresses(clusters, fleet.nodes, fleet.networks),
-        lambda: stage(steps.rollout_waves(fleet.deploy_steps, fleet.nodes)[0]),
+        lambda: stage(rollout_waves(fleet.deploy_steps, fleet.nodes)[0]),
         lambda: stage(steps.dependency_levels(fleet.deploy_steps)),
         lambda: stage(roles.elect_primaries(fleet.nodes, clusters, fleet.releases)),
     )
     endpoints = stage(wiring.node_networks(addressing.store_leases(fleet.nodes, addresses), clusters, fleet.networks))
     with fleet.commit("deployment_facts_export") as draft:
-        draft.replace("cluster_members", facts.cluster_members(roles.store_primaries(fleet.nodes, primaries), clusters, endpoints))
+        draft.replace(
+            "cluster_members", facts.cluster_members(roles.store_primaries(fleet.nodes, primaries), clusters, endpoints)
+        )
         members = draft.read("cluster_members")
         shared, schemes, role_steps = concurrently(
             spark,

@@ -1,11 +1,13 @@
 """Moving data in and out: asset sheets, fixture files and backups."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import fixtures, roster
 from fleetlens.operators.lifecycle import compare_tables, insert_nodes
-from fleetlens.sources import backup
+from fleetlens.sources import backup, formats
 from fleetlens.sources.json_files import read_json, write_json
 from fleetlens.sources.schemas import STATE_TABLES, TABLES
 from fleetlens.sources.sheets import read_sheets, write_sheets
@@ -74,7 +76,29 @@ def fixture_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     with fleet.commit("fixture_dump") as draft:
         path = draft.export_path("node_fixtures")
         fixtures.dump_records(fleet.nodes, "node", fixtures.NODE_FIELDS).write.json(path, ignoreNullFields=True)
-    return spark.read.text(path, lineSep="\n").selectExpr("bigint(get_json_object(value, '$.pk')) AS pk", "value AS document")
+    return spark.read.text(path, lineSep="\n").selectExpr(
+        "bigint(get_json_object(value, '$.pk')) AS pk", "value AS document"
+    )
+
+
+def table_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table: str = "nodes",
+    fields: Sequence[str] | None = None,
+    file_format: str = "csv",
+) -> DataFrame:
+    """Export chosen fields of a table as CSV, JSON, ORC or Parquet, and return them as read back.
+
+    In CSV, nested fields are JSON text and empty text comes back as null.
+    """
+    fleet = Fleet.for_writing(spark, data_dir, out_dir)
+    schema = formats.declared_schema(table, fields)
+    with fleet.commit("table_export") as draft:
+        path = draft.export_path(f"{table}_{file_format}")
+        formats.write_table(fleet.table(table).select(schema.names), path, file_format)
+    return formats.read_table(spark, path, file_format, schema)
 
 
 def _count_table(spark: SparkSession, counts: dict[str, int], column: str) -> DataFrame:

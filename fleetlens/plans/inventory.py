@@ -24,11 +24,15 @@ def node_listing_page(
     order: Sequence[str] = ("-cluster_id", "name"),
     page: int = 0,
     page_size: int = 25,
+    natural: bool = False,
 ) -> DataFrame:
-    """List nodes with equality filters, sorted and in pages; page 0 means all of them."""
+    """List nodes with equality filters, sorted and in pages; page 0 means all of them.
+
+    A leading ``-`` in ``order`` descends. With ``natural``, ``n2`` sorts before ``n10``.
+    """
     nodes = where_equal(where_equal(Fleet(spark, data_dir).nodes, where), where_not, negate=True)
     fields = dict.fromkeys(["id", "name", "cluster_id", "interfaces", *(key.removeprefix("-") for key in order)])
-    pages = paginate(project(nodes, list(fields)), [*order, "id"], page_size, page)
+    pages = paginate(project(nodes, list(fields)), [*order, "id"], page_size, page, natural)
     return pages.selectExpr("id AS node_id", "page_no", "row_no", "name", "cluster_id", "interfaces AS interface_ids")
 
 

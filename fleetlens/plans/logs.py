@@ -1,8 +1,11 @@
-"""Batch jobs over the fleet's logs."""
+"""Batch jobs over the fleet's logs.
+
+Pointed at the output of ``log_ingest``, the jobs that need entries read its table and parse nothing again.
+"""
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.scalars import utc_date
@@ -15,6 +18,14 @@ from fleetlens.sources.tables import Fleet
 SEARCH_START, SEARCH_END = datetime(2024, 3, 5, tzinfo=UTC), datetime(2024, 3, 9, tzinfo=UTC)
 
 
+def _entries(fleet: Fleet, wanted: Column, files: DataFrame | None = None, days: Column | None = None) -> DataFrame:
+    """The wanted entries of all files or the given ones. ``days`` tests ``date`` to skip ingested partitions."""
+    if ingested := fleet.find_all("log_entries"):
+        entries = ingested[0].where(wanted if days is None else wanted & days)
+        return (entries if files is None else logs.of_files(entries, files)).drop("node_id")
+    return logs.log_entries(fleet.log_lines if files is None else logs.of_files(fleet.log_lines, files), wanted)
+
+
 def log_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, syslog_dir: str | None = None
 ) -> DataFrame:
@@ -32,7 +43,7 @@ def log_ingest(
             lines = read_log_archive(spark, archive)
         else:
             lines = read_syslog_tree(spark, syslog_dir)
-        records = stage(logs.log_records(lines))
+        records = logs.log_records(lines)
         entries = logs.with_folder_node(records.where("ts IS NOT NULL"), fleet.nodes).select(
             *FILE, "byte_offset", "node_id", "ts", "level", "text", "line_count", utc_date("ts").alias("date")
         )
@@ -52,16 +63,20 @@ def log_search(
 ) -> DataFrame:
     """Find all log entries at or above a level within a span of time, across the fleet."""
     fleet = Fleet(spark, data_dir)
-    found = logs.filter_entries(logs.log_entries(fleet.log_lines), threshold, after, before)
-    return logs.with_folder_node(found, fleet.nodes).select(*FILE, "byte_offset", "node_id", "cluster_id", "ts", "level", "text")
+    first_day, last_day = (F.coalesce(utc_date(F.lit(time).cast("timestamp")), "date") for time in (after, before))
+    found = _entries(
+        fleet, logs.entry_filter(threshold, after, before), days=F.col("date").between(first_day, last_day)
+    )
+    return logs.with_folder_node(found, fleet.nodes).select(
+        *FILE, "byte_offset", "node_id", "cluster_id", "ts", "level", "text"
+    )
 
 
 def log_page_requests(spark: SparkSession, data_dir: str, page_size: int = log_lookups.PAGE_SIZE) -> DataFrame:
     """Answer every log-viewer request at once with a page of the newest entries before or after its cursor."""
     fleet = Fleet(spark, data_dir)
     asked = stage(log_lookups.page_requests(fleet.api_requests, fleet.nodes))
-    viewed = fleet.log_lines.join(asked.select(FILE).distinct(), FILE, "left_semi")
-    return log_lookups.log_pages(logs.log_entries(viewed), asked, page_size)
+    return log_lookups.log_pages(_entries(fleet, F.lit(True), files=asked), asked, page_size)
 
 
 def log_sources_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +89,7 @@ def failure_log_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every reported node failure the node's last logged error and its errors of the day before."""
     fleet = Fleet(spark, data_dir)
     failures = stage(log_lookups.reported_failures(fleet.task_messages, fleet.nodes))
-    of_failed_nodes = fleet.log_lines.join(failures.select("folder").distinct(), "folder", "left_semi")
-    return log_lookups.failure_context(failures, logs.log_entries(of_failed_nodes))
+    return log_lookups.failure_context(failures, _entries(fleet, logs.is_error(), files=failures))
 
 
 def frequent_error_messages(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:

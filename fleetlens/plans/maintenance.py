@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators import lifecycle
 from fleetlens.operators.lookups import keyed
 from fleetlens.operators.rows import where_in, where_not_in
+from fleetlens.sources.snapshots import Draft
 from fleetlens.sources.staging import stage
 from fleetlens.sources.tables import Fleet
 
 STUCK_STATUSES = ("deployment", "error")
+ROLLOUT_TASKS = ("deploy", "deployment", "provision")
 
 
 def cluster_repair(
@@ -35,19 +37,37 @@ def cluster_repair(
     return summary
 
 
+def _return_to_discovery(fleet: Fleet, draft: Draft, task_name: str, cluster_status: str) -> DataFrame:
+    """Write the nodes and clusters after the successful tasks of a name, and return the nodes that these reset."""
+    resets = lifecycle.nodes_to_reset(fleet.tasks, fleet.clusters, fleet.nodes, task_name)
+    draft.replace("nodes", lifecycle.reset_nodes(fleet.nodes, resets))
+    affected = lifecycle.clusters_with_finished(fleet.tasks, fleet.clusters, task_name)
+    draft.replace("clusters", lifecycle.set_cluster_status(fleet.clusters, affected, cluster_status))
+    state = ("cluster_id", "status", "online", "pending_addition", "pending_deletion", "roles", "pending_roles")
+    return keyed(draft.read("nodes"), "node_id", *state).join(resets, "node_id")
+
+
 def cluster_reset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Return the nodes of reset clusters to discovery, demoting their roles and freeing their addresses.
 
     Writes the next ``nodes``, and the next ``clusters`` with the reset ones new again. Returns the reset nodes.
     """
     fleet = Fleet.for_writing(spark, data_dir, out_dir)
-    resets = lifecycle.nodes_to_reset(fleet.tasks, fleet.clusters, fleet.nodes)
-    reset_clusters = lifecycle.clusters_with_finished(fleet.tasks, fleet.clusters, "reset_environment")
     with fleet.commit("cluster_reset") as draft:
-        draft.replace("nodes", lifecycle.reset_nodes(fleet.nodes, resets))
-        draft.replace("clusters", lifecycle.set_cluster_status(fleet.clusters, reset_clusters, "new"))
-    state = ("cluster_id", "status", "online", "pending_addition", "pending_deletion", "roles", "pending_roles")
-    return keyed(fleet.nodes, "node_id", *state).join(resets, "node_id")
+        return _return_to_discovery(fleet, draft, "reset_environment", "new")
+
+
+def deployment_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Wind up stopped deployments: return their nodes to discovery and drop the tasks that were rolling them out.
+
+    Writes the next ``nodes``, ``clusters`` and ``tasks``. Returns the nodes as ``cluster_reset`` does.
+    """
+    fleet = Fleet.for_writing(spark, data_dir, out_dir)
+    stopped = lifecycle.clusters_with_finished(fleet.tasks, fleet.clusters, "stop_deployment")
+    rollouts = where_in(where_in(fleet.tasks, "name", ROLLOUT_TASKS), "cluster_id", stopped)
+    with fleet.commit("deployment_stop") as draft:
+        draft.replace("tasks", where_not_in(fleet.tasks, "id", rollouts.select("id")))
+        return _return_to_discovery(fleet, draft, "stop_deployment", "stopped")
 
 
 def removal_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -34,11 +34,15 @@ def node_change_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     with fleet.commit("node_change_merge") as draft:
         requests = _claim_requests(fleet, draft, "merged_requests", "/api/nodes")
         updates, inserts = concurrently(
-            spark, lambda: stage(membership.update_items(requests, nodes)), lambda: stage(membership.insert_items(requests))
+            spark,
+            lambda: stage(membership.update_items(requests, nodes)),
+            lambda: stage(membership.insert_items(requests)),
         )
         draft.append("rejected_node_changes", membership.rejected_changes(updates, inserts))
         edited, created = membership.edit_nodes(nodes, updates, requests), membership.created_nodes(inserts, nodes)
-        draft.replace("nodes", insert_nodes(edited.drop("change"), with_unused_ids(created, nodes, ["last_seen", "mac"])))
+        draft.replace(
+            "nodes", insert_nodes(edited.drop("change"), with_unused_ids(created, nodes, ["last_seen", "mac"]))
+        )
     inserted = created.selectExpr("mac", "name", "false AS pending_deletion", "'inserted' AS change")
     return union_all([edited.selectExpr("mac", "id AS node_id", *membership.EDITABLE_FIELDS, "change"), inserted])
 
@@ -55,7 +59,10 @@ def node_assignment_apply(spark: SparkSession, data_dir: str, out_dir: str | Non
         judged = membership.judge_assignments(item_rows, fleet.nodes)
         replayed = membership.apply_assignments(fleet.nodes, judged)
         draft.replace("nodes", replayed.drop("applied", "refused"))
-        draft.append("refused_assignments", judged.where("fault IS NOT NULL").select("at.*", "node_id", "target", "assigns", "fault"))
+        draft.append(
+            "refused_assignments",
+            judged.where("fault IS NOT NULL").select("at.*", "node_id", "target", "assigns", "fault"),
+        )
     state = ("cluster_id", "group_id", "roles", "pending_roles", "pending_addition", "pending_deletion")
     return keyed(replayed, "node_id", *state, "applied", "refused")
 
@@ -70,3 +77,9 @@ def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the configuration changes that each cluster has not yet deployed."""
     fleet = Fleet(spark, data_dir)
     return membership.pending_changes(fleet.api_requests, fleet.tasks, fleet.nodes, fleet.clusters)
+
+
+def cluster_update_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check logged cluster updates for taken names, a changed network provider and upgrades that are not allowed."""
+    fleet = Fleet(spark, data_dir)
+    return membership.check_cluster_updates(fleet.api_requests, fleet.clusters, fleet.releases)

@@ -59,10 +59,10 @@ def node_discovery(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ``discovery_notifications`` for each, and the reports that cannot register to ``rejected_registrations``.
     """
     fleet = Fleet.for_writing(spark, data_dir, out_dir)
-    attempts = stage(roster.registration_attempts(fleet.agent_reports, fleet.nodes))
+    attempts = roster.registration_attempts(fleet.agent_reports, fleet.nodes)
     with fleet.commit("node_discovery") as draft:
         draft.append_new("rejected_registrations", attempts.where("NOT valid").drop("valid"), ["seq"])
-        machines = stage(roster.discover_machines(attempts, fleet.nodes, fleet.roster))
+        machines = roster.discover_machines(attempts, fleet.nodes, fleet.roster)
         new_nodes = roster.as_new_nodes(machines, fleet.nodes)
         remaining = where_not_in(fleet.nodes, "id", machines.select(F.explode("replaced_ids")))
         draft.replace("nodes", insert_nodes(remaining, new_nodes))

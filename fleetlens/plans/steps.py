@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import steps
+from fleetlens.functions.fleet import is_staying
+from fleetlens.operators import steps, waves
 from fleetlens.sources.tables import Fleet
 
 
@@ -18,7 +19,11 @@ def dependency_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dependency_slice(
-    spark: SparkSession, data_dir: str, start: str | None = "prepare", end: str | None = "deploy", run: str = "^install_"
+    spark: SparkSession,
+    data_dir: str,
+    start: str | None = "prepare",
+    end: str | None = "deploy",
+    run: str = "^install_",
 ) -> DataFrame:
     """Cut out the steps between a start and an end in every graph, for a partial deployment.
 
@@ -27,6 +32,11 @@ def dependency_slice(
     return steps.dependency_slice(Fleet(spark, data_dir).deploy_steps, start, end, F.col("step").rlike(run))
 
 
+def group_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the steps of every group and stage in an order in which they can run."""
+    return steps.group_steps(Fleet(spark, data_dir).deploy_steps)
+
+
 def step_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve which nodes each deployment step runs on."""
     fleet = Fleet(spark, data_dir)
@@ -36,6 +46,12 @@ def step_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollout_waves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Schedule every cluster's nodes and roles into numbered waves; ``cyclic_clusters`` lists those left out."""
     fleet = Fleet.for_writing(spark, data_dir, out_dir)
-    waves, cyclic = steps.rollout_waves(fleet.deploy_steps, fleet.nodes)
+    schedule, cyclic = waves.rollout_waves(fleet.deploy_steps, fleet.nodes)
     fleet.publish("cyclic_clusters", cyclic)
-    return waves
+    return schedule
+
+
+def role_order_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schedule every cluster's staying nodes into waves by a fixed order of roles, for releases without a graph."""
+    fleet = Fleet(spark, data_dir)
+    return waves.role_order_waves(fleet.nodes.where(is_staying()), fleet.clusters)

@@ -22,7 +22,9 @@ def task_outcome_apply(spark: SparkSession, data_dir: str, out_dir: str | None =
     with fleet.commit("task_outcome_apply") as draft:
         draft.replace("clusters", tasks.clusters_after(fleet.clusters, outcomes))
         draft.replace("nodes", tasks.nodes_after(fleet.nodes, outcomes))
-    nodes = cluster_nodes(fleet.nodes, fleet.clusters).selectExpr("'node' AS kind", "id", "status", "progress", "error_type")
+    nodes = cluster_nodes(fleet.nodes, fleet.clusters).selectExpr(
+        "'node' AS kind", "id", "status", "progress", "error_type"
+    )
     return union_all([nodes, fleet.clusters.selectExpr("'cluster' AS kind", "id", "status", "release_id")])
 
 

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Spark's default format would cut timestamps to milliseconds.
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # A folder per cluster would mean millions of tiny files, so consecutive cluster ids share one.
 CLUSTERS_PER_FOLDER = 1_024
 
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Write one JSON object per row, without its null fields."""
-    rows.write.options(**_EXACT_TIMES).json(path)
+    rows.write.options(**EXACT_TIMES).json(path)
 
 
 def read_json(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str) -> DataFrame:
-    return spark.read.schema(schema).options(**_EXACT_TIMES, mode="FAILFAST").json(paths)
+    return spark.read.schema(schema).options(**EXACT_TIMES, mode="FAILFAST").json(paths)
 
 
 def write_by_cluster(rows: DataFrame, path: str, document: str) -> None:

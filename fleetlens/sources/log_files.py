@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.session import with_setting
 from fleetlens.sources import files
-from fleetlens.sources.staging import stage
 
 _FILE = ("folder", "source")
 
@@ -52,12 +51,10 @@ def _read_lines(spark: SparkSession, reader: DataFrameReader, path: str) -> Data
 
 
 def _in_blocks(lines: DataFrame, folder: Column, source: Column, part: Column) -> DataFrame:
-    numbered = lines.select(
+    return lines.select(
         folder.alias("folder"),
         source.alias("source"),
         F.struct(part.alias("part"), F.col("_metadata.file_block_start").alias("start")).alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
-    # Staging fixes the numbers, and the content of files that are still growing, for all later passes.
-    return stage(numbered).repartition(*_FILE, "block")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetlens.sources import files
+from fleetlens.sources.json_files import EXACT_TIMES
 
 # RFC 4180 quoting, with line breaks and outer spaces kept as typed.
 _SHEET_DIALECT = {
@@ -18,6 +19,7 @@ _SHEET_DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    **EXACT_TIMES,
 }
 _RECORD_END = "\r\n"
 _CHECKSUM_LABEL = "Checksum"

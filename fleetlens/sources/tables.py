@@ -8,9 +8,9 @@ from fleetlens.sources.snapshots import SnapshotFolder
 from fleetlens.sources.staging import output_folder
 
 
-def scan(spark: SparkSession, folder: str, table: str, file_format: str = "parquet") -> DataFrame:
-    """Read ``<folder>/<table>.<format>``, a file or a folder of Parquet, ORC or JSON files."""
-    return spark.read.schema(TABLES[table]).load(f"{folder}/{table}.{file_format}", format=file_format)
+def scan(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read ``<folder>/<table>.parquet``, a file or a folder of them."""
+    return spark.read.schema(TABLES[table]).parquet(f"{folder}/{table}.parquet")
 
 
 def scan_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:

@@ -45,7 +45,7 @@ def log_follow_stream(
             draft.replace("tail_lines", logs.tail_lines(arrived if kept is None else arrived.union(kept), entries))
             tails = draft.read("tail_lines")
         else:
-            touched = kept.join(arrived.select(FILE).distinct(), FILE, "left_semi")
+            touched = logs.of_files(kept, arrived)
             tails = stage(logs.tail_lines(arrived.union(touched), entries))
             draft.append("tail_lines", tails.join(touched, _LINE, "left_anti"))
         draft.upsert("newest_log_entries", logs.newest_entries(tails), [*FILE, "entry_no"])

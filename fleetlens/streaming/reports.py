@@ -21,7 +21,8 @@ def agent_report_ingest(
     job = StreamJob(spark, "agent_report_ingest", data_dir, out_dir, files_per_batch)
     arriving = without_repeats(job.source("agent_reports").drop("facts"), ["seq"])
 
-    def apply(checked: DataFrame, draft: Draft) -> None:
+    def apply(arrived: DataFrame, draft: Draft) -> None:
+        checked = reports.check_reports(arrived)
         applicable = checked.where(reports.is_applicable()).select(arriving.columns)
         draft.append("rejected_reports", checked.where(~reports.is_applicable()).select(*arriving.columns, "reasons"))
         draft.append("unmatched_reports", reports.from_unknown_machines(applicable, job.fleet.nodes))
@@ -31,7 +32,7 @@ def agent_report_ingest(
         draft.upsert("nodes", reports.apply_reports(before, folded), ["id"])
         draft.upsert("hardware_changes", reports.hardware_changes(before, draft.written("nodes")), ["node_id"])
 
-    job.run(reports.check_reports(arriving), apply)
+    job.run(arriving, apply)
     return job.stored.read("hardware_changes").drop("nics_changed", "needs_replanning")
 
 
@@ -45,10 +46,12 @@ def changed_reports_stream(
     """
     job = StreamJob(spark, "changed_reports_stream", data_dir, out_dir, files_per_batch)
 
-    def compare(arrived: DataFrame, draft: Draft) -> None:
-        draft.append("report_fingerprints", arrived.select("seq", "mac", "ts", "fingerprint"))
-        contents = arrived.select("fingerprint", "ip", "status", "meta").dropDuplicates(["fingerprint"])
+    def compare(batch: DataFrame, draft: Draft) -> None:
+        batch = reports.with_fingerprints(batch)
+        draft.append("report_fingerprints", batch.select("seq", "mac", "ts", "fingerprint"))
+        contents = batch.select("fingerprint", "ip", "status", "meta").dropDuplicates(["fingerprint"])
         draft.append_new("report_contents", contents, ["fingerprint"])
+        arrived = draft.written("report_fingerprints")
         if (stored := job.stored.read("changed_reports")) is None:
             changes = reports.changed_reports(arrived)
         else:
@@ -58,7 +61,7 @@ def changed_reports_stream(
             changes = reports.revise_changes(stored, recent, arrived)
         draft.upsert("changed_reports", changes, ["seq"])
 
-    job.run(reports.with_fingerprints(without_repeats(job.source("agent_reports").drop("facts"), ["seq"])), compare)
+    job.run(without_repeats(job.source("agent_reports").drop("facts"), ["seq"]), compare)
     return job.stored.read("changed_reports").where("change_no IS NOT NULL")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import feedback
+from fleetlens.operators.folds import apply_writes
 from fleetlens.operators.lookups import keyed
 from fleetlens.operators.tasks import settle_statuses
 from fleetlens.sources.snapshots import Draft
@@ -26,7 +27,9 @@ def node_status_stream(
 
     job.run(without_repeats(feedback.node_messages(job.source("task_messages")), ["seq"]), apply)
     state = keyed(job.stored.read("nodes"), "node_id", "status", "progress", "online", "error_type", "error_msg")
-    return state.join(job.stored.read("node_writes").select("node_id", "applied"), "node_id", "left").fillna({"applied": 0})
+    return state.join(
+        job.stored.read("node_writes").select("node_id", "applied"), "node_id", "left"
+    ).fillna({"applied": 0})
 
 
 def task_feedback_stream(
@@ -42,7 +45,7 @@ def task_feedback_stream(
         draft.append("rejected_messages", feedback.rejected_messages(messages, job.fleet.tasks, "task_id"))
         job.fold(draft, "task_writes", feedback.TASK_FOLD, feedback.task_writes(messages))
         # A later message can take back a child's outcome, so parents are settled afresh from what was reported.
-        reported = stage(feedback.apply_task_writes(job.fleet.tasks, draft.read("task_writes")))
+        reported = stage(apply_writes(job.fleet.tasks, draft.read("task_writes"), "task_id"))
         draft.upsert_changed("tasks", settle_statuses(reported), ["id"])
 
     job.run(without_repeats(feedback.task_messages(job.source("task_messages")), ["seq"]), apply)

@@ -1,6 +1,6 @@
 """What each job must return, worked out in plain Python, one row and one event at a time.
 
-These versions share no code with the library and are as slow as they are simple.
+These versions share no logic with the library and are as slow as they are simple.
 """
 
 from tests.brute_force import changes, deployment, inventory, logs, network, reports, settings, tasks

@@ -1,5 +1,7 @@
 from collections import defaultdict
 
+from fleetlens.sources.schemas import TABLES
+from tests.brute_force.settings import may_upgrade
 from tests.brute_force.terms import (
     Record,
     canonical,
@@ -17,9 +19,14 @@ from tests.brute_force.terms import (
     typed,
 )
 
+RESET_NODES = """node_id bigint, cluster_id bigint, status string, online boolean, pending_addition boolean,
+    pending_deletion boolean, roles array<string>, pending_roles array<string>, freed_ips array<string>"""
+
 
 def finished_clusters(t, name):
-    return {task.cluster_id for task in t.tasks if (task.name, task.status) == (name, "ready")} & set(t.by_id("clusters"))
+    return (
+        {task.cluster_id for task in t.tasks if (task.name, task.status) == (name, "ready")} & set(t.by_id("clusters"))
+    )
 
 
 @returns("mac string, node_id bigint, name string, kernel_params string, pending_deletion boolean, change string")
@@ -35,7 +42,9 @@ def node_change_merge(t):
             owners = sorted(items(by_nic.get(text.lower()) for text in nic_macs), key=lambda node: node.id)
             named = nodes.get(typed(item, "id", int)) if mac is None else by_mac.get(mac.lower())
             if target := named or first(owners):
-                target.update({name: typed(item, name, kind) for name, kind in fields.items() if name in item}, change="updated")
+                target.update(
+                    {name: typed(item, name, kind) for name, kind in fields.items() if name in item}, change="updated"
+                )
     for _, node_id, _ in t.requests("DELETE", "/api/nodes/ID"):
         nodes.pop(node_id, None)
     for _, _, body in t.requests("POST", "/api/nodes"):
@@ -77,11 +86,17 @@ def membership_diff(t):
     lists = {cluster_id: body["nodes"] for _, cluster_id, body in requested if typed(body, "nodes", list) is not None}
     for cluster in t.clusters:
         if cluster.id in lists:
-            desired, current = {n for n in lists[cluster.id] if type(n) is int}, {node.id for node in t.nodes_of(cluster)}
+            desired, current = (
+                {n for n in lists[cluster.id] if type(n) is int}, {node.id for node in t.nodes_of(cluster)}
+            )
             yield from ((cluster.id, node_id, "keep" if node_id in desired else "remove", None) for node_id in current)
             for node_id in desired - current:
                 node = t.by_id("nodes").get(node_id, Record())
-                faults = {"unknown_node": not node, "offline": node.online is False, "other_cluster": node.cluster_id is not None}
+                faults = {
+                    "unknown_node": not node,
+                    "offline": node.online is False,
+                    "other_cluster": node.cluster_id is not None,
+                }
                 yield cluster.id, node_id, "add", first(name for name, applies in faults.items() if applies)
 
 
@@ -118,12 +133,8 @@ def cluster_repair(t):
         yield cluster.id, stuck, *(("operational", count, 0) if stuck else (cluster.status, 0, count))
 
 
-@returns(
-    """node_id bigint, cluster_id bigint, status string, online boolean, pending_addition boolean,
-    pending_deletion boolean, roles array<string>, pending_roles array<string>, freed_ips array<string>"""
-)
-def cluster_reset(t):
-    resets = [task for task in t.tasks if (task.name, task.status) == ("reset_environment", "ready")]
+def reset_nodes(t, name):
+    resets = [task for task in t.tasks if (task.name, task.status) == (name, "ready")]
     listed = {(task.cluster_id, node_id) for task in resets for node_id in items(task.node_ids)}
     for node, cluster in t.cluster_nodes:
         if (cluster.id, node.id) in listed:
@@ -131,6 +142,38 @@ def cluster_reset(t):
             yield node.id, cluster.id, "discover", False, True, False, [], held(node), freed
 
 
+@returns(RESET_NODES)
+def cluster_reset(t):
+    return reset_nodes(t, "reset_environment")
+
+
+@returns(RESET_NODES)
+def deployment_stop(t):
+    return reset_nodes(t, "stop_deployment")
+
+
+@returns("seq bigint, cluster_id bigint, reasons array<string>, valid boolean")
+def cluster_update_validation(t):
+    for request, cluster_id, body in t.requests("PUT", "/api/clusters/ID"):
+        cluster, wanted = t.by_id("clusters").get(cluster_id, Record()), typed(body, "pending_release_id", int)
+        release, target = map(t.by_id("releases").get, (cluster.release_id, wanted))
+        faults = {
+            "unreadable_body": not isinstance(body, dict),
+            "unknown_cluster": not cluster,
+            "name_taken": any(other.id != cluster_id and other.name == get(body, "name") for other in t.clusters),
+            "provider_changed": cluster and typed(body, "net_provider", str) not in (None, cluster.net_provider),
+            "upgrade_not_allowed": wanted is not None and not (release and target and may_upgrade(release, target)),
+        }
+        yield request.seq, cluster_id, sorted(
+            name for name, applies in faults.items() if applies
+        ), not any(faults.values())
+
+
+@returns(TABLES["nodes"])
+def table_export(t):
+    return ([None if value == "" else value for value in node.values()] for node in t.nodes)
+
+
 @returns("table_name string, row_id bigint, action string")
 def removal_cascade(t):
     gone = {"clusters": finished_clusters(t, "cluster_deletion")}
@@ -142,7 +185,9 @@ def removal_cascade(t):
                 gone["nodes"].add(message.node_id)
     yield from ((name, row_id, "deleted") for name, ids in gone.items() for row_id in ids)
     for node in t.nodes:
-        named = {lease.network_id for lease in items(node.leases)}.union(*(items(i.network_ids) for i in items(node.interfaces)))
+        named = {lease.network_id for lease in items(node.leases)}.union(
+            *(items(i.network_ids) for i in items(node.interfaces))
+        )
         if node.id not in gone["nodes"] and named & gone["networks"]:
             yield "nodes", node.id, "detached"
     for message in t.task_messages:
@@ -179,7 +224,12 @@ def fixture_load(t):
     for row in t.fixture_records:
         record = readable(row.record)
         pk, resolved = typed(record, "pk", int), resolve(record)
-        refusals = {"unreadable": record is None, "no_pk": pk is None, "other_model": get(resolved, "model") != "node", "exists": pk in taken}
+        refusals = {
+            "unreadable": record is None,
+            "no_pk": pk is None,
+            "other_model": get(resolved, "model") != "node",
+            "exists": pk in taken,
+        }
         if refusal := first(name for name, applies in refusals.items() if applies):
             yield row.seq, pk, refusal, *[None] * 5
         else:
@@ -191,7 +241,10 @@ def fixture_load(t):
 @returns("pk bigint, document string")
 def fixture_dump(t):
     for node in t.nodes:
-        fields = {name: node[name] for name in ("cluster_id", "error_msg", "ip", "mac", "name", "online", "progress", "status")}
+        fields = {
+            name: node[name]
+            for name in ("cluster_id", "error_msg", "ip", "mac", "name", "online", "progress", "status")
+        }
         fields["roles"] = node.roles and items(node.roles)
         filled = {name: value for name, value in fields.items() if value is not None}
         yield node.id, canonical({"pk": node.id, "model": "node", "fields": filled})

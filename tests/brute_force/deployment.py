@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 from tests.brute_force.inventory import failure, work_flags
 from tests.brute_force.network import address_allocation, network_plan_check, pool_runs, vip_allocation
+from tests.brute_force.settings import may_upgrade
 from tests.brute_force.terms import (
     Record,
     canonical,
@@ -43,7 +44,10 @@ def demands(t, node):
         for volume in items(get(roles.get(role), "volumes")):
             if volume.volume is not None:
                 volumes.setdefault(volume.volume, Record(volume))
-    defaults = [Record(volume="os", type="vg", policy="min"), Record(volume="soft", type="vg", policy="all", min_mib=10240)]
+    defaults = [
+        Record(volume="os", type="vg", policy="min"),
+        Record(volume="soft", type="vg", policy="all", min_mib=10240),
+    ]
     wanted = list(volumes.values()) or defaults
     fifth = disks(node)[0].mib // 5
     root = 15360 if fifth < 15360 else 102400 if fifth > 51200 else fifth
@@ -84,7 +88,9 @@ def disk_layout_plan(t):
             yield from ((node.id, number, name, drive.name, size) for name, size in (drive.shares or {}).items())
 
 
-@returns("node_id bigint, volume string, size_mib bigint, disks int, resized boolean, root_mib bigint, cache_bytes bigint")
+@returns(
+    "node_id bigint, volume string, size_mib bigint, disks int, resized boolean, root_mib bigint, cache_bytes bigint"
+)
 def storage_summary(t):
     requested = {}
     for _, node_id, body in t.requests("PUT", "/api/nodes/ID/disks"):
@@ -117,7 +123,9 @@ def disk_audit(t):
             found.add(("too_small", ""))
         if drives and layout:
             for name in items(drive.name for drive in drives):
-                if sum(p.size_mib or 0 for p in layout if p.disk == name) > sum(d.mib for d in drives if d.name == name):
+                if sum(p.size_mib or 0 for p in layout if p.disk == name) > sum(
+                    d.mib for d in drives if d.name == name
+                ):
                     found.add(("overfull_disk", name))
             for volume in volumes:
                 if sum(part.size_mib or 0 for part in layout if part.volume == volume.volume) < volume.min_mib:
@@ -145,7 +153,9 @@ def role_audit(t):
 
 
 def holders(t, cluster_id, role):
-    return [node for node in t.by("nodes", "cluster_id")[cluster_id] if not node.pending_deletion and role in held(node)]
+    return [
+        node for node in t.by("nodes", "cluster_id")[cluster_id] if not node.pending_deletion and role in held(node)
+    ]
 
 
 @returns("cluster_id bigint, role string, limit_type string, limit_value int, nodes bigint")
@@ -157,7 +167,9 @@ def role_limit_audit(t):
             for kind, strictest in (("min", max), ("max", min), ("recommended", max)):
                 given = [limit for limit in items(role.limits) if limit[kind] is not None]
                 overrides = [limit[kind] for limit in given if holds(limit.condition, settings)]
-                value = strictest(overrides or [limit[kind] for limit in given if limit.condition is None], default=count)
+                value = strictest(
+                    overrides or [limit[kind] for limit in given if limit.condition is None], default=count
+                )
                 if count > value if kind == "max" else count < value:
                     yield cluster.id, role.name, kind, value, count
 
@@ -168,7 +180,9 @@ def primary_election(t):
         for role in (name for name, rules in t.roles_of(cluster).items() if rules.has_primary):
             nodes = holders(t, cluster.id, role)
             choices = [(node.id, "kept") for node in nodes if role in items(node.primary_roles)]
-            choices += [(node.id, "ready") for node in nodes if node.status == "ready"] + [(n.id, "first") for n in nodes]
+            choices += (
+                [(node.id, "ready") for node in nodes if node.status == "ready"] + [(n.id, "first") for n in nodes]
+            )
             yield from ((cluster.id, role, *choice, f"primary-{role}") for choice in choices[:1])
 
 
@@ -195,7 +209,9 @@ def deployment_plan(t):
 @returns("cluster_id bigint, ready boolean, blockers array<string>")
 def deployment_readiness(t):
     def is_short(network, cluster):
-        users = [node for node in t.nodes_of(cluster) if node.group_id is not None and node.group_id == network.group_id]
+        users = [
+            node for node in t.nodes_of(cluster) if node.group_id is not None and node.group_id == network.group_id
+        ]
         virtual = is_ha(cluster) and any("controller" in held(node) for node in users)
         return sum(hi - lo + 1 for lo, hi in pool_runs(network)) < len(users) + virtual
 
@@ -205,7 +221,9 @@ def deployment_readiness(t):
         size = get(storage, "osd_pool_size.value")
         replicas = int(size) if type(size) is int or (type(size) is str and re.fullmatch("[0-9]+", size)) else 0
         uses_ceph = any("_ceph" in name and get(setting, "value") is True for name, setting in storage.items())
-        uninstalled = {n.id for n in nodes if n.status in ("discover", "provisioning", "removing") or failure(n) == "provision"}
+        uninstalled = {
+            n.id for n in nodes if n.status in ("discover", "provisioning", "removing") or failure(n) == "provision"
+        }
         controllers = [node for node in nodes if "controller" in held(node)]
         blockers = {
             "offline_nodes": any(not n.pending_deletion and n.online is False and n.status != "ready" for n in nodes),
@@ -215,7 +233,9 @@ def deployment_readiness(t):
         if cluster.cluster_type == 1:
             none_settled = all(node.pending_addition or node.pending_deletion for node in controllers)
             blockers["no_controller"] = not controllers
-            blockers["no_deployed_controller"] = cluster.status in ("operational", "error", "update_error") and none_settled
+            blockers["no_deployed_controller"] = (
+                cluster.status in ("operational", "error", "update_error") and none_settled
+            )
             blockers["public_pool"] = any(n.name == "public" and is_short(n, cluster) for n in t.networks_of(cluster))
         yield cluster.id, not any(blockers.values()), sorted(name for name, applies in blockers.items() if applies)
 
@@ -269,7 +289,9 @@ def layers(names, edges):
 
 @returns("cluster_id bigint, from_step string, to_step string, dangling boolean")
 def dependency_edges(t):
-    return ((cluster_id, *edge, not set(edge) <= set(steps)) for cluster_id, steps, edges in graphs(t) for edge in edges)
+    return (
+        (cluster_id, *edge, not set(edge) <= set(steps)) for cluster_id, steps, edges in graphs(t) for edge in edges
+    )
 
 
 @returns("cluster_id bigint, step string, level int, defined boolean, cyclic boolean")
@@ -311,7 +333,11 @@ def rollout_waves(t):
         if len(order) < len(groups):
             continue
         units = {
-            name: [(name, node.id, role) for role in sorted(set(items(step.roles))) for node in holders(t, cluster_id, role)]
+            name: [
+                (name, node.id, role)
+                for role in sorted(set(items(step.roles)))
+                for node in holders(t, cluster_id, role)
+            ]
             for name, step in groups.items()
         }
         rounds, waves = {}, []
@@ -353,3 +379,63 @@ def apply_cluster_changes(t):
         else:
             work = (sum(bool(row[column]) for row in plans[cluster.id]) for column in (2, 3, 4))
             yield cluster.id, "planned", *work, addresses[cluster.id], primaries[cluster.id], waves[cluster.id]
+
+
+@returns("node_id bigint, cluster_id bigint, roles array<string>, gained array<string>")
+def role_promotion(t):
+    for node_id, cluster_id, _, _, reason, roles in deployment_plan(t):
+        if reason:
+            yield node_id, cluster_id, roles, [
+                role for role in roles if role not in items(t.by_id("nodes")[node_id].roles)
+            ]
+
+
+@returns("release_id bigint, role string, listed boolean, clusters bigint, nodes bigint, removable boolean")
+def release_role_usage(t):
+    listed, users = (
+        {(release.id, role.name) for release in t.releases for role in items(release.roles)}, defaultdict(list)
+    )
+    for node, cluster in t.cluster_nodes:
+        for role in held(node):
+            users[cluster.release_id, role].append(cluster.id)
+    return ((*key, key in listed, len(set(users[key])), len(users[key]), not users[key]) for key in listed | set(users))
+
+
+@returns("cluster_id bigint, group_name string, step string, type string, level int, position bigint")
+def group_steps(t):
+    levels = {row[:2]: row[2] for row in dependency_levels(t)}
+    for cluster_id, steps, edges in graphs(t):
+        containers = {name for name, step in steps.items() if step.type in ("group", "stage")}
+        for container in containers:
+            members = [name for name in sorted(set(steps) - containers) if (name, container) in edges]
+            for position, name in enumerate(sorted(members, key=lambda name: nulls_last(levels[cluster_id, name])), 1):
+                yield cluster_id, container, name, steps[name].type, levels[cluster_id, name], position
+
+
+def ordered_waves(cluster, nodes, one_by_one):
+    def shown(node, role):
+        return f"primary-{role}" if is_ha(cluster) and role in items(node.primary_roles) else role
+
+    rest, waves = sorted((node.id, shown(node, role)) for node in nodes for role in held(node)), []
+    for role, size in [("primary-controller", 1), ("controller", 6 if is_ha(cluster) else 1), (None, len(rest) + 1)]:
+        units, size = [unit for unit in rest if role in (unit[1], None)], 1 if one_by_one else size
+        waves += [units[start : start + size] for start in range(0, len(units), size)]
+        rest = [unit for unit in rest if unit[1] != role]
+    return [(cluster.id, *unit, 100 * number) for number, wave in enumerate(waves, 1) for unit in wave]
+
+
+@returns("cluster_id bigint, node_id bigint, role string, wave bigint")
+def role_order_waves(t):
+    for cluster in t.clusters:
+        yield from ordered_waves(cluster, [node for node in t.nodes_of(cluster) if not node.pending_deletion], False)
+
+
+@returns("cluster_id bigint, node_id bigint, role string, wave bigint, target_release_id bigint")
+def upgrade_plan(t):
+    for cluster in t.clusters:
+        release, target = map(t.by_id("releases").get, (cluster.release_id, cluster.pending_release_id))
+        if release and target and may_upgrade(release, target):
+            nodes = {node.id: node for node in t.nodes_of(cluster) if work_flags(node)[3]}
+            if is_ha(cluster) and any("controller" in held(node) for node in nodes.values()):
+                nodes |= {node.id: node for node in holders(t, cluster.id, "controller")}
+            yield from ((*row, target.id) for row in ordered_waves(cluster, nodes.values(), True))

@@ -272,7 +272,11 @@ def node_grouping(t):
 
 @returns("cluster_id bigint, kind string, rating bigint, components bigint, nodes bigint")
 def component_counts(t):
-    kinds = [("memory", "memory.devices", "size"), ("cpu", "cpu.spec", "frequency"), ("nic", "interfaces", "current_speed")]
+    kinds = [
+        ("memory", "memory.devices", "size"),
+        ("cpu", "cpu.spec", "frequency"),
+        ("nic", "interfaces", "current_speed"),
+    ]
     owners = defaultdict(list)
     for node in t.nodes:
         for kind, path, rating in kinds:

@@ -61,7 +61,9 @@ def folder_nodes(t):
 def log_ingest(t):
     nodes = folder_nodes(t)
     for e in all_entries(t):
-        yield e.folder, e.source, e.offset, get(nodes.get(e.folder), "id"), e.ts, e.level, e.text, e.text.count("\n") + 1
+        yield e.folder, e.source, e.offset, get(
+            nodes.get(e.folder), "id"
+        ), e.ts, e.level, e.text, e.text.count("\n") + 1
 
 
 @returns(
@@ -101,7 +103,9 @@ def log_follow_stream(t):
 @returns("cluster_id bigint, source string, hour_start timestamp, entries bigint, errors bigint, error_share double")
 def log_error_rate_stream(t):
     nodes = folder_nodes(t)
-    hours = group(all_entries(t), lambda e: (get(nodes.get(e.folder), "cluster_id"), e.source, e.ts.replace(minute=0, second=0)))
+    hours = group(
+        all_entries(t), lambda e: (get(nodes.get(e.folder), "cluster_id"), e.source, e.ts.replace(minute=0, second=0))
+    )
     for key, found in hours.items():
         errors = sum(entry.is_error for entry in found)
         yield *key, len(found), errors, errors / len(found)
@@ -123,7 +127,11 @@ def failure_log_context(t):
     errors = group((entry for entry in all_entries(t) if entry.is_error), lambda entry: entry.folder)
     for message in t.task_messages:
         node = t.by_id("nodes").get(message.node_id)
-        if node and message.method in ("deploy_resp", "provision_resp") and get(readable(message.payload), "status") == "error":
+        if (
+            node
+            and message.method in ("deploy_resp", "provision_resp")
+            and get(readable(message.payload), "status") == "error"
+        ):
             earlier = [entry for entry in errors[folder_of(node)] if entry.ts <= message.ts]
             last = min(earlier, key=lambda e: (-e.ts.timestamp(), e.source, -e.line_no), default=Record())
             recent = sum(entry.ts > message.ts - timedelta(hours=24) for entry in earlier)

@@ -27,7 +27,9 @@ from tests.brute_force.terms import (
     valid_ranges,
 )
 
-BOND_MODES = "active-backup balance-slb lacp-balance-tcp balance-rr balance-xor broadcast 802.3ad balance-tlb balance-alb"
+BOND_MODES = (
+    "active-backup balance-slb lacp-balance-tcp balance-rr balance-xor broadcast 802.3ad balance-tlb balance-alb"
+)
 
 
 def mask(ends):
@@ -110,7 +112,9 @@ def outcome(kept, offers):
 def vip_allocation(t):
     for cluster in filter(is_ha, t.clusters):
         staying = [node for node in t.nodes_of(cluster) if not node.pending_deletion]
-        groups = (n.group_id for field in ("roles", "pending_roles") for n in staying if "controller" in items(n[field]))
+        groups = (
+            n.group_id for field in ("roles", "pending_roles") for n in staying if "controller" in items(n[field])
+        )
         home = either(*groups, cluster.default_group_id)
         for network in t.networks_of(cluster):
             if network.assign_vip and home is not None and network.group_id == home:
@@ -205,7 +209,9 @@ def vlan_conflicts(t):
             if None in (lo, hi):
                 continue
             if kind == "vlan":
-                yield from ((cluster.id, "tag_in_private_range", n.id, None) for n in tagged if lo <= n.vlan_start <= hi)
+                yield from (
+                    (cluster.id, "tag_in_private_range", n.id, None) for n in tagged if lo <= n.vlan_start <= hi
+                )
             if lo > hi or lo < 2 or hi > (4094 if kind == "vlan" else 65535):
                 yield cluster.id, "bad_segment_range", None, None
 
@@ -284,7 +290,9 @@ def default_nic_mapping(t):
         if not (ports := nics(node)):
             continue
         others = [network for network in group_networks(t, node, cluster) if network.name != "admin"]
-        unplaced = sorted(items([t.admin_network(node.group_id), *others]), key=lambda n: (nulls_last(n.map_priority), n.id))
+        unplaced = sorted(
+            items([t.admin_network(node.group_id), *others]), key=lambda n: (nulls_last(n.map_priority), n.id)
+        )
         admin_port = first((port for port in ports if port.mac == node.mac), ports[0])
         for port in ports:
             taken = []
@@ -432,7 +440,9 @@ def interface_reconcile(t):
         return nic.name, nic.mac, nic.ip, nic.current_speed
 
     for node in t.nodes:
-        reported = [Record(nic, mac=nic.mac.lower()) for nic in items(get(node, "meta.interfaces")) if nic.name and nic.mac]
+        reported = [
+            Record(nic, mac=nic.mac.lower()) for nic in items(get(node, "meta.interfaces")) if nic.name and nic.mac
+        ]
         untaken, subnet = sorted(nics(node), key=lambda nic: nic.id), cidr(get(t.admin_network(node.group_id), "cidr"))
         reachable = any(nic.mac == node.mac or inside(ip(nic.ip), subnet) for nic in reported)
         if not reachable or {nic.name for nic in untaken if items(nic.network_ids)} - {nic.name for nic in reported}:
@@ -447,3 +457,24 @@ def interface_reconcile(t):
             action = "insert" if not nic.partner else "keep" if values(nic) == values(nic.partner) else "update"
             yield node.id, action, get(nic, "partner.id"), *values(nic)
         yield from ((node.id, "delete", nic.id, *values(nic)) for nic in untaken)
+
+
+@returns("node_id bigint, network_id bigint, ip string, violation string")
+def mirrored_address_plan(t):
+    networks = t.by_id("networks")
+    admin = {row[0]: row[2] for row in address_allocation(t) if networks[row[1]].name == "admin" and row[2]}
+    mirrored = [
+        (node_id, network_id, dotted(ip(address) // 256 * 256 + ip(admin[node_id]) % 256) if node_id in admin else None)
+        for node_id, network_id, address, result in address_allocation(t)
+        if result == "new" and networks[network_id].name != "admin"
+    ]
+    claims, virtual = Counter(row[1:] for row in mirrored), {(row[0], row[2]) for row in vip_allocation(t)}
+    for node_id, network_id, address in mirrored:
+        faults = {
+            "no_admin_address": address is None,
+            "outside_pool": not in_pool(ip(address), networks[network_id]),
+            "in_use": (network_id, address) in virtual
+            or not any(inside(ip(address), run) for run in free_runs(t)[network_id]),
+            "collision": claims[network_id, address] > 1,
+        }
+        yield node_id, network_id, address, first(name for name, applies in faults.items() if applies)

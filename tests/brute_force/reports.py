@@ -119,7 +119,9 @@ def node_discovery(t):
         seen.add(report.mac.lower())
         macs = {mac.lower() for mac in items(typed(nic, "mac", str) for nic in objects(interfaces))}
         row = first(row for row in t.roster if row.sheet is None and row.mac is not None and row.mac.lower() in macs)
-        named = (row.id, row.name, row.ip, row.use_type) if row else (None, f"node{report.ip.split('.')[3]}", report.ip, -1)
+        named = (
+            (row.id, row.name, row.ip, row.use_type) if row else (None, f"node{report.ip.split('.')[3]}", report.ip, -1)
+        )
         replaced = [node.id for node in t.by("nodes", "ip").get(named[2], []) if node.node_type == -1]
         yield report.mac.lower(), report.ts, report.ip, *named, replaced
 
@@ -208,8 +210,12 @@ def memory_inventory(t):
         boards = [block for block in blocks if "Physical Memory Array" in block]
         sizes = items(amount(block, "Size") for block in blocks if "Memory Device" in block and block not in boards)
         if sum(sizes) > 0:
-            slots = sum(int(found[1]) for found in items(field(block, "Number Of Devices", r"(\d+)") for block in boards))
-            yield report.seq, "dmi", sum(sizes), len(sizes), slots, sum(amount(b, "Maximum Capacity") or 0 for b in boards)
+            slots = sum(
+                int(found[1]) for found in items(field(block, "Number Of Devices", r"(\d+)") for block in boards)
+            )
+            yield report.seq, "dmi", sum(sizes), len(sizes), slots, sum(
+                amount(b, "Maximum Capacity") or 0 for b in boards
+            )
         elif found := re.fullmatch(r"([0-9]+)(kB|MB|GB)", report.facts.mem_total or "", re.IGNORECASE):
             yield report.seq, "os", int(found[1]) * UNITS[found[2].lower()], None, None, None
         else:

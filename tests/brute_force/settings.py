@@ -25,7 +25,9 @@ def settings_merge(t):
     for _, cluster_id, body in t.requests("PATCH", "/api/clusters/ID/attributes"):
         editable[cluster_id] = merge(editable.get(cluster_id), typed(body, "editable", dict) or {})
     for cluster in t.clusters:
-        yield from ((cluster.id, *leaf) for leaf in leaves(merge(readable(cluster.base_attrs) or {}, editable[cluster.id])))
+        yield from (
+            (cluster.id, *leaf) for leaf in leaves(merge(readable(cluster.base_attrs) or {}, editable[cluster.id]))
+        )
 
 
 @returns(LEAVES)
@@ -62,7 +64,11 @@ def settings_template_expansion(t):
     for cluster in t.clusters:
         if release := t.by_id("releases").get(cluster.release_id):
             context = {"MASTER_IP": "10.0.0.2", "DOMAIN": "fleet.test", "CLUSTER_ID": str(cluster.id)}
-            context |= {"CLUSTER_NAME": cluster.name, "VERSION": release.version, "OS": release.operating_system.lower()}
+            context |= {
+                "CLUSTER_NAME": cluster.name,
+                "VERSION": release.version,
+                "OS": release.operating_system.lower(),
+            }
             for expanded in objects([expand(readable(release.defaults), context)]):
                 yield from ((cluster.id, *leaf) for leaf in leaves(expanded))
 
@@ -99,7 +105,9 @@ def settings_audit(t):
                 continue
             for key, setting in members.items():
                 value, pattern = typed(setting, "value", str), typed(setting, "regex.source", str)
-                conditions = items(typed(setting, "restrictions", list)) + items(typed(members, "metadata.restrictions", list))
+                conditions = (
+                    items(typed(setting, "restrictions", list)) + items(typed(members, "metadata.restrictions", list))
+                )
                 skipped = any(holds(condition, settings) for condition in conditions)
                 if value is not None and pattern and not skipped and fails(pattern, value):
                     yield cluster.id, name, key, value, typed(setting, "regex.error", str)
@@ -140,10 +148,14 @@ def compatible_plugins(t):
 
 
 def release_ranks(t):
-    ranked = sorted(t.releases, key=lambda r: (r.operating_system != "Ubuntu", r.operating_system != "CentOS", r.operating_system))
+    ranked = sorted(
+        t.releases, key=lambda r: (r.operating_system != "Ubuntu", r.operating_system != "CentOS", r.operating_system)
+    )
     ranked.sort(key=lambda release: f"{release.version}-".split("-")[1::-1], reverse=True)
     for rank, release in enumerate(ranked, 1):
-        yield release, rank, release.version.split("-")[1] if "-" in release.version else {"2014.1": "5.0"}.get(release.version)
+        yield release, rank, release.version.split("-")[1] if "-" in release.version else {
+            "2014.1": "5.0"
+        }.get(release.version)
 
 
 def may_upgrade(release, target):

@@ -99,7 +99,9 @@ def is_failure(said):
     return said.get("online") is False or (said.get("status") == "error" and "progress" in said)
 
 
-@returns("node_id bigint, status string, progress int, online boolean, error_type string, error_msg string, applied bigint")
+@returns(
+    "node_id bigint, status string, progress int, online boolean, error_type string, error_msg string, applied bigint"
+)
 def node_status_stream(t):
     nodes = {node.id: Record(node, applied=0) for node in t.nodes}
     for message in t.task_messages:
@@ -113,7 +115,9 @@ def node_status_stream(t):
             if said.get("online") is False and not node.error_msg:
                 node["error_msg"] = "Node is offline"
         elif said.get("status") == "error":
-            node.update(status="error", progress=100, error_type="provision", error_msg=values.get("error_msg", "Unknown error"))
+            node.update(
+                status="error", progress=100, error_type="provision", error_msg=values.get("error_msg", "Unknown error")
+            )
         else:
             node.update(status=values.get("status"), progress=values.get("progress"))
     return ((node.id, *(node[name] for name in NODE_FIELDS), node.applied) for node in nodes.values())
@@ -130,7 +134,9 @@ def notification_feed_stream(t):
     for message in t.task_messages:
         task, said = t.by_id("tasks").get(message.task_id), readable(message.payload) or {}
         if task and message.node_id in t.by_id("nodes") and message.method == "deploy_resp" and is_failure(said):
-            text = typed(said, "error_msg", str) or ("Node is offline" if said.get("online") is False else "Unknown error")
+            text = (
+                typed(said, "error_msg", str) or ("Node is offline" if said.get("online") is False else "Unknown error")
+            )
             status = "read" if marks.get((task.id, message.node_id)) == "read" else "unread"
             feed.setdefault((task.id, message.node_id, text), (task.cluster_id, message.ts, status))
     unread = Counter(cluster_id for cluster_id, _, status in feed.values() if status == "unread")
@@ -180,7 +186,9 @@ def task_outcome_apply(t):
         yield "cluster", cluster.id, status, None, None, either(promoted, cluster.release_id)
         for node in nodes:
             ended = ("error", 0, error_type) if error_type else ("ready", 100, node.error_type)
-            yield "node", node.id, *(ended if node.status == under_way else (node.status, node.progress, node.error_type)), None
+            yield "node", node.id, *(
+                ended if node.status == under_way else (node.status, node.progress, node.error_type)
+            ), None
 
 
 @returns("task_id bigint, requested int, found int, missing_ids array<bigint>, foreign_ids array<bigint>")
@@ -201,7 +209,9 @@ def rollout_progress(t):
         deployment += [node.progress or 0 for node in nodes if node.status in ("deploying", "ready")]
         deployment += [100 for node in nodes if node.online is False]
         provisioning = [node.progress or 0 for node in nodes if node.status in ("provisioning", "provisioned")]
-        yield cluster.id, *(int(Fraction(sum(part), len(part))) if part else None for part in (deployment, provisioning))
+        yield cluster.id, *(
+            int(Fraction(sum(part), len(part))) if part else None for part in (deployment, provisioning)
+        )
 
 
 @returns("cluster_id bigint, failed_nodes bigint, names string, details string")
@@ -277,7 +287,9 @@ def task_payload_redaction(t):
     lists = {name: f"{common} {extra}".split() for names, extra in extras.items() for name in names.split()}
     for task in t.tasks:
         order = readable(task.payload) if task.name in lists else None
-        yield task.id, None if order is None else canonical(reduce(order, [path.split(".") for path in lists[task.name]]))
+        yield task.id, None if order is None else canonical(
+            reduce(order, [path.split(".") for path in lists[task.name]])
+        )
 
 
 @returns(
@@ -287,5 +299,9 @@ def task_payload_redaction(t):
 def request_latency_profile(t):
     """In the place of each percentile, all durations in order."""
     for key, found in group(t.api_requests, lambda r: (r.ts.date(), r.method, re.sub("[0-9]+", "N", r.url))).items():
-        durations = sorted((r.end_ts - r.ts) // timedelta(microseconds=1) for r in found if r.end_ts and r.end_ts >= r.ts)
-        yield *key, len(found), len(durations), *[durations] * 3, len({request.token for request in found if request.token})
+        durations = sorted(
+            (r.end_ts - r.ts) // timedelta(microseconds=1) for r in found if r.end_ts and r.end_ts >= r.ts
+        )
+        yield *key, len(found), len(durations), *[durations] * 3, len(
+            {request.token for request in found if request.token}
+        )

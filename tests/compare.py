@@ -29,7 +29,9 @@ def assert_same_rows(actual, expected):
     actual, expected = Counter(rows_of(actual)), Counter(rows_of(expected))
     surplus, missing = (sorted(side.elements(), key=repr) for side in (actual - expected, expected - actual))
     if surplus or missing:
-        raise AssertionError(f"{len(surplus)} surplus rows, such as {surplus[:3]}\n{len(missing)} missing, such as {missing[:3]}")
+        raise AssertionError(
+            f"{len(surplus)} surplus rows, such as {surplus[:3]}\n{len(missing)} missing, such as {missing[:3]}"
+        )
 
 
 def _close_count(estimate, exact):

@@ -95,12 +95,28 @@ class DirtyFleet:
         return f"10.0.{self.one(0, 0, 0, 1)}.{self.one(self.below(40), self.below(40), 255)}"
 
     def ip(self):
-        odd = self.one("", "10.0.0.01", "10.0.0.256", "::1", " 10.0.0.1", "10.0.0.1\n", "0.0.0.0", "255.255.255.255", None)
+        odd = self.one(
+            "", "10.0.0.01", "10.0.0.256", "::1", " 10.0.0.1", "10.0.0.1\n", "0.0.0.0", "255.255.255.255", None
+        )
         return self.address() if self.random.random() < 0.85 else odd
 
     def cidr(self):
-        odd = self.one("", "10.0.0.0/0", "10.0.0.0/33", "10.0.0.0/08", "fe80::/64", "127.1.0.0/16", "224.0.0.0/2", "255.255.255.255/32", None)
-        return f"{self.address()}/{self.one(1, 23, 24, 24, 27, 28, 29, 30, 31, 32)}" if self.random.random() < 0.85 else odd
+        odd = self.one(
+            "",
+            "10.0.0.0/0",
+            "10.0.0.0/33",
+            "10.0.0.0/08",
+            "fe80::/64",
+            "127.1.0.0/16",
+            "224.0.0.0/2",
+            "255.255.255.255/32",
+            None,
+        )
+        return (
+            f"{self.address()}/{self.one(1, 23, 24, 24, 27, 28, 29, 30, 31, 32)}"
+            if self.random.random() < 0.85
+            else odd
+        )
 
     def ip_range(self):
         start = self.below(35)
@@ -111,13 +127,17 @@ class DirtyFleet:
         return f"02:00:00:00:0a:{self.below(self.NODES + 30) if number is None else number:02x}"
 
     def typed_mac(self):
-        odd = self.one("2-FF-0-0-a-1", "02ff.0000.0A02", "02FF00000A03", "2:ff-0:0:a:1", "zz", "", "02:ff:00:00:0a:01\n", None)
+        odd = self.one(
+            "2-FF-0-0-a-1", "02ff.0000.0A02", "02FF00000A03", "2:ff-0:0:a:1", "zz", "", "02:ff:00:00:0a:01\n", None
+        )
         return self.one(self.mac(), self.mac(), self.mac().upper(), odd)
 
     def value(self, depth: int = 2):
         """Any JSON value, with keys that the settings jobs give a meaning to."""
         if depth == 0 or self.random.random() < 0.35:
-            return self.one(None, True, False, 2, "2", "true", -1, "é\n\"\\", "", {}, [], "FRACTION", ["bfq", {"b": 1, "a": None}])
+            return self.one(
+                None, True, False, 2, "2", "true", -1, "é\n\"\\", "", {}, [], "FRACTION", ["bfq", {"b": 1, "a": None}]
+            )
         keys = ["value", "value", "common", "additional_components", "enabled", "a", "b", "a/b~", "", "é", "metadata"]
         return {self.one(*keys): self.value(depth - 1) for _ in range(self.below(4))}
 
@@ -128,39 +148,74 @@ class DirtyFleet:
 
     def text(self, document):
         """A document as JSON text, now and then cut off, followed by junk or no document at all."""
-        good = json.dumps(document, indent=self.one(None, 1), sort_keys=self.one(True, False), ensure_ascii=self.one(True, False))
+        good = json.dumps(
+            document, indent=self.one(None, 1), sort_keys=self.one(True, False), ensure_ascii=self.one(True, False)
+        )
         good = good.replace('"FRACTION"', "1.50")
-        return good if self.below(8) else self.one(good[:-1], good + " x", good + good[-1], "null", "7", "", "[]", "{}", None)
+        return (
+            good
+            if self.below(8)
+            else self.one(good[:-1], good + " x", good + good[-1], "null", "7", "", "[]", "{}", None)
+        )
 
     def hardware(self):
         sizes = (0, 2**20 - 1, 400 * 2**20, 900 * 2**20, 20 * 2**30, 101 * 10**9, 256 * 2**30, 2 * 10**12, None)
         memory = self.one(0, 2**28 + 2**27, 2**31, 2**33, 2**33 + 2**20, 2**37, 2**41, None)
         return {
-            "cpu": self.maybe({"total": self.one(0, 8, None), "real": self.one(1, 2, None), "spec": self.some(lambda: {"frequency": self.one(2200, 2600, None)})}),
-            "memory": self.maybe({"total": memory, "devices": self.some(lambda: {"size": self.one(2**32, 2**33, None)})}),
+            "cpu": self.maybe(
+                {
+                    "total": self.one(0, 8, None),
+                    "real": self.one(1, 2, None),
+                    "spec": self.some(lambda: {"frequency": self.one(2200, 2600, None)}),
+                }
+            ),
+            "memory": self.maybe(
+                {"total": memory, "devices": self.some(lambda: {"size": self.one(2**32, 2**33, None)})}
+            ),
             "disks": self.some(lambda: {"name": self.one("sda", "sdb", "sdc", None), "size": self.one(*sizes)}, 4),
             "interfaces": self.some(lambda: self.nic(self.typed_mac())),
-            "system": {"manufacturer": self.one("A", "B", None), "serial": self.one("", "Not Specified", None, f"s{self.below(90)}")},
+            "system": {
+                "manufacturer": self.one("A", "B", None),
+                "serial": self.one("", "Not Specified", None, f"s{self.below(90)}"),
+            },
         }
 
     def nic(self, mac):
-        return {"name": self.one("eth0", "eth1", "eth10", "eth2"), "mac": mac, "ip": self.maybe(self.ip(), 0.6), "current_speed": self.one(1000, 1000, 1050, None)}
+        return {
+            "name": self.one("eth0", "eth1", "eth10", "eth2"),
+            "mac": mac,
+            "ip": self.maybe(self.ip(), 0.6),
+            "current_speed": self.one(1000, 1000, 1050, None),
+        }
 
     def settings(self):
         def setting(*values):
             pattern = {"source": self.one("^[0-9]+$", "b", "[", "", "^$"), "error": self.one("Wrong", 1)}
-            return self.fields(value=self.one(*values), regex=pattern, restrictions=self.some(lambda: self.one(*CONDITIONS), 1))
+            return self.fields(
+                value=self.one(*values), regex=pattern, restrictions=self.some(lambda: self.one(*CONDITIONS), 1)
+            )
 
         def members(**named):
             metadata = self.fields(enabled=self.flag(0.8), restrictions=self.some(lambda: self.one(*CONDITIONS), 1))
             return self.fields(metadata=metadata, **named)
 
         return self.fields(
-            common=members(debug=setting(True, False, "true"), libvirt_type=setting("kvm", "FRACTION"), a=self.value(), additional_components=self.value(1)),
-            storage=members(volumes_ceph=setting(True, False), images_ceph=setting(True, False, 1), osd_pool_size=setting("2", 2, "9", "two")),
+            common=members(
+                debug=setting(True, False, "true"),
+                libvirt_type=setting("kvm", "FRACTION"),
+                a=self.value(),
+                additional_components=self.value(1),
+            ),
+            storage=members(
+                volumes_ceph=setting(True, False),
+                images_ceph=setting(True, False, 1),
+                osd_pool_size=setting("2", 2, "9", "two"),
+            ),
             syslog=members(syslog_server=setting(None, "", "host")),
             kernel_params=members(kernel=setting("quiet", "elevator=bfq", ["bfq"], [], "")),
-            additional_components=self.fields(a=setting(True, False), b=True, storage=setting(False), enabled=self.value()),
+            additional_components=self.fields(
+                a=setting(True, False), b=True, storage=setting(False), enabled=self.value()
+            ),
             a=self.value(3),
             b=self.value(3),
         )
@@ -172,16 +227,34 @@ class DirtyFleet:
                 return {"condition": self.maybe(self.one(*CONDITIONS), 0.4), **bounds}
 
             def volume():
-                kind = {"type": self.one("vg", "partition", None), "policy": self.one("min", "all", "all", "full-disk", None)}
-                return {"volume": self.one("os", "image", "data", "log", None), "min_mib": self.one(0, 100, 30_000, None), **kind}
+                kind = {
+                    "type": self.one("vg", "partition", None),
+                    "policy": self.one("min", "all", "all", "full-disk", None),
+                }
+                return {
+                    "volume": self.one("os", "image", "data", "log", None),
+                    "min_mib": self.one(0, 100, 30_000, None),
+                    **kind,
+                }
 
-            lists = {key: self.some(lambda: self.one(*ROLES), 2) for key in ("conflicts", "update_required", "update_once")}
+            lists = {
+                key: self.some(lambda: self.one(*ROLES), 2) for key in ("conflicts", "update_required", "update_once")
+            }
             rules = {"has_primary": self.flag(), "depends": self.maybe(self.one(*CONDITIONS), 0.5)}
             return {"name": name, "limits": self.some(limit), "volumes": self.some(volume), **lists, **rules}
 
         def template():
-            computed = self.fields(generator=self.one("ip", "identical", "from_settings", "dice"), generator_arg=self.one("admin", "OS", "{OS}", "CLUSTER_NAME"))
-            return self.one(computed, "{CLUSTER_NAME}#{CLUSTER_ID} {SITE} {{OS}}", [computed, {"z": "{VERSION}", "regex": "{OS}"}], {"regex": {"a": computed}}, self.value())
+            computed = self.fields(
+                generator=self.one("ip", "identical", "from_settings", "dice"),
+                generator_arg=self.one("admin", "OS", "{OS}", "CLUSTER_NAME"),
+            )
+            return self.one(
+                computed,
+                "{CLUSTER_NAME}#{CLUSTER_ID} {SITE} {{OS}}",
+                [computed, {"z": "{VERSION}", "regex": "{OS}"}],
+                {"regex": {"a": computed}},
+                self.value(),
+            )
 
         versions = ["2014.1", "2014.1-9.0", "2014.2-10.0", "2014.2-9.0-X", "2015.1", "2015.1-"]
         return [
@@ -224,7 +297,9 @@ class DirtyFleet:
                 "release_id": self.below(9),
                 "pending_release_id": self.maybe(self.below(9), 0.5),
                 "mode": self.one("multinode", "ha_full", "ha_compact"),
-                "status": self.one("new", "new", "deployment", "stopped", "operational", "error", "remove", "update", "update_error"),
+                "status": self.one(
+                    "new", "new", "deployment", "stopped", "operational", "error", "remove", "update", "update_error"
+                ),
                 "net_provider": self.one("neutron", "nova_network"),
                 "cluster_type": self.one(1, 2, 5),
                 "default_group_id": self.maybe(number % self.GROUPS),
@@ -263,7 +338,11 @@ class DirtyFleet:
             ids = [next(self.interface_ids) for _ in range(self.below(6))]
             self.random.shuffle(ids)
             return [
-                self.nic(self.one(self.mac(number), f"04:00:00:00:{number:02x}:0{self.below(2)}", self.maybe(self.mac(), 0.6)))
+                self.nic(
+                    self.one(
+                        self.mac(number), f"04:00:00:00:{number:02x}:0{self.below(2)}", self.maybe(self.mac(), 0.6)
+                    )
+                )
                 | {
                     "id": interface_id,
                     "type": self.one("ether", "ether", "bond"),
@@ -301,9 +380,13 @@ class DirtyFleet:
                 "last_seen": self.time() - timedelta(minutes=10),
                 "kernel_params": self.one("", "nomce", None),
                 "replaced_info": self.text(self.one(*[{}] * 12, self.value())),
-                "meta": self.maybe(self.hardware() | self.one({}, {"interfaces": drifted}, {"interfaces": drifted[::-1]})),
+                "meta": self.maybe(
+                    self.hardware() | self.one({}, {"interfaces": drifted}, {"interfaces": drifted[::-1]})
+                ),
                 "interfaces": self.maybe(ports + [None] * self.one(0, 0, 1), 0.05),
-                "leases": self.some(lambda: {"network_id": self.maybe(self.below(self.NETWORKS + 3)), "ip": self.ip()}, 25),
+                "leases": self.some(
+                    lambda: {"network_id": self.maybe(self.below(self.NETWORKS + 3)), "ip": self.ip()}, 25
+                ),
                 "volumes": self.some(self.layout_item, 4),
             }
 
@@ -311,7 +394,11 @@ class DirtyFleet:
 
     def layout_item(self):
         size = self.one(-5, 0, 100, 70_000, 3_000_000, None)
-        return {"disk": self.one("sda", "sdb", "sdz", None), "volume": self.one("os", "os", "image", None), "size_mib": size}
+        return {
+            "disk": self.one("sda", "sdb", "sdz", None),
+            "volume": self.one("os", "os", "image", None),
+            "size_mib": size,
+        }
 
     def roster(self):
         return [
@@ -351,15 +438,23 @@ class DirtyFleet:
 
     def tasks(self):
         def order():
-            nodes = self.some(lambda: self.one(self.fields(uid="1", id=1, roles=["a"], secret="x"), "master", [{"uid": "FRACTION", "ip": "x"}]))
+            nodes = self.some(
+                lambda: self.one(
+                    self.fields(uid="1", id=1, roles=["a"], secret="x"), "master", [{"uid": "FRACTION", "ip": "x"}]
+                )
+            )
             settings = self.fields(debug={"level": 1}, queue=self.fields(enabled=True, cookie="x"), retries=3)
             service = self.fields(role=self.one("db", "all", ""), action=self.one("start", "started", "stop", "Stop"))
-            return self.one(service, self.fields(method="m", token="x", args=self.fields(nodes=nodes, settings=settings)))
+            return self.one(
+                service, self.fields(method="m", token="x", args=self.fields(nodes=nodes, settings=settings))
+            )
 
         rows = [
             {
                 "id": number,
-                "parent_id": self.maybe(self.one(number // 3, number // 2, number // 2, self.below(self.TASKS + 5)), 0.25),
+                "parent_id": self.maybe(
+                    self.one(number // 3, number // 2, number // 2, self.below(self.TASKS + 5)), 0.25
+                ),
                 "cluster_id": self.maybe(self.cluster_id()),
                 "name": self.one(*TASK_NAMES),
                 "status": self.one("ready", "ready", "ready", "running", "running", "running", "error"),
@@ -372,7 +467,9 @@ class DirtyFleet:
             }
             for number in range(self.TASKS)
         ]
-        return rows + [{"id": 900 + n, "cluster_id": n, "name": "cluster_deletion", "status": "ready"} for n in (2, self.CLUSTERS)]
+        return rows + [
+            {"id": 900 + n, "cluster_id": n, "name": "cluster_deletion", "status": "ready"} for n in (2, self.CLUSTERS)
+        ]
 
     def events(self, count: int, make):
         """Rows numbered by ``seq``, shuffled, with some of them twice."""
@@ -386,17 +483,32 @@ class DirtyFleet:
     def task_messages(self):
         def message():
             status = self.one("ready", "error", "error", "running", "deploying")
-            state = self.fields(status=status, progress=self.below(99), online=self.flag(0.7), error_type="deploy", error_msg=self.one("", "Boom"), error="e")
+            state = self.fields(
+                status=status,
+                progress=self.below(99),
+                online=self.flag(0.7),
+                error_type="deploy",
+                error_msg=self.one("", "Boom"),
+                error="e",
+            )
             payloads = {
                 "deploy_resp": {key: value for key, value in state.items() if self.below(3)},
                 "provision_resp": state,
-                "verify_networks_resp": self.fields(networks=self.some(lambda: self.fields(iface=self.one("eth0", "eth1"), vlans=[0, "10", 11, None]))),
+                "verify_networks_resp": self.fields(
+                    networks=self.some(lambda: self.fields(iface=self.one("eth0", "eth1"), vlans=[0, "10", 11, None]))
+                ),
                 "multicast_verification_resp": self.fields(heard=self.some(self.node_id, 9)),
-                "check_dhcp_resp": self.fields(status="ready", data=self.some(lambda: self.fields(iface="eth0", server_ip="10.9.0.1", mac=self.typed_mac()))),
+                "check_dhcp_resp": self.fields(
+                    status="ready",
+                    data=self.some(lambda: self.fields(iface="eth0", server_ip="10.9.0.1", mac=self.typed_mac())),
+                ),
                 "remove_nodes_resp": self.fields(result=self.one("removed", "inaccessible", *["error"] * 9)),
             }
             method = self.one(*payloads, "deploy_resp")
-            subjects = {"task_id": self.maybe(self.one(self.below(30), self.below(self.TASKS + 5))), "node_id": self.maybe(self.node_id(), 0.15)}
+            subjects = {
+                "task_id": self.maybe(self.one(self.below(30), self.below(self.TASKS + 5))),
+                "node_id": self.maybe(self.node_id(), 0.15),
+            }
             return subjects | {"method": method, "payload": self.text(payloads[method])}
 
         return self.events(2_500, message)
@@ -405,7 +517,14 @@ class DirtyFleet:
         def facts():
             lines = [
                 *("Memory Device", "Memory Device", "Physical Memory Array", "Memory Device ", "", "", " "),
-                *("\tSize: 2 GB", " size:\t512 mb x", "Size: 1 TB", "Size: No Module", "Cache Size: 64 kB", "Size: 0 MB"),
+                *(
+                    "\tSize: 2 GB",
+                    " size:\t512 mb x",
+                    "Size: 1 TB",
+                    "Size: No Module",
+                    "Cache Size: 64 kB",
+                    "Size: 0 MB",
+                ),
                 *("\tMaximum Capacity: 8 GB", "\tNumber Of Devices: 4", "Size:", "4 GB"),
             ]
             names = ("eth0", "eth0.101", "vlan7", "eth1-br", "eth1-", "", None)
@@ -414,7 +533,15 @@ class DirtyFleet:
                 "serial": self.one("s", " ", None),
                 "mem_total": self.one("1024kB", "2GB", "1 kB", "", None),
                 "dmi": self.maybe("\n".join(self.one(*lines) for _ in range(25))),
-                "nics": self.some(lambda: {"name": self.one(*names), "type": self.one("eth", "ether", "lo", None), "mac": self.typed_mac(), "speed": self.one("0100", "-1", "1234567890", None)}, 6),
+                "nics": self.some(
+                    lambda: {
+                        "name": self.one(*names),
+                        "type": self.one("eth", "ether", "lo", None),
+                        "mac": self.typed_mac(),
+                        "speed": self.one("0100", "-1", "1234567890", None),
+                    },
+                    6,
+                ),
                 "blocks": self.some(
                     lambda: {
                         "name": self.one("cciss!c0d0", None),
@@ -432,8 +559,18 @@ class DirtyFleet:
         variants = [self.fields(**self.hardware()) for _ in range(8)]
 
         def report():
-            steady = {"mac": self.one(self.mac(3), self.mac(3).upper()), "ip": None, "status": None, "meta": self.text(variants[self.one(0, 0, 1)])}
-            varied = {"mac": self.typed_mac(), "ip": self.ip(), "status": self.one(*STATUSES, None, None, "Ready"), "meta": self.text(self.one(*variants))}
+            steady = {
+                "mac": self.one(self.mac(3), self.mac(3).upper()),
+                "ip": None,
+                "status": None,
+                "meta": self.text(variants[self.one(0, 0, 1)]),
+            }
+            varied = {
+                "mac": self.typed_mac(),
+                "ip": self.ip(),
+                "status": self.one(*STATUSES, None, None, "Ready"),
+                "meta": self.text(self.one(*variants)),
+            }
             return self.one(steady, varied, varied, varied) | {"facts": self.maybe(facts(), 0.85)}
 
         return self.events(700, report)
@@ -442,21 +579,70 @@ class DirtyFleet:
         def request():
             cluster, node = f"/api/clusters/{self.cluster_id()}", f"/api/nodes/{self.node_id()}"
             named = self.one({"id": self.node_id()}, {"id": self.node_id(), "mac": self.typed_mac()})
-            update = self.fields(**named, meta={"interfaces": self.some(lambda: {"mac": self.typed_mac()})}, name=self.one(*NAMES), kernel_params="k", pending_deletion=self.flag())
+            update = self.fields(
+                **named,
+                meta={"interfaces": self.some(lambda: {"mac": self.typed_mac()})},
+                name=self.one(*NAMES),
+                kernel_params="k",
+                pending_deletion=self.flag(),
+            )
             members = self.some(lambda: self.fields(id=self.node_id(), roles=self.some(lambda: self.one(*ROLES, 5))))
-            endings = ("/changes/", "/changes//", "/attributes/defaults", "/network_configuration/neutron", "/network_configuration/nova_network/verify", "/settings", "0000000000000000000000/reset")
+            endings = (
+                "/changes/",
+                "/changes//",
+                "/attributes/defaults",
+                "/network_configuration/neutron",
+                "/network_configuration/nova_network/verify",
+                "/settings",
+                "0000000000000000000000/reset",
+            )
             method, url, body = self.one(
                 ("PUT", "/api/nodes", [update, self.one(None, 5, update | {"name": "last"})]),
                 ("POST", "/api/nodes", self.fields(mac=self.typed_mac(), name=self.one(*NAMES), status="ready")),
                 (self.one("DELETE", "GET", "GET", "GET"), node, {}),
                 ("PUT", f"{node}/disks", self.some(lambda: self.fields(**self.layout_item()), 5)),
                 ("PATCH", f"{node}/interfaces", []),
-                ("PUT", "/api/notifications", self.some(lambda: self.fields(task_id=self.below(30), node_id=self.below(6), status=self.one("read", "read", "unread")), 9)),
-                ("GET", "/api/logs", self.fields(node=self.node_id(), source=self.one("os/a", "boot"), older=self.flag(), cursor=self.one(-1, 0, 300, 4_000, 10**9))),
-                ("PUT", cluster, self.fields(nodes=self.some(self.node_id, 9))),
-                *[("POST", f"/api/clusters/{self.one(1, 2, self.cluster_id())}/{self.one('', 'un')}assignment", members)] * 4,
+                (
+                    "PUT",
+                    "/api/notifications",
+                    self.some(
+                        lambda: self.fields(
+                            task_id=self.below(30), node_id=self.below(6), status=self.one("read", "read", "unread")
+                        ),
+                        9,
+                    ),
+                ),
+                (
+                    "GET",
+                    "/api/logs",
+                    self.fields(
+                        node=self.node_id(),
+                        source=self.one("os/a", "boot"),
+                        older=self.flag(),
+                        cursor=self.one(-1, 0, 300, 4_000, 10**9),
+                    ),
+                ),
+                (
+                    "PUT",
+                    cluster,
+                    self.fields(
+                        nodes=self.some(self.node_id, 9), net_provider="neutron", pending_release_id=self.below(9)
+                    ),
+                ),
+                *[
+                    (
+                        "POST",
+                        f"/api/clusters/{self.one(1, 2, self.cluster_id())}/{self.one('', 'un')}assignment",
+                        members,
+                    )
+                ]
+                * 4,
                 *[("PATCH", f"{cluster}/attributes", self.fields(editable=self.value(4)))] * 2,
-                (self.one("PUT", "put", "DELETE"), self.one(cluster + self.one(*endings), "/api/v1/tasks/3", "/API/CLUSTERS"), {}),
+                (
+                    self.one("PUT", "put", "DELETE"),
+                    self.one(cluster + self.one(*endings), "/api/v1/tasks/3", "/API/CLUSTERS"),
+                    {},
+                ),
             )
             return {
                 "end_ts": self.maybe(self.time()),
@@ -473,16 +659,33 @@ class DirtyFleet:
 
     def fixture_records(self):
         def node(depth):
-            fields = self.fields(name=self.one(*NAMES), mac=self.typed_mac(), status="ready", cluster_id=self.one(1, 99), meta=self.fields(**self.hardware()))
-            record = self.fields(pk=self.one(self.node_id(), 500 + self.below(60), "FRACTION"), model=self.one("node", "node", "node", "Node"), fields=fields)
+            fields = self.fields(
+                name=self.one(*NAMES),
+                mac=self.typed_mac(),
+                status="ready",
+                cluster_id=self.one(1, 99),
+                meta=self.fields(**self.hardware()),
+            )
+            record = self.fields(
+                pk=self.one(self.node_id(), 500 + self.below(60), "FRACTION"),
+                model=self.one("node", "node", "node", "Node"),
+                fields=fields,
+            )
             return record | (self.fields(extend=node(depth - 1)) if depth else {})
 
         def plugin():
             def target():
-                return self.fields(os=self.one("ubuntu", "CENTOS"), version=self.one("2014.1", "2014.1-9.0", "2015.1"), mode=self.some(lambda: self.one("ha", "multinode", "", 1)))
+                return self.fields(
+                    os=self.one("ubuntu", "CENTOS"),
+                    version=self.one("2014.1", "2014.1-9.0", "2015.1"),
+                    mode=self.some(lambda: self.one("ha", "multinode", "", 1)),
+                )
 
             version = self.one("1.9", "1.10", "1.010", "1.10.0", "1.10a", "1..10", "", "99999999999999999999.1")
-            return self.fields(model="plugin", fields=self.fields(name=f"p{self.below(12)}", version=version, releases=self.some(target)))
+            return self.fields(
+                model="plugin",
+                fields=self.fields(name=f"p{self.below(12)}", version=version, releases=self.some(target)),
+            )
 
         return [{"seq": seq, "record": self.text(self.one(node(self.below(4)), plugin())) or ""} for seq in range(300)]
 
@@ -490,16 +693,28 @@ class DirtyFleet:
         def line(source):
             day = self.one("2024-03-04", "2024-03-05", "2024-03-05", "2024-03-06", "2024-03-09", "2024-02-30")
             clock = self.one("00:00:00", "00:05:00", "00:05:00", "13:07:59", "24:00:00")
-            text = self.one("disk 12 failed", "disk 7 failed", "", " é\r", "$1 \\", "2024-03-05 01:02:03,456 77 WARN  x")
-            local = f"{day}{self.one(' ', chr(9))}{clock}{self.one('', '.123')} {self.one('INFO', 'WARNING', 'ERROR', 'ERR')} {text}"
-            remote = f"{day}T{clock}{self.one('', '.5Z', '+08:00')} {self.one('info', 'warning', 'err', 'crit', 'critical')}: {text}"
+            text = self.one(
+                "disk 12 failed", "disk 7 failed", "", " é\r", "$1 \\", "2024-03-05 01:02:03,456 77 WARN  x"
+            )
+            local = (
+                f"{day}{self.one(' ', chr(9))}{clock}{self.one('', '.123')} {self.one('INFO', 'WARNING', 'ERROR', 'ERR')} {text}"
+            )
+            remote = (
+                f"{day}T{clock}{self.one('', '.5Z', '+08:00')} {self.one('info', 'warning', 'err', 'crit', 'critical')}: {text}"
+            )
             header = local if source.startswith("local/") else remote
             return self.one(header, header, header, "", "  at frame 1", "\r", local)
 
         folders = ["host-0", "host-1", "host-2", "10.0.0.3", "10.0.0.4", "master", "odd %2F/é=+", ""]
         files = itertools.product(folders, ("os/a", "local/b", "boot"))
         rows = [
-            {"folder": folder, "source": source, "line_no": stride * (number - 3), "received_at": self.time(), "line": line(source)}
+            {
+                "folder": folder,
+                "source": source,
+                "line_no": stride * (number - 3),
+                "received_at": self.time(),
+                "line": line(source),
+            }
             for (folder, source), stride in zip(files, itertools.cycle((1, 1_000, 9_000, 2**40)))
             for number in range(self.one(1, 12, 60, 450))
         ]
