@@ -4,6 +4,7 @@ Every public function in ``plans`` and ``streaming`` is a command, and its keywo
 """
 
 import argparse
+import functools
 import importlib
 import inspect
 import json
@@ -19,6 +20,7 @@ from fleetlens import plans, streaming
 from fleetlens.session import build_session
 
 
+@functools.cache
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name."""
     modules = [
@@ -41,7 +43,7 @@ def _utc_time(text: str) -> datetime:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Lists take several values, mappings a JSON object and times ISO text; empty text is None where allowed."""
+    """A list is given by repeating the option, a mapping as JSON and a time in ISO form; empty text is None."""
     kinds = (
         typing.get_args(parameter.annotation) if isinstance(parameter.annotation, UnionType) else [parameter.annotation]
     )
@@ -51,12 +53,17 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     def value(text: str):
         return None if text == "" and NoneType in kinds else parse(text)
 
+    behaviour = (
+        {"action": "store_true"}
+        if kind is bool
+        else {"type": value, "action": "append" if kind is Sequence else "store"}
+    )
     command.add_argument(
         "--" + parameter.name.removesuffix("_dir").replace("_", "-"),
         dest=parameter.name,
-        default=parameter.default,
-        help=None if parameter.default is None else "default: %(default)s",
-        **({"action": "store_true"} if kind is bool else {"type": value, "nargs": "*" if kind is Sequence else None}),
+        default=argparse.SUPPRESS,
+        help=None if parameter.default is None else f"default: {parameter.default}",
+        **behaviour,
     )
 
 

@@ -22,6 +22,19 @@ FILE = ["folder", "source"]
 _BLOCK = [*FILE, "block"]
 # Shipped lines are cut into blocks of 2 ** BLOCK_BITS line numbers.
 BLOCK_BITS = 14
+# The syslog severities, in their short and long spellings.
+SEVERITIES = {
+    "DEBUG": 0,
+    "INFO": 1,
+    "NOTICE": 2,
+    "WARNING": 3,
+    "ERR": 4,
+    "ERROR": 4,
+    "CRIT": 5,
+    "CRITICAL": 5,
+    "ALERT": 6,
+    "EMERG": 7,
+}
 
 
 @dataclass(frozen=True)
@@ -29,7 +42,7 @@ class LogFormat:
     """The format of the sources whose name starts with ``prefix``.
 
     ``header`` matches the start of a header up to its text, and captures the time and then the level. The time
-    is UTC. ``levels`` are in rising order.
+    is UTC. ``levels`` are the severities that the format knows.
     """
 
     prefix: str
@@ -37,7 +50,8 @@ class LogFormat:
     levels: tuple[str, ...]
 
     def levels_from(self, threshold: str) -> tuple[str, ...]:
-        return self.levels[self.levels.index(threshold) :] if threshold in self.levels else ()
+        """The levels at or above a threshold, which may be spelled as in another format."""
+        return tuple(level for level in self.levels if SEVERITIES[level] >= SEVERITIES[threshold])
 
 
 _SYSLOG_TIME = r"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?"

@@ -16,7 +16,15 @@ _MANIFEST = "_manifest.json"
 
 def back_up(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> dict[str, int]:
     """Copy the tables to a folder that does not exist yet, and return their row counts."""
-    manifest = _copy(spark, tables, target)
+    if files.exists(spark, target):
+        raise FileExistsError(f"{target} already exists")
+
+    def copy(name: str) -> dict:
+        counter = Observation()
+        tables[name].observe(counter, F.count("*").alias("rows")).write.parquet(f"{target}/{name}.parquet")
+        return {"rows": counter.get["rows"], "schema": tables[name].schema.jsonValue()}
+
+    manifest = dict(zip(tables, concurrently(spark, *(functools.partial(copy, name) for name in tables))))
     files.publish_text(spark, f"{target}/{_MANIFEST}", json.dumps(manifest))
     return row_counts(spark, target)
 
@@ -28,11 +36,10 @@ def restore(spark: SparkSession, backup: str, target: str) -> dict[str, int]:
         name: spark.read.schema(StructType.fromJson(entry["schema"])).parquet(f"{backup}/{name}.parquet")
         for name, entry in _read_manifest(spark, backup).items()
     }
-    manifest = _copy(spark, tables, target)
-    if damaged := [name for name, entry in manifest.items() if entry["rows"] != expected[name]]:
+    counts = dict(zip(tables, concurrently(spark, *(rows.count for rows in tables.values()))))
+    if damaged := [name for name in tables if counts[name] != expected[name]]:
         raise ValueError(f"the backup in {backup} has lost or gained rows of: {', '.join(damaged)}")
-    files.publish_text(spark, f"{target}/{_MANIFEST}", json.dumps(manifest))
-    return expected
+    return back_up(spark, tables, target)
 
 
 def row_counts(spark: SparkSession, backup: str) -> dict[str, int]:
@@ -43,15 +50,3 @@ def _read_manifest(spark: SparkSession, backup: str) -> dict:
     if not files.exists(spark, f"{backup}/{_MANIFEST}"):
         raise FileNotFoundError(f"there is no finished backup in {backup}")
     return json.loads(files.read_text(spark, f"{backup}/{_MANIFEST}"))
-
-
-def _copy(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> dict:
-    if files.exists(spark, target):
-        raise FileExistsError(f"{target} already exists")
-
-    def copy_table(name: str) -> dict:
-        counter = Observation()
-        tables[name].observe(counter, F.count("*").alias("rows")).write.parquet(f"{target}/{name}.parquet")
-        return {"rows": counter.get["rows"], "schema": tables[name].schema.jsonValue()}
-
-    return dict(zip(tables, concurrently(spark, *(functools.partial(copy_table, name) for name in tables))))

@@ -13,6 +13,13 @@ from fleetlens.session import with_setting
 from fleetlens.sources import files
 
 _FILE = ("folder", "source")
+_ARCHIVE_OPTIONS = {
+    "lineSep": "\n",
+    "maxRecordsPerFile": 0,
+    # On a mounted file system, Hadoop would put a checksum file beside each of the many small logs.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 def write_log_archive(shipped: DataFrame, path: str) -> None:
@@ -22,15 +29,15 @@ def write_log_archive(shipped: DataFrame, path: str) -> None:
     """
     named = shipped.select(*(F.url_encode(name).alias(name) for name in _FILE), "line_no", "line")
     ordered = named.repartitionByRange(*_FILE, "line_no").distinct().sortWithinPartitions(*_FILE, "line_no")
-    # The planned write would replace this order by its own, which covers only the folder names.
-    with with_setting(shipped.sparkSession, "spark.sql.optimizer.plannedWrite.enabled", "false"):
-        ordered.drop("line_no").write.partitionBy(*_FILE).option("maxRecordsPerFile", 0).text(path, lineSep="\n")
+    ordered.drop("line_no").write.partitionBy(*_FILE).options(**_ARCHIVE_OPTIONS).text(path)
 
 
 def read_log_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read what ``write_log_archive`` wrote."""
-    lines = _read_lines(spark, spark.read.schema("value string, folder string, source string"), path)
-    names = (F.url_decode(F.coalesce(name, F.lit(""))) for name in _FILE)
+    with with_setting(spark, "spark.sql.sources.partitionColumnTypeInference.enabled", "false"):
+        lines = _read_lines(spark, spark.read, path)
+    # An empty name is stored as null, and an empty archive has no folders to take the columns from.
+    names = (F.url_decode(F.coalesce(name, F.lit(""))) if name in lines.columns else F.lit("") for name in _FILE)
     return _in_blocks(lines, *names, part=F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("int"))
 
 

@@ -70,8 +70,12 @@ _LENIENT = {
 }
 
 
-def assert_job_result(name: str, result: DataFrame, folder):
-    """The result has the columns and rows that the brute-force version of the job gives for the folder."""
+def assert_job_result(name: str, dtypes: list[tuple[str, str]], rows, folder):
+    """A result has the columns and rows that the brute-force version of the job gives for the folder."""
     columns, expected = EXPECTED[name]
-    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in DataType.fromDDL(columns)]
-    _LENIENT.get(name, assert_same_rows)(rows_of(result), expected(load_tables(str(folder))))
+    assert dtypes == [(field.name, field.dataType.simpleString()) for field in DataType.fromDDL(columns)]
+    _LENIENT.get(name, assert_same_rows)(rows_of(rows), expected(load_tables(str(folder))))
+
+
+def values_of(result: DataFrame, column: str) -> list:
+    return sorted(value for (value,) in rows_of(result.select(column)))
