@@ -17,7 +17,7 @@ from fleetlens.operators.rows import splittable
 from fleetlens.operators.steps import CONTAINER_TYPES, STEP, definitions, edges
 
 
-def cluster_members(nodes: DataFrame, clusters: DataFrame, endpoints: DataFrame) -> DataFrame:
+def cluster_members(nodes: DataFrame, clusters: DataFrame, primaries: DataFrame, endpoints: DataFrame) -> DataFrame:
     """One row per staying cluster node and role, with its address in each network of its ``endpoints``."""
     address = F.struct("network", "address")
     addresses = endpoints.where("address IS NOT NULL").groupBy("node_id").agg(F.collect_set(address).alias("addresses"))
@@ -25,9 +25,10 @@ def cluster_members(nodes: DataFrame, clusters: DataFrame, endpoints: DataFrame)
         keyed(cluster_nodes(nodes.where(is_staying()), clusters), "node_id", "*")
         .join(addresses, "node_id", "left")
         .withColumn("role", F.explode(held_roles()))
+        .join(primaries, ["cluster_id", "node_id", "role"], "left")
         .select(
             *("cluster_id", "node_id", "role", "fqdn"),
-            has_item("primary_roles", F.col("role")).alias("primary"),
+            F.isnotnull("primary_role").alias("primary"),
             F.sort_array(or_empty("addresses")).alias("addresses"),
         )
     )

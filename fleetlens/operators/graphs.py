@@ -117,7 +117,8 @@ def _reachable_by_joins(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     while new:
         frontier = reached.where("is_new").withColumnRenamed("vertex", "src")
         found = edges.join(frontier, ["graph", "src"]).select("graph", F.col("dst").alias("vertex"), "is_new")
-        merged = reached.unionByName(found).groupBy(*_VERTEX).agg(F.bool_and("is_new").alias("is_new"))
+        known = reached.withColumn("is_new", F.lit(False))
+        merged = known.unionByName(found).groupBy(*_VERTEX).agg(F.bool_and("is_new").alias("is_new"))
         reached, new = stage_counting(merged, F.col("is_new"))
     return reached.drop("is_new")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.arrays import ColumnOrName, column
 from fleetlens.functions.scalars import or_default
-from fleetlens.sources.staging import stage
+from fleetlens.sources.staging import stage_measuring
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -47,32 +47,39 @@ def over_earlier_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **results: Running
 ) -> DataFrame:
     """Add aggregates over the rows of the same key that come strictly before each row."""
-    chunks = _sorted_chunks(rows, keys, order)
+    chunks, count = _sorted_chunks(rows, keys, order)
     earlier = Window.partitionBy("_chunk", *keys).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
-    local = chunks.withColumns({f"_local_{n}": r.aggregate(r.value).over(earlier) for n, r in results.items()})
+    local = {f"_local_{name}": r.aggregate(r.value).over(earlier) for name, r in results.items()}
+    # Hashing would put several chunks in some tasks and none in others.
+    scanned = chunks.repartitionById(count, "_chunk").withColumns(local)
     combined = (r.combine(F.col(f"_carry_{n}"), F.col(f"_local_{n}")).alias(n) for n, r in results.items())
-    return _with_carries(local, chunks, keys, results).select(*rows.columns, *combined)
+    return _with_carries(scanned, chunks, count, keys, results).select(*rows.columns, *combined)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number the rows of each key, or of the whole table, from 1."""
-    count = {name: running_sum(F.lit(1))}
+    earlier_rows = {name: running_sum(F.lit(1))}
     if keys:
-        return over_earlier_rows(rows, keys, order, **count).withColumn(name, F.col(name) + 1)
-    chunks = _sorted_chunks(rows, keys, order)
+        return over_earlier_rows(rows, keys, order, **earlier_rows).withColumn(name, F.col(name) + 1)
+    chunks, count = _sorted_chunks(rows, keys, order)
     number = or_default(f"_carry_{name}", 0) + F.col("_place").bitwiseAND(2**_PLACE_BITS - 1) + 1
-    return _with_carries(chunks, chunks, keys, count).select(*rows.columns, number.alias(name))
+    return _with_carries(chunks, chunks, count, keys, earlier_rows).select(*rows.columns, number.alias(name))
 
 
-def _sorted_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    # Range bounds come from a sample. Staging fixes them, so that every reader sees the same chunks.
+def _sorted_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> tuple[DataFrame, int]:
+    """The rows with their ``_chunk`` and their ``_place`` in the overall order, and the number of chunks."""
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    placed = stage(ordered.withColumn("_place", F.monotonically_increasing_id()))
-    return placed.withColumn("_chunk", F.shiftright("_place", _PLACE_BITS))
+    placed = ordered.withColumns({"_chunk": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    # Range bounds come from a sample. Staging fixes them, so that every reader sees the same chunks.
+    chunks, last = stage_measuring(placed, F.max("_chunk"))
+    return chunks, last + 1
 
 
-def _with_carries(rows: DataFrame, chunks: DataFrame, keys: Sequence[str], results: dict) -> DataFrame:
+def _with_carries(rows: DataFrame, chunks: DataFrame, count: int, keys: Sequence[str], results: dict) -> DataFrame:
     """Attach to each row what the earlier chunks of its key add up to."""
+    if count == 1:
+        # With nothing to carry, an empty table lets Catalyst drop the join and still type its columns.
+        chunks = chunks.limit(0)
     key = F.struct("_chunk", *keys)
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carries = (

@@ -58,9 +58,10 @@ def fit_model(example_rows: DataFrame) -> PipelineModel:
         .groupBy("traits", "label")
         .agg(F.count("*").cast("double").alias("weight"))
     )
-    # Half an imagined node of each outcome keeps the fit defined when the fleet has seen only one, or none.
+    # Half an imagined node of each outcome keeps the fit defined when the fleet has seen only one, or none. Their
+    # traits differ so that the first gradient is never zero, on which the solver's line search would not end.
     prior = kinds.sparkSession.range(2, numPartitions=1).selectExpr(
-        "array('') AS traits", "int(id) AS label", "0.5D AS weight"
+        "array('imagined=' || id) AS traits", "int(id) AS label", "0.5D AS weight"
     )
     training = stage(kinds.unionByName(prior))
     nodes = training.agg(F.sum("weight")).first()[0]

@@ -138,9 +138,7 @@ def deployment_facts_export(spark: SparkSession, data_dir: str, out_dir: str | N
     )
     endpoints = stage(wiring.node_networks(addressing.store_leases(fleet.nodes, addresses), clusters, fleet.networks))
     with fleet.commit("deployment_facts_export") as draft:
-        draft.replace(
-            "cluster_members", facts.cluster_members(roles.store_primaries(fleet.nodes, primaries), clusters, endpoints)
-        )
+        draft.replace("cluster_members", facts.cluster_members(fleet.nodes, clusters, primaries, endpoints))
         members = draft.read("cluster_members")
         shared, schemes, role_steps = concurrently(
             spark,

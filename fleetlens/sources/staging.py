@@ -51,12 +51,16 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stage_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Stage ``rows`` and count, in the same pass, those that meet ``condition`` (all by default)."""
+def stage_measuring(rows: DataFrame, number: Column) -> tuple[DataFrame, int]:
+    """Stage ``rows`` and compute an aggregate of them in the same pass; it is 0 if there are none."""
     observation = Observation()
-    counted = F.count("*") if condition is None else F.count_if(condition)
-    staged = stage(rows.observe(observation, counted.alias("rows")))
-    return staged, observation.get.get("rows", 0)
+    staged = stage(rows.observe(observation, number.alias("number")))
+    return staged, observation.get.get("number") or 0
+
+
+def stage_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Stage ``rows`` and count those that meet ``condition``, all by default."""
+    return stage_measuring(rows, F.count("*") if condition is None else F.count_if(condition))
 
 
 def in_background(spark: SparkSession, work: Callable) -> Future:

@@ -120,9 +120,11 @@ class TestLogFiles:
     def test_the_folder_of_a_log_server_is_ingested(self, spark, dirty_fleet, tmp_path):
         root = tmp_path / "var log+"
         for (folder, source), lines in files_of(load_tables(dirty_fleet)).items():
-            if folder:
+            if folder := folder.replace("/", "_"):
                 (root / folder / source).parent.mkdir(parents=True, exist_ok=True)
                 (root / folder / f"{source}.log").write_bytes("".join(f"{line.line}\n" for line in lines).encode())
         ingested = log_ingest(spark, dirty_fleet, syslog_dir=str(root))
         shipped = logs.log_entries(Fleet(spark, dirty_fleet).log_lines.where("folder != ''"))
-        assert_same_rows(ingested.drop("node_id"), shipped.drop("line_no"))
+        assert_same_rows(
+            ingested.drop("node_id"), shipped.drop("line_no").withColumn("folder", F.translate("folder", "/", "_"))
+        )
