@@ -95,6 +95,13 @@ def merge_spans(stretches: ColumnOrName) -> Column:
     return F.aggregate(F.sort_array(items(stretches)), nothing, extend)
 
 
+def outside_spans(merged: ColumnOrName) -> Column:
+    """All that merged spans leave out, from just below the first address to just above the last."""
+    starts = F.array_prepend(F.transform(column(merged)["hi"], lambda hi: hi + 1), F.lit(-1).cast("bigint"))
+    ends = F.array_append(F.transform(column(merged)["lo"], lambda lo: lo - 1), F.lit(LAST_ADDRESS + 1))
+    return F.zip_with(starts, ends, span)
+
+
 def canonical_mac(text: ColumnOrName) -> Column:
     """Any common spelling of a MAC as six lower-case hex pairs joined by colons."""
     padded = F.regexp_replace(F.lower(text), r"\b(\w)\b", "0$1")

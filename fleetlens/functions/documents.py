@@ -235,6 +235,10 @@ def template_leaves(text: Column | str, names: Sequence[str]) -> Column:
             else:
                 yield (*path, key), list(pieces(value, frozen))
 
+    def cut_text(source):
+        document = _load(source) or {}
+        return [] if "generator" in document else list(cut(document))
+
     schema = """array<struct<
         path: array<string>, pieces: array<struct<text: string, slot: string, unknown: string>>>>"""
-    return _per_row(lambda source: list(cut(_load(source) or {})), schema, text)
+    return _per_row(cut_text, schema, text)

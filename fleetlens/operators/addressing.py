@@ -12,6 +12,7 @@ from fleetlens.functions.addresses import (
     ip_number,
     ip_text,
     netmask,
+    outside_spans,
     prefix_length,
     range_spans,
     span,
@@ -100,14 +101,10 @@ def free_spans(networks: DataFrame, nodes: DataFrame) -> DataFrame:
     What lies outside the pool is treated as taken too, which makes the free runs simply the gaps.
     """
     pools = with_computed(keyed(networks, "network_id", "ip_ranges"), pool=pool())
-    # The outside starts below address 0 and ends above the last address, so every pool has a wall on both sides.
-    outside = F.expr("""
-        zip_with(array_prepend(pool.hi, -2L), array_append(pool.lo, 4294967297L),
-                 (before, after) -> struct(before + 1 AS lo, after - 1 AS hi))""")
     leased = nodes.select(F.inline("leases")).join(keyed(networks, "network_id"), "network_id", "left_semi")
     used = with_computed(_reserved(networks).unionByName(leased), number=ip_number("ip")).where("number IS NOT NULL")
     taken = used.select("network_id", span(F.col("number"), F.col("number")).alias("span"))
-    return gaps_between(taken.union(pools.select("network_id", F.explode(outside))), ["network_id"])
+    return gaps_between(taken.union(pools.select("network_id", F.explode(outside_spans("pool")))), ["network_id"])
 
 
 def _lowest_in_pool(addresses: ColumnOrName) -> Column:
@@ -131,13 +128,10 @@ def allocate_vips(clusters: DataFrame, nodes: DataFrame, networks: DataFrame, fr
     """
     controllers = nodes.where(is_staying() & holds_role(CONTROLLER) & F.col("group_id").isNotNull())
     deployed_first = F.struct(~has_item("roles", CONTROLLER), "id")
+    homes = controllers.groupBy("cluster_id").agg(F.min_by("group_id", deployed_first).alias("home"))
     groups = (
         keyed(clusters.where(is_ha()), "cluster_id", "default_group_id")
-        .join(
-            controllers.groupBy("cluster_id").agg(F.min_by("group_id", deployed_first).alias("home")),
-            "cluster_id",
-            "left",
-        )
+        .join(homes, "cluster_id", "left")
         .select("cluster_id", F.coalesce("home", "default_group_id").alias("group_id"))
     )
     return (
@@ -161,9 +155,7 @@ def allocate_node_addresses(nodes: DataFrame, clusters: DataFrame, networks: Dat
     A lease inside the pool is ``kept``. The n-th of the other nodes, by id, gets the n-th free address as
     ``new``, until the pool is ``exhausted``. In the admin network a node keeps the address it booted with.
     """
-    members = cluster_nodes(
-        keyed(nodes, "node_id", "cluster_id", "group_id", "ip", "leases"), clusters, "default_group_id"
-    )
+    members = cluster_nodes(keyed(nodes, "node_id", "*"), clusters, "default_group_id")
     pools = keyed(networks.where(F.col("name").isin(*NODE_NETWORKS)), "network_id", "group_id", pool().alias("pool"))
     needs = stage(
         members.withColumn("group_id", F.coalesce("group_id", "default_group_id"))
@@ -267,7 +259,7 @@ def assign_groups(nodes: DataFrame, clusters: DataFrame, networks: DataFrame) ->
     placed = members.join(homes, "node_id", "left").selectExpr(
         "node_id",
         "coalesce(group_id, subnet_group, default_group_id) AS group_id",
-        "CASE WHEN group_id IS NOT NULL THEN 'kept' WHEN subnet_group IS NULL THEN 'default' ELSE 'subnet' END AS reason",
+        "if(group_id IS NOT NULL, 'kept', if(subnet_group IS NOT NULL, 'subnet', 'default')) AS reason",
     )
     return with_admin_network(placed, networks).selectExpr(
         "node_id", "group_id", "reason", "admin.id AS admin_network_id"

@@ -39,7 +39,7 @@ def rank_releases(releases: DataFrame) -> DataFrame:
 
 
 def upgrade_paths(releases: DataFrame) -> DataFrame:
-    """``(release_id, target_release_id)``: a release itself, and those of its system that it or they list as a source."""
+    """``(release_id, target_release_id)``: itself, or one of the same system where either lists the other."""
     sources = releases.selectExpr("id AS newer_id", "operating_system", "explode(can_update_from_versions) AS version")
     linked = sources.join(
         releases.selectExpr("id AS older_id", "operating_system", "version"), ["operating_system", "version"]

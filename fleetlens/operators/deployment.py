@@ -23,7 +23,15 @@ from fleetlens.operators.disks import audit_disks
 from fleetlens.operators.inventory import work_flags
 from fleetlens.operators.lookups import cluster_nodes, keyed
 from fleetlens.operators.roles import cluster_roles
-from fleetlens.operators.rows import splittable, union_all, update_rows, where_in, with_computed, with_unused_ids
+from fleetlens.operators.rows import (
+    in_parts,
+    splittable,
+    union_all,
+    update_rows,
+    where_in,
+    with_computed,
+    with_unused_ids,
+)
 
 # The type of cluster that runs a cloud, and so needs controllers, public addresses and checks.
 CLOUD_CLUSTER_TYPE = 1
@@ -233,10 +241,9 @@ def deployment_tasks(plan: DataFrame, tasks: DataFrame, max_nodes: int = MAX_NOD
         "deployment": F.isnotnull("deploy_reason"),
     }
     work = plan.select("cluster_id", "node_id", F.explode(names_where(kinds)).alias("name"))
-    sizes = work.groupBy("cluster_id", "name").count()
     subtasks = (
-        work.join(splittable(sizes, "cluster_id", "name"), ["cluster_id", "name"])
-        .groupBy("cluster_id", "name", "count", F.expr(f"pmod(xxhash64(node_id), ceil(count / {max_nodes})) AS part"))
+        in_parts(work, ["cluster_id", "name"], "node_id", max_nodes)
+        .groupBy("cluster_id", "name", "count", "part")
         .agg(sorted_list("node_id").alias("node_ids"))
         .withColumn("weight", lookup(SUBTASK_WEIGHTS, "name") * (F.size("node_ids") / F.col("count")))
     )

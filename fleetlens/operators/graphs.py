@@ -15,7 +15,7 @@ from fleetlens.operators.rows import splittable, union_all
 from fleetlens.sources.staging import stage, stage_counting
 
 # Graphs with up to this many vertices and edges are solved inside tasks, after a single shuffle. Larger ones
-# are solved by a round of joins per level, with no task holding more than its share.
+# are solved by one pass of joins per level, with no task holding more than its share.
 MAX_LOCAL_GRAPH = 200_000
 
 _VERTEX = ["graph", "vertex"]
@@ -126,7 +126,7 @@ def _reachable_by_joins(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``(vertex, component, size)`` for each vertex that a link ``(a, b)`` joins to another one.
 
-    A component is named by its lowest vertex. Every round merges each vertex into its first neighbour under a
+    A component is named by its lowest vertex. Every pass merges each vertex into its first neighbour under a
     new pseudo-random order, which shrinks any graph geometrically (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020).
     """
@@ -187,8 +187,8 @@ def settle_parents(
 def follow_pointers(links: DataFrame) -> DataFrame:
     """The ``(chain, item)`` rows visited by following ``next`` from the rows marked ``visited``.
 
-    Takes ``(chain, item, next, visited)`` without cycles. Pointers double their reach every round, so a chain
-    of a billion items takes thirty rounds.
+    Takes ``(chain, item, next, visited)`` without cycles. Pointers double their reach every pass, so a chain
+    of a billion items takes thirty passes.
     """
     key = ["chain", "item"]
     leads_on = F.expr("visited AND next IS NOT NULL")

@@ -144,6 +144,12 @@ def _one_per_key(pick, rows: DataFrame, keys: Sequence[str], order: Sequence, ex
     return picked.select(*keys, "picked.*", *picked.columns[len(keys) + 1 :])
 
 
+def in_parts(rows: DataFrame, keys: Sequence[str], row_id: str, size: int) -> DataFrame:
+    """Add each key's row ``count``, and a ``part`` that cuts it into pieces of about ``size`` rows to collect."""
+    counted = rows.join(splittable(rows.groupBy(*keys).count(), *keys), list(keys))
+    return counted.withColumn("part", F.pmod(F.xxhash64(row_id), F.ceil(F.col("count") / size)))
+
+
 def validate(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     """Add ``reasons``, the sorted names of the faults that a row has, and ``valid`` if it has none."""
     return rows.withColumn("reasons", names_where(faults)).withColumn("valid", F.size("reasons") == 0)

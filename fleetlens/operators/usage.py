@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from fleetlens.functions import documents, json_values
 from fleetlens.functions.arrays import or_empty, sorted_list, sorted_set
 from fleetlens.functions.fleet import bonds, is_offline, nics
-from fleetlens.functions.scalars import divide_floor, or_default
+from fleetlens.functions.scalars import or_default
 from fleetlens.operators.capacity import allocation_totals
-from fleetlens.operators.lookups import cluster_nodes, keyed
+from fleetlens.operators.lookups import keyed
+from fleetlens.operators.rows import in_parts
 
 # The settings that may leave the site, and where they are in a cluster's editable settings.
 FEATURES = {
@@ -76,7 +77,7 @@ def installation_summary(clusters: DataFrame, releases: DataFrame, nodes: DataFr
 
 
 def installation_documents(clusters: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each cluster's nodes as ``(cluster_id, part, nodes)``. A large cluster has several parts, by node id."""
+    """Each cluster's nodes as ``(cluster_id, part, nodes)``. A large cluster has several parts."""
 
     def bond_summary(bond: Column) -> Column:
         members = F.filter("interfaces", lambda interface: interface["bond_id"] == bond["id"])["id"]
@@ -89,8 +90,9 @@ def installation_documents(clusters: DataFrame, nodes: DataFrame) -> DataFrame:
         F.transform(nics(), lambda nic: F.struct(nic["id"], nic["current_speed"], nic["mtu"])).alias("nics"),
         F.transform(bonds(), bond_summary).alias("bonds"),
     )
-    part = divide_floor("id", NODES_PER_DOCUMENT).alias("part")
-    return cluster_nodes(nodes, clusters).groupBy("cluster_id", part).agg(sorted_list(node).alias("nodes"))
+    parts = in_parts(nodes, ["cluster_id"], "id", NODES_PER_DOCUMENT).groupBy("cluster_id", "part")
+    listed = keyed(clusters, "cluster_id").join(parts.agg(sorted_list(node).alias("nodes")), "cluster_id", "left")
+    return listed.fillna({"part": 0}).withColumn("nodes", or_empty("nodes"))
 
 
 def fleet_totals(clusters: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def role_order_waves(nodes: DataFrame, clusters: DataFrame, one_by_one: bool = F
 
 
 def _number_waves(units: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``wave``. A cluster's slots run in turn, their queues side by side, and a queue ``at_once`` units at a time."""
+    """Add ``wave``. Slots run in turn, their queues side by side, and a queue ``at_once`` units at a time."""
     queued = number_rows(units, ["cluster_id", "slot", "queue"], order, "position")
     turns = queued.withColumn("turn", divide_whole(F.col("position") - 1, F.col("at_once")) + 1)
     earlier = Window.partitionBy("cluster_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)

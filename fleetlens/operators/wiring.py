@@ -62,7 +62,7 @@ def admin_interfaces(nodes: DataFrame, networks: DataFrame) -> DataFrame:
         "id AS node_id",
         "chosen.id AS interface_id",
         "chosen.name AS iface",
-        "CASE WHEN assigned IS NOT NULL THEN 'assigned' WHEN in_subnet IS NULL THEN 'first' ELSE 'subnet' END AS reason",
+        "if(assigned IS NOT NULL, 'assigned', if(in_subnet IS NOT NULL, 'subnet', 'first')) AS reason",
         "physical.id AS physical_id",
         "physical.mac AS physical_mac",
     )

@@ -62,10 +62,15 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise FileExistsError(new_path)
 
 
-def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new folder under ``parent`` that is removed when the application ends."""
-    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new folder under ``parent``, which is removed on request or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/fleetlens-scratch-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)

@@ -3,14 +3,18 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.sources import files
+from fleetlens.sources.files import TemporaryFolder
+
+_scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scoped_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,13 +34,20 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 @functools.cache
-def _scratch_root(spark: SparkSession, shared: str) -> str:
-    return files.temporary_folder(spark, shared, "fleetlens-scratch")
+def _application_scratch(spark: SparkSession, shared: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared)
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path for data that is needed only until the application ends."""
-    return f"{_scratch_root(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged within the block when it ends. Others are kept until the application ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scoped_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        folder.remove()
 
 
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -46,7 +57,8 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     joins with the true size. A checkpoint keeps the estimate, which grows without bound in a loop.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark)
+    scratch = _scoped_scratch.get() or _application_scratch(spark, shared_folder(spark))
+    path = f"{scratch.path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -66,7 +78,7 @@ def stage_counting(rows: DataFrame, condition: Column | None = None) -> tuple[Da
 def in_background(spark: SparkSession, work: Callable) -> Future:
     """Start Spark work on another thread, within the caller's job group."""
     pool = ThreadPoolExecutor(max_workers=1)
-    future = pool.submit(inheritable_thread_target(spark)(work))
+    future = pool.submit(copy_context().run, inheritable_thread_target(spark)(work))
     pool.shutdown(wait=False)
     return future
 

@@ -9,7 +9,7 @@ from fleetlens.operators.folds import Fold
 from fleetlens.operators.rows import where_in
 from fleetlens.session import with_setting
 from fleetlens.sources.snapshots import Draft, SnapshotFolder
-from fleetlens.sources.staging import output_folder, stage
+from fleetlens.sources.staging import output_folder, scratch_scope, stage
 from fleetlens.sources.tables import Fleet, scan_stream
 
 FILES_PER_BATCH = 1_000
@@ -48,6 +48,7 @@ class StreamJob:
     def run(self, rows: DataFrame, handle: Callable[[DataFrame, Draft], None]) -> None:
         """Call ``handle(batch, draft)`` for each micro-batch of all that has arrived."""
 
+        @scratch_scope(self.spark)
         def on_batch(batch: DataFrame, batch_id: int | str) -> None:
             # Staging runs the batch once, as its state store requires even of a repeated one. It also moves it
             # to the main session: a stateful stream's own has no adaptive execution to split skewed joins.

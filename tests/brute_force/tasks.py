@@ -35,7 +35,8 @@ ROUTES = {
     "tasks_changes": "/tasks=tasks_collection /tasks/[0-9]+=task_instance",
 }
 TASK_GROUPS = {
-    "cluster_changes": "deploy deployment provision node_deletion update cluster_deletion stop_deployment reset_environment",
+    "cluster_changes": """deploy deployment provision node_deletion update cluster_deletion stop_deployment
+        reset_environment""",
     "cluster_checking": "check_networks check_before_deployment verify_networks check_dhcp multicast_verification",
     "operations": "dump capacity_log",
 }

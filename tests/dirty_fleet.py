@@ -696,12 +696,9 @@ class DirtyFleet:
             text = self.one(
                 "disk 12 failed", "disk 7 failed", "", " é\r", "$1 \\", "2024-03-05 01:02:03,456 77 WARN  x"
             )
-            local = (
-                f"{day}{self.one(' ', chr(9))}{clock}{self.one('', '.123')} {self.one('INFO', 'WARNING', 'ERROR', 'ERR')} {text}"
-            )
-            remote = (
-                f"{day}T{clock}{self.one('', '.5Z', '+08:00')} {self.one('info', 'warning', 'err', 'crit', 'critical')}: {text}"
-            )
+            level = self.one("INFO", "WARNING", "ERROR", "ERR", "CRIT", "CRITICAL")
+            local = day + self.one(" ", "\t") + f"{clock}{self.one('', '.123')} {level} {text}"
+            remote = f"{day}T{clock}{self.one('', '.5Z', '+08:00')} {level.lower()}: {text}"
             header = local if source.startswith("local/") else remote
             return self.one(header, header, header, "", "  at frame 1", "\r", local)
 

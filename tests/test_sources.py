@@ -11,7 +11,7 @@ from fleetlens.operators import logs
 from fleetlens.plans import exchange
 from fleetlens.plans.logs import log_ingest
 from fleetlens.session import with_setting
-from fleetlens.sources import backup, log_files, sheets, snapshots, staging
+from fleetlens.sources import backup, files, log_files, sheets, snapshots, staging
 from fleetlens.sources.snapshots import SnapshotFolder
 from fleetlens.sources.tables import Fleet
 from tests.brute_force import load_tables
@@ -55,6 +55,14 @@ class TestSnapshotFolder:
         assert (stacked.nodes.count(), stacked.clusters.count()) == (1, len(load_tables(dirty_fleet).clusters))
 
 
+def test_a_scratch_scope_removes_only_what_was_staged_in_it(spark):
+    lasting = staging.stage(spark.range(3))
+    with staging.scratch_scope(spark):
+        (passing,) = staging.concurrently(spark, lambda: staging.stage(lasting))
+    assert not any(files.exists(spark, path) for path in passing.inputFiles())
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert staging.shared_folder(
