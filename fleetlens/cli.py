@@ -62,7 +62,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         "--" + parameter.name.removesuffix("_dir").replace("_", "-"),
         dest=parameter.name,
         default=argparse.SUPPRESS,
-        help=None if parameter.default is None else f"default: {parameter.default}",
+        required=parameter.default is parameter.empty,
+        help=None if parameter.default in (None, parameter.empty) else f"default: {parameter.default}",
         **behaviour,
     )
 

@@ -4,7 +4,7 @@ Joining questions to the entries of their file would pair each question about a
 Instead, questions and entries are sorted into one sequence, where a question reads what came before it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import json_values
@@ -14,6 +14,7 @@ from fleetlens.operators.logs import FILE, node_folders
 from fleetlens.operators.lookups import accepted_requests
 from fleetlens.operators.ordering import over_earlier_rows, previous, running_sum
 from fleetlens.operators.rows import splittable, union_all, with_computed
+from fleetlens.sources.staging import stage
 
 PAGE_SIZE = 100
 
@@ -34,39 +35,30 @@ def page_requests(requests: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def log_pages(entries: DataFrame, asked: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """For each request, the newest entries of its file below its cursor (``older``) or from its cursor on."""
-    sequence = union_all(
-        [
-            entries.select(*FILE, "byte_offset", F.lit(1).alias("is_entry"), "ts", "level", "text"),
-            asked.selectExpr("*", "cursor AS byte_offset", "0 AS is_entry"),
-        ]
-    )
+    # Pages are worked out on offsets alone; only the entries that end up on one are joined to their text.
+    offsets = entries.select(*FILE, "byte_offset", F.lit(1).alias("is_entry"))
+    sequence = union_all([offsets, asked.selectExpr("*", "cursor AS byte_offset", "0 AS is_entry")])
     # An entry's index is the number of entries before it; a request's is that of the first one at its cursor.
-    indexed = over_earlier_rows(sequence, FILE, ["byte_offset", "is_entry"], index=running_sum("is_entry"))
-    numbered = indexed.where("is_entry = 1").select(*FILE, "index", "byte_offset", "ts", "level", "text")
+    indexed = stage(over_earlier_rows(sequence, FILE, ["byte_offset", "is_entry"], index=running_sum("is_entry")))
+    numbered = indexed.where("is_entry = 1").select(*FILE, "index", "byte_offset")
     looks_back = F.col("older") & F.isnotnull("cursor")
     pages = (
         indexed.where("is_entry = 0")
         .join(splittable(numbered.groupBy(*FILE).count(), *FILE), FILE)
-        .select(
-            "request_seq",
-            *FILE,
-            F.when(looks_back, 0).otherwise(F.col("index")).alias("start"),
-            F.when(looks_back, F.col("index")).otherwise(F.col("count")).alias("end"),
-        )
+        .withColumn("start", F.when(looks_back, 0).otherwise(F.col("index")))
+        .withColumn("end", F.when(looks_back, F.col("index")).otherwise(F.col("count")))
         .where("start < end")
-        .withColumn("index", F.greatest("start", F.col("end") - page_size))
-        .join(numbered.select(*FILE, "index", F.col("byte_offset").alias("next_cursor")), [*FILE, "index"])
-    )
-    return (
-        pages.withColumn("index", F.expr("explode(sequence(index, end - 1))"))
-        .join(numbered, [*FILE, "index"])
+        .withColumn("index", F.expr(f"explode(sequence(greatest(start, end - {page_size}), end - 1))"))
         .selectExpr(
-            "request_seq",
-            "int(end - index) AS entry_no",
-            *("byte_offset", "ts", "level", "text", "next_cursor"),
-            f"end - start > {page_size} AS has_more",
+            "request_seq", *FILE, "index", "int(end - index) AS entry_no", f"end - start > {page_size} AS has_more"
         )
     )
+    return (
+        pages.join(numbered, [*FILE, "index"])
+        .withColumn("next_cursor", F.min("byte_offset").over(Window.partitionBy("request_seq")))
+        .join(entries, [*FILE, "byte_offset"])
+        .select("request_seq", "entry_no", "byte_offset", "ts", "level", "text", "next_cursor", "has_more")
+    )
 
 
 def reported_failures(messages: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def upgrade_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         fleet.clusters.where("pending_release_id IS NOT NULL"), "cluster_id", "release_id", "pending_release_id"
     )
     fleet.publish("refused_upgrades", requested.join(allowed, "cluster_id", "left_anti"))
-    clusters = where_in(fleet.clusters, "id", allowed.select("cluster_id"))
+    clusters = stage(where_in(fleet.clusters.select("id", "mode"), "id", allowed.select("cluster_id")))
     return role_order_waves(
         deployment.nodes_to_upgrade(fleet.nodes, clusters), clusters, one_by_one=True
     ).join(allowed, "cluster_id")

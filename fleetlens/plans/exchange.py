@@ -101,6 +101,17 @@ def table_export(
     return formats.read_table(spark, path, file_format, schema)
 
 
+def table_import(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str, source: str, file_format: str = "csv"
+) -> DataFrame:
+    """Replace a table by the one in ``source``: a folder of CSV, JSON, ORC or Parquet files, or a JDBC URL."""
+    if source.startswith("jdbc:"):
+        rows = formats.read_database_table(spark, source, table)
+    else:
+        rows = formats.read_table(spark, source, file_format, formats.declared_schema(table))
+    return Fleet.for_writing(spark, data_dir, out_dir).publish(table, rows)
+
+
 def _count_table(spark: SparkSession, counts: dict[str, int], column: str) -> DataFrame:
     rows = (F.struct(F.lit(name), F.lit(count).cast("bigint")) for name, count in counts.items())
     return spark.tvf.inline(F.array(*rows)).toDF("table_name", column)

@@ -1,6 +1,6 @@
 """Fleet tables in other systems' formats. CSV and databases have no nested types and hold those as JSON text."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,13 +52,11 @@ def read_table(spark: SparkSession, path: str, file_format: str, schema: StructT
     return spark.read.schema(schema).load(path, format=file_format)
 
 
-def read_database_table(
-    spark: SparkSession, url: str, table: str, connections: int = 8, properties: Mapping[str, str] | None = None
-) -> DataFrame:
+def read_database_table(spark: SparkSession, url: str, table: str, connections: int = 8) -> DataFrame:
     """Read a table over JDBC, in as many ranges of its first integer column as there are connections."""
-    schema, properties = declared_schema(table), dict(properties or {})
+    schema = declared_schema(table)
     key = next(field.name for field in schema if field.dataType.simpleString() == "bigint")
     bounds = f"(SELECT min({key}) AS lowest, max({key}) AS highest FROM {table}) AS bounds"
-    lowest, highest = spark.read.jdbc(url, bounds, properties=properties).first()
-    rows = spark.read.jdbc(url, table, key, lowest or 0, highest or 0, connections, properties=properties)
+    lowest, highest = spark.read.jdbc(url, bounds).first()
+    rows = spark.read.jdbc(url, table, key, lowest or 0, highest or 0, connections)
     return from_json_text(rows, schema)

@@ -11,7 +11,7 @@ from fleetlens.operators import logs
 from fleetlens.plans import exchange
 from fleetlens.plans.logs import log_ingest
 from fleetlens.session import with_setting
-from fleetlens.sources import backup, files, log_files, sheets, snapshots, staging
+from fleetlens.sources import backup, files, formats, log_files, sheets, snapshots, staging
 from fleetlens.sources.snapshots import SnapshotFolder
 from fleetlens.sources.tables import Fleet
 from tests.brute_force import load_tables
@@ -112,6 +112,26 @@ def test_chosen_fields_survive_an_export(spark, dirty_fleet, file_format):
     assert_same_rows(exported, [[task[name] for name in fields] for task in load_tables(dirty_fleet).tasks])
 
 
+def test_an_exported_table_can_be_imported(spark, dirty_fleet, empty_fleet, out):
+    exchange.table_export(spark, dirty_fleet, out, table="networks", file_format="json")
+    (source,) = Fleet(spark, out).stored.paths("networks_json")
+    imported = exchange.table_import(spark, empty_fleet, table="networks", source=source, file_format="json")
+    assert_same_rows(imported, load_tables(dirty_fleet).networks)
+
+
+def test_a_database_table_is_read_in_ranges_and_its_json_text_decoded(spark, dirty_fleet, empty_fleet, monkeypatch):
+    nodes, ranges = Fleet(spark, dirty_fleet).nodes, []
+
+    def stand_in(_reader, _url, table, *partitioning):
+        ranges.append(partitioning)
+        return formats.with_json_text(nodes) if table == "nodes" else spark.sql(f"SELECT * FROM {table}")
+
+    nodes.createOrReplaceTempView("nodes")
+    monkeypatch.setattr(type(spark.read), "jdbc", stand_in)
+    assert_same_rows(exchange.table_import(spark, empty_fleet, table="nodes", source="jdbc:made-up"), nodes)
+    assert ranges[-1] == ("id", 0, nodes.count() - 1, 8)
+
+
 class TestLogFiles:
     @pytest.fixture(autouse=True)
     def small_splits(self, spark, many_partitions):
