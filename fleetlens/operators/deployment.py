@@ -251,8 +251,15 @@ def deployment_tasks(plan: DataFrame, tasks: DataFrame, max_nodes: int = MAX_NOD
     numbered = with_unused_ids(union_all([roots, subtasks]), tasks, ["cluster_id", "name", "part"])
     parents = numbered.where("name = 'deploy'").selectExpr("cluster_id", "id AS root_id")
     return numbered.join(parents, "cluster_id").selectExpr(
-        *("id", "nullif(root_id, id) AS parent_id", "cluster_id", "name", "weight", "node_ids"),
-        *("'running' AS status", "0 AS progress", "current_timestamp() AS ts"),
+        "id",
+        "nullif(root_id, id) AS parent_id",
+        "cluster_id",
+        "name",
+        "weight",
+        "node_ids",
+        "'running' AS status",
+        "0 AS progress",
+        "current_timestamp() AS ts",
     )
 
 

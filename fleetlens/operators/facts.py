@@ -27,7 +27,10 @@ def cluster_members(nodes: DataFrame, clusters: DataFrame, primaries: DataFrame,
         .withColumn("role", F.explode(held_roles()))
         .join(primaries, ["cluster_id", "node_id", "role"], "left")
         .select(
-            *("cluster_id", "node_id", "role", "fqdn"),
+            "cluster_id",
+            "node_id",
+            "role",
+            "fqdn",
             F.isnotnull("primary_role").alias("primary"),
             F.sort_array(or_empty("addresses")).alias("addresses"),
         )

@@ -145,7 +145,11 @@ def log_records(lines: DataFrame, wanted: Column | None = None, formats: Sequenc
         placed.where("level IS NOT NULL OR (header_no IS NULL AND wanted)")
         .join(continuations, [*FILE, "line_no"], "left")
         .select(
-            *(*FILE, "line_no", "byte_offset", "ts", "level"),
+            *FILE,
+            "line_no",
+            "byte_offset",
+            "ts",
+            "level",
             F.concat_ws("\n", "text", "rest").alias("text"),
             (F.size(or_empty("rest")) + 1).alias("line_count"),
         )

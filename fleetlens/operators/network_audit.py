@@ -27,8 +27,15 @@ from fleetlens.operators.wiring import bond_of, carries_networks
 COMPARED_SPACES = {
     "neutron": ("network/network", "network/public", "public/public", "floating/internal"),
     "nova_network": (
-        *("network/network", "network/public", "public/public", "fixed/network", "fixed/public"),
-        *("floating/network", "floating/floating", "floating/range", "range/range"),
+        "network/network",
+        "network/public",
+        "public/public",
+        "fixed/network",
+        "fixed/public",
+        "floating/network",
+        "floating/floating",
+        "floating/range",
+        "range/range",
     ),
 }
 # The modes of Open vSwitch and Linux bonds.

@@ -68,7 +68,12 @@ def installation_summary(clusters: DataFrame, releases: DataFrame, nodes: DataFr
         .join(versions, "release_id", "left")
         .join(sizes, "cluster_id", "left")
         .select(
-            *("cluster_id", "mode", "status", "net_provider", "release_version", "release_os"),
+            "cluster_id",
+            "mode",
+            "status",
+            "net_provider",
+            "release_version",
+            "release_os",
             *(or_default(name, 0).alias(name) for name in counts),
             or_empty("node_groups").alias("node_groups"),
             F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}")).alias("features"),
@@ -84,7 +89,13 @@ def installation_documents(clusters: DataFrame, nodes: DataFrame) -> DataFrame:
         return F.struct(bond["id"].alias("id"), bond["bond_mode"].alias("mode"), members.alias("members"))
 
     node = F.struct(
-        *("id", "group_id", "status", "error_type", "online", "pending_addition", "pending_deletion"),
+        "id",
+        "group_id",
+        "status",
+        "error_type",
+        "online",
+        "pending_addition",
+        "pending_deletion",
         sorted_set("roles").alias("roles"),
         sorted_set("pending_roles").alias("pending_roles"),
         F.transform(nics(), lambda nic: F.struct(nic["id"], nic["current_speed"], nic["mtu"])).alias("nics"),

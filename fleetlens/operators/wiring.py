@@ -20,10 +20,9 @@ from fleetlens.operators.lookups import (
     with_carried,
     with_group_networks,
 )
-from fleetlens.operators.rows import union_all, update_rows, with_computed, with_unused_ids
+from fleetlens.operators.rows import union_all, with_computed
 
-# What a report says about a NIC, as opposed to what an administrator configures.
-REPORTED_FIELDS = ("name", "mac", "ip", "current_speed")
+_PLACEMENTS = "array<struct<network_id: bigint, interface_id: bigint, iface: string, leftover: boolean>>"
 
 
 def bond_of(interface: Column) -> Column:
@@ -41,9 +40,8 @@ def admin_interfaces(nodes: DataFrame, networks: DataFrame) -> DataFrame:
     That is the first one ``assigned`` an admin network, else the first NIC in the shared admin ``subnet``,
     else the ``first`` of all. A bond boots through its PXE member or the one with the node's MAC.
     """
-    wired = with_carried(
-        nodes.select("id", "mac", "interfaces"), networks.where(F.col("name") == ADMIN_NETWORK), "admin_ids"
-    )
+    admin_networks = networks.where(F.col("name") == ADMIN_NETWORK)
+    wired = with_carried(nodes.select("id", "mac", "interfaces"), admin_networks, "admin_ids")
     wired = with_computed(
         wired.withColumn("shared", shared_admin_network(networks, cidr_span("cidr").alias("subnet"))),
         ports=F.concat(ordered_by(nics(), "name", "id"), ordered_by(bonds(), "name", "id")),
@@ -122,16 +120,11 @@ def expected_vlans(nodes: DataFrame, clusters: DataFrame, networks: DataFrame) -
 def node_networks(nodes: DataFrame, clusters: DataFrame, networks: DataFrame) -> DataFrame:
     """Each cluster node's device, VLAN and address in the networks it carries and in its admin network."""
     fixed_vlan = F.col("net_config.fixed_vlan_start").alias("fixed_vlan")
-    members = keyed(
-        cluster_nodes(nodes, clusters, fixed_vlan), "node_id", "group_id", "interfaces", "leases", "fixed_vlan"
-    )
-    carried = members.select("node_id", "leases", "fixed_vlan", F.inline("interfaces")).selectExpr(
-        "node_id",
-        "leases",
-        "fixed_vlan",
-        "id AS interface_id",
-        "name AS dev",
-        "explode(array_distinct(network_ids)) AS network_id",
+    members = keyed(cluster_nodes(nodes, clusters, fixed_vlan), "node_id", "*")
+    carried = (
+        members.select("node_id", "leases", "fixed_vlan", F.inline("interfaces"))
+        .withColumnsRenamed({"id": "interface_id", "name": "dev"})
+        .withColumn("network_id", F.explode(F.array_distinct("network_ids")))
     )
     admin = (
         with_admin_network(members, networks)
@@ -155,7 +148,11 @@ def node_networks(nodes: DataFrame, clusters: DataFrame, networks: DataFrame) ->
         .where(is_true("is_admin") | (F.col("network") != ADMIN_NETWORK))
         .withColumn("address", F.concat(ip_text("lease"), F.lit("/"), "prefix"))
         .select(
-            *("node_id", "network_id", "interface_id", "dev", "network"),
+            "node_id",
+            "network_id",
+            "interface_id",
+            "dev",
+            "network",
             F.expr("if(network = 'fixed', fixed_vlan, vlan_start) AS vlan"),
             "address",
             *(F.when(configured, F.col(name)).alias(name) for name in ("netmask", "broadcast", "gateway")),
@@ -189,12 +186,28 @@ def remote_networks(nodes: DataFrame, clusters: DataFrame, networks: DataFrame)
     return compared.where("size(cidrs) > 0")
 
 
+def _taken_by_one_nic(offered: Column) -> Column:
+    """The ids that an empty NIC takes from networks in priority order.
+
+    It takes a dedicated network only as its first, and then no other. Otherwise it takes all tagged networks
+    and the first untagged one.
+    """
+    shareable = F.filter(offered, lambda network: ~network["dedicated"])
+    first_untagged = first_where(shareable, lambda network: network["untagged"])["id"]
+    together = F.filter(shareable, lambda network: ~network["untagged"] | (network["id"] == first_untagged))
+    return F.when(F.get(offered, 0)["dedicated"], F.slice(offered, 1, 1)).otherwise(together)["id"]
+
+
+def _placed_on(port: Column, network_ids: Column, leftover: bool) -> Column:
+    placed = F.transform(network_ids, lambda network: F.struct(network, port["id"], port["name"], F.lit(leftover)))
+    return placed.cast(_PLACEMENTS)
+
+
 def default_nic_mapping(nodes: DataFrame, clusters: DataFrame, networks: DataFrame) -> DataFrame:
     """Place each cluster node's networks on its NICs, ignoring how it is wired now.
 
-    NICs choose in name order among the networks in priority order. A dedicated network needs a NIC to itself,
-    a NIC takes at most one untagged network, and only the NIC with the node's MAC takes the admin network.
-    What no NIC takes is ``leftover`` and goes to the first.
+    NICs choose in name order among the networks that are left, and only the NIC with the node's MAC is offered
+    the admin network. What no NIC takes is ``leftover`` and goes to the first.
     """
     traits = ["map_priority", is_true("dedicated_nic").alias("dedicated"), is_untagged().alias("untagged")]
     members = with_admin_network(cluster_nodes(nodes, clusters, "default_group_id"), networks, *traits)
@@ -207,109 +220,11 @@ def default_nic_mapping(nodes: DataFrame, clusters: DataFrame, networks: DataFra
     first_port = F.col("ports")[0]
     admin_port = F.coalesce(first_where("ports", lambda port: port["mac"] == F.col("mac")), first_port)
 
-    def placement(network_ids: Column, port: Column, leftover: bool) -> Column:
-        return F.transform(
-            network_ids, lambda network_id: F.struct(network_id, port["id"], port["name"], F.lit(leftover))
-        )
-
-    def choose(offered: Column) -> Column:
-        shareable = F.filter(offered, lambda network: ~network["dedicated"])
-        first_untagged = first_where(shareable, lambda network: network["untagged"])["id"]
-        together = F.filter(shareable, lambda network: ~network["untagged"] | (network["id"] == first_untagged))
-        return F.when(F.get(offered, 0)["dedicated"], F.slice(offered, 1, 1)).otherwise(together)["id"]
-
     def visit(placed: Column, port: Column) -> Column:
-        def is_offered(network: Column) -> Column:
-            allowed = ~network["id"].eqNullSafe(F.col("admin.id")) | (port["id"] == admin_port["id"])
-            return allowed & ~has_item(placed["network_id"], network["id"])
+        withheld = F.array_append(placed["network_id"], F.when(port["id"] != admin_port["id"], F.col("admin.id")))
+        offered = F.filter("wanted", lambda network: ~has_item(withheld, network["id"]))
+        return F.concat(placed, _placed_on(port, let(offered, _taken_by_one_nic), leftover=False))
 
-        return F.concat(placed, placement(let(F.filter("wanted", is_offered), choose), port, False).cast(placements))
-
-    placements = "array<struct<network_id: bigint, interface_id: bigint, iface: string, leftover: boolean>>"
-    members = with_computed(members, placed=F.aggregate("ports", F.array().cast(placements), visit))
-    leftovers = placement(F.array_except("wanted.id", "placed.network_id"), first_port, True).cast(placements)
+    members = with_computed(members, placed=F.aggregate("ports", F.array().cast(_PLACEMENTS), visit))
+    leftovers = _placed_on(first_port, F.array_except("wanted.id", "placed.network_id"), leftover=True)
     return keyed(members, "node_id", F.inline(F.concat("placed", leftovers)))
-
-
-def reconcile_interfaces(nodes: DataFrame, networks: DataFrame) -> DataFrame:
-    """What to do with each node's configured NICs so that they match those its hardware reports.
-
-    NICs are paired by MAC and then by name, and are kept, updated, inserted or deleted. A node is skipped
-    whole if it reports no way to reach it, or if a NIC that carries networks is missing from the report.
-    """
-    usable = F.filter(items("meta.interfaces"), lambda nic: (nic["name"] != "") & (nic["mac"] != ""))
-    nodes = with_computed(
-        with_admin_network(nodes, networks, cidr_span("cidr").alias("subnet")),
-        stored=ordered_by(nics(), "id"),
-        reported=F.transform(usable, lambda nic: nic.withField("mac", F.lower(nic["mac"]))),
-    )
-
-    def paired_by(field: str, partners: Column) -> Column:
-        """``partners`` holds a stored id or null for each reported NIC; fill the gaps from left to right."""
-
-        def pair(done: Column, nic: Column) -> Column:
-            taken = F.concat(done, partners)
-            free = first_where("stored", lambda other: (other[field] == nic[field]) & ~has_item(taken, other["id"]))
-            return F.array_append(done, F.coalesce(F.get(partners, F.size(done)), free["id"]))
-
-        return F.aggregate("reported", no_partners, pair)
-
-    def action(name: Column, interface_id: Column, nic: Column) -> Column:
-        values = (nic[field].alias(field) for field in REPORTED_FIELDS)
-        return F.struct(name.alias("action"), interface_id.alias("interface_id"), *values)
-
-    def for_reported(nic: Column, partner: Column) -> Column:
-        def agrees(other: Column) -> Column:
-            ours, theirs = (F.struct(*(side[field] for field in REPORTED_FIELDS)) for side in (nic, other))
-            return (other["id"] == partner) & (ours == theirs)
-
-        name = F.when(partner.isNull(), "insert").when(F.exists("stored", agrees), "keep").otherwise("update")
-        return action(name, partner, nic)
-
-    no_partners = F.array().cast("array<bigint>")
-    nodes = with_computed(nodes, partners=paired_by("mac", no_partners))
-    nodes = with_computed(nodes, partners=paired_by("name", F.col("partners")))
-    unpaired = F.filter("stored", lambda nic: ~has_item("partners", nic["id"]))
-    actions = F.concat(
-        F.zip_with("reported", "partners", for_reported),
-        F.transform(unpaired, lambda nic: action(F.lit("delete"), nic["id"], nic)),
-    )
-    reachable = F.exists(
-        "reported", lambda nic: (nic["mac"] == F.col("mac")) | within(ip_number(nic["ip"]), "admin.subnet")
-    )
-    cuts_networks = F.exists("stored", lambda nic: carries_networks(nic) & ~has_item("reported.name", nic["name"]))
-    return keyed(
-        nodes, "node_id", F.inline_outer(F.when(reachable & ~cuts_networks, actions))
-    ).fillna({"action": "skip"})
-
-
-def store_interfaces(nodes: DataFrame, actions: DataFrame) -> DataFrame:
-    """The nodes after reconciling. Bonds stay, and so do the networks, MTU and bond of a paired NIC."""
-    inserts = with_unused_ids(
-        actions.where("action = 'insert'"),
-        nodes.select(F.explode("interfaces.id").alias("id")),
-        ["node_id", *REPORTED_FIELDS],
-    )
-    edits = union_all(
-        [inserts, actions.where("action IN ('update', 'delete')").withColumn("id", F.col("interface_id"))]
-    )
-    edits = edits.groupBy("node_id").agg(
-        F.sort_array(F.collect_list(F.struct("id", "action", *REPORTED_FIELDS))).alias("edits")
-    )
-    interface_type = nodes.schema["interfaces"].dataType.elementType
-    defaults = {"type": F.lit("ether"), "pxe": F.lit(False), "network_ids": F.array()}
-
-    def edited(edit: Column) -> Column:
-        def merged(old: Column) -> Column:
-            def value(field: str) -> Column:
-                if field in ("id", *REPORTED_FIELDS):
-                    return edit[field]
-                return F.when(old.isNull(), defaults[field]).otherwise(old[field]) if field in defaults else old[field]
-
-            return F.struct(*(value(field).alias(field) for field in interface_type.names))
-
-        return let(first_where("interfaces", lambda interface: interface["id"] == edit["id"]), merged)
-
-    untouched = F.filter(items("interfaces"), lambda interface: ~has_item("change.edits.id", interface["id"]))
-    written = F.transform(F.filter("change.edits", lambda edit: edit["action"] != "delete"), edited)
-    return update_rows(nodes, edits, "node_id", {"interfaces": ordered_by(F.concat(untouched, written), "id")})

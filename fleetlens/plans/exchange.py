@@ -64,7 +64,12 @@ def fixture_load(
         draft.replace("nodes", insert_nodes(fleet.nodes, fixtures.inserted_nodes(outcomes)))
         draft.replace("rejected_fixtures", outcomes.where("outcome IN ('unreadable', 'unresolved')").drop("fields"))
     return outcomes.selectExpr(
-        *("seq", "pk", "outcome", "fields.name", "fields.status", "fields.cluster_id"),
+        "seq",
+        "pk",
+        "outcome",
+        "fields.name",
+        "fields.status",
+        "fields.cluster_id",
         "fields.meta.cpu.total AS cpu_total",
         "fields.meta.memory.total AS ram_bytes",
     )

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import network_audit, probes, wiring
+from fleetlens.operators import network_audit, probes, reconcile, wiring
 from fleetlens.sources.staging import stage
 from fleetlens.sources.tables import Fleet
 
@@ -75,8 +75,8 @@ def interfaces_on_network(spark: SparkSession, data_dir: str, network: str = "ma
 def interface_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reconcile each node's configured NICs with those its hardware reports, and write the next ``nodes``."""
     fleet = Fleet.for_writing(spark, data_dir, out_dir)
-    actions = stage(wiring.reconcile_interfaces(fleet.nodes, fleet.networks))
-    fleet.publish("nodes", wiring.store_interfaces(fleet.nodes, actions))
+    actions = stage(reconcile.reconcile_interfaces(fleet.nodes, fleet.networks))
+    fleet.publish("nodes", reconcile.store_interfaces(fleet.nodes, actions))
     return actions
 
 

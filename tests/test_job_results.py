@@ -48,6 +48,5 @@ def test_job_matches_sql(request, results, name, fleet):
 
 
 def test_only_jobs_with_tests_of_their_own_lack_a_brute_force_version():
-    assert (
-        set(jobs()) - set(EXPECTED) == {"deployment_facts_export", "node_failure_risk", "fleet_backup", "fleet_restore"}
-    )
+    tested_apart = {"deployment_facts_export", "node_failure_risk", "fleet_backup", "fleet_restore", "table_import"}
+    assert set(jobs()) - set(EXPECTED) == tested_apart
