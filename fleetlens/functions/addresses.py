@@ -87,9 +87,8 @@ def merge_spans(stretches: ColumnOrName) -> Column:
     def extend(merged: Column, stretch: Column) -> Column:
         last = F.try_element_at(merged, F.lit(-1))
         joined = span(last["lo"], F.greatest(last["hi"], stretch["hi"]))
-        return F.when(
-            stretch["lo"] <= last["hi"] + 1, F.array_append(F.slice(merged, 1, F.size(merged) - 1), joined)
-        ).otherwise(F.array_append(merged, stretch))
+        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), joined)
+        return F.when(stretch["lo"] <= last["hi"] + 1, extended).otherwise(F.array_append(merged, stretch))
 
     nothing = F.array().cast("array<struct<lo: bigint, hi: bigint>>")
     return F.aggregate(F.sort_array(items(stretches)), nothing, extend)

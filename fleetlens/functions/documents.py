@@ -189,56 +189,60 @@ def keep_paths(text: Column | str, kind: Column | str, whitelists: Mapping[str,
     return _per_row(rewrite, "string", text, kind)
 
 
+def _generated(spec: dict, names: Sequence[str]) -> list[dict]:
+    """The pieces of the string that an object with a ``generator`` stands for."""
+    generator, argument = spec["generator"], spec.get("generator_arg")
+    if generator == "ip" and argument not in ("admin", "master"):
+        return [{"text": '"127.0.0.1"'}]
+    if generator == "ip" or (generator == "from_settings" and argument in names):
+        return [{"text": '"'}, {"slot": "MASTER_IP" if generator == "ip" else argument}, {"text": '"'}]
+    if generator == "identical" and type(argument) is str:
+        return [{"text": _dump(argument)}]
+    return [{"text": "null", "unknown": _dump(spec)}]
+
+
+def _pieces(value, names: Sequence[str], frozen: bool = False) -> Iterator[dict]:
+    if frozen or not value or type(value) not in (str, list, dict):
+        yield {"text": _dump(value)}
+    elif isinstance(value, str):
+        for position, part in enumerate(re.split(r"(\{\w+\})", _dump(value))):
+            if position % 2 and part[1:-1] in names:
+                yield {"slot": part[1:-1]}
+            else:
+                yield {"text": part, "unknown": part if position % 2 else None}
+    elif isinstance(value, list):
+        for position, item in enumerate(value):
+            yield {"text": "," if position else "["}
+            yield from _pieces(item, names)
+        yield {"text": "]"}
+    elif "generator" in value:
+        yield from _generated(value, names)
+    else:
+        for position, key in enumerate(sorted(value)):
+            yield {"text": ("," if position else "{") + _dump(key) + ":"}
+            yield from _pieces(value[key], names, frozen=key == "regex")
+        yield {"text": "}"}
+
+
 def template_leaves(text: Column | str, names: Sequence[str]) -> Column:
     """Cut a settings template into leaves that Spark can fill in by concatenation.
 
     Each leaf has a ``path`` and ``pieces`` of its canonical JSON. A piece is literal ``text`` or a ``slot``
     for one of ``names`` inside a string. ``unknown`` marks a placeholder or generator that nothing fills.
+    Everything under a key ``regex`` is literal, since braces mean something else there.
     """
 
-    def generated(spec):
-        generator, argument = spec["generator"], spec.get("generator_arg")
-        if generator == "ip" and argument not in ("admin", "master"):
-            return [{"text": '"127.0.0.1"'}]
-        if generator == "ip" or (generator == "from_settings" and argument in names):
-            return [{"text": '"'}, {"slot": "MASTER_IP" if generator == "ip" else argument}, {"text": '"'}]
-        if generator == "identical" and type(argument) is str:
-            return [{"text": _dump(argument)}]
-        return [{"text": "null", "unknown": _dump(spec)}]
-
-    def pieces(value, frozen):
-        if frozen or not value or type(value) not in (str, list, dict):
-            yield {"text": _dump(value)}
-        elif isinstance(value, str):
-            for position, part in enumerate(re.split(r"(\{\w+\})", _dump(value))):
-                if position % 2 and part[1:-1] in names:
-                    yield {"slot": part[1:-1]}
-                else:
-                    yield {"text": part, "unknown": part if position % 2 else None}
-        elif isinstance(value, list):
-            for position, item in enumerate(value):
-                yield from ({"text": "," if position else "["}, *pieces(item, False))
-            yield {"text": "]"}
-        elif "generator" in value:
-            yield from generated(value)
-        else:
-            for position, key in enumerate(sorted(value)):
-                yield {"text": f"{',' if position else '{'}{_dump(key)}:"}
-                yield from pieces(value[key], key == "regex")
-            yield {"text": "}"}
-
     def cut(document, path=()):
         for key, value in document.items():
             frozen = "regex" in (*path, key)
             if isinstance(value, dict) and value and (frozen or "generator" not in value):
                 yield from cut(value, (*path, key))
             else:
-                yield (*path, key), list(pieces(value, frozen))
+                yield (*path, key), list(_pieces(value, names, frozen))
 
     def cut_text(source):
         document = _load(source) or {}
         return [] if "generator" in document else list(cut(document))
 
-    schema = """array<struct<
-        path: array<string>, pieces: array<struct<text: string, slot: string, unknown: string>>>>"""
+    schema = "array<struct<path: array<string>, pieces: array<struct<text: string, slot: string, unknown: string>>>>"
     return _per_row(cut_text, schema, text)

@@ -41,24 +41,29 @@ MAX_NODES_PER_TASK = 100_000
 DOMAIN = "fleet.test"
 
 
-def deployment_plan(nodes: DataFrame, clusters: DataFrame, releases: DataFrame) -> DataFrame:
-    """The cluster nodes that applying the pending changes deletes, provisions or deploys.
-
-    A node is deployed because it ``changed``, because it is ``dependent`` on a role that another node is about
-    to get, or as an ``ha_controller``, since the controllers of an HA cluster are only deployed together.
-    """
-    flags = work_flags()
-    nodes = nodes.withColumn("changed", is_true("pending_addition") | flags["needs_redeploy"])
+def _stale_roles(nodes: DataFrame, clusters: DataFrame, releases: DataFrame) -> DataFrame:
+    """Per cluster, the ``stale_roles`` that must be deployed again for the pending roles of ``changed`` nodes."""
     arriving = nodes.where("changed").select("cluster_id", F.explode("pending_roles").alias("role")).distinct()
     present = nodes.select("cluster_id", F.explode("roles").alias("role"), F.lit(True).alias("present")).distinct()
     affected = F.concat(or_empty("update_required"), or_empty(F.when(F.isnull("present"), F.col("update_once"))))
-    stale_roles = (
+    return (
         arriving.join(cluster_roles(clusters, releases), ["cluster_id", "role"])
         .join(present, ["cluster_id", "role"], "left")
         .select("cluster_id", F.explode(affected).alias("role"))
         .groupBy("cluster_id")
         .agg(F.collect_set("role").alias("stale_roles"))
     )
+
+
+def deployment_plan(nodes: DataFrame, clusters: DataFrame, releases: DataFrame) -> DataFrame:
+    """The cluster nodes that applying the pending changes deletes, provisions or deploys.
+
+    A node is deployed because it ``changed``, because it is ``dependent`` on a role that another node is about
+    to get, or as an ``ha_controller``, since the controllers of an HA cluster are only deployed together.
+    """
+    flags = work_flags()
+    nodes = nodes.withColumn("changed", is_true("pending_addition") | flags["needs_redeploy"])
+    stale_roles = _stale_roles(nodes, clusters, releases)
     dependent = is_true(F.arrays_overlap("roles", "stale_roles"))
     touched_controllers = (
         nodes.where(holds_role(CONTROLLER))
@@ -100,6 +105,10 @@ def nodes_to_upgrade(nodes: DataFrame, clusters: DataFrame) -> DataFrame:
     return members.where("fit").union(where_in(others, "cluster_id", drawn)).select(nodes.columns)
 
 
+def _is_cloud() -> Column:
+    return F.col("cluster_type") == CLOUD_CLUSTER_TYPE
+
+
 def _replicas_needed() -> Column:
     """How many storage nodes a cluster's parsed ``settings`` ask for; null if it does not use Ceph."""
     storage = F.map_entries(json_values.members(json_values.at("settings", "storage")))
@@ -110,50 +119,54 @@ def _replicas_needed() -> Column:
     return F.when(uses_ceph, F.regexp_extract(size, r'\A"?(\d+)"?\z', 1).try_cast("double"))
 
 
-def deployment_blockers(clusters: DataFrame, nodes: DataFrame, networks: DataFrame, releases: DataFrame) -> DataFrame:
-    """``(cluster_id, blocker)`` for all that stops a deployment, with the ``node_id`` or ``network_id`` behind it."""
-    offline = cluster_nodes(nodes, clusters).where(is_staying() & is_offline() & (F.col("status") != "ready"))
-    uninstalled = nodes.where(F.col("status").isin("discover", "provisioning", "removing") | failed_with("provision"))
-    settled_controller = holds_role(CONTROLLER) & is_staying() & ~is_true("pending_addition")
-    counts = {
-        "nodes": F.lit(True),
-        "osds": holds_role("ceph-osd"),
-        "controllers": holds_role(CONTROLLER),
-        "settled_controllers": settled_controller,
-    }
-    per_group = nodes.groupBy("cluster_id", "group_id").agg(
-        *(F.count_if(test).alias(name) for name, test in counts.items())
-    )
-    per_cluster = per_group.groupBy("cluster_id").agg(*(F.sum(name).alias(name) for name in counts))
-    is_cloud = F.col("cluster_type") == CLOUD_CLUSTER_TYPE
+def _understaffed(clusters: DataFrame, head_counts: DataFrame) -> DataFrame:
+    """The blockers that come from having too few nodes of a role."""
+    counts = ["osds", "controllers", "settled_controllers"]
+    per_cluster = head_counts.groupBy("cluster_id").agg(*(F.sum(name).alias(name) for name in counts))
     was_deployed = F.col("status").isin("operational", "error", "update_error")
-    staffing = {
+    shortages = {
         "too_few_osds": F.col("osds") < F.col("replicas"),
-        "no_controller": is_cloud & (F.col("controllers") == 0),
-        "no_deployed_controller": is_cloud & was_deployed & (F.col("settled_controllers") == 0),
+        "no_controller": _is_cloud() & (F.col("controllers") == 0),
+        "no_deployed_controller": _is_cloud() & was_deployed & (F.col("settled_controllers") == 0),
     }
     parsed = with_computed(clusters, settings=json_values.parse("editable_attrs"))
-    understaffed = (
+    return (
         keyed(parsed, "cluster_id", "cluster_type", "status", _replicas_needed().alias("replicas"))
         .join(per_cluster, "cluster_id", "left")
-        .fillna(0, list(counts))
-        .select("cluster_id", F.explode(names_where(staffing)).alias("blocker"))
+        .fillna(0, counts)
+        .select("cluster_id", F.explode(names_where(shortages)).alias("blocker"))
     )
-    pool_size = total(F.transform(pool(), lambda stretch: span_size(stretch))).alias("pool_size")
-    small_pools = (
+
+
+def _small_public_pools(clusters: DataFrame, networks: DataFrame, head_counts: DataFrame) -> DataFrame:
+    """The public networks that lack an address for each node of their group and, in HA, for its controllers."""
+    pool_size = total(F.transform(pool(), span_size)).alias("pool_size")
+    return (
         keyed(networks.where("name = 'public'"), "network_id", "cluster_id", "group_id", pool_size)
-        .join(keyed(clusters.where(is_cloud), "cluster_id", "mode"), "cluster_id")
-        .join(per_group, ["cluster_id", "group_id"])
+        .join(keyed(clusters.where(_is_cloud()), "cluster_id", "mode"), "cluster_id")
+        .join(head_counts, ["cluster_id", "group_id"])
         .where(F.col("pool_size") < F.col("nodes") + (is_ha() & (F.col("controllers") > 0)).cast("int"))
+        .selectExpr("cluster_id", "'public_pool' AS blocker", "network_id")
+    )
+
+
+def deployment_blockers(clusters: DataFrame, nodes: DataFrame, networks: DataFrame, releases: DataFrame) -> DataFrame:
+    """``(cluster_id, blocker)`` for all that stops a deployment, with the ``node_id`` or ``network_id`` behind it."""
+    offline = cluster_nodes(nodes, clusters).where(is_staying() & is_offline() & (F.col("status") != "ready"))
+    uninstalled = nodes.where(F.col("status").isin("discover", "provisioning", "removing") | failed_with("provision"))
+    cramped = audit_disks(uninstalled, clusters, releases)
+    head_counts = nodes.groupBy("cluster_id", "group_id").agg(
+        F.count("*").alias("nodes"),
+        F.count_if(holds_role("ceph-osd")).alias("osds"),
+        F.count_if(holds_role(CONTROLLER)).alias("controllers"),
+        F.count_if(holds_role(CONTROLLER) & is_staying() & ~is_true("pending_addition")).alias("settled_controllers"),
     )
     return union_all(
         [
-            understaffed,
+            _understaffed(clusters, head_counts),
             offline.selectExpr("cluster_id", "'offline_nodes' AS blocker", "id AS node_id"),
-            audit_disks(uninstalled, clusters, releases)
-            .selectExpr("cluster_id", "'disk_space' AS blocker", "node_id")
-            .distinct(),
-            small_pools.selectExpr("cluster_id", "'public_pool' AS blocker", "network_id"),
+            cramped.selectExpr("cluster_id", "'disk_space' AS blocker", "node_id").distinct(),
+            _small_public_pools(clusters, networks, head_counts),
         ]
     )
 
@@ -180,20 +193,17 @@ def provisioning_manifests(nodes: DataFrame, clusters: DataFrame, domain: str =
         overridden=is_overridden(),
     )
     first_of_name = F.filter("ports", lambda port, n: F.array_position("ports.name", port["name"]) == n + 1)
+    macs_by_name = F.map_from_entries(F.transform(first_of_name, lambda port: F.struct(port["name"], port["mac"])))
+    spaces = F.transform(items("volumes"), lambda part: F.struct(part["disk"], part["size_mib"], part["volume"]))
+    naming_rules = F.transform("ports", lambda port: F.concat_ws("_", port["mac"], port["name"]))
     # Keys are listed in sorted order, which to_json keeps.
     generated = F.struct(
         F.coalesce("fqdn", F.concat("name", F.lit(f".{domain}"))).alias("hostname"),
-        F.map_from_entries(
-            F.transform(first_of_name, lambda port: F.struct(port["name"], port["mac"]))
-        ).alias("interfaces"),
+        macs_by_name.alias("interfaces"),
         F.coalesce(non_empty("kernel_params"), "cluster_params").alias("kernel_params"),
         F.col("power_ip").alias("power_address"),
-        F.transform(
-            items("volumes"), lambda part: F.struct(part["disk"], part["size_mib"], part["volume"])
-        ).alias("spaces"),
-        F.array_join(
-            F.transform("ports", lambda port: F.concat_ws("_", port["mac"], port["name"])), ","
-        ).alias("udevrules"),
+        spaces.alias("spaces"),
+        F.array_join(naming_rules, ",").alias("udevrules"),
         F.col("id").cast("string").alias("uid"),
     )
     override = documents.canonical(F.when(F.col("overridden"), F.col("replaced_info")))
@@ -220,7 +230,7 @@ def decide_clusters(clusters: DataFrame, nodes: DataFrame, plan: DataFrame, find
         ]
     )
     marked = marks.groupBy("cluster_id").agg(*(is_true(F.bool_or(name)).alias(name) for name in marks.columns[1:]))
-    blocked = (F.col("cluster_type") == CLOUD_CLUSTER_TYPE) & F.expr("has_findings AND NOT has_overrides")
+    blocked = _is_cloud() & F.expr("has_findings AND NOT has_overrides")
     outcome = F.when(~is_true("has_changes"), "no_changes").when(blocked, "blocked").otherwise("planned")
     return (
         keyed(clusters, "cluster_id", "cluster_type")

@@ -98,6 +98,30 @@ def _ends(sizes: Column) -> Column:
     return F.aggregate(sizes, origin, lambda ends, size: F.array_append(ends, F.element_at(ends, -1) + size))
 
 
+def _with_policy(policy: str) -> Column:
+    return F.filter("demands", lambda volume: volume["policy"] == policy)
+
+
+def _usable_size(disk: Column, index: Column) -> Column:
+    """What is left of a disk after its service space. A reserve that does not fit is skipped."""
+    groups = count_where("demands", lambda volume: volume["type"] == "vg")
+    reserves = F.array(F.lit(BOOT_RECORD), F.when(index == 0, BOOT_PARTITION).otherwise(0), groups * GROUP_METADATA)
+    size = F.greatest(disk["mib"], F.lit(0))
+    return F.aggregate(reserves, size, lambda left, reserve: F.when(reserve <= left, left - reserve).otherwise(left))
+
+
+def _claim(volume: Column, start: Column, end: Column) -> Column:
+    return F.struct(volume["volume"], start.alias("start"), end.alias("end"))
+
+
+def _equal_share(volume: Column, index: Column) -> Column:
+    """The claim of one of the ``sharers``; the last also gets what the division leaves over."""
+    start, end, sharers = F.col("shared_start"), F.col("shared_end"), F.size("sharers")
+    share = divide_floor(end - start, sharers)
+    own_start = start + index * share
+    return _claim(volume, own_start, F.when(index + 1 < sharers, own_start + share).otherwise(end))
+
+
 def plan_disks(nodes: DataFrame, clusters: DataFrame, releases: DataFrame) -> DataFrame:
     """The default layout: how much of each disk goes to each volume.
 
@@ -105,50 +129,25 @@ def plan_disks(nodes: DataFrame, clusters: DataFrame, releases: DataFrame) -> Da
     ``min`` volumes from the start, a ``full-disk`` volume from the first untouched disk on, and ``all`` volumes
     equal shares of what lies between. A volume's size on a disk is the overlap of their stretches.
     """
-
-    def with_policy(policy: str) -> Column:
-        return F.filter("demands", lambda volume: volume["policy"] == policy)
-
-    def usable(disk: Column, index: Column) -> Column:
-        groups = count_where("demands", lambda volume: volume["type"] == "vg")
-        reserves = F.array(F.lit(BOOT_RECORD), F.when(index == 0, BOOT_PARTITION).otherwise(0), groups * GROUP_METADATA)
-        size = F.greatest(disk["mib"], F.lit(0))
-        return F.aggregate(
-            reserves, size, lambda left, reserve: F.when(reserve <= left, left - reserve).otherwise(left)
-        )
-
-    def claim(volume: Column, start: Column, end: Column) -> Column:
-        return F.struct(volume["volume"], start.alias("start"), end.alias("end"))
-
-    def shared_claim(volume: Column, index: Column) -> Column:
-        start, end, sharers = F.col("shared_start"), F.col("shared_end"), F.size("sharers")
-        share = divide_floor(end - start, sharers)
-        return claim(
-            volume, start + index * share, F.when(index + 1 < sharers, start + (index + 1) * share).otherwise(end)
-        )
-
     lines = with_computed(
         with_demands(nodes, clusters, releases),
-        disk_ends=_ends(F.transform("disks", usable)),
-        min_ends=_ends(F.transform(with_policy("min"), lambda volume: F.greatest(volume["min_mib"], F.lit(0)))),
-        whole_disks=F.slice(with_policy("full-disk"), 1, 1),
-        sharers=with_policy("all"),
+        disk_ends=_ends(F.transform("disks", _usable_size)),
+        min_ends=_ends(F.transform(_with_policy("min"), lambda volume: F.greatest(volume["min_mib"], F.lit(0)))),
+        whole_disks=F.slice(_with_policy("full-disk"), 1, 1),
+        sharers=_with_policy("all"),
     )
-    line_end = F.element_at("disk_ends", -1)
-    used = F.least(F.element_at("min_ends", -1), line_end)
+    min_ends, line_end = F.col("min_ends"), F.element_at("disk_ends", -1)
+    used = F.least(F.element_at(min_ends, -1), line_end)
     next_disk = F.array_min(F.filter("disk_ends", lambda end: end >= used))
-    lines = with_computed(
-        lines, shared_start=used, shared_end=F.when(F.size("whole_disks") > 0, next_disk).otherwise(line_end)
-    )
+    shared_end = F.when(F.size("whole_disks") > 0, next_disk).otherwise(line_end)
     claims = F.concat(
-        F.transform(
-            with_policy("min"), lambda volume, n: claim(volume, F.get("min_ends", n), F.get("min_ends", n + 1))
-        ),
-        F.transform("whole_disks", lambda volume: claim(volume, F.col("shared_end"), line_end)),
-        F.transform("sharers", shared_claim),
+        F.transform(_with_policy("min"), lambda volume, n: _claim(volume, min_ends[n], min_ends[n + 1])),
+        F.transform("whole_disks", lambda volume: _claim(volume, F.col("shared_end"), line_end)),
+        F.transform("sharers", _equal_share),
     )
     return (
-        lines.select("id", "disks", "disk_ends", F.inline(claims))
+        with_computed(lines, shared_start=used, shared_end=shared_end)
+        .select("id", "disks", "disk_ends", F.inline(claims))
         .select("*", F.posexplode("disks.name").alias("index", "disk"))
         .selectExpr(
             "id AS node_id",

@@ -42,9 +42,8 @@ def _decoded(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
     raw = json_values.parse("payload", f"struct<{', '.join(f'{name}: variant' for name in fields)}>")
     typed = F.struct(*(json_values.scalar(f"raw.{name}", kind).alias(name) for name, kind in fields.items()))
     present = F.struct(*(F.isnotnull(f"raw.{name}").alias(name) for name in fields))
-    return with_computed(
-        with_computed(messages, raw=raw), said=F.when(F.isnotnull("raw"), typed), has=present
-    ).drop("raw")
+    parsed = with_computed(messages, raw=raw)
+    return with_computed(parsed, said=F.when(F.isnotnull("raw"), typed), has=present).drop("raw")
 
 
 def node_messages(messages: DataFrame) -> DataFrame:

@@ -93,40 +93,40 @@ def find_deletions(tables: Mapping[str, DataFrame]) -> DataFrame:
         *((name, where_in(tables[name], "cluster_id", gone)) for name in ("networks", "tasks", "nodes")),
         ("nodes", where_in(tables["nodes"], "id", removed)),
     ]
-    return union_all(
-        rows.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id")) for name, rows in parts
-    ).distinct()
+    ids = (keyed(rows, "row_id", F.lit(name).alias("table_name")) for name, rows in parts)
+    return union_all(ids).distinct()
 
 
-def cascade(tables: Mapping[str, DataFrame], deletions: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The next version of the tables, and ``(table_name, row_id, action)`` for each row deleted or detached.
+def _lost_networks(nodes: DataFrame, deleted_ids: DataFrame) -> DataFrame:
+    """``(node_id, lost)`` for the nodes whose leases or interfaces name deleted networks."""
+    mentioned = F.explode(F.array_union(carried_network_ids(), items("leases.network_id"))).alias("network_id")
+    losses = where_in(keyed(nodes, "node_id", mentioned), "network_id", deleted_ids)
+    return losses.groupBy("node_id").agg(F.collect_list("network_id").alias("lost"))
 
-    Nodes lose their references to deleted networks. Messages stay as history, with emptied references.
-    """
-
-    def deleted(table: str, *columns: str) -> DataFrame:
-        return deletions.where(F.col("table_name") == table).selectExpr(*(columns or ["row_id"]))
 
+def _detach(nodes: DataFrame, losses: DataFrame) -> DataFrame:
     def is_kept(network_id: Column) -> Column:
         return ~has_item("change.lost", network_id)
 
     def unplugged(interface: Column) -> Column:
         return interface.withField("network_ids", F.filter(interface["network_ids"], is_kept))
 
-    remaining = {
-        name: where_not_in(tables[name], "id", deleted(name)) for name in ("clusters", "networks", "tasks", "nodes")
-    }
-    mentioned = F.array_union(carried_network_ids(), items("leases.network_id"))
-    losses = stage(
-        keyed(remaining["nodes"], "node_id", F.explode(mentioned).alias("row_id"))
-        .join(deleted("networks"), "row_id", "left_semi")
-        .groupBy("node_id")
-        .agg(F.collect_list("row_id").alias("lost"))
-    )
-    detached = {
-        "leases": F.filter("leases", lambda lease: is_kept(lease["network_id"])),
-        "interfaces": F.transform("interfaces", unplugged),
-    }
+    leases = F.filter("leases", lambda lease: is_kept(lease["network_id"]))
+    return update_rows(nodes, losses, "node_id", {"leases": leases, "interfaces": F.transform("interfaces", unplugged)})
+
+
+def cascade(tables: Mapping[str, DataFrame], deletions: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The next version of the tables, and ``(table_name, row_id, action)`` for each row deleted or detached.
+
+    Nodes lose their links to deleted networks. Messages stay as history, with the ids of deleted rows emptied.
+    """
+
+    def deleted(table: str, *columns: str) -> DataFrame:
+        return deletions.where(F.col("table_name") == table).selectExpr(*(columns or ["row_id"]))
+
+    owned = ("clusters", "networks", "tasks", "nodes")
+    remaining = {name: where_not_in(tables[name], "id", deleted(name)) for name in owned}
+    losses = stage(_lost_networks(remaining["nodes"], deleted("networks")))
     messages = (
         tables["task_messages"]
         .join(deleted("tasks", "row_id AS task_id", "true AS task_gone"), "task_id", "left")
@@ -134,7 +134,7 @@ def cascade(tables: Mapping[str, DataFrame], deletions: DataFrame) -> tuple[dict
     )
     emptied = {"task_id": F.expr("if(task_gone, NULL, task_id)"), "node_id": F.expr("if(node_gone, NULL, node_id)")}
     next_tables = remaining | {
-        "nodes": update_rows(remaining["nodes"], losses, "node_id", detached),
+        "nodes": _detach(remaining["nodes"], losses),
         "deploy_steps": where_not_in(tables["deploy_steps"], "cluster_id", deleted("clusters")),
         "task_messages": messages.withColumns(emptied).select(tables["task_messages"].columns),
     }

@@ -56,9 +56,8 @@ def request_items(requests: DataFrame, method: str, url: str, item_schema: str)
 def membership_diff(requests: DataFrame, clusters: DataFrame, nodes: DataFrame) -> DataFrame:
     """Whom to ``add``, ``keep`` and ``remove`` to reach each cluster's last requested list of members."""
     wanted = json_values.decode("body", "struct<nodes: array<bigint>>")["nodes"]
-    lists = with_computed(
-        accepted_requests(requests, "PUT", "/api/clusters/ID"), wanted=wanted
-    ).where("wanted IS NOT NULL")
+    updates = accepted_requests(requests, "PUT", "/api/clusters/ID")
+    lists = with_computed(updates, wanted=wanted).where("wanted IS NOT NULL")
     last = latest_per_key(
         lists.selectExpr("url_id AS cluster_id", "ts", "seq", "wanted"), ["cluster_id"], ["ts", "seq"]
     )

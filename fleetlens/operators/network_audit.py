@@ -185,47 +185,48 @@ def audit_addresses(clusters: DataFrame, networks: DataFrame) -> DataFrame:
     return union_all([of_networks, plans.select("cluster_id", _broken(cluster_rules))])
 
 
+def _finding(rule: Column, subject: Column) -> Column:
+    return F.struct(rule.alias("rule"), subject.alias("subject_id"))
+
+
+def _about_networks(rule: str, network_ids: Column) -> Column:
+    return F.transform(network_ids, lambda network_id: _finding(F.lit(rule), network_id))
+
+
+def _is_carried_twice(network_id: Column) -> Column:
+    return count_where("interfaces", lambda interface: has_item(interface["network_ids"], network_id)) > 1
+
+
+def _about_interface(interface: Column) -> Column:
+    is_bond, is_member = interface["type"] == "bond", bond_of(interface).isNotNull()
+    speeds = F.filter("interfaces", lambda other: other["bond_id"] == interface["id"])["current_speed"]
+    one_speed = let(F.array_distinct(speeds), lambda known: (F.size(known) == 1) & F.get(known, 0).isNotNull())
+    rules = {
+        "two_untagged": F.size(F.array_intersect(items(interface["network_ids"]), "untagged")) > 1,
+        "bad_mtu": ~interface["mtu"].between(MIN_MTU, MAX_MTU),
+        "unknown_bond": interface["bond_id"].isNotNull() & ~is_member,
+        "busy_member": is_member & carries_networks(interface),
+        "few_members": is_bond & (F.size(speeds) < 2),
+        "bond_speeds": is_bond & ~one_speed,
+        "bad_mode": is_bond & ~is_true(interface["bond_mode"].isin(*BOND_MODES)),
+    }
+    return F.transform(names_where(rules), lambda rule: _finding(rule, interface["id"]))
+
+
 def audit_interfaces(nodes: DataFrame, clusters: DataFrame, networks: DataFrame) -> DataFrame:
     """Wiring faults of cluster nodes. ``subject_id`` is the network, interface or bond that a rule is about."""
-    wired = with_carried(
-        nodes.select("id", "cluster_id", "group_id", "interfaces"), networks.where(is_untagged()), "untagged"
-    )
+    wired = with_carried(nodes, networks.where(is_untagged()), "untagged")
     members = with_admin_network(cluster_nodes(wired, clusters, "default_group_id"), networks)
     members = with_computed(
         with_group_networks(members, networks, "id"),
         wanted=items(F.array_append("group_networks", F.col("admin.id"))),
         carried=carried_network_ids(),
     )
-
-    def finding(rule: Column, subject: Column) -> Column:
-        return F.struct(rule.alias("rule"), subject.alias("subject_id"))
-
-    def about_networks(rule: str, network_ids: Column) -> Column:
-        return F.transform(network_ids, lambda network_id: finding(F.lit(rule), network_id))
-
-    def is_carried_twice(network_id: Column) -> Column:
-        return count_where("interfaces", lambda interface: has_item(interface["network_ids"], network_id)) > 1
-
-    def about_interface(interface: Column) -> Column:
-        is_bond, is_member = interface["type"] == "bond", bond_of(interface).isNotNull()
-        speeds = F.filter("interfaces", lambda other: other["bond_id"] == interface["id"])["current_speed"]
-        one_speed = let(F.array_distinct(speeds), lambda known: (F.size(known) == 1) & F.get(known, 0).isNotNull())
-        rules = {
-            "two_untagged": F.size(F.array_intersect(items(interface["network_ids"]), "untagged")) > 1,
-            "bad_mtu": ~interface["mtu"].between(MIN_MTU, MAX_MTU),
-            "unknown_bond": interface["bond_id"].isNotNull() & ~is_member,
-            "busy_member": is_member & carries_networks(interface),
-            "few_members": is_bond & (F.size(speeds) < 2),
-            "bond_speeds": is_bond & ~one_speed,
-            "bad_mode": is_bond & ~is_true(interface["bond_mode"].isin(*BOND_MODES)),
-        }
-        return F.transform(names_where(rules), lambda rule: finding(rule, interface["id"]))
-
     findings = F.concat(
-        about_networks("assigned_twice", F.filter("carried", is_carried_twice)),
-        about_networks("unknown_network", F.array_except("carried", "wanted")),
-        about_networks("unassigned", F.array_except("wanted", "carried")),
-        F.flatten(F.transform(items("interfaces"), about_interface)),
+        _about_networks("assigned_twice", F.filter("carried", _is_carried_twice)),
+        _about_networks("unknown_network", F.array_except("carried", "wanted")),
+        _about_networks("unassigned", F.array_except("wanted", "carried")),
+        F.flatten(F.transform(items("interfaces"), _about_interface)),
     )
     return keyed(members, "node_id", F.inline(findings), "cluster_id")
 

@@ -10,7 +10,7 @@ from fleetlens.functions.arrays import or_empty
 from fleetlens.functions.conditions import holds, setting_contains, setting_is
 from fleetlens.functions.scalars import is_true
 from fleetlens.operators.lookups import accepted_requests, keyed
-from fleetlens.operators.rows import union_all, update_rows, with_computed
+from fleetlens.operators.rows import union_all, update_rows, where_in, with_computed
 
 # The placeholders that every settings template may use besides those of the site.
 CLUSTER_PLACEHOLDERS = {
@@ -67,10 +67,8 @@ def merge_layers(leaves: DataFrame) -> DataFrame:
 
 def settings_patches(requests: DataFrame, clusters: DataFrame) -> DataFrame:
     """The accepted requests that patch a known cluster's editable settings."""
-    patches = accepted_requests(
-        requests, "PATCH", "/api/clusters/ID/attributes"
-    ).withColumnRenamed("url_id", "cluster_id")
-    return patches.join(keyed(clusters, "cluster_id"), "cluster_id", "left_semi")
+    patches = accepted_requests(requests, "PATCH", "/api/clusters/ID/attributes")
+    return where_in(patches, "url_id", clusters.select("id")).withColumnRenamed("url_id", "cluster_id")
 
 
 def patch_settings(clusters: DataFrame, patches: DataFrame) -> DataFrame:

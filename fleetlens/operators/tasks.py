@@ -163,9 +163,8 @@ def rollout_progress(clusters: DataFrame, nodes: DataFrame) -> DataFrame:
     provisioning = F.when(status.isin("provisioning", "provisioned"), progress)
 
     def mean(share: Column, finished: Column) -> Column:
-        return divide_whole(
-            or_default(F.sum(share), 0) + 100 * finished, F.nullifzero(F.count(share) + finished)
-        ).cast("int")
+        points, count = or_default(F.sum(share), 0) + 100 * finished, F.count(share) + finished
+        return divide_whole(points, F.nullifzero(count)).cast("int")
 
     means = nodes.groupBy("cluster_id").agg(
         mean(deployment, F.count_if(is_offline())).alias("deployment_progress"),

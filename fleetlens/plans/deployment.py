@@ -45,9 +45,8 @@ def upgrade_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
     fleet.publish("refused_upgrades", requested.join(allowed, "cluster_id", "left_anti"))
     clusters = stage(where_in(fleet.clusters.select("id", "mode"), "id", allowed.select("cluster_id")))
-    return role_order_waves(
-        deployment.nodes_to_upgrade(fleet.nodes, clusters), clusters, one_by_one=True
-    ).join(allowed, "cluster_id")
+    nodes = deployment.nodes_to_upgrade(fleet.nodes, clusters)
+    return role_order_waves(nodes, clusters, one_by_one=True).join(allowed, "cluster_id")
 
 
 def deployment_readiness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

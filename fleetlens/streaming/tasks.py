@@ -27,9 +27,8 @@ def node_status_stream(
 
     job.run(without_repeats(feedback.node_messages(job.source("task_messages")), ["seq"]), apply)
     state = keyed(job.stored.read("nodes"), "node_id", "status", "progress", "online", "error_type", "error_msg")
-    return state.join(
-        job.stored.read("node_writes").select("node_id", "applied"), "node_id", "left"
-    ).fillna({"applied": 0})
+    heard = job.stored.read("node_writes").select("node_id", "applied")
+    return state.join(heard, "node_id", "left").fillna({"applied": 0})
 
 
 def task_feedback_stream(
