@@ -10,6 +10,7 @@ Spark join and aggregate across documents.
 
 import json
 import re
+import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+# As for Spark's own parser, a document nested deeper than this is unreadable.
+MAX_DEPTH = 1_000
+
 _LEAVES = "array<struct<path: array<string>, value_json: string>>"
 
 
@@ -29,12 +33,24 @@ def _refuse(constant: str):
     raise ValueError(f"{constant} is not JSON")
 
 
+def _depth(value) -> int:
+    depth, level = 0, [value]
+    while containers := [item for item in level if isinstance(item, (dict, list))]:
+        level = [child for item in containers for child in (item.values() if isinstance(item, dict) else item)]
+        depth += 1
+    return depth
+
+
 def _load(text: str | None) -> dict | None:
     try:
         value = json.loads(text, parse_float=_Verbatim, parse_int=_Verbatim, parse_constant=_refuse)
+        if "\\ud" in text or "\\uD" in text:
+            # Half of a surrogate pair parses, but has no UTF-8 form.
+            _dump(value).encode()
     except (TypeError, ValueError, RecursionError):
         return None
-    return value if isinstance(value, dict) else None
+    too_deep = text.count("{") + text.count("[") > MAX_DEPTH and _depth(value) > MAX_DEPTH
+    return value if isinstance(value, dict) and not too_deep else None
 
 
 def _dump(value) -> str:
@@ -66,6 +82,7 @@ def _per_row(function: Callable, schema: str, *columns: Column | str) -> Column:
     arrow_type = to_arrow_type(data_type)
 
     def on_batch(*arrays: pa.Array) -> pa.Array:
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), 3 * MAX_DEPTH))
         return pa.array(map(function, *(array.to_pylist() for array in arrays)), arrow_type)
 
     return F.arrow_udf(on_batch, data_type)(*columns)

@@ -34,7 +34,10 @@ class Fleet:
         self.stored = SnapshotFolder(spark, folder, base, as_of)
         self.commit = self.stored.commit
         self.beneath = Fleet(spark, self.stored.base) if self.stored.base else None
-        self.input_folder = self.beneath.input_folder if self.beneath else self.stored.root
+        self.folders = [files.absolute(spark, folder), *(self.beneath.folders if self.beneath else [])]
+        self.input_folder = self.folders[-1]
+        if self.folders[0] in self.folders[1:]:
+            raise ValueError(f"{folder} cannot take the output of a job whose input is built on it")
 
     @classmethod
     def for_writing(cls, spark: SparkSession, data_dir: str, out_dir: str | None) -> "Fleet":

@@ -83,11 +83,22 @@ def test_documents_survive_being_cut_into_leaves(spark, objects):
 
 
 def test_canonical_json_keeps_numbers_as_written_at_any_depth(spark):
-    deep = '{"a":' * 200 + "1.50" + "}" * 200
+    deep = '{"a":' * 1_000 + "1.50" + "}" * 1_000
     texts = ['{ "b": [1E3, -0, 0.10], "a": "\\u00e9\\/" }', deep, '{"a": NaN}']
     assert evaluate(spark, documents.canonical("text"), texts) == ['{"a":"é/","b":[1E3,-0,0.10]}', deep, None]
 
 
+def test_hostile_documents_are_unreadable_and_fail_no_job(spark):
+    # These texts are made up for the test.
+    texts = [
+        '{"a":' * 1_001 + "1" + "}" * 1_001,
+        '{"a":' + "[" * 200_000,
+        '{"a": "\\ud800"}',
+        '{"a": "\\ud83d\\ude00"}',
+    ]
+    assert evaluate(spark, documents.canonical("text"), texts) == [None, None, None, '{"a":"😀"}']
+
+
 def test_exact_halves_round_up(spark):
     assert evaluate(spark, scalars.one_decimal(F.col("text"), 1000), ["49", "50", "1050", "1250"]) == [
         "0.0",

@@ -53,6 +53,8 @@ class TestSnapshotFolder:
         Fleet.for_writing(spark, out, str(tmp_path / "next")).publish("other", spark.range(1))
         stacked = Fleet(spark, str(tmp_path / "next"))
         assert (stacked.nodes.count(), stacked.clusters.count()) == (1, len(load_tables(dirty_fleet).clusters))
+        with pytest.raises(ValueError, match="built on it"):
+            Fleet.for_writing(spark, str(tmp_path / "next"), out)
 
 
 def test_a_scratch_scope_removes_only_what_was_staged_in_it(spark):
