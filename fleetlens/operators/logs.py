@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.arrays import or_empty, sorted_list
-from fleetlens.functions.scalars import is_true, utc_hour
+from fleetlens.functions.scalars import is_true, non_empty, or_default, utc_hour
 from fleetlens.operators.folds import Fold
 from fleetlens.operators.rows import first_per_key, splittable, with_computed
 from fleetlens.sources.staging import stage
@@ -41,13 +41,16 @@ SEVERITIES = {
 class LogFormat:
     """The format of the sources whose name starts with ``prefix``.
 
-    ``header`` matches the start of a header up to its text, and captures the time and then the level. The time
-    is UTC. ``levels`` are the severities that the format knows.
+    ``header`` matches the start of a header up to its text, and captures the time, which is UTC, and then the
+    level, which is INFO if empty. ``levels`` are the severities that the format knows. Lines that match ``skip``
+    are ignored, and so are all but headers unless the format is ``multiline``.
     """
 
     prefix: str
     header: str
     levels: tuple[str, ...]
+    skip: str | None = None
+    multiline: bool = True
 
     def levels_from(self, threshold: str) -> tuple[str, ...]:
         """The levels at or above a threshold, which may be spelled as in another format."""
@@ -91,20 +94,29 @@ def is_error(formats: Sequence[LogFormat] = FORMATS) -> Column:
     return is_at_least("WARNING", formats) & (F.col("level") != "WARNING")
 
 
-def with_headers(lines: DataFrame, formats: Sequence[LogFormat] = FORMATS) -> DataFrame:
-    """Add ``level`` (null unless the line is a header), ``ts`` (null too if it is impossible) and ``text``."""
+def _marked_line(log_format: LogFormat) -> Column:
+    """A header as time, level and text; an ignored line as empty; any other as it is.
+
+    No line holds a line feed, so a single pass of the pattern can use them to mark off the three.
+    """
+    line, header = F.col("line"), rf"\A{log_format.header}"
+    marked = F.regexp_replace(line, header, "$1\n$2\n")
+    if not log_format.multiline:
+        marked = F.when(line.rlike(header), marked).otherwise("")
+    return F.when(line.rlike(log_format.skip), "").otherwise(marked) if log_format.skip else marked
 
-    def split_header(log_format: LogFormat) -> Column:
-        # No line holds a line feed, so one pass of the pattern can use them to mark off time and level.
-        return F.regexp_replace("line", rf"\A{log_format.header}", "$1\n$2\n")
 
-    marked = with_computed(lines, marked=_by_format(formats, split_header))
+def with_headers(lines: DataFrame, formats: Sequence[LogFormat] = FORMATS) -> DataFrame:
+    """Add ``level`` (null unless the line is a header), ``ts`` (null too if it is impossible) and ``text``."""
     time = F.overlay(F.substring_index("marked", "\n", 1), F.lit("T"), 11)
-    found = F.col("marked").contains("\n")
-    return marked.select(
+    level = F.upper(F.substring_index(F.substring_index("marked", "\n", 2), "\n", -1))
+    is_header = F.col("marked").contains("\n")
+    # Spark's calendar has a year 0, which no clock shows.
+    is_dated = is_header & ~F.col("marked").startswith("0000")
+    return with_computed(lines, marked=_by_format(formats, _marked_line)).select(
         *lines.columns,
-        F.when(found, F.try_to_timestamp(F.concat(time, F.lit("Z")))).alias("ts"),
-        F.when(found, F.upper(F.substring_index(F.substring_index("marked", "\n", 2), "\n", -1))).alias("level"),
+        F.when(is_dated, F.try_to_timestamp(F.concat(time, F.lit("Z")))).alias("ts"),
+        F.when(is_header, or_default(non_empty(level), "INFO")).alias("level"),
         F.substring_index("marked", "\n", -1).alias("text"),
     )
 
@@ -163,7 +175,7 @@ def _mark_lines(parsed: DataFrame, wanted: Column) -> DataFrame:
     """
     in_order = Window.partitionBy(*_BLOCK).orderBy("line_no")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    text = "CASE WHEN level IS NULL THEN nullif(line, '') WHEN wanted THEN if(ts IS NULL, line, text) END AS text"
+    text = "CASE WHEN level IS NULL THEN nullif(text, '') WHEN wanted THEN if(ts IS NULL, line, text) END AS text"
     return (
         parsed.withColumn("wanted", is_true(wanted))
         .selectExpr(*_BLOCK, "line_no", "octet_length(line) + 1 AS width", "ts", "level", "wanted", text)

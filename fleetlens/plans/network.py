@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import network_audit, probes, reconcile, wiring
 from fleetlens.sources.staging import stage
-from fleetlens.sources.tables import Fleet
+from fleetlens.sources.tables import Fleet, spread
 
 TRUSTED_DHCP_SERVERS = ("02:ff:00:00:0a:01",)
 
@@ -45,7 +45,7 @@ def network_plan_check(spark: SparkSession, data_dir: str, out_dir: str | None =
 def default_nic_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan which NIC of each node carries which network by default."""
     fleet = Fleet(spark, data_dir)
-    return wiring.default_nic_mapping(fleet.nodes, fleet.clusters, fleet.networks)
+    return wiring.default_nic_mapping(spread(fleet.nodes), fleet.clusters, fleet.networks)
 
 
 def admin_interfaces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def interfaces_on_network(spark: SparkSession, data_dir: str, network: str = "ma
 def interface_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reconcile each node's configured NICs with those its hardware reports, and write the next ``nodes``."""
     fleet = Fleet.for_writing(spark, data_dir, out_dir)
-    actions = stage(reconcile.reconcile_interfaces(fleet.nodes, fleet.networks))
+    actions = stage(reconcile.reconcile_interfaces(spread(fleet.nodes), fleet.networks))
     fleet.publish("nodes", reconcile.store_interfaces(fleet.nodes, actions))
     return actions
 

@@ -26,4 +26,4 @@ SELECT folder, source, byte_offset,
        (SELECT min(id) FROM nodes WHERE if(status = 'discover', ip, fqdn) = folder) AS node_id,
        try_strptime(time, '%Y-%m-%d %H:%M:%S') AT TIME ZONE 'UTC' AS ts, level, text, line_count
 FROM entries
-WHERE ts IS NOT NULL
+WHERE ts IS NOT NULL AND time NOT LIKE '0000%'

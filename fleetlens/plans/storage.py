@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import disks
-from fleetlens.sources.tables import Fleet
+from fleetlens.sources.tables import Fleet, spread
 
 
 def volume_demands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +15,7 @@ def volume_demands(spark: SparkSession, data_dir: str) -> DataFrame:
 def disk_layout_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Plan the default division of every node's disks into volumes, written as ``disk_layouts``."""
     fleet = Fleet.for_writing(spark, data_dir, out_dir)
-    return fleet.publish("disk_layouts", disks.plan_disks(fleet.nodes, fleet.clusters, fleet.releases))
+    return fleet.publish("disk_layouts", disks.plan_disks(spread(fleet.nodes), fleet.clusters, fleet.releases))
 
 
 def storage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,4 +27,4 @@ def storage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def disk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the nodes whose disks or stored layouts cannot hold what their roles need."""
     fleet = Fleet(spark, data_dir)
-    return disks.audit_disks(fleet.nodes, fleet.clusters, fleet.releases)
+    return disks.audit_disks(spread(fleet.nodes), fleet.clusters, fleet.releases)

@@ -22,6 +22,12 @@ from fleetlens.sources.staging import in_background
 MAX_PARTS = 16
 
 
+def match_keys(stored: DataFrame, new: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The stored rows whose key the new ones have (``left_semi``) or lack (``left_anti``); null equals null."""
+    same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
+    return stored.alias("stored").join(new.alias("new"), same_key, how)
+
+
 class SnapshotFolder:
     """The committed tables under ``root``. One run writes to it at a time; a second fails to commit.
 
@@ -43,11 +49,9 @@ class SnapshotFolder:
 
     def parts(self, table: str) -> list[dict]:
         """What makes up a table: its last full version and all that was added since, oldest first."""
-        parts = []
-        for commit in self.commits:
-            if part := commit["tables"].get(table):
-                parts = [part] if part["mode"] == "replace" else [*parts, part]
-        return parts
+        parts = [commit["tables"][table] for commit in self.commits if table in commit["tables"]]
+        start = max((place for place, part in enumerate(parts) if part["mode"] == "replace"), default=0)
+        return parts[start:]
 
     def is_fragmented(self, table: str) -> bool:
         return len(self.parts(table)) >= MAX_PARTS
@@ -61,17 +65,21 @@ class SnapshotFolder:
         return self.read_parts(table, parts) if parts else None
 
     def read_parts(self, table: str, parts: Sequence[dict]) -> DataFrame:
-        schema = StructType.fromJson(parts[-1]["schema"])
-        columns, keys = schema.fieldNames(), parts[-1]["keys"]
-        rows = (
-            self.spark.read.schema(schema.add("commit_id", "string"))
-            .option("basePath", f"{self.root}/{table}")
-            .parquet(*(f"{self.root}/{part['path']}" for part in parts))
-        )
-        if keys and len(parts) > 1:
-            newest = F.max_by(F.struct(*columns), "commit_id")
-            return rows.groupBy(*keys).agg(newest.alias("newest")).select("newest.*")
-        return rows.select(*columns)
+        if "schema" not in parts[-1]:
+            raise ValueError(f"{table} is an export and no table; its files are in {self.root}/{parts[-1]['path']}")
+        keys = parts[-1]["keys"]
+        if not keys or len(parts) == 1:
+            return self._scan(table, parts).drop("commit_id")
+        # Only the upserts are shuffled to find each key's newest row. The first part, the bulk, is just filtered.
+        first = self._scan(table, parts[:1]).drop("commit_id")
+        newest = F.max_by(F.struct(*first.columns), "commit_id").alias("newest")
+        later = self._scan(table, parts[1:]).groupBy(*keys).agg(newest).select("newest.*")
+        return match_keys(first, later, keys, "left_anti").unionByName(later)
+
+    def _scan(self, table: str, parts: Sequence[dict]) -> DataFrame:
+        schema = StructType.fromJson(parts[-1]["schema"]).add("commit_id", "string")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
+        return reader.parquet(*(f"{self.root}/{part['path']}" for part in parts)).select(schema.names)
 
     @contextmanager
     def commit(self, label: str) -> Iterator["Draft"]:
@@ -117,8 +125,7 @@ class Draft:
         if not self.folder.is_fragmented(table):
             self._write(table, rows, "append", partition_by, keys)
             return
-        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-        untouched = self.folder.read(table).alias("stored").join(rows.alias("new"), same_key, "left_anti")
+        untouched = match_keys(self.folder.read(table), rows, keys, "left_anti")
         self.replace(table, untouched.unionByName(rows), partition_by)
 
     def upsert_changed(

@@ -13,6 +13,12 @@ def scan(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(f"{folder}/{table}.parquet")
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Give costly work on each row all cores, even if the table is too small for Spark to split it that often."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
+
+
 def scan_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """Stream the Parquet files of a table in the order in which they arrived."""
     reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fleetlens.operators.folds import Fold
 from fleetlens.operators.rows import where_in
 from fleetlens.session import with_setting
-from fleetlens.sources.snapshots import Draft, SnapshotFolder
+from fleetlens.sources import files
+from fleetlens.sources.snapshots import Draft, SnapshotFolder, match_keys
 from fleetlens.sources.staging import output_folder, scratch_scope, stage
 from fleetlens.sources.tables import Fleet, scan_stream
 
@@ -29,6 +30,8 @@ def without_repeats(rows: DataFrame, keys: Sequence[str], horizon: str = REPEAT_
 class StreamJob:
     """A stream over the tables of ``data_dir`` that keeps its progress and its tables in ``out_dir``.
 
+    The tables that it does not stream are its starting state.
+
     Everything that a micro-batch writes is one commit, labelled with the batch's number. If Spark runs a batch
     again after a stop, a commit that was already published is not repeated, and one that was not left no trace.
     """
@@ -41,6 +44,9 @@ class StreamJob:
         self.stored = SnapshotFolder(spark, output_folder(spark, out_dir), base=data_dir)
         if any(not commit["label"].startswith(f"{name} ") for commit in self.stored.commits):
             raise ValueError(f"{self.stored.root} holds the output of another job; a stream needs a folder of its own")
+        self.progress = f"{self.stored.root}/_progress"
+        if self.stored.commits and not files.exists(spark, self.progress):
+            raise ValueError(f"{self.progress} is missing, so new batches could not be told from those committed")
 
     def source(self, table: str) -> DataFrame:
         return scan_stream(self.spark, self.fleet.input_folder, table, self.files_per_batch)
@@ -58,7 +64,7 @@ class StreamJob:
                 with self.stored.commit(label) as draft:
                     handle(batch, draft)
 
-        writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{self.stored.root}/_progress")
+        writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", self.progress)
         # A batch without data would only expire state, which the next real one does as well.
         with with_setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
             query = writer.trigger(availableNow=True).start()
@@ -70,8 +76,7 @@ class StreamJob:
         """Merge rows into a stored fold, and return its new rows for the keys that they touch."""
         folded = stage(fold(rows))
         if (stored := self.stored.read(table)) is not None:
-            same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in fold.keys]
-            touched = stored.alias("stored").join(folded.alias("new"), same_key, "left_semi")
+            touched = match_keys(stored, folded, fold.keys, "left_semi")
             folded = stage(fold(touched.unionByName(folded)))
         draft.upsert(table, folded, fold.keys)
         return folded

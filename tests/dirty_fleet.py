@@ -691,7 +691,9 @@ class DirtyFleet:
 
     def log_lines(self):
         def line(source):
-            day = self.one("2024-03-04", "2024-03-05", "2024-03-05", "2024-03-06", "2024-03-09", "2024-02-30")
+            day = self.one(
+                "2024-03-04", "2024-03-05", "2024-03-05", "2024-03-06", "2024-03-09", "2024-02-30", "0000-01-01"
+            )
             clock = self.one("00:00:00", "00:05:00", "00:05:00", "13:07:59", "24:00:00")
             text = self.one(
                 "disk 12 failed", "disk 7 failed", "", " é\r", "$1 \\", "2024-03-05 01:02:03,456 77 WARN  x"

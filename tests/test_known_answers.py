@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from fleetlens.operators.logs import LogFormat, log_entries
 from fleetlens.plans import (
     addressing,
     capacity,
@@ -174,6 +175,17 @@ def test_a_level_threshold_holds_across_formats(spark, tmp_path):
     assert values_of(found, "text") == ["b", "d", "e"]
 
 
+@pytest.mark.parametrize(("multiline", "text"), [(True, "one\nmore"), (False, "one")])
+def test_a_log_format_of_ones_own(spark, multiline, text):
+    own = LogFormat("", r"\[(.{19})\](\w*) ", ("INFO", "ERROR"), skip="^#", multiline=multiline)
+    lines = ["[2024-03-06 00:00:00] one", "# noise", "more", "[2024-03-06 00:00:01]error two"]
+    shipped = spark.createDataFrame(
+        [("f", "s", *line) for line in enumerate(lines)], ["folder", "source", "line_no", "line"]
+    )
+    entries = log_entries(shipped, formats=[own]).select("byte_offset", "level", "text")
+    assert_same_rows(entries, [(0, "INFO", text), (39, "ERROR", "two")])
+
+
 def test_conditions_can_be_given_as_sql(spark, tmp_path):
     folder = write_fleet(tmp_path, clusters=[CLUSTER | {"editable_attrs": '{"a": {"b": 3}}'}])
     rules = {

@@ -160,3 +160,10 @@ def test_a_stream_refuses_the_folder_of_another_job(spark, empty_fleet, out):
     capacity_report(spark, empty_fleet, out)
     with pytest.raises(ValueError, match="folder of its own"):
         node_status_stream(spark, empty_fleet, out)
+
+
+def test_a_stream_refuses_tables_that_come_without_their_progress(spark, empty_fleet, tmp_path, out):
+    log_error_rate_stream(spark, empty_fleet, out)
+    shutil.copytree(out, tmp_path / "copy", ignore=shutil.ignore_patterns("_progress"))
+    with pytest.raises(ValueError, match="is missing"):
+        log_error_rate_stream(spark, empty_fleet, str(tmp_path / "copy"))
