@@ -34,7 +34,7 @@ HA_ROLE_ORDER = {
 def rollout_waves(steps: DataFrame, nodes: DataFrame, max_local: int = MAX_LOCAL_GRAPH) -> tuple[DataFrame, DataFrame]:
     """The wave in which each staying node gets each role, and the clusters whose groups form a cycle.
 
-    Groups run in rounds that follow their dependencies; a group without nodes takes no round. Within a round,
+    Groups run in phases that follow their dependencies; a group without nodes takes no phase. Within a phase,
     one-by-one groups go first, then those that run ``amount`` units at a time, then all others together.
     """
     groups = stage(definitions(steps, "type", "roles", "strategy", "amount").where("type = 'group'"))
@@ -52,8 +52,8 @@ def rollout_waves(steps: DataFrame, nodes: DataFrame, max_local: int = MAX_LOCAL
         between_groups.selectExpr("cluster_id AS graph", "from_step AS src", "to_step AS dst"),
         max_local,
     )
-    rounds = with_cyclic(stage(depths)).selectExpr("graph AS cluster_id", "vertex AS step", "depth AS round", "cyclic")
-    units = group_roles.join(rounds.where("NOT cyclic"), STEP).join(holders, ["cluster_id", "role"])
+    phases = with_cyclic(stage(depths)).selectExpr("graph AS cluster_id", "vertex AS step", "depth AS phase", "cyclic")
+    units = group_roles.join(phases.where("NOT cyclic"), STEP).join(holders, ["cluster_id", "role"])
     pace = F.when(F.col("strategy") == "one_by_one", 1).when(F.col("amount") > 0, 2).otherwise(3)
     # A paced group is one queue in a slot of its own. The other groups share a slot with a queue per node.
     slotted = units.select(
@@ -61,13 +61,13 @@ def rollout_waves(steps: DataFrame, nodes: DataFrame, max_local: int = MAX_LOCAL
         F.col("step").alias("group_name"),
         "node_id",
         "role",
-        F.struct("round", pace.alias("pace"), F.when(pace < 3, F.col("step")).alias("step")).alias("slot"),
+        F.struct("phase", pace.alias("pace"), F.when(pace < 3, F.col("step")).alias("step")).alias("slot"),
         F.when(pace == 3, F.col("node_id")).alias("queue"),
         F.when(pace == 2, F.col("amount")).otherwise(1).alias("at_once"),
     )
     return (
         _number_waves(slotted, ["group_name", "role", "node_id"]),
-        rounds.where("cyclic").select("cluster_id").distinct(),
+        phases.where("cyclic").select("cluster_id").distinct(),
     )
 
 

@@ -340,12 +340,12 @@ def rollout_waves(t):
             ]
             for name, step in groups.items()
         }
-        rounds, waves = {}, []
+        phases, waves = {}, []
         for name in filter(units.get, order):
-            rounds[name] = 1 + max(rounds.get(other, 0) for other in reach(name, {edge[::-1] for edge in edges}))
-        for number in sorted(set(rounds.values())):
+            phases[name] = 1 + max(phases.get(other, 0) for other in reach(name, {edge[::-1] for edge in edges}))
+        for number in sorted(set(phases.values())):
             serial, batched, turns, together = [], [], Counter(), defaultdict(list)
-            for name in (name for name in groups if rounds.get(name) == number):
+            for name in (name for name in groups if phases.get(name) == number):
                 if groups[name].strategy == "one_by_one":
                     serial += [[unit] for unit in units[name]]
                 elif (size := groups[name].amount or 0) > 0:

@@ -162,7 +162,7 @@ def test_repair_takes_names_and_reports_those_it_cannot_find(spark, dirty_fleet,
 def test_nothing_refers_to_a_deleted_row_after_the_cascade(spark, dirty_fleet, out):
     changes = rows_of(maintenance.removal_cascade(spark, dirty_fleet, out))
     written = Fleet(spark, out)
-    references = {
+    mentions = {
         "clusters": [
             ("clusters", "id"),
             *((table, "cluster_id") for table in ("nodes", "networks", "tasks", "deploy_steps")),
@@ -174,11 +174,11 @@ def test_nothing_refers_to_a_deleted_row_after_the_cascade(spark, dirty_fleet, o
             ("nodes", "explode(flatten(array_compact(interfaces.network_ids)))"),
         ],
     }
-    for target, places in references.items():
+    for target, places in mentions.items():
         deleted = {(row_id,) for table, row_id, action in changes if (table, action) == (target, "deleted")}
         assert deleted
-        for table, reference in places:
-            assert not deleted & set(rows_of(written.table(table).selectExpr(reference)))
+        for table, mention in places:
+            assert not deleted & set(rows_of(written.table(table).selectExpr(mention)))
     assert written.task_messages.count() == Fleet(spark, dirty_fleet).task_messages.count()
 
 
