@@ -43,28 +43,24 @@ def _utc_time(text: str) -> datetime:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """A list is given by repeating the option, a mapping as JSON and a time in ISO form; empty text is None."""
-    kinds = (
-        typing.get_args(parameter.annotation) if isinstance(parameter.annotation, UnionType) else [parameter.annotation]
-    )
+    """A list is given by repeating the option, a mapping as JSON, a time in ISO form and None as empty text."""
+    annotation = parameter.annotation
+    kinds = typing.get_args(annotation) if isinstance(annotation, UnionType) else [annotation]
     kind = typing.get_origin(kinds[0]) or kinds[0]
     parse = {Sequence: str, Mapping: json.loads, datetime: _utc_time}.get(kind, kind)
 
     def value(text: str):
         return None if text == "" and NoneType in kinds else parse(text)
 
-    behaviour = (
-        {"action": "store_true"}
-        if kind is bool
-        else {"type": value, "action": "append" if kind is Sequence else "store"}
-    )
+    behaviours = {bool: {"action": "store_true"}, Sequence: {"action": "append", "type": value}}
+    shown_default = None if parameter.default in (None, parameter.empty) else f"default: {parameter.default}"
     command.add_argument(
         "--" + parameter.name.removesuffix("_dir").replace("_", "-"),
         dest=parameter.name,
         default=argparse.SUPPRESS,
         required=parameter.default is parameter.empty,
-        help=None if parameter.default in (None, parameter.empty) else f"default: {parameter.default}",
-        **behaviour,
+        help="folder for the tables that the job writes" if parameter.name == "out_dir" else shown_default,
+        **behaviours.get(kind, {"type": value}),
     )
 
 

@@ -125,6 +125,7 @@ def deployment_facts_export(spark: SparkSession, data_dir: str, out_dir: str | N
 
     The documents show the fleet with all addresses allocated and primaries elected, without storing either.
     They are written to ``deployment_facts`` as JSON that can be fetched by cluster, beside ``cluster_members``.
+    Their settings include each cluster's generated secrets, so protect the output as you do the input.
     """
     fleet = Fleet.for_writing(spark, data_dir, out_dir)
     clusters = fleet.clusters
