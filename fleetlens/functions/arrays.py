@@ -48,6 +48,26 @@ def total(numbers: ColumnOrName, data_type: str = "bigint") -> Column:
     return F.aggregate(items(numbers), F.lit(0).cast(data_type), lambda sum_, n: (sum_ + n).cast(data_type))
 
 
+def running(array: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each item combined with all items before it, by an associative function.
+
+    The reach doubles in every pass. Appending to an accumulator instead would copy the list once per item.
+    """
+
+    def widen(partial: Column, power: Column) -> Column:
+        reach = F.pow(2, power).cast("int")
+        return F.transform(
+            partial, lambda item, n: F.when(n < reach, item).otherwise(combine(F.get(partial, n - reach), item))
+        )
+
+    def powers(values: Column) -> Column:
+        return F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
+
+    # The accumulator's type has to admit the nulls that ``get`` could return.
+    nullable = F.transform(array, lambda item: F.when(item.isNotNull(), item))
+    return let(nullable, lambda values: F.aggregate(powers(values), values, widen))
+
+
 def ordered_by(structs: ColumnOrName, *fields: str) -> Column:
     """The non-null structs of a list sorted by some of their fields: nulls last, position breaking ties."""
 

@@ -1,7 +1,6 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import functools
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -12,25 +11,28 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.session import with_setting
 from fleetlens.sources.files import TemporaryFolder
 
 _scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scoped_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session that runs in a single process may leave it unset, and then gets Hadoop's ``hadoop.tmp.dir``.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-"))
-    return spark.sparkContext.getCheckpointDir()
+    return spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """``out_dir``, or an unused place in the shared folder."""
-    return out_dir or f"{shared_folder(spark)}/fleetlens-run-{uuid.uuid4().hex}"
+    """``out_dir``, or an unused place in the shared folder that is removed when the application ends."""
+    return out_dir or f"{_application_scratch(spark, shared_folder(spark)).path}/run-{uuid.uuid4().hex}"
 
 
 @functools.cache
@@ -63,6 +65,16 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_outcome(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``work`` returns, and free the disk space of the steps that led there.
+
+    Shuffle files go as soon as the table they fed is staged, and those tables as soon as the outcome is.
+    """
+    outside = copy_context()
+    with scratch_scope(spark), with_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        return outside.run(stage, work())
+
+
 def stage_measuring(rows: DataFrame, number: Column) -> tuple[DataFrame, int]:
     """Stage ``rows`` and compute an aggregate of them in the same pass; it is 0 if there are none."""
     observation = Observation()
