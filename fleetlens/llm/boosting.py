@@ -38,16 +38,19 @@ def fit_forest(
     depth: int = 3,
     learning_rate: float = 0.3,
     shrinkage: float = 0.5,
+    feature_share: float = 0.35,
 ) -> Forest:
     """Fit trees to labels of 0 and 1 by Newton steps on the logistic loss, with an L2 penalty of ``shrinkage``.
 
-    As a feature rises, the probability never falls if its direction is 1 and never rises if it is -1. Without any
-    rows, every probability is one half.
+    As a feature rises, the probability never falls if its direction is 1 and never rises if it is -1. Each tree
+    may use a random ``feature_share`` of the features, the same in every run, so that a small sample does not leave
+    all decisions to the one feature that happens to fit it best. Without any rows, every probability is one half.
     """
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     grower = _Grower(features, np.array(directions), shrinkage, learning_rate)
     by_feature, margins, roots = np.argsort(features.T, kind="stable"), np.full(len(labels), bias), []
-    for _ in range(trees):
+    for tree in range(trees):
+        grower.usable = np.random.default_rng(tree).permutation(len(directions)) < feature_share * len(directions)
         predicted = _logistic(margins)
         grower.residuals, grower.weights = labels - predicted, predicted * (1 - predicted)
         roots.append(grower.grow(by_feature, depth, -np.inf, np.inf))
@@ -72,6 +75,7 @@ class _Grower:
         self.columns, self.directions = np.ascontiguousarray(features.T), directions
         self.shrinkage, self.learning_rate = shrinkage, learning_rate
         self.residuals, self.weights, self.steps = np.zeros((3, len(features)))
+        self.usable = np.ones(len(directions), bool)
         self.nodes: list[tuple[int, float, int, int, float]] = []
 
     def grow(self, by_feature: np.ndarray, depth: int, low: float, high: float) -> int:
@@ -103,7 +107,7 @@ class _Grower:
         left, left_gain = self._leaf(*(running[:, :-1] for running in sums), low, high)
         right, right_gain = self._leaf(*(running[:, -1:] - running[:, :-1] for running in sums), low, high)
         allowed = (values[:, :-1] < values[:, 1:]) & (self.directions[:, None] * (right - left) >= 0)
-        gains = np.where(allowed, left_gain + right_gain - unsplit_gain, 0)
+        gains = np.where(allowed & self.usable[:, None], left_gain + right_gain - unsplit_gain, 0)
         best = feature, place = np.unravel_index(gains.argmax(), gains.shape)
         if gains[best] < 1e-6:
             return None
