@@ -8,10 +8,12 @@ A *leaf* is a scalar, null, list or empty object below the root. As ``(path, val
 Spark join and aggregate across documents.
 """
 
+import functools
 import json
 import re
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from types import GeneratorType
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -19,10 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-# As for Spark's own parser, a document nested deeper than this is unreadable.
-MAX_DEPTH = 1_000
+from fleetlens.functions import json_values
+from fleetlens.functions.arrays import column, let
 
 _LEAVES = "array<struct<path: array<string>, value_json: string>>"
+# The JSON values that Spark writes in canonical form.
+_PLAIN_VALUE = r'\A(true|false|null|"[^\\]*")\z'
 
 
 class _Verbatim(str):
@@ -33,48 +37,96 @@ def _refuse(constant: str):
     raise ValueError(f"{constant} is not JSON")
 
 
-def _depth(value) -> int:
-    depth, level = 0, [value]
-    while containers := [item for item in level if isinstance(item, (dict, list))]:
-        level = [child for item in containers for child in (item.values() if isinstance(item, dict) else item)]
-        depth += 1
-    return depth
+_NUMBERS_AS_WRITTEN = {"parse_float": _Verbatim, "parse_int": _Verbatim, "parse_constant": _refuse}
+
+
+def _parse(text: str):
+    try:
+        return json.loads(text, **_NUMBERS_AS_WRITTEN)
+    except RecursionError:
+        # The compiled parser is bound by the C stack. The same one in Python keeps its frames on the heap.
+        decoder, limit = json.JSONDecoder(**_NUMBERS_AS_WRITTEN), sys.getrecursionlimit()
+        decoder.scan_once = json.scanner.py_make_scanner(decoder)
+        sys.setrecursionlimit(limit + 2 * len(text))
+        try:
+            return decoder.decode(text)
+        finally:
+            sys.setrecursionlimit(limit)
 
 
 def _load(text: str | None) -> dict | None:
     try:
-        value = json.loads(text, parse_float=_Verbatim, parse_int=_Verbatim, parse_constant=_refuse)
+        value = _parse(text)
         if "\\ud" in text or "\\uD" in text:
             # Half of a surrogate pair parses, but has no UTF-8 form.
             _dump(value).encode()
-    except (TypeError, ValueError, RecursionError):
+    except (TypeError, ValueError):
         return None
-    too_deep = text.count("{") + text.count("[") > MAX_DEPTH and _depth(value) > MAX_DEPTH
-    return value if isinstance(value, dict) and not too_deep else None
+    return value if isinstance(value, dict) else None
+
+
+def _unrolled(walk: Iterator) -> Iterator:
+    """The items of a generator, with those of each generator that it yields in its place, without recursion."""
+    stack = [walk]
+    while stack:
+        for item in stack[-1]:
+            if isinstance(item, GeneratorType):
+                stack.append(item)
+                break
+            yield item
+        else:
+            stack.pop()
+
+
+def _members(container: dict | list) -> Iterator[tuple[str, str | None, object]]:
+    """The text that precedes each member of an object or list, its key if it has one, and the member."""
+    if isinstance(container, list):
+        return (("," if n else "[", None, item) for n, item in enumerate(container))
+    return ((("," if n else "{") + _dump(key) + ":", key, container[key]) for n, key in enumerate(sorted(container)))
+
+
+def _has_members(value) -> bool:
+    return isinstance(value, (dict, list)) and bool(value)
+
+
+def _texts(container: dict | list) -> Iterator:
+    for lead, _, member in _members(container):
+        yield lead
+        yield _texts(member) if _has_members(member) else _dump(member)
+    yield "]" if isinstance(container, list) else "}"
 
 
 def _dump(value) -> str:
     if isinstance(value, str):
         return value if isinstance(value, _Verbatim) else json.encoder.encode_basestring(value)
-    if isinstance(value, dict):
-        return "{" + ",".join([f"{_dump(key)}:{_dump(value[key])}" for key in sorted(value)]) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join([_dump(item) for item in value]) + "]"
-    return json.dumps(value)
+    return "".join(_unrolled(_texts(value))) if _has_members(value) else json.dumps(value)
 
 
-def _merge(earlier, later):
-    if not (isinstance(earlier, dict) and isinstance(later, dict)):
-        return later
-    return earlier | {key: _merge(earlier.get(key), value) for key, value in later.items()}
+def _merge(earlier: dict, later: dict) -> dict:
+    """Deep-merge ``later`` into ``earlier``."""
+    pending = [(earlier, later)]
+    while pending:
+        target, source = pending.pop()
+        for key, value in source.items():
+            if isinstance(value, dict) and isinstance(target.get(key), dict):
+                pending.append((target[key], value))
+            else:
+                target[key] = value
+    return earlier
 
 
-def _leaves(document: dict, path: tuple = ()) -> Iterator[tuple[tuple, object]]:
-    for key, value in document.items():
-        if isinstance(value, dict) and value:
-            yield from _leaves(value, (*path, key))
-        else:
-            yield (*path, key), value
+def _leaves(document: dict, is_whole: Callable[[list, dict], bool] | None = None) -> Iterator[tuple[tuple, object]]:
+    """The path and value of each leaf. ``is_whole`` can make a leaf of an object, given its path."""
+    path = []
+
+    def walk(branch: dict) -> Iterator:
+        for key, value in branch.items():
+            path.append(key)
+            descends = isinstance(value, dict) and value and not (is_whole and is_whole(path, value))
+            yield walk(value) if descends else (tuple(path), value)
+            path.pop()
+
+    return _unrolled(walk(document))
 
 
 def _per_row(function: Callable, schema: str, *columns: Column | str) -> Column:
@@ -82,7 +134,6 @@ def _per_row(function: Callable, schema: str, *columns: Column | str) -> Column:
     arrow_type = to_arrow_type(data_type)
 
     def on_batch(*arrays: pa.Array) -> pa.Array:
-        sys.setrecursionlimit(max(sys.getrecursionlimit(), 3 * MAX_DEPTH))
         return pa.array(map(function, *(array.to_pylist() for array in arrays)), arrow_type)
 
     return F.arrow_udf(on_batch, data_type)(*columns)
@@ -98,8 +149,29 @@ def canonical(text: Column | str, without: Sequence[str] = ()) -> Column:
     return _per_row(rewrite, "string", text)
 
 
+def has_object(text: Column | str, key: str | None = None) -> Column:
+    """Whether a document is readable and, if ``key`` is given, has an object under that top-level key."""
+
+    def test(source):
+        document = _load(source)
+        return document is not None and (key is None or isinstance(document.get(key), dict))
+
+    return _per_row(test, "boolean", text)
+
+
 def values_at(text: Column | str, paths: Mapping[str, str]) -> Column:
-    """``(name, value_json)`` for each of the named dotted paths that the document has, by name."""
+    """``(name, value_json)`` for each of the named dotted paths that the document has, by name.
+
+    Spark reads them. Only documents with a value whose spelling it would change, or that it cannot parse, are walked.
+    """
+
+    def plain_values(parsed: Column) -> Column:
+        def entry(name: str) -> Column:
+            value = F.to_json(json_values.at(parsed, paths[name]))
+            return F.struct(F.lit(name).alias("name"), value.alias("value_json"))
+
+        found = F.filter(F.array(*map(entry, sorted(paths))), lambda item: item["value_json"].isNotNull())
+        return F.when(parsed.isNotNull() & F.forall(found, lambda item: item["value_json"].rlike(_PLAIN_VALUE)), found)
 
     def extract(source):
         document, found = _load(source), []
@@ -112,7 +184,9 @@ def values_at(text: Column | str, paths: Mapping[str, str]) -> Column:
                 found.append((name, _dump(parent[last])))
         return found
 
-    return _per_row(extract, "array<struct<name: string, value_json: string>>", text)
+    plain = let(json_values.parse(text), plain_values)
+    left_over = F.when(plain.isNull(), column(text))
+    return F.coalesce(plain, _per_row(extract, "array<struct<name: string, value_json: string>>", left_over))
 
 
 def list_items(text: Column | str, key: str) -> Column:
@@ -165,8 +239,10 @@ def inherit(text: Column | str, key: str) -> Column:
     """A document deep-merged over the object under ``key``, which may inherit in the same way."""
 
     def resolve(document):
-        parent = document.pop(key, None)
-        return _merge(resolve(parent), document) if isinstance(parent, dict) else document
+        lineage = [document]
+        while isinstance(parent := lineage[-1].pop(key, None), dict):
+            lineage.append(parent)
+        return functools.reduce(_merge, reversed(lineage))
 
     def rewrite(source):
         document = _load(source)
@@ -189,19 +265,24 @@ def keep_paths(text: Column | str, kind: Column | str, whitelists: Mapping[str,
             for key in path.split("."):
                 branch = branch.setdefault(key, {})
 
-    def prune(value, allowed):
-        if not allowed:
-            return value
-        if isinstance(value, list):
-            return [prune(item, allowed) for item in value]
-        if not isinstance(value, dict):
-            return None
-        rules = {key: allowed.get(key, allowed.get("*")) for key in value}
-        return {key: prune(value[key], rule) for key, rule in rules.items() if rule is not None}
+    def pruned_texts(value, allowed):
+        if allowed and isinstance(value, dict):
+            value = {key: member for key, member in value.items() if key in allowed or "*" in allowed}
+        if not allowed or value in ({}, []):
+            yield _dump(value)
+        elif not _has_members(value):
+            yield "null"
+        else:
+            for lead, key, member in _members(value):
+                yield lead
+                yield pruned_texts(member, allowed if key is None else allowed.get(key, allowed.get("*")))
+            yield "]" if isinstance(value, list) else "}"
 
     def rewrite(source, name):
         document = _load(source) if name in trees else None
-        return None if document is None else _dump(prune(document, trees[name]) if trees[name] else {})
+        if document is None:
+            return None
+        return "".join(_unrolled(pruned_texts(document, trees[name]))) if trees[name] else "{}"
 
     return _per_row(rewrite, "string", text, kind)
 
@@ -218,7 +299,7 @@ def _generated(spec: dict, names: Sequence[str]) -> list[dict]:
     return [{"text": "null", "unknown": _dump(spec)}]
 
 
-def _pieces(value, names: Sequence[str], frozen: bool = False) -> Iterator[dict]:
+def _pieces(value, names: Sequence[str], frozen: bool = False) -> Iterator:
     if frozen or not value or type(value) not in (str, list, dict):
         yield {"text": _dump(value)}
     elif isinstance(value, str):
@@ -227,18 +308,13 @@ def _pieces(value, names: Sequence[str], frozen: bool = False) -> Iterator[dict]
                 yield {"slot": part[1:-1]}
             else:
                 yield {"text": part, "unknown": part if position % 2 else None}
-    elif isinstance(value, list):
-        for position, item in enumerate(value):
-            yield {"text": "," if position else "["}
-            yield from _pieces(item, names)
-        yield {"text": "]"}
-    elif "generator" in value:
+    elif isinstance(value, dict) and "generator" in value:
         yield from _generated(value, names)
     else:
-        for position, key in enumerate(sorted(value)):
-            yield {"text": ("," if position else "{") + _dump(key) + ":"}
-            yield from _pieces(value[key], names, frozen=key == "regex")
-        yield {"text": "}"}
+        for lead, key, member in _members(value):
+            yield {"text": lead}
+            yield _pieces(member, names, frozen=key == "regex")
+        yield {"text": "]" if isinstance(value, list) else "}"}
 
 
 def template_leaves(text: Column | str, names: Sequence[str]) -> Column:
@@ -249,17 +325,12 @@ def template_leaves(text: Column | str, names: Sequence[str]) -> Column:
     Everything under a key ``regex`` is literal, since braces mean something else there.
     """
 
-    def cut(document, path=()):
-        for key, value in document.items():
-            frozen = "regex" in (*path, key)
-            if isinstance(value, dict) and value and (frozen or "generator" not in value):
-                yield from cut(value, (*path, key))
-            else:
-                yield (*path, key), list(_pieces(value, names, frozen))
-
     def cut_text(source):
         document = _load(source) or {}
-        return [] if "generator" in document else list(cut(document))
+        if "generator" in document:
+            return []
+        found = _leaves(document, lambda path, value: "generator" in value and "regex" not in path)
+        return [(path, list(_unrolled(_pieces(value, names, "regex" in path)))) for path, value in found]
 
     schema = "array<struct<path: array<string>, pieces: array<struct<text: string, slot: string, unknown: string>>>>"
     return _per_row(cut_text, schema, text)

@@ -5,6 +5,7 @@ value of another type than asked for is null, and a field declared ``variant`` i
 """
 
 import functools
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -14,13 +15,18 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from fleetlens.functions.arrays import ColumnOrName, let
 
 _VARIANT_TYPES = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "bigint": "BIGINT"}
+# Drawn anew in every run, so that no text can supply it.
+_END_MARK = uuid.uuid4().hex
 
 
 def parse(text: ColumnOrName, shape: str = "variant") -> Column:
     """The JSON value in ``text``, cast to ``shape``; null if it is malformed."""
-    # Spark stops reading after the first value. Enclosing it makes trailing text a syntax error.
-    enclosed = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(enclosed), "$[0].value", shape)
+
+    def if_whole(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == _END_MARK, F.try_variant_get(pair, "$[0]", shape))
+
+    # Spark stops reading after the first value. The text is exactly one value if the mark is the next item.
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))), if_whole)
 
 
 def at(value: ColumnOrName, path: str | Column) -> Column:

@@ -5,15 +5,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# What the jobs rely on. They apply these to any session that they are given.
+REQUIRED_SETTINGS = {
     # One cluster, network or log file may hold much of a table: split its join partition even if that
     # costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The default, INT96, has no statistics by which a filter on time could skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # As in most JSON readers, the last of two equal keys counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+SETTINGS = {
+    **REQUIRED_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
+    # The default, INT96, has no statistics by which a filter on time could skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -29,6 +34,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere the settings that the operators rely on."""
+    for key, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 @contextmanager
 def with_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a setting that has no reader or writer option, for as long as it takes to start that read or write."""

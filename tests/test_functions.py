@@ -59,6 +59,12 @@ def test_decoding_is_strict_about_types_and_trailing_text(spark):
     assert decoded == [(1, "x"), (None, None), (None, None), None, None, None, None]
 
 
+def test_no_text_can_close_what_encloses_it(spark):
+    # The malformed texts are made up for the test.
+    texts = ['{"a":4},"x":1', '{"a":4}}] junk', '{"a":4}] junk', '{"a":4},"x"]', '{"a":4},{}', "[1", '"a', ""]
+    assert evaluate(spark, F.to_json(json_values.parse("text")), texts) == [None] * len(texts)
+
+
 @pytest.mark.parametrize(
     ("condition", "holds"),
     [
@@ -83,15 +89,28 @@ def test_documents_survive_being_cut_into_leaves(spark, objects):
 
 
 def test_canonical_json_keeps_numbers_as_written_at_any_depth(spark):
-    deep = '{"a":' * 1_000 + "1.50" + "}" * 1_000
+    deep = '{"a":[' * 30_000 + "1.50" + "]}" * 30_000
     texts = ['{ "b": [1E3, -0, 0.10], "a": "\\u00e9\\/" }', deep, '{"a": NaN}']
     assert evaluate(spark, documents.canonical("text"), texts) == ['{"a":"é/","b":[1E3,-0,0.10]}', deep, None]
 
 
+def test_every_walk_reaches_any_depth(spark):
+    def nested(inner: str, opening: str = '{"a":', closing: str = "}") -> str:
+        return opening * 20_000 + inner + closing * 20_000
+
+    merged = documents.from_leaves(documents.leaves(F.lit(nested('{"x":1}')), "text"))
+    assert evaluate(spark, merged, [nested('{"y":2}')]) == [nested('{"x":1,"y":2}')]
+    assert evaluate(spark, documents.inherit("text", "a"), [nested('{"x":1}')]) == ['{"x":1}']
+    slots = F.array_compact(documents.template_leaves("text", ["OS"])[0]["pieces"]["slot"])
+    assert evaluate(spark, slots, [nested(nested('"{OS}"', "[", "]"))]) == [("OS",)]
+    full, reduced = (f'{{"a":{nested(inner, "[", "]")}}}' for inner in ('{"x":1,"y":2}', '{"x":1}'))
+    assert evaluate(spark, documents.keep_paths("text", F.lit("k"), {"k": ["a.x"]}), [full]) == [reduced]
+
+
 def test_hostile_documents_are_unreadable_and_fail_no_job(spark):
     # These texts are made up for the test.
     texts = [
-        '{"a":' * 1_001 + "1" + "}" * 1_001,
+        '{"a":' * 30_001 + "1" + "}" * 30_000,
         '{"a":' + "[" * 200_000,
         '{"a": "\\ud800"}',
         '{"a": "\\ud83d\\ude00"}',
