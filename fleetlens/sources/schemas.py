@@ -66,6 +66,7 @@ TABLES = {
         status string, response string, acks array<string>""",
     "fixture_records": "seq bigint, record string",
     "log_lines": "folder string, source string, line_no bigint, received_at timestamp, line string",
+    "deployment_overrides": "id bigint, cluster_id bigint, upload_no int, document string",
 }
 
 # The tables that hold the fleet's current state, as opposed to its history of events.

@@ -1,17 +1,18 @@
 """Output folders whose tables change all together or not at all.
 
 Plain Parquet cannot be updated in place, so a run writes each table to a new ``<table>/commit_id=...`` folder
-and then publishes one small manifest under ``_commits``. Readers follow the manifests only. A run that stops
+and then publishes one small manifest under ``_commits``. Readers follow the newest manifest only. A run that stops
 midway is therefore invisible, nothing is ever overwritten, and every earlier version stays readable.
 """
 
+import bisect
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, wait
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,12 +21,13 @@ from fleetlens.sources.staging import in_background
 
 # Readers merge at most this many upserts; the next one rewrites the table instead.
 MAX_PARTS = 16
+_REPLACED_KEYS = "replaced_keys"
 
 
-def match_keys(stored: DataFrame, new: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def match_keys(stored: DataFrame, new: DataFrame, keys: Sequence[str], how: str, *conditions: Column) -> DataFrame:
     """The stored rows whose key the new ones have (``left_semi``) or lack (``left_anti``); null equals null."""
     same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-    return stored.alias("stored").join(new.alias("new"), same_key, how)
+    return stored.alias("stored").join(new.alias("new"), [*same_key, *conditions], how)
 
 
 class SnapshotFolder:
@@ -38,20 +40,36 @@ class SnapshotFolder:
     def __init__(self, spark: SparkSession, root: str, base: str | None = None, as_of: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        names = [name for name in files.list_names(spark, f"{self.root}/_commits") if name.endswith(".json")]
-        self.commits = [json.loads(files.read_text(spark, f"{self.root}/_commits/{n}")) for n in names[:as_of]]
-        self.base = self.commits[-1]["base"] if self.commits else None
+        self.version = self._count_commits() if as_of is None else min(as_of, self._count_commits())
+        manifest = json.loads(files.read_text(spark, self._manifest_path(self.version))) if self.version else {}
+        self.last_label: str | None = manifest.get("label")
+        self.base: str | None = manifest.get("base")
+        self._tables: dict[str, list[dict]] = manifest.get("tables", {})
         if base and files.absolute(spark, base) != files.absolute(spark, root):
             self.base = files.absolute(spark, base)
 
-    def has_commit(self, label: str) -> bool:
-        return any(commit["label"] == label for commit in self.commits)
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:09d}.json"
+
+    def _count_commits(self) -> int:
+        """Manifests are numbered without gaps, so a few probes find the last one however many there are."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(1, beyond), True, key=is_missing)
 
     def parts(self, table: str) -> list[dict]:
         """What makes up a table: its last full version and all that was added since, oldest first."""
-        parts = [commit["tables"][table] for commit in self.commits if table in commit["tables"]]
-        start = max((place for place, part in enumerate(parts) if part["mode"] == "replace"), default=0)
-        return parts[start:]
+        return self._tables.get(table, [])
+
+    def parts_with(self, table: str, part: dict) -> list[dict]:
+        """The parts of a table once another is committed. Only the last one describes the table."""
+        earlier = [] if part["mode"] == "replace" else self.parts(table)
+        return [*({"path": kept["path"]} for kept in earlier), part]
 
     def is_fragmented(self, table: str) -> bool:
         return len(self.parts(table)) >= MAX_PARTS
@@ -67,34 +85,33 @@ class SnapshotFolder:
     def read_parts(self, table: str, parts: Sequence[dict]) -> DataFrame:
         if "schema" not in parts[-1]:
             raise ValueError(f"{table} is an export and no table; its files are in {self.root}/{parts[-1]['path']}")
-        keys = parts[-1]["keys"]
-        if not keys or len(parts) == 1:
-            return self._scan(table, parts).drop("commit_id")
-        # Only the upserts are shuffled to find each key's newest row. The first part, the bulk, is just filtered.
-        first = self._scan(table, parts[:1]).drop("commit_id")
-        newest = F.max_by(F.struct(*first.columns), "commit_id").alias("newest")
-        later = self._scan(table, parts[1:]).groupBy(*keys).agg(newest).select("newest.*")
-        return match_keys(first, later, keys, "left_anti").unionByName(later)
-
-    def _scan(self, table: str, parts: Sequence[dict]) -> DataFrame:
-        schema = StructType.fromJson(parts[-1]["schema"]).add("commit_id", "string")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*(f"{self.root}/{part['path']}" for part in parts)).select(schema.names)
+        schema, keys = StructType.fromJson(parts[-1]["schema"]), parts[-1]["keys"]
+        rows = self._scan(self.root, table, parts, schema)
+        if keys and len(parts) > 1:
+            # Only the keys of the upserts are shuffled. The first part, the bulk, is just filtered.
+            root = f"{self.root}/{_REPLACED_KEYS}" if parts[-1].get("keys_apart") else self.root
+            newest = self._scan(root, table, parts[1:], schema).groupBy(*keys).agg(F.max("commit_id").alias("latest"))
+            rows = match_keys(rows, newest, keys, "left_anti", F.col("stored.commit_id") < F.col("new.latest"))
+        return rows.select(schema.names)
+
+    def _scan(self, root: str, table: str, parts: Sequence[dict], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(StructType(list(schema)).add("commit_id", "string"))
+        return reader.option("basePath", f"{root}/{table}").parquet(*(f"{root}/{part['path']}" for part in parts))
 
     @contextmanager
     def commit(self, label: str) -> Iterator["Draft"]:
         """Publish everything written to the draft, unless the block or one of the writes fails."""
-        number = f"{len(self.commits) + 1:09d}"
-        draft = Draft(self, f"{number}-{uuid.uuid4().hex[:12]}")
+        draft = Draft(self, f"{self.version + 1:09d}-{uuid.uuid4().hex[:12]}")
         try:
             yield draft
         finally:
             wait(draft.writes.values())
         for write in draft.writes.values():
             write.result()
-        manifest = {"label": label, "base": self.base, "tables": draft.tables}
-        files.publish_text(self.spark, f"{self.root}/_commits/{number}.json", json.dumps(manifest))
-        self.commits.append(manifest)
+        tables = self._tables | {name: self.parts_with(name, part) for name, part in draft.tables.items()}
+        manifest = {"label": label, "base": self.base, "tables": tables}
+        files.publish_text(self.spark, self._manifest_path(self.version + 1), json.dumps(manifest))
+        self.version, self.last_label, self._tables = self.version + 1, label, tables
 
 
 class Draft:
@@ -128,12 +145,21 @@ class Draft:
         untouched = match_keys(self.folder.read(table), rows, keys, "left_anti")
         self.replace(table, untouched.unionByName(rows), partition_by)
 
-    def upsert_changed(
-        self, table: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
-    ) -> None:
+    def upsert_changed(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Upsert only those rows that are not stored exactly so already."""
         stored = self.folder.read(table)
-        self.upsert(table, rows if stored is None else rows.subtract(stored), keys, partition_by)
+        self.upsert(table, rows if stored is None else rows.subtract(stored), keys)
+
+    def replace_groups(self, table: str, rows: DataFrame, groups: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Put ``rows`` in place of all stored rows whose keys are among ``groups``, even where none of them has one."""
+        stored = self.folder.read(table)
+        if stored is None or self.folder.is_fragmented(table):
+            untouched = rows.limit(0) if stored is None else match_keys(stored, groups, groups.columns, "left_anti")
+            self.replace(table, untouched.unionByName(rows), partition_by)
+            return
+        self._write(table, rows, "append", partition_by, groups.columns)
+        self.tables[table]["keys_apart"] = True
+        groups.write.parquet(f"{self.folder.root}/{_REPLACED_KEYS}/{self.tables[table]['path']}")
 
     def export_path(self, name: str, mode: str = "replace") -> str:
         """A place within this commit for files in a format of the caller's choice."""
@@ -154,9 +180,7 @@ class Draft:
     def read(self, table: str) -> DataFrame:
         """The table as it will be after this commit."""
         self.writes[table].result()
-        part = self.tables[table]
-        earlier = [] if part["mode"] == "replace" else self.folder.parts(table)
-        return self.folder.read_parts(table, [*earlier, part])
+        return self.folder.read_parts(table, self.folder.parts_with(table, self.tables[table]))
 
     def _write(
         self, table: str, rows: DataFrame, mode: str, partition_by: Sequence[str] = (), keys: Sequence[str] = ()

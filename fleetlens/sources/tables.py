@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.session import prepare
 from fleetlens.sources import files
 from fleetlens.sources.schemas import TABLES
 from fleetlens.sources.snapshots import SnapshotFolder
@@ -36,7 +37,7 @@ class Fleet:
     """The fleet tables of a folder: plain input files, or what jobs wrote on top of such files."""
 
     def __init__(self, spark: SparkSession, folder: str, base: str | None = None, as_of: int | None = None):
-        self.spark = spark
+        self.spark = prepare(spark)
         self.stored = SnapshotFolder(spark, folder, base, as_of)
         self.commit = self.stored.commit
         self.beneath = Fleet(spark, self.stored.base) if self.stored.base else None
@@ -62,6 +63,14 @@ class Fleet:
             return stored
         return self.beneath.table(name) if self.beneath else scan(self.spark, self.input_folder, name)
 
+    def history(self, name: str) -> DataFrame:
+        """The rows of all versions of an input table. New ids are chosen above these, as others may still name them."""
+        earlier = self.beneath.history(name) if self.beneath else scan(self.spark, self.input_folder, name)
+        if not self.stored.parts(name):
+            return earlier
+        written = self.spark.read.schema(TABLES[name]).parquet(f"{self.stored.root}/{name}")
+        return earlier.union(written.select(earlier.columns))
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Commit ``rows`` as the next version of a single table, and read that back."""
         with self.commit(name) as draft:
@@ -80,3 +89,4 @@ class Fleet:
     api_requests = _table("api_requests")
     fixture_records = _table("fixture_records")
     log_lines = _table("log_lines")
+    deployment_overrides = _table("deployment_overrides")

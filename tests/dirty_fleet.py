@@ -718,3 +718,13 @@ class DirtyFleet:
             for number in range(self.one(1, 12, 60, 450))
         ]
         return self.shuffled(rows)
+
+    def deployment_overrides(self):
+        def document():
+            uid = self.below(self.NODES)
+            return self.text({"uid": self.one(str(uid), str(uid), uid), "role": self.one("compute", None, 7)})
+
+        return [
+            {"id": n, "cluster_id": self.one(1, 1, 2, 999), "upload_no": self.one(1, 2, 2), "document": document()}
+            for n in range(300)
+        ]
