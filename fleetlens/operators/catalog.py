@@ -17,6 +17,23 @@ _PLUGIN_RECORD = """struct<model: string, fields: struct<
     name: string, version: string, releases: array<struct<os: string, version: string, mode: array<string>>>>>"""
 
 
+def environment_version() -> Column:
+    """``env_version``: the version of the installer that a release's own names or implies."""
+    return F.coalesce(F.get(F.split("version", "-"), 1), lookup(IMPLIED_INSTALLERS, "version")).alias("env_version")
+
+
+def audit_releases(releases: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Each release with the lowest other one of the same name and version, and whether no cluster runs it."""
+    namesakes = F.collect_list("id").over(Window.partitionBy("name", "version"))
+    duplicate_of = F.array_min(F.array_remove(namesakes, F.col("id"))).alias("duplicate_of")
+    return (
+        keyed(releases, "release_id", "name", "version", duplicate_of)
+        .join(clusters.groupBy("release_id").agg(F.count("*").alias("clusters")), "release_id", "left")
+        .fillna({"clusters": 0})
+        .withColumn("can_delete", F.col("clusters") == 0)
+    )
+
+
 def rank_releases(releases: DataFrame) -> DataFrame:
     """Number releases from the newest, comparing the parts of ``<platform>-<installer>`` as text.
 
@@ -34,7 +51,7 @@ def rank_releases(releases: DataFrame) -> DataFrame:
         releases,
         "release_id",
         F.row_number().over(newest_first).alias("release_rank"),
-        F.coalesce(installer, lookup(IMPLIED_INSTALLERS, "version")).alias("env_version"),
+        environment_version(),
     )
 
 

@@ -4,123 +4,110 @@ import contextlib
 import graphlib
 import itertools
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.scalars import is_true, or_default
+from fleetlens.functions.scalars import is_true
 from fleetlens.operators.rows import splittable, union_all
-from fleetlens.sources.staging import stage, stage_counting
+from fleetlens.sources.staging import stage, stage_counting, stage_measuring
 
-# Graphs with up to this many vertices and edges are solved inside tasks, after a single shuffle. Larger ones
-# are solved by one pass of joins per level, with no task holding more than its share.
-MAX_LOCAL_GRAPH = 200_000
+# A task works on about this many vertices and edges at a time.
+BLOCK_ROWS = 200_000
 
 _VERTEX = ["graph", "vertex"]
 
 
-def longest_paths(vertices: DataFrame, edges: DataFrame, max_local: int = MAX_LOCAL_GRAPH) -> DataFrame:
+def longest_paths(vertices: DataFrame, edges: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The weight of the heaviest path that ends in each vertex; null on or downstream of a cycle.
 
     Takes vertices ``(graph, vertex, weight)`` and the edges ``(graph, src, dst)`` between them, and returns
     ``(graph, vertex, depth)``. Rows may repeat: a vertex has its greatest weight, which may not be negative.
     """
-    shape = vertices.select(*_VERTEX, F.lit(None).cast("bigint").alias("depth"))
-    return _solve_by_size(vertices, edges, shape, _longest_paths_in_task, _longest_paths_by_joins, max_local)
+    return _settle_in_blocks(vertices, edges, _longest_paths_in_block, block_rows)
 
 
-def reachable(seeds: DataFrame, edges: DataFrame, max_local: int = MAX_LOCAL_GRAPH) -> DataFrame:
+def reachable(seeds: DataFrame, edges: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``(graph, vertex)`` rows that zero or more edges ``(graph, src, dst)`` lead to from the seeds."""
-    return _solve_by_size(seeds, edges, seeds, _reachable_in_task, _reachable_by_joins, max_local)
+    return _settle_in_blocks(seeds.withColumn("weight", F.lit(0)), edges, _reachable_in_block, block_rows).drop("depth")
 
 
-def _solve_by_size(
-    vertices: DataFrame, edges: DataFrame, shape: DataFrame, in_task: Callable, by_joins: Callable, limit: int
+def _settle_in_blocks(
+    vertices: DataFrame, edges: DataFrame, solve: Callable[[pa.Table], dict], block_rows: int
 ) -> DataFrame:
-    rows = union_all([vertices, edges])
-    sizes = rows.groupBy("graph").count()
-    total, largest = sizes.select(or_default(F.sum("count"), 0), or_default(F.max("count"), 0)).first()
-    # Calling Python costs more than solving a small graph, so one call gets a bundle of them.
-    bundles = max(total // MAX_LOCAL_GRAPH, 4 * rows.sparkSession.sparkContext.defaultParallelism)
-    rows = rows.withColumn("bundle", F.pmod(F.xxhash64("graph"), F.lit(bundles)))
-    if largest <= limit:
-        return rows.groupBy("bundle").applyInArrow(in_task, shape.schema)
-    large = stage(sizes.where(F.col("count") > limit).select("graph"))
-    small = rows.join(large, "graph", "left_anti").groupBy("bundle").applyInArrow(in_task, shape.schema)
-    return small.unionByName(by_joins(*(stage(side.join(large, "graph", "left_semi")) for side in (vertices, edges))))
+    """Deal each graph into as many blocks as it fills, let ``solve`` settle what it can in each, and repeat.
 
+    A block has its vertices and the edges among them. Edges from other blocks arrive as one row per vertex: the
+    deepest source that has ``arrived``, and whether another is still ``awaited``. Only graphs that have such edges
+    take part in further passes, which end when one settles nothing new.
+    """
 
-def _filled(rows: pa.Table, *columns: str) -> Iterator[tuple]:
-    """The values of the rows that have all these columns: the vertices or the edges of a bundle."""
-    return zip(*rows.select(columns).drop_null().to_pydict().values())
+    def block_of(end: str) -> Column:
+        return F.pmod(F.xxhash64(end), F.col("blocks"))
+
+    def settle(rows: pa.Table) -> pa.Table:
+        depths, blocks = solve(rows), dict(_filled(rows, "graph", "blocks"))
+        found = [(graph, vertex, blocks[graph], depth) for (graph, vertex), depth in depths.items()]
+        types = rows.select([*_VERTEX, "blocks", "arrived"]).schema.types
+        return pa.table([pa.array([row[n] for row in found], kind) for n, kind in enumerate(types)], settled_names)
+
+    settled_names = [*_VERTEX, "blocks", "depth"]
+    rows = union_all([vertices, edges.withColumnRenamed("dst", "vertex")])
+    sizes, total = stage_measuring(rows.groupBy("graph").count(), F.sum("count"))
+    rows = rows.join(sizes.select("graph", F.ceil(F.col("count") / block_rows).alias("blocks")), "graph")
+    # Calling Python costs more than solving a small graph, so one call gets a bundle of blocks.
+    bundles = max(total // block_rows, rows.sparkSession.sparkContext.defaultParallelism)
+    bundle = F.pmod(F.xxhash64("graph", block_of("vertex")), F.lit(bundles))
+    crosses = F.isnotnull("src") & (block_of("src") != block_of("vertex"))
+    summary = [F.max("depth").alias("arrived"), F.bool_or(F.isnull("depth")).alias("awaited")]
+
+    crossing, finished, settled = rows.where(crosses).withColumn("depth", F.lit(None).cast("bigint")), [], 0
+    while True:
+        arrivals = crossing.groupBy(*_VERTEX, "blocks").agg(*summary)
+        bundled = union_all([rows.where(~crosses), arrivals]).withColumn("bundle", bundle).groupBy("bundle")
+        solved = bundled.applyInArrow(settle, crossing.select(settled_names).schema.toNullable())
+        earlier, (depths, settled) = settled, stage_counting(solved, F.expr("blocks > 1 AND depth IS NOT NULL"))
+        if settled == earlier:
+            return union_all([*finished, depths]).drop("blocks")
+        finished, rows = finished or [depths.where("blocks = 1")], rows.where("blocks > 1")
+        sources = depths.selectExpr("graph", "vertex AS src", "depth")
+        crossing = rows.where(crosses).join(sources, ["graph", "src"], "left")
 
 
-def _vertex_table(vertices: Collection[tuple], rows: pa.Table) -> pa.Table:
-    return pa.table({name: pa.array([key[n] for key in vertices], rows[name].type) for n, name in enumerate(_VERTEX)})
+def _filled(rows: pa.Table, *columns: str) -> Iterator[tuple]:
+    """The values of the rows that have all these columns: the vertices, the edges or the arrivals of a bundle."""
+    return zip(*(column.to_numpy().tolist() for column in rows.select(columns).drop_null()))
 
 
-def _longest_paths_in_task(rows: pa.Table) -> pa.Table:
+def _longest_paths_in_block(rows: pa.Table) -> dict:
     weights, before, depths = defaultdict(int), defaultdict(list), {}
-    for graph, vertex, weight in _filled(rows, "graph", "vertex", "weight"):
+    for graph, vertex, weight in _filled(rows, *_VERTEX, "weight"):
         weights[graph, vertex] = max(weights[graph, vertex], weight)
-    for graph, src, dst in _filled(rows, "graph", "src", "dst"):
-        before[graph, dst].append((graph, src))
+    for graph, vertex, src in _filled(rows, *_VERTEX, "src"):
+        before[graph, vertex].append((graph, src))
+    arrived = {(graph, vertex): depth for graph, vertex, depth in _filled(rows, *_VERTEX, "arrived")}
+    waiting = {(graph, vertex) for graph, vertex, awaited in _filled(rows, *_VERTEX, "awaited") if awaited}
     sorter = graphlib.TopologicalSorter({vertex: before[vertex] for vertex in weights})
     with contextlib.suppress(graphlib.CycleError):
         sorter.prepare()
-    while ready := sorter.get_ready():
+    while ready := set(sorter.get_ready()) - waiting:
         for vertex in ready:
-            depths[vertex] = weights[vertex] + max(map(depths.get, before[vertex]), default=0)
+            depths[vertex] = weights[vertex] + max([arrived.get(vertex, 0), *map(depths.get, before[vertex])])
         sorter.done(*ready)
-    return _vertex_table(weights, rows).append_column("depth", pa.array(map(depths.get, weights), pa.int64()))
-
-
-def _longest_paths_by_joins(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    target, is_ready = F.col("dst").alias("vertex"), F.col("awaited") == 0
-    incoming = edges.groupBy("graph", target).agg(F.count("*").alias("awaited"))
-    weighted = vertices.groupBy(*_VERTEX).agg(F.max("weight").cast("bigint").alias("weight"))
-    waiting = weighted.join(incoming, _VERTEX, "left").fillna({"awaited": 0}).withColumn("depth", F.col("weight"))
-    waiting, ready = stage_counting(waiting, is_ready)
-    levels = []
-    while ready:
-        levels.append(waiting.where(is_ready).select(*_VERTEX, "depth"))
-        arrivals = (
-            edges.join(levels[-1].withColumnRenamed("vertex", "src"), ["graph", "src"])
-            .groupBy("graph", target)
-            .agg(F.count("*").alias("arrived"), F.max("depth").alias("deepest"))
-        )
-        advanced = (
-            waiting.where(~is_ready)
-            .join(arrivals, _VERTEX, "left")
-            .withColumn("awaited", F.col("awaited") - or_default("arrived", 0))
-            .withColumn("depth", F.greatest("depth", F.col("deepest") + F.col("weight")))
-        )
-        waiting, ready = stage_counting(advanced.drop("arrived", "deepest"), is_ready)
-    return union_all([*levels, waiting.select(*_VERTEX, F.lit(None).cast("bigint").alias("depth"))])
+    return {vertex: depths.get(vertex) for vertex in weights}
 
 
-def _reachable_in_task(rows: pa.Table) -> pa.Table:
+def _reachable_in_block(rows: pa.Table) -> dict:
     after = defaultdict(list)
-    for graph, src, dst in _filled(rows, "graph", "src", "dst"):
-        after[graph, src].append((graph, dst))
-    reached, frontier = set(), set(_filled(rows, *_VERTEX))
+    for graph, vertex, src in _filled(rows, *_VERTEX, "src"):
+        after[graph, src].append((graph, vertex))
+    reached, frontier = set(), {row[:2] for mark in ("weight", "arrived") for row in _filled(rows, *_VERTEX, mark)}
     while frontier:
         reached |= frontier
         frontier = {other for vertex in frontier for other in after[vertex]} - reached
-    return _vertex_table(reached, rows)
-
-
-def _reachable_by_joins(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    reached, new = stage_counting(seeds.distinct().withColumn("is_new", F.lit(True)))
-    while new:
-        frontier = reached.where("is_new").withColumnRenamed("vertex", "src")
-        found = edges.join(frontier, ["graph", "src"]).select("graph", F.col("dst").alias("vertex"), "is_new")
-        known = reached.withColumn("is_new", F.lit(False))
-        merged = known.unionByName(found).groupBy(*_VERTEX).agg(F.bool_and("is_new").alias("is_new"))
-        reached, new = stage_counting(merged, F.col("is_new"))
-    return reached.drop("is_new")
+    return dict.fromkeys(reached, 0)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -151,6 +138,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels.join(splittable(components, "leader"), "leader").drop("leader")
 
 
+def with_descendants(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The given ``id`` rows and those of all their descendants among ``(id, parent_id)``, one pass per level."""
+    # Each row has one parent, so a cycle can only lead back to where the search began.
+    others = rows.select("id", "parent_id").join(ids, "id", "left_anti")
+    levels, (level, size) = [], stage_counting(ids)
+    while size:
+        levels.append(level)
+        level, size = stage_counting(others.join(level.toDF("parent_id"), "parent_id").select("id"))
+    return union_all([*levels, level])
+
+
 def settle_parents(
     rows: DataFrame, summary: Sequence[Column], outcome: Mapping[str, Column], details: Sequence[Column] = ()
 ) -> DataFrame:

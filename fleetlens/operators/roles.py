@@ -89,7 +89,8 @@ def role_usage(nodes: DataFrame, clusters: DataFrame, releases: DataFrame) -> Da
 
 def elect_primaries(nodes: DataFrame, clusters: DataFrame, releases: DataFrame) -> DataFrame:
     """The primary node of each role that needs one in an HA cluster: the present one, else a ready one, else any."""
-    offices = cluster_roles(clusters.where(is_ha()), releases).where("has_primary").select("cluster_id", "role")
+    led_roles = release_roles(releases).where("has_primary").select("release_id", "role")
+    offices = keyed(clusters.where(is_ha()), "cluster_id", "release_id").join(led_roles, "release_id")
     merit = F.when(has_item("primary_roles", F.col("role")), 0).when(F.col("status") == "ready", 1).otherwise(2)
     return (
         nodes.where(is_staying())

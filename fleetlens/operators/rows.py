@@ -4,7 +4,7 @@ import functools
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -116,15 +116,12 @@ def paginate(rows: DataFrame, keys: Sequence[str], page_size: int, page: int = 0
     """Add ``page_no`` and ``row_no``, both from 1, and keep one page; page 0 keeps them all."""
     if page < 0 or page_size < 1:
         raise ValueError("the page may not be negative and must hold at least one row")
-    order = sort_order(rows, keys, natural)
-    if page:
-        one_page = rows.orderBy(*order).offset((page - 1) * page_size).limit(page_size)
-        row_no = F.row_number().over(Window.orderBy(*order))
-        return one_page.withColumns({"page_no": F.lit(page).cast("bigint"), "row_no": row_no})
     before = F.col("row_no") - 1
-    return number_rows(rows, [], order, "row_no").withColumns(
+    # An offset would bring all rows of the earlier pages into one task.
+    pages = number_rows(rows, [], sort_order(rows, keys, natural), "row_no").withColumns(
         {"page_no": divide_whole(before, page_size) + 1, "row_no": (before % page_size + 1).cast("int")}
     )
+    return pages.where(F.col("page_no") == page) if page else pages
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
@@ -172,7 +169,11 @@ def overwrite_columns(table: DataFrame, changes: DataFrame, key: str, columns: S
     return update_rows(table, changes.select(key, *columns), key, assignments)
 
 
+def highest(table: DataFrame) -> Column:
+    """The highest ``id`` of a table; 0 if it has none."""
+    return table.select(or_default(F.max("id"), 0)).scalar()
+
+
 def with_unused_ids(new_rows: DataFrame, table: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Give new rows consecutive values of ``id``, in the given order, above all that the table uses."""
-    highest = table.select(or_default(F.max("id"), 0)).scalar()
-    return number_rows(new_rows, [], order, "id").withColumn("id", F.col("id") + highest)
+    return number_rows(new_rows, [], order, "id").withColumn("id", F.col("id") + highest(table))

@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from fleetlens.functions.arrays import has_item, items, or_empty, sorted_set
 from fleetlens.functions.fleet import held_roles
 from fleetlens.functions.scalars import is_true
-from fleetlens.operators.graphs import MAX_LOCAL_GRAPH, longest_paths, reachable
+from fleetlens.operators.graphs import BLOCK_ROWS, longest_paths, reachable
 from fleetlens.operators.lookups import keyed
 from fleetlens.operators.ordering import number_rows
-from fleetlens.operators.rows import latest_per_key, splittable, union_all
+from fleetlens.operators.rows import latest_per_key, splittable, union_all, where_in
 from fleetlens.sources.staging import stage
 
 STEP = ["cluster_id", "step"]
 # The types of step that only structure the graph and run nothing themselves.
 CONTAINER_TYPES = ("group", "stage")
+# The stages that run around the deployment of the roles.
+OUTER_STAGES = ("pre_deployment", "post_deployment")
 
 
 def definitions(steps: DataFrame, *columns: str) -> DataFrame:
@@ -60,11 +62,11 @@ def with_cyclic(depths: DataFrame) -> DataFrame:
     return depths.join(splittable(cyclic, "graph"), "graph", "left").fillna({"cyclic": False})
 
 
-def dependency_levels(steps: DataFrame, max_local: int = MAX_LOCAL_GRAPH) -> DataFrame:
+def dependency_levels(steps: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The level of every name in every graph: 0 without predecessors, null on or behind a cycle."""
     vertices = steps.select("cluster_id", F.explode(_mentioned()), F.lit(1))
     depths = longest_paths(
-        vertices.toDF("graph", "vertex", "weight"), edges(steps).toDF("graph", "src", "dst"), max_local
+        vertices.toDF("graph", "vertex", "weight"), edges(steps).toDF("graph", "src", "dst"), block_rows
     )
     return (
         with_cyclic(stage(depths))
@@ -75,7 +77,7 @@ def dependency_levels(steps: DataFrame, max_local: int = MAX_LOCAL_GRAPH) -> Dat
 
 
 def dependency_slice(
-    steps: DataFrame, start: str | None, end: str | None, to_run: Column, max_local: int = MAX_LOCAL_GRAPH
+    steps: DataFrame, start: str | None, end: str | None, to_run: Column, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """The names on a path from ``start`` to ``end`` in every graph; one of the two may be None for an open end.
 
@@ -95,7 +97,7 @@ def dependency_slice(
     if not seeds:
         raise ValueError("a slice needs a start or an end")
     return (
-        reachable(union_all(seeds).toDF("graph", "vertex"), union_all(arcs), max_local)
+        reachable(union_all(seeds).toDF("graph", "vertex"), union_all(arcs), block_rows)
         .selectExpr("graph AS cluster_id", "substring(vertex, 2) AS step")
         .groupBy(*STEP)
         .count()
@@ -105,7 +107,7 @@ def dependency_slice(
     )
 
 
-def group_steps(steps: DataFrame, max_local: int = MAX_LOCAL_GRAPH) -> DataFrame:
+def group_steps(steps: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ordinary steps that lead directly into each group or stage, numbered in an order they can run in.
 
     Steps follow their ``level`` in the whole graph, so a dependency through another group counts too. Those on
@@ -118,7 +120,7 @@ def group_steps(steps: DataFrame, max_local: int = MAX_LOCAL_GRAPH) -> DataFrame
         .selectExpr("cluster_id", "to_step AS group_name", "from_step AS step")
         .distinct()
         .join(splittable(containers, "cluster_id", "group_name"), ["cluster_id", "group_name"])
-        .join(kinds.where("NOT is_container").join(dependency_levels(steps, max_local), STEP), STEP)
+        .join(kinds.where("NOT is_container").join(dependency_levels(steps, block_rows), STEP), STEP)
         .select("cluster_id", "group_name", "step", "type", "level")
     )
     return number_rows(members, ["cluster_id", "group_name"], [F.asc_nulls_last("level"), "step"], "position")
@@ -141,3 +143,26 @@ def step_targets(steps: DataFrame, nodes: DataFrame) -> DataFrame:
         .select(*STEP, "node_id", "matched_by")
     )
     return union_all([on_nodes, defined.where("matched_by = 'master'").select(*STEP, "matched_by")])
+
+
+def stage_plan(steps: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ordinary steps of the ``OUTER_STAGES`` in the clusters of these nodes, once for each target.
+
+    A null ``node_id`` is the master. Steps without a target are left out, and the others get their ``position`` by
+    level and name. A cluster with a cycle anywhere in its graph has one ``cyclic`` row instead.
+    """
+    steps = stage(where_in(steps, "cluster_id", nodes.select("cluster_id").distinct()))
+    levels = stage(dependency_levels(steps))
+    ordinary = definitions(steps, "type").where(~is_true(F.col("type").isin(*CONTAINER_TYPES)))
+    members = stage(
+        where_in(edges(steps), "to_step", OUTER_STAGES)
+        .toDF(*STEP, "stage")
+        .distinct()
+        .join(ordinary, STEP)
+        .join(levels.where("NOT cyclic"), STEP)
+    )
+    targets = stage(step_targets(steps.join(members, STEP, "left_semi"), nodes))
+    busy = members.join(targets.select(*STEP).distinct(), STEP)
+    planned = number_rows(busy, ["cluster_id", "stage"], ["level", "step"], "position").join(targets, STEP)
+    columns = ("cluster_id", "stage", "step", "node_id", "type", "int(position) AS position", "cyclic")
+    return union_all([planned.selectExpr(*columns), levels.where("cyclic").select("cluster_id", "cyclic").distinct()])

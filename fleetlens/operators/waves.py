@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.arrays import sorted_set
-from fleetlens.functions.fleet import held_roles, is_ha, is_staying, ranked_role
-from fleetlens.functions.scalars import divide_whole, lookup, or_default
-from fleetlens.operators.graphs import MAX_LOCAL_GRAPH, longest_paths
+from fleetlens.functions.fleet import CONTROLLER, held_roles, is_ha, is_staying
+from fleetlens.functions.scalars import divide_whole, lookup, matches, or_default
+from fleetlens.operators.catalog import environment_version
+from fleetlens.operators.graphs import BLOCK_ROWS, longest_paths
 from fleetlens.operators.lookups import cluster_nodes, keyed
 from fleetlens.operators.ordering import number_rows
+from fleetlens.operators.roles import elect_primaries
 from fleetlens.operators.rows import union_all
 from fleetlens.operators.steps import STEP, definitions, edges, with_cyclic
 from fleetlens.sources.staging import stage
@@ -29,9 +31,11 @@ HA_ROLE_ORDER = {
     "primary-controller": 1,
     "controller": 6,
 }
+# The installer versions that deploy even the controllers of an HA cluster one at a time.
+SERIAL_INSTALLERS = r"\A5\.0(\.|\z)"
 
 
-def rollout_waves(steps: DataFrame, nodes: DataFrame, max_local: int = MAX_LOCAL_GRAPH) -> tuple[DataFrame, DataFrame]:
+def rollout_waves(steps: DataFrame, nodes: DataFrame, block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, DataFrame]:
     """The wave in which each staying node gets each role, and the clusters whose groups form a cycle.
 
     Groups run in phases that follow their dependencies; a group without nodes takes no phase. Within a phase,
@@ -50,7 +54,7 @@ def rollout_waves(steps: DataFrame, nodes: DataFrame, max_local: int = MAX_LOCAL
     depths = longest_paths(
         weights.toDF("graph", "vertex", "weight"),
         between_groups.selectExpr("cluster_id AS graph", "from_step AS src", "to_step AS dst"),
-        max_local,
+        block_rows,
     )
     phases = with_cyclic(stage(depths)).selectExpr("graph AS cluster_id", "vertex AS step", "depth AS phase", "cyclic")
     units = group_roles.join(phases.where("NOT cyclic"), STEP).join(holders, ["cluster_id", "role"])
@@ -71,26 +75,28 @@ def rollout_waves(steps: DataFrame, nodes: DataFrame, max_local: int = MAX_LOCAL
     )
 
 
-def role_order_waves(nodes: DataFrame, clusters: DataFrame, one_by_one: bool = False) -> DataFrame:
+def role_order_waves(nodes: DataFrame, clusters: DataFrame, releases: DataFrame, one_by_one: bool = False) -> DataFrame:
     """The wave in which each of the nodes gets each role when roles go in a fixed order and not by a graph.
 
-    Roles that the order does not list share the last wave. A live cluster is patched ``one_by_one``.
+    Primaries are elected among these nodes first. Roles that the order does not list share the last wave. A live
+    cluster is patched ``one_by_one``.
     """
 
     def by_mode(value: Callable[[Mapping[str, int]], Column]) -> Column:
         return F.when(is_ha(), value(HA_ROLE_ORDER)).otherwise(value(MULTINODE_ROLE_ORDER))
 
     place = by_mode(lambda order: lookup({role: place for place, role in enumerate(order)}, "role"))
-    at_once = F.lit(1) if one_by_one else or_default(by_mode(lambda order: lookup(order, "role")), TOGETHER)
+    alone = F.lit(one_by_one) | (matches("env_version", SERIAL_INSTALLERS) & (F.col("role") == CONTROLLER))
+    at_once = F.when(alone, 1).otherwise(or_default(by_mode(lambda order: lookup(order, "role")), TOGETHER))
+    versioned = clusters.join(keyed(releases, "release_id", environment_version()), "release_id", "left")
+    holders = keyed(nodes, "node_id", "cluster_id", F.explode(held_roles()).alias("role"))
     units = (
-        cluster_nodes(nodes, clusters, "mode")
-        .withColumn("role", F.explode(held_roles()))
-        .withColumn("role", F.when(is_ha(), ranked_role(F.col("role"))).otherwise(F.col("role")))
+        cluster_nodes(holders, versioned, "mode", "env_version")
+        .join(elect_primaries(nodes, clusters, releases), ["cluster_id", "node_id", "role"], "left")
+        .withColumn("role", F.coalesce("primary_role", "role"))
         .withColumns({"slot": or_default(place, TOGETHER), "queue": F.lit(0), "at_once": at_once})
     )
-    return _number_waves(
-        units.selectExpr("cluster_id", "id AS node_id", "role", "slot", "queue", "at_once"), ["node_id", "role"]
-    )
+    return _number_waves(units.select("cluster_id", "node_id", "role", "slot", "queue", "at_once"), ["node_id", "role"])
 
 
 def _number_waves(units: DataFrame, order: Sequence[str]) -> DataFrame:
