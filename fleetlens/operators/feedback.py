@@ -160,6 +160,7 @@ def service_events(tasks: DataFrame) -> DataFrame:
     orders = with_computed(tasks, order=json_values.decode("payload", "struct<role: string, action: string>"))
     return orders.where((F.col("order.role") != "all") & F.col("order.action").isin(*SERVICE_ROLLBACKS)).selectExpr(
         "id",
+        "ts",
         "cluster_id",
         "order.role",
         "struct(ts, id, order.action, status = 'error' AS failed) AS last_event",

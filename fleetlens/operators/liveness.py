@@ -81,10 +81,17 @@ def state_changes(outage_rows: DataFrame) -> DataFrame:
     return changes.where("changed_at IS NOT NULL").select("node_id", "changed_at", "state")
 
 
-def online_flags(outage_rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``(node_id, online)``: a node is online unless it has an outage without an end."""
+def online_flags(outage_rows: DataFrame, runs: DataFrame, nodes: DataFrame, timeout: int) -> DataFrame:
+    """``(node_id, online, expires_at)``: a node is online unless it has an outage without an end.
+
+    ``expires_at`` is when it goes offline unless it is heard again, and null if no passing of time can change it.
+    """
     down = outage_rows.where("online_at IS NULL").select("node_id", F.lit(False).alias("online"))
-    return keyed(nodes, "node_id").join(down, "node_id", "left").fillna({"online": True})
+    heard = runs.groupBy("node_id").agg(F.max("last_beat").alias("last_beat"))
+    can_expire = F.expr("online AND status != 'provisioning'")
+    expiry = F.when(can_expire, _expiry(F.greatest("last_seen", "last_beat"), timeout))
+    known = keyed(nodes, "node_id", "status", "last_seen").join(down, "node_id", "left").join(heard, "node_id", "left")
+    return known.fillna({"online": True}).select("node_id", "online", expiry.alias("expires_at"))
 
 
 def cluster_availability(reports: DataFrame, nodes: DataFrame, timeout: int = TIMEOUT_SECONDS) -> DataFrame:

@@ -140,7 +140,8 @@ def changed_reports(prints: DataFrame, last_changes: DataFrame | None = None) ->
         compared = compared.withColumn("earlier_changes", F.lit(0))
     else:
         resumed = last_changes.selectExpr("mac", "fingerprint AS resumed", "change_no AS earlier_changes")
-        compared = compared.join(resumed, "mac", "left").withColumn("before", F.coalesce("before", "resumed"))
+        compared = compared.join(splittable(resumed, "mac"), "mac", "left")
+        compared = compared.withColumn("before", F.coalesce("before", "resumed"))
     changes = compared.where("fingerprint IS DISTINCT FROM before").drop("before", "resumed")
     change_no = (F.col("position") + or_default("earlier_changes", 0)).cast("int").alias("change_no")
     return number_rows(changes, ["mac"], order, "position").select("seq", "mac", "ts", change_no, "fingerprint")

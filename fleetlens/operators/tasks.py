@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from fleetlens.functions.arrays import sorted_list, sorted_set
 from fleetlens.functions.fleet import is_offline
 from fleetlens.functions.scalars import divide_floor, divide_whole, is_true, lookup, or_default
-from fleetlens.operators.graphs import settle_parents
+from fleetlens.operators.graphs import connected_components, settle_parents
 from fleetlens.operators.inventory import cluster_flags
 from fleetlens.operators.lookups import keyed
+from fleetlens.operators.ordering import number_rows
 from fleetlens.operators.rows import latest_per_key, overwrite_columns, update_rows
+from fleetlens.sources.staging import stage
 
 ABORTED = "Task aborted"
 # A verification judges its own outcome from the probes; its subtasks finishing does not make it ready.
@@ -40,6 +42,12 @@ def _child_verdict() -> Column:
     return F.expr("CASE WHEN bool_and(status = 'ready') THEN 'ready' WHEN bool_or(status = 'error') THEN 'error' END")
 
 
+def task_trees(tasks: DataFrame) -> DataFrame:
+    """``(id, tree)``, where ``tree`` is a number that all tasks connected by parents have in common."""
+    linked = connected_components(tasks.selectExpr("id AS a", "parent_id AS b")).withColumnRenamed("vertex", "id")
+    return tasks.join(linked, "id", "left").selectExpr("id", "coalesce(component, id) AS tree")
+
+
 def settle_statuses(tasks: DataFrame) -> DataFrame:
     """The tasks with finished and failed subtasks carried up to their ancestors."""
     finished = F.expr(f"verdict = 'error' OR (verdict = 'ready' AND name != '{SELF_JUDGING_TASK}')")
@@ -191,3 +199,39 @@ def failure_digest(
             F.array_join("failures.detail", "\n").alias("details"),
         )
     )
+
+
+def rollout_durations(decoded: DataFrame, tasks: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per cluster and method, how the runs in decoded node messages ended and how long the successful ones took.
+
+    A run is what one task hears from one node by one method. It lasts from its first message to the first that
+    reports an outcome. The percentiles are exact: runs are ranked by a range sort, however many one cluster has.
+    """
+    group = ["cluster_id", "method"]
+    outcome = F.when(F.col("said.status").isin("error", "ready", "provisioned"), F.struct("ts", "seq", "said.status"))
+    runs = stage(
+        decoded.groupBy("task_id", "node_id", "method")
+        .agg(F.min("ts").alias("began"), F.min(outcome).alias("ended"))
+        .join(keyed(tasks, "task_id", "cluster_id"), "task_id")
+        .join(keyed(nodes, "node_id"), "node_id")
+        .selectExpr(*group, "node_id", "ended.status", "unix_micros(ended.ts) - unix_micros(began) AS micros")
+    )
+    counts = runs.groupBy(*group).agg(
+        F.expr("count_if(status != 'error') AS succeeded"),
+        F.expr("count_if(status = 'error') AS failed"),
+        F.expr("count_if(status IS NULL) AS unfinished"),
+    )
+    counts = stage(counts.withColumn("group", F.struct(*group)))
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("rank") >= percent * F.col("succeeded"), F.col("micros"))) / 1e6
+
+    ranked = number_rows(runs.where("status != 'error'"), group, ["micros"], "rank")
+    # As a struct, a null cluster equals itself.
+    measured = counts.join(ranked.select(F.struct(*group).alias("group"), "node_id", "micros", "rank"), "group", "left")
+    return measured.groupBy(counts.drop("group").columns).agg(
+        (F.avg("micros") / 1e6).alias("mean_seconds"),
+        percentile(50).alias("median_seconds"),
+        percentile(95).alias("p95_seconds"),
+        F.min_by("node_id", F.struct(-F.col("micros"), "node_id")).alias("slowest_node_id"),
+    )

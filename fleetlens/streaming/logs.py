@@ -7,7 +7,7 @@ from fleetlens.operators import logs
 from fleetlens.operators.logs import FILE
 from fleetlens.sources.snapshots import Draft
 from fleetlens.sources.staging import stage
-from fleetlens.streaming.runner import FILES_PER_BATCH, StreamJob, without_repeats
+from fleetlens.streaming.runner import FILES_PER_BATCH, Once, StreamJob
 
 _LINE = [*FILE, "line_no"]
 
@@ -21,7 +21,7 @@ def log_error_rate_stream(
     def count(headers: DataFrame, draft: Draft) -> None:
         job.fold(draft, "hourly_log_counts", logs.RATE_FOLD, logs.hourly_counts(headers, job.fleet.nodes))
 
-    job.run(without_repeats(logs.header_facts(job.source("log_lines")), _LINE), count)
+    job.run(logs.header_facts(job.source("log_lines")), count, Once(_LINE, "hour_start"))
     return job.stored.read("hourly_log_counts").withColumn("error_share", F.col("errors") / F.col("entries"))
 
 

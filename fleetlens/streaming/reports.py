@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import liveness, reports
-from fleetlens.operators.rows import union_all
+from fleetlens.operators.rows import union_all, where_in
 from fleetlens.sources.snapshots import Draft
 from fleetlens.sources.staging import stage
-from fleetlens.streaming.runner import FILES_PER_BATCH, StreamJob, without_repeats
+from fleetlens.streaming.runner import FILES_PER_BATCH, Once, StreamJob
 
 
 def agent_report_ingest(
@@ -19,7 +19,7 @@ def agent_report_ingest(
     changed. Other reports go to ``rejected_reports`` or ``unmatched_reports``. Returns every node's state.
     """
     job = StreamJob(spark, "agent_report_ingest", data_dir, out_dir, files_per_batch)
-    arriving = without_repeats(job.source("agent_reports").drop("facts"), ["seq"])
+    arriving = job.source("agent_reports").drop("facts")
 
     def apply(arrived: DataFrame, draft: Draft) -> None:
         checked = reports.check_reports(arrived)
@@ -32,7 +32,7 @@ def agent_report_ingest(
         draft.upsert("nodes", reports.apply_reports(before, folded), ["id"])
         draft.upsert("hardware_changes", reports.hardware_changes(before, draft.written("nodes")), ["node_id"])
 
-    job.run(arriving, apply)
+    job.run(arriving, apply, Once(["seq"], "ts"))
     return job.stored.read("hardware_changes").drop("nics_changed", "needs_replanning")
 
 
@@ -61,7 +61,7 @@ def changed_reports_stream(
             changes = reports.revise_changes(stored, recent, arrived)
         draft.upsert("changed_reports", changes, ["seq"])
 
-    job.run(without_repeats(job.source("agent_reports").drop("facts"), ["seq"]), compare)
+    job.run(job.source("agent_reports").drop("facts"), compare, Once(["seq"], "ts"))
     return job.stored.read("changed_reports").where("change_no IS NOT NULL")
 
 
@@ -76,26 +76,32 @@ def node_liveness_stream(
 
     The newest report of any machine tells the time. Each change is appended once to ``liveness_feed`` with
     ``delta`` 1, and again with -1 should a late report disprove it. ``node_online`` has every node's current
-    flag. Returns the changes that stand.
+    flag and when it ``expires_at``, so a batch looks only at the nodes that it hears or whose time runs out.
+    Returns the changes that stand.
     """
     job = StreamJob(spark, "node_liveness_stream", data_dir, out_dir, files_per_batch)
 
-    def with_stored(table: str, rows: DataFrame) -> DataFrame:
-        stored = job.stored.read(table)
-        return rows if stored is None else rows.unionByName(stored)
-
     def net(deltas: DataFrame) -> DataFrame:
         return deltas.groupBy("node_id", "changed_at", "state").agg(F.sum("delta").alias("delta")).where("delta != 0")
 
     def watch(beats: DataFrame, draft: Draft) -> None:
-        nodes = job.fleet.nodes
-        draft.replace("clock", with_stored("clock", beats.select("ts")).select(F.max("ts").alias("ts")))
-        runs = with_stored("heartbeat_runs", liveness.heartbeat_runs(beats, nodes, timeout))
-        draft.replace("heartbeat_runs", liveness.merge_runs(runs, timeout))
-        outages = stage(liveness.outages(draft.read("heartbeat_runs"), nodes, draft.read("clock").scalar(), timeout))
-        draft.upsert_changed("node_online", liveness.online_flags(outages, nodes), ["node_id"])
+        nodes, stored, resumed = job.fleet.nodes, job.stored.read, job.stored.version > 0
+        times = beats.select("ts").union(stored("clock")) if resumed else beats
+        draft.replace("clock", times.select(F.max("ts").alias("ts")))
+        runs, now = stage(liveness.heartbeat_runs(beats, nodes, timeout)), draft.read("clock").scalar()
+        affected = nodes.selectExpr("id AS node_id")
+        if resumed:
+            expired = stored("node_online").where(F.col("expires_at") < now)
+            affected = stage(runs.select("node_id").union(expired.select("node_id")).distinct())
+            nodes = where_in(nodes, "id", affected)
+            runs = runs.unionByName(where_in(stored("heartbeat_runs"), "node_id", affected))
+        runs = stage(liveness.merge_runs(runs, timeout))
+        draft.replace_groups("heartbeat_runs", runs, affected)
+        outages = stage(liveness.outages(runs, nodes, now, timeout))
+        draft.upsert("node_online", liveness.online_flags(outages, runs, nodes, timeout), ["node_id"])
         news = liveness.state_changes(outages).withColumn("delta", F.lit(1).cast("bigint"))
-        if (announced := job.stored.read("liveness_feed")) is not None:
+        if resumed:
+            announced = where_in(stored("liveness_feed"), "node_id", affected)
             news = net(union_all([news, announced.withColumn("delta", -F.col("delta"))]))
         draft.append("liveness_feed", news)
 

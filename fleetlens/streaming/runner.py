@@ -1,30 +1,27 @@
 """Running a stream into an output folder, exactly once."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.scalars import utc_date
 from fleetlens.operators.folds import Fold
 from fleetlens.operators.rows import where_in
-from fleetlens.session import with_setting
 from fleetlens.sources import files
 from fleetlens.sources.snapshots import Draft, SnapshotFolder, match_keys
 from fleetlens.sources.staging import output_folder, scratch_scope, stage
 from fleetlens.sources.tables import Fleet, scan_stream
 
 FILES_PER_BATCH = 1_000
-# How long after its first arrival a row is still recognised when it is delivered again.
-REPEAT_HORIZON = "30 days"
 
 
-def without_repeats(rows: DataFrame, keys: Sequence[str], horizon: str = REPEAT_HORIZON) -> DataFrame:
-    """Drop the rows of a stream that were delivered before.
+class Once(NamedTuple):
+    """How to know a row that is delivered again: by its ``keys``, among the rows of the day in its column ``time``."""
 
-    The watermark that bounds the state runs on arrival time. One on event time would also drop late rows.
-    """
-    arrivals = rows.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", horizon)
-    return arrivals.dropDuplicatesWithinWatermark(list(keys)).drop("arrived_at")
+    keys: Sequence[str]
+    time: str
 
 
 class StreamJob:
@@ -42,36 +39,45 @@ class StreamJob:
         self.files_per_batch = files_per_batch
         self.fleet = Fleet(spark, data_dir)
         self.stored = SnapshotFolder(spark, output_folder(spark, out_dir), base=data_dir)
-        if any(not commit["label"].startswith(f"{name} ") for commit in self.stored.commits):
+        if self.stored.version and not self.stored.last_label.startswith(f"{name} "):
             raise ValueError(f"{self.stored.root} holds the output of another job; a stream needs a folder of its own")
         self.progress = f"{self.stored.root}/_progress"
-        if self.stored.commits and not files.exists(spark, self.progress):
+        if self.stored.version and not files.exists(spark, self.progress):
             raise ValueError(f"{self.progress} is missing, so new batches could not be told from those committed")
 
     def source(self, table: str) -> DataFrame:
         return scan_stream(self.spark, self.fleet.input_folder, table, self.files_per_batch)
 
-    def run(self, rows: DataFrame, handle: Callable[[DataFrame, Draft], None]) -> None:
-        """Call ``handle(batch, draft)`` for each micro-batch of all that has arrived."""
+    def run(self, rows: DataFrame, handle: Callable[[DataFrame, Draft], None], once: Once | None = None) -> None:
+        """Call ``handle(batch, draft)`` for each micro-batch of all that has arrived; ``once`` drops repeats."""
 
         @scratch_scope(self.spark)
         def on_batch(batch: DataFrame, batch_id: int | str) -> None:
-            # Staging runs the batch once, as its state store requires even of a repeated one. It also moves it
-            # to the main session: a stateful stream's own has no adaptive execution to split skewed joins.
-            batch = stage(batch, self.spark)
             label = f"{self.name} batch {batch_id}"
-            if not self.stored.has_commit(label):
-                with self.stored.commit(label) as draft:
-                    handle(batch, draft)
+            if label == self.stored.last_label:
+                return
+            # Staging reads the batch once, and moves it from the stream's own session to the main one.
+            batch = stage(batch.dropDuplicates(list(once.keys)) if once else batch, self.spark)
+            with self.stored.commit(label) as draft:
+                handle(self._unseen(batch, once, draft) if once else batch, draft)
 
         writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", self.progress)
-        # A batch without data would only expire state, which the next real one does as well.
-        with with_setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-            query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        if not self.stored.commits:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        if not self.stored.version:
             on_batch(self.spark.createDataFrame([], rows.schema), "without input")
 
+    def _unseen(self, batch: DataFrame, once: Once, draft: Draft) -> DataFrame:
+        """The rows that no earlier batch had. The draft's commit adds their keys to ``seen_rows``.
+
+        That table forgets nothing. A repeat is an exact copy, so only the days that occur in the batch are read.
+        """
+        day = utc_date(F.coalesce(once.time, F.timestamp_seconds(F.lit(0)))).alias("day")
+        if (seen := self.stored.read("seen_rows")) is not None:
+            days = [row.day for row in batch.select(day).distinct().collect()]
+            batch = stage(batch.join(seen.where(F.col("day").isin(days)), list(once.keys), "left_anti"))
+        draft.append("seen_rows", batch.select(*once.keys, day), partition_by=["day"])
+        return batch
+
     def fold(self, draft: Draft, table: str, fold: Fold, rows: DataFrame) -> DataFrame:
         """Merge rows into a stored fold, and return its new rows for the keys that they touch."""
         folded = stage(fold(rows))

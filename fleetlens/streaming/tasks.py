@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators import feedback
 from fleetlens.operators.folds import apply_writes
 from fleetlens.operators.lookups import keyed
-from fleetlens.operators.tasks import settle_statuses
+from fleetlens.operators.rows import where_in
+from fleetlens.operators.tasks import settle_statuses, task_trees
 from fleetlens.sources.snapshots import Draft
 from fleetlens.sources.staging import stage
-from fleetlens.streaming.runner import FILES_PER_BATCH, StreamJob, without_repeats
+from fleetlens.streaming.runner import FILES_PER_BATCH, Once, StreamJob
 
 
 def node_status_stream(
@@ -25,7 +26,7 @@ def node_status_stream(
         folded = job.fold(draft, "node_writes", feedback.NODE_FOLD, feedback.node_writes(messages))
         draft.upsert("nodes", feedback.apply_node_writes(job.to_refresh("nodes", folded), folded), ["id"])
 
-    job.run(without_repeats(feedback.node_messages(job.source("task_messages")), ["seq"]), apply)
+    job.run(feedback.node_messages(job.source("task_messages")), apply, Once(["seq"], "ts"))
     state = keyed(job.stored.read("nodes"), "node_id", "status", "progress", "online", "error_type", "error_msg")
     heard = job.stored.read("node_writes").select("node_id", "applied")
     return state.join(heard, "node_id", "left").fillna({"applied": 0})
@@ -36,23 +37,36 @@ def task_feedback_stream(
 ) -> DataFrame:
     """Fold task answers into the task table, and carry finished or failed subtasks up to their parents.
 
-    Upserts ``tasks``; messages that are unreadable or about an unknown task go to ``rejected_messages``.
+    Upserts ``tasks``, settling only the trees that a batch touches. Messages that are unreadable or about an unknown
+    task go to ``rejected_messages``.
     """
     job = StreamJob(spark, "task_feedback_stream", data_dir, out_dir, files_per_batch)
 
     def apply(messages: DataFrame, draft: Draft) -> None:
         draft.append("rejected_messages", feedback.rejected_messages(messages, job.fleet.tasks, "task_id"))
-        job.fold(draft, "task_writes", feedback.TASK_FOLD, feedback.task_writes(messages))
+        folded = job.fold(draft, "task_writes", feedback.TASK_FOLD, feedback.task_writes(messages))
+        tasks = _whole_trees(job, draft, folded) if job.stored.parts("tasks") else job.fleet.tasks
         # A later message can take back a child's outcome, so parents are settled afresh from what was reported.
-        reported = stage(apply_writes(job.fleet.tasks, draft.read("task_writes"), "task_id"))
-        draft.upsert_changed("tasks", settle_statuses(reported), ["id"])
+        reported = stage(apply_writes(tasks, draft.read("task_writes"), "task_id"))
+        draft.upsert("tasks", settle_statuses(reported), ["id"])
 
-    job.run(without_repeats(feedback.task_messages(job.source("task_messages")), ["seq"]), apply)
+    job.run(feedback.task_messages(job.source("task_messages")), apply, Once(["seq"], "ts"))
     state = keyed(job.stored.read("tasks"), "task_id", "status", "progress")
     heard = job.stored.read("task_writes").selectExpr("task_id", "error_write.value AS error", "applied")
     return state.join(heard, "task_id", "left").fillna({"applied": 0})
 
 
+def _whole_trees(job: StreamJob, draft: Draft, folded: DataFrame) -> DataFrame:
+    """The tasks of the trees that a batch touches. ``task_trees`` is built when a batch first needs a task it lacks."""
+    touched = stage(job.to_refresh("tasks", folded).select("id"))
+    trees = job.stored.read("task_trees")
+    if trees is None or not touched.join(trees, "id", "left_anti").isEmpty():
+        draft.replace("task_trees", task_trees(job.fleet.tasks))
+        trees = draft.read("task_trees")
+    members = where_in(trees, "tree", touched.join(trees, "id").select("tree").distinct())
+    return where_in(job.fleet.tasks, "id", members.select("id"))
+
+
 def notification_feed_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -78,5 +92,5 @@ def service_state_stream(
         folded = job.fold(draft, "service_events", feedback.SERVICE_FOLD, events)
         draft.upsert("service_states", feedback.service_states(folded, job.fleet.clusters), feedback.SERVICE_FOLD.keys)
 
-    job.run(without_repeats(feedback.service_events(job.source("tasks")), ["id"]), track)
+    job.run(feedback.service_events(job.source("tasks")), track, Once(["id"], "ts"))
     return job.stored.read("service_states")

@@ -64,7 +64,7 @@ def test_shuffled_batches_over_two_runs_give_the_batch_result(spark, dirty_fleet
     jobs()[name](spark, inbox.deliver(inbox.rows[0::3]), out)
     inbox.deliver(inbox.rows[1::3] + inbox.rows[:30])
     result = jobs()[name](spark, inbox.deliver(inbox.rows[2::3]), out, files_per_batch=1)
-    assert len(Fleet(spark, out).stored.commits) == 3
+    assert Fleet(spark, out).stored.version == 3
     assert_job_result(name, result.dtypes, result, dirty_fleet)
 
 
@@ -91,11 +91,45 @@ def test_a_late_heartbeat_withdraws_an_outage_from_the_feed(spark, tmp_path, out
     inbox = small_inbox(tmp_path, "agent_reports", nodes=[NODE])
     stranger = {"seq": 1, "ts": after(300), "ip": "10.9.9.9"}
     assert_same_rows(node_liveness_stream(spark, inbox.deliver([stranger]), out), [(1, after(180), "offline")])
-    assert_same_rows(Fleet(spark, out).table("node_online"), [(1, False)])
+    assert_same_rows(Fleet(spark, out).table("node_online"), [(1, False, None)])
 
     assert node_liveness_stream(spark, inbox.deliver([{"seq": 2, "ts": after(180), "ip": NODE["ip"]}]), out).isEmpty()
     assert values_of(Fleet(spark, out).table("liveness_feed"), "delta") == [-1, 1]
-    assert_same_rows(Fleet(spark, out).table("node_online"), [(1, True)])
+    assert_same_rows(Fleet(spark, out).table("node_online"), [(1, True, after(360))])
+
+
+def last_written(spark, out, table):
+    stored = Fleet(spark, out).stored
+    return stored.read_parts(table, stored.parts(table)[-1:])
+
+
+def test_a_batch_looks_only_at_the_nodes_that_it_hears_or_whose_time_runs_out(spark, tmp_path, out):
+    nodes = [NODE | {"id": n, "mac": str(n), "ip": str(n), "last_seen": after(100 * n)} for n in range(1, 6)]
+    inbox = small_inbox(tmp_path, "agent_reports", nodes=nodes)
+    node_liveness_stream(spark, inbox.deliver([{"seq": 1, "ts": after(300)}]), out)
+    changes = node_liveness_stream(spark, inbox.deliver([{"seq": 2, "ts": after(450), "ip": "4"}]), out)
+    assert_same_rows(changes, [(1, after(280), "offline"), (2, after(380), "offline")])
+    assert values_of(last_written(spark, out, "node_online"), "node_id") == [2, 4]
+
+
+def test_a_batch_settles_only_the_trees_that_it_touches(spark, tmp_path, out):
+    parents = {1: None, 2: 1, 3: 2, 4: None, 5: 4}
+    tasks = [{"id": n, "parent_id": parent, "name": "super", "status": "running"} for n, parent in parents.items()]
+    inbox = small_inbox(tmp_path, "task_messages", tasks=tasks)
+    for seq, (task_id, status) in enumerate([(5, "ready"), (3, "error"), (3, "ready")]):
+        message = {"seq": seq, "ts": after(seq), "task_id": task_id, "payload": f'{{"status": "{status}"}}'}
+        result = task_feedback_stream(spark, inbox.deliver([message]), out)
+    assert values_of(result, "status") == ["ready"] * 5
+    assert values_of(last_written(spark, out, "tasks"), "id") == [1, 2, 3]
+
+
+def test_a_repeat_counts_once_however_late_it_comes(spark, tmp_path, out):
+    inbox = small_inbox(tmp_path, "task_messages", nodes=[NODE])
+    first = {"seq": 1, "ts": START, "node_id": 1, "method": "deploy_resp", "payload": "{}"}
+    for message in (first, first | {"seq": 2, "ts": START + timedelta(days=4_000)}, first):
+        inbox.deliver([message])
+    assert values_of(node_status_stream(spark, inbox.folder, out, files_per_batch=1), "applied") == [2]
+    assert not Path(out, "_progress/state").exists()
 
 
 def test_late_reports_take_their_place_among_the_changes(spark, tmp_path, out):
