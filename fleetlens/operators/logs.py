@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.arrays import or_empty, sorted_list
-from fleetlens.functions.scalars import is_true, non_empty, or_default, utc_hour
+from fleetlens.functions.scalars import BIG_INTEGER, is_true, non_empty, or_default, utc_hour
 from fleetlens.operators.folds import Fold
 from fleetlens.operators.rows import first_per_key, splittable, with_computed
 from fleetlens.sources.staging import stage
@@ -205,6 +205,12 @@ def log_entries(
     return log_records(shipped.withColumn("block", F.shiftright("line_no", block_bits)), is_entry, formats)
 
 
+def file_revisions(shipped: DataFrame) -> DataFrame:
+    """Each file with a ``revision`` that changes whenever lines are added. The lines themselves are not read."""
+    marks = (F.count("*"), F.sum(F.xxhash64("line_no", "received_at").cast(BIG_INTEGER)))
+    return shipped.groupBy(*FILE).agg(F.concat_ws(" ", *marks).alias("revision"))
+
+
 def node_folders(nodes: DataFrame) -> DataFrame:
     """Where each node logs: under its IP while it is in discovery, and under its host name afterwards."""
     return nodes.selectExpr("id AS node_id", "cluster_id", "if(status = 'discover', ip, fqdn) AS folder")

@@ -1,6 +1,7 @@
 """Batch jobs over the fleet's logs.
 
-Pointed at the output of ``log_ingest``, the jobs that need entries read its table and parse nothing again.
+Pointed at the output of ``log_ingest``, the jobs that need entries read its table and parse only the
+files that have grown since.
 """
 
 from datetime import UTC, datetime
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from fleetlens.functions.scalars import utc_date
 from fleetlens.operators import log_lookups, logs
 from fleetlens.operators.logs import FILE
-from fleetlens.sources.log_files import read_log_archive, read_syslog_tree, write_log_archive
+from fleetlens.operators.rows import union_all
+from fleetlens.sources.log_files import list_syslog_tree, read_log_archive, read_syslog_tree, write_log_archive
+from fleetlens.sources.snapshots import Draft
 from fleetlens.sources.staging import stage
 from fleetlens.sources.tables import Fleet
 
@@ -20,10 +23,16 @@ SEARCH_START, SEARCH_END = datetime(2024, 3, 5, tzinfo=UTC), datetime(2024, 3, 9
 
 def _entries(fleet: Fleet, wanted: Column, files: DataFrame | None = None, days: Column | None = None) -> DataFrame:
     """The wanted entries of all files or the given ones. ``days`` tests ``date`` to skip ingested partitions."""
-    if ingested := fleet.find_all("log_entries"):
-        entries = ingested[0].where(wanted if days is None else wanted & days)
-        return (entries if files is None else logs.of_files(entries, files)).drop("node_id")
-    return logs.log_entries(fleet.log_lines if files is None else logs.of_files(fleet.log_lines, files), wanted)
+
+    def of_given_files(rows: DataFrame) -> DataFrame:
+        return rows if files is None else logs.of_files(rows, files)
+
+    shipped = of_given_files(fleet.log_lines)
+    if not (ingested := fleet.find_all("log_entries")):
+        return logs.log_entries(shipped, wanted)
+    grown = stage(logs.file_revisions(shipped).join(fleet.table("log_files"), [*FILE, "revision"], "left_anti"))
+    stored = of_given_files(ingested[0].where(wanted if days is None else wanted & days)).join(grown, FILE, "left_anti")
+    return union_all([stored.drop("node_id"), logs.log_entries(logs.of_files(shipped, grown), wanted)])
 
 
 def log_ingest(
@@ -32,28 +41,40 @@ def log_ingest(
     """Parse raw log files into multi-line entries tied to their nodes.
 
     ``syslog_dir`` holds files named ``<folder>/<source>.log``. Without it, the shipped lines are first stored
-    as text files in ``log_archive``. Upserts ``log_entries``, partitioned by date and source, and writes the
-    non-empty lines that belong to no entry to ``dropped_log_lines``.
+    as text files in ``log_archive``. Writes ``log_entries``, partitioned by date and source, and the non-empty lines
+    that belong to no entry to ``dropped_log_lines``. ``log_files`` records what was read. A later run parses only
+    the files that changed, and replaces all their entries, since a late line moves every offset after it.
     """
     fleet = Fleet.for_writing(spark, data_dir, out_dir)
     with fleet.commit("log_ingest") as draft:
         if syslog_dir is None:
-            archive = draft.export_path("log_archive")
-            write_log_archive(fleet.log_lines, archive)
+            changed = _changed_files(fleet, draft, logs.file_revisions(fleet.log_lines))
+            archive = draft.export_path("log_archive", "append")
+            write_log_archive(fleet.log_lines.join(changed, FILE, "left_semi"), archive)
             lines = read_log_archive(spark, archive)
         else:
-            lines = read_syslog_tree(spark, syslog_dir)
-        records = logs.log_records(lines)
-        entries = logs.with_folder_node(records.where("ts IS NOT NULL"), fleet.nodes).select(
-            *FILE, "byte_offset", "node_id", "ts", "level", "text", "line_count", utc_date("ts").alias("date")
-        )
-        layout = ["date", "source"]
-        draft.upsert_changed("log_entries", entries, [*FILE, "byte_offset"], partition_by=layout)
-        dropped = F.posexplode(F.split("text", "\n")).alias("position", "line")
-        draft.replace("dropped_log_lines", records.where("ts IS NULL").select(*FILE, "byte_offset", dropped))
+            revision = F.concat_ws(" ", "size", F.unix_micros("modified"))
+            listed = stage(list_syslog_tree(spark, syslog_dir).withColumn("revision", revision))
+            changed = _changed_files(fleet, draft, listed)
+            (oldest,) = listed.join(changed, FILE).select(F.min(F.unix_micros("modified"))).first()
+            lines = read_syslog_tree(spark, syslog_dir, oldest or 0).join(changed, FILE, "left_semi")
+        records, files = stage(logs.log_records(lines)), changed.select(*FILE)
+        entries = records.where("ts IS NOT NULL").join(changed, FILE).withColumn("date", utc_date("ts"))
+        columns = (*FILE, "byte_offset", "node_id", "ts", "level", "text", "line_count", "date")
+        draft.replace_groups("log_entries", entries.select(*columns), files, partition_by=["date", "source"])
+        each_line = F.posexplode(F.split("text", "\n")).alias("position", "line")
+        dropped = records.where("ts IS NULL").select(*FILE, "byte_offset", each_line)
+        draft.replace_groups("dropped_log_lines", dropped, files)
     return fleet.table("log_entries").drop("date")
 
 
+def _changed_files(fleet: Fleet, draft: Draft, listed: DataFrame) -> DataFrame:
+    """The listed files whose ``revision`` or ``node_id`` is not the one in ``log_files``, which the draft updates."""
+    current = logs.with_folder_node(listed, fleet.nodes).select(*FILE, "revision", "node_id")
+    draft.upsert_changed("log_files", current, FILE)
+    return draft.written("log_files")
+
+
 def log_search(
     spark: SparkSession,
     data_dir: str,

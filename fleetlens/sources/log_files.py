@@ -13,6 +13,9 @@ from fleetlens.session import with_setting
 from fleetlens.sources import files
 
 _FILE = ("folder", "source")
+# Spark's reader swallows a byte order mark at the start of a file.
+_MARK = "\ufeff"
+_TREE_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.log"}
 _ARCHIVE_OPTIONS = {
     "lineSep": "\n",
     "maxRecordsPerFile": 0,
@@ -25,9 +28,11 @@ _ARCHIVE_OPTIONS = {
 def write_log_archive(shipped: DataFrame, path: str) -> None:
     """Store shipped lines, each once and in order, as text under ``folder=<name>/source=<name>``.
 
-    A large log is written by several tasks, as numbered parts.
+    A large log is written by several tasks, as numbered parts. Byte order marks at the start of a line are doubled,
+    so that their number is still known if the reader swallows one.
     """
-    named = shipped.select(*(F.url_encode(name).alias(name) for name in _FILE), "line_no", "line")
+    line = _with_leading_marks(_MARK, _MARK * 2)
+    named = shipped.select(*(F.url_encode(name).alias(name) for name in _FILE), "line_no", line.alias("line"))
     ordered = named.repartitionByRange(*_FILE, "line_no").distinct().sortWithinPartitions(*_FILE, "line_no")
     ordered.drop("line_no").write.partitionBy(*_FILE).options(**_ARCHIVE_OPTIONS).text(path)
 
@@ -35,26 +40,56 @@ def write_log_archive(shipped: DataFrame, path: str) -> None:
 def read_log_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read what ``write_log_archive`` wrote."""
     with with_setting(spark, "spark.sql.sources.partitionColumnTypeInference.enabled", "false"):
-        lines = _read_lines(spark, spark.read, path)
+        lines = _load(spark, _text_reader(spark), path)
     # An empty name is stored as null, and an empty archive has no folders to take the columns from.
     names = (F.url_decode(F.coalesce(name, F.lit(""))) if name in lines.columns else F.lit("") for name in _FILE)
-    return _in_blocks(lines, *names, part=F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("int"))
+    blocks = _in_blocks(lines, *names, part=F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("int"))
+    return blocks.withColumn("line", _with_leading_marks(f"{_MARK}{_MARK}?", _MARK))
 
 
-def read_syslog_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Read a log server's folder, where ``<root>/<host>/os/compute.log`` is the source ``os/compute``."""
-    lines = _read_lines(spark, spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.log"), root)
+def _with_leading_marks(pattern: str, replacement: str) -> Column:
+    line = F.col("line")
+    return F.when(line.startswith(_MARK), F.regexp_replace(line, rf"\G{pattern}", replacement)).otherwise(line)
+
+
+def list_syslog_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The logs in a log server's folder with their ``size`` and when they were ``modified``, without opening any."""
+    listed = _load(spark, spark.read.format("binaryFile").options(**_TREE_OPTIONS), root)
+    is_log, folder, source = _names_below(spark, root)
+    return listed.where(is_log).select(folder, source, "length", "modificationTime").toDF(*_FILE, "size", "modified")
+
+
+def read_syslog_tree(spark: SparkSession, root: str, since_micros: int = 0) -> DataFrame:
+    """Read a log server's folder, where ``<root>/<host>/os/compute.log`` is the source ``os/compute``.
+
+    Files last modified before ``since_micros`` are not opened. A byte order mark at the start of a file is no part
+    of its first line, but comes before it as three empty lines, so that offsets are those in the file.
+    """
+    is_log, *names = _names_below(spark, root)
+    is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(since_micros))
+    lines = _load(spark, _text_reader(spark).options(**_TREE_OPTIONS), root).where(is_log).where(is_recent)
+    widths = lines.select(*names, "_metadata.file_size", F.octet_length("value") + 1).toDF(*_FILE, "size", "width")
+    marked = widths.groupBy(*_FILE, "size").agg(F.sum("width").alias("read")).where("read < size")
+    fillers = marked.selectExpr(*_FILE, "struct(-1 AS part, 0L AS start)", "explode(sequence(-3L, -1L))", "''")
+    return _in_blocks(lines, *names, part=F.lit(0)).union(fillers)
+
+
+def _names_below(spark: SparkSession, root: str) -> tuple[Column, Column, Column]:
+    """Whether a file is a log in a host's folder below ``root``, and if so its folder and source."""
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     below_root = rf"\A[^:]+:/*{re.escape(files.absolute(spark, root).partition(':')[2].strip('/'))}/([^/]+)/(.+)\.log\z"
-    names = (F.regexp_extract(path, below_root, group) for group in (1, 2))
-    return _in_blocks(lines.where(path.rlike(below_root)), *names, part=F.lit(0))
+    return path.rlike(below_root), *(F.regexp_extract(path, below_root, group) for group in (1, 2))
+
+
+def _text_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.format("text").option("lineSep", "\n")
 
 
-def _read_lines(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
+def _load(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
     # By default each of thousands of small folders is listed by a task of its own.
     tasks = str(2 * spark.sparkContext.defaultParallelism)
     with with_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
-        return reader.text(path, lineSep="\n")
+        return reader.load(path)
 
 
 def _in_blocks(lines: DataFrame, folder: Column, source: Column, part: Column) -> DataFrame:
