@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.scalars import utc_date
 from fleetlens.operators import capacity, usage
+from fleetlens.operators.ordering import number_rows
 from fleetlens.sources.json_files import write_json
-from fleetlens.sources.sheets import read_signed_sheet, write_signed_sheet
-from fleetlens.sources.staging import stage
+from fleetlens.sources.sheets import verify_signed_sheet, write_signed_sheet
 from fleetlens.sources.tables import Fleet
 
 
@@ -31,8 +31,10 @@ def capacity_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None
     fleet = Fleet.for_writing(spark, data_dir, out_dir)
     records = capacity.sheet_records(capacity.capacity_report(fleet.clusters, fleet.nodes))
     with fleet.commit("capacity_csv_export") as draft:
-        path = write_signed_sheet(records, draft.export_path("capacity_sheet"), "capacity.csv")
-        return stage(read_signed_sheet(spark, path))
+        folder = draft.export_path("capacity_sheet")
+        written = write_signed_sheet(number_rows(records, [], ["place"], "line_no"), folder, "capacity.csv")
+        verify_signed_sheet(spark, f"{folder}/capacity.csv")
+    return written
 
 
 def resource_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,7 @@ def table_export(
 ) -> DataFrame:
     """Export chosen fields of a table as CSV, JSON, ORC or Parquet, and return them as read back.
 
-    In CSV, nested fields are JSON text and empty text comes back as null.
+    In CSV, nested fields are JSON text and null is a backslash and an N.
     """
     fleet = Fleet.for_writing(spark, data_dir, out_dir)
     schema = formats.declared_schema(table, fields)

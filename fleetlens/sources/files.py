@@ -1,6 +1,8 @@
 """Small file operations on whichever file system Spark reads a path from (HDFS, an object store, local)."""
 
 import uuid
+from collections.abc import Callable, Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -55,6 +57,29 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
+def concatenate_signed(spark: SparkSession, parts: Iterable[str], path: str, signature: Callable[[str], str]) -> str:
+    """Stream files into a new one that ends in the ``signature`` of their MD5, and return that MD5."""
+    system, location = _locate(spark, path)
+    md5 = spark._jvm.java.security.MessageDigest.getInstance("MD5")
+    with closing(spark._jvm.java.security.DigestOutputStream(system.create(location, False), md5)) as target:
+        for part in parts:
+            with closing(system.open(_locate(spark, part)[1])) as source:
+                source.transferTo(target)
+        digest = md5.digest().hex()
+        target.write(bytearray(signature(digest).encode()))
+    return digest
+
+
+def digest_and_tail(spark: SparkSession, path: str, tail_bytes: int) -> tuple[str, bytes]:
+    """The MD5 of a file up to its last so many bytes, and those bytes."""
+    system, location = _locate(spark, path)
+    md5, length = spark._jvm.java.security.MessageDigest.getInstance("MD5"), system.getFileStatus(location).getLen()
+    sink = spark._jvm.java.security.DigestOutputStream(spark._jvm.java.io.OutputStream.nullOutputStream(), md5)
+    with closing(system.open(location)) as source:
+        spark._jvm.org.apache.commons.io.IOUtils.copyLarge(source, sink, 0, max(length - tail_bytes, 0))
+        return md5.digest().hex(), bytes(source.readAllBytes())
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     system, location = _locate(spark, path)
     _, target = _locate(spark, new_path)

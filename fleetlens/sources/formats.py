@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from fleetlens.sources.json_files import read_json, write_json
 from fleetlens.sources.schemas import TABLES
-from fleetlens.sources.sheets import read_sheets, write_sheets
+from fleetlens.sources.sheets import read_exact_sheets, write_exact_sheets
 
 
 def declared_schema(table: str, fields: Sequence[str] | None = None) -> StructType:
@@ -35,7 +35,7 @@ def from_json_text(rows: DataFrame, schema: StructType) -> DataFrame:
 def write_table(rows: DataFrame, path: str, file_format: str) -> None:
     """Write rows as ``csv``, ``json``, ``orc`` or ``parquet`` files."""
     if file_format == "csv":
-        write_sheets(with_json_text(rows), path)
+        write_exact_sheets(with_json_text(rows), path)
     elif file_format == "json":
         write_json(rows, path)
     else:
@@ -46,7 +46,7 @@ def read_table(spark: SparkSession, path: str, file_format: str, schema: StructT
     """Read what ``write_table`` wrote."""
     if file_format == "csv":
         flat = ", ".join(f"`{f.name}` {'string' if _is_nested(f) else f.dataType.simpleString()}" for f in schema)
-        return from_json_text(read_sheets(spark, path, flat), schema)
+        return from_json_text(read_exact_sheets(spark, path, flat), schema)
     if file_format == "json":
         return read_json(spark, path, schema)
     return spark.read.schema(schema).load(path, format=file_format)

@@ -1,11 +1,9 @@
 """CSV sheets: the asset roster's, which must survive a round trip, and the checksummed capacity sheet."""
 
-import hashlib
-from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.sources import files
@@ -21,6 +19,7 @@ _SHEET_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     **EXACT_TIMES,
 }
+_NULL_MARK = r"\N"
 _RECORD_END = "\r\n"
 _CHECKSUM_LABEL = "Checksum"
 
@@ -32,57 +31,52 @@ def write_sheets(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     rows.write.partitionBy(*partition_by).options(**_SHEET_DIALECT, quoteAll=True).csv(path)
 
 
-def read_sheets(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_sheets(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
     """Read a folder of CSV files, refusing any whose header does not name the declared columns."""
-    return spark.read.schema(schema).options(**_SHEET_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    return spark.read.schema(schema).options(**_SHEET_DIALECT, **options, multiLine=True, enforceSchema=False).csv(path)
 
 
-def write_signed_sheet(records: DataFrame, folder: str, name: str) -> str:
-    """Write ``(place, line)`` records in order as one file that ends in an empty record and their MD5.
+def write_exact_sheets(rows: DataFrame, path: str) -> None:
+    """Write CSV files that tell null from any text. Text that looks like the mark for null gets another backslash."""
+    escaped = _replaced_in_texts(rows, r"\A(?=\\+N\z)", r"\\")
+    escaped.write.options(**_SHEET_DIALECT, quoteAll=True, nullValue=_NULL_MARK).csv(path)
 
-    One file and one MD5 are sequential by nature. The records stream through a single task in constant
-    memory, so this is for reports and not for tables.
+
+def read_exact_sheets(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    return _replaced_in_texts(read_sheets(spark, path, schema, nullValue=_NULL_MARK), r"\A\\(?=\\+N\z)", "")
+
+
+def _replaced_in_texts(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = (name for name, data_type in rows.dtypes if data_type == "string")
+    return rows.withColumns({name: F.regexp_replace(name, pattern, replacement) for name in texts})
+
+
+def write_signed_sheet(records: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``(line_no, line)`` records, numbered from 1, as one file that ends in an empty record and their MD5.
+
+    Tasks write the parts side by side. Only joining and digesting their bytes is sequential, as one file with one
+    MD5 demands, so this is for reports and not for tables. Returns the records with the two that close the file.
     """
+    spark, path = records.sparkSession, f"{folder}/{name}"
+    scratch = files.TemporaryFolder(spark, folder)
+    records.orderBy("line_no").select("line").write.text(f"{scratch.path}/parts", lineSep=_RECORD_END)
+    parts = (part for part in files.list_names(spark, f"{scratch.path}/parts") if part.startswith("part-"))
+    digest = files.concatenate_signed(spark, [f"{scratch.path}/parts/{part}" for part in parts], path, _closing_text)
+    scratch.remove()
+    closing = records.agg(F.count("*").alias("count")).select("count", F.posexplode(F.lit(_closing_records(digest))))
+    return records.select("line_no", "line").union(closing.selectExpr("count + pos + 1", "col"))
+
+
+def verify_signed_sheet(spark: SparkSession, path: str) -> None:
+    """Read a signed sheet and fail unless its checksum is right."""
+    digest, closing = files.digest_and_tail(spark, path, len(_closing_text("0" * 32)))
+    if closing != _closing_text(digest).encode():
+        raise ValueError(f"the checksum of {path} does not match its content")
+
+
+def _closing_records(digest: str) -> list[str]:
+    return ["", f"{_CHECKSUM_LABEL},{digest}"]
+
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = hashlib.md5(usedforsecurity=False)
-        for batch in batches:
-            digest.update("".join(line + _RECORD_END for line in batch["line"].to_pylist()).encode())
-            yield pa.record_batch({"line": batch["line"]})
-        yield pa.record_batch({"line": ["", f"{_CHECKSUM_LABEL},{digest.hexdigest()}"]})
-
-    spark = records.sparkSession
-    ordered = records.repartition(1).sortWithinPartitions("place").select("line")
-    ordered.mapInArrow(sign, "line string").write.option("maxRecordsPerFile", 0).text(folder, lineSep=_RECORD_END)
-    (part,) = (entry for entry in files.list_names(spark, folder) if entry.startswith("part-"))
-    files.rename(spark, f"{folder}/{part}", f"{folder}/{name}")
-    return f"{folder}/{name}"
-
-
-def read_signed_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a signed sheet as ``(line_no, line)``. Reading fails unless the checksum is right."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest, last_two = hashlib.md5(usedforsecurity=False), deque()
-        count, unfinished = 0, ""
-        for batch in batches:
-            records = []
-            for piece in batch["value"].to_pylist():
-                # With an odd number of bars so far, the line break was inside a quoted field.
-                unfinished += piece + _RECORD_END
-                if unfinished.count("|") % 2 == 0:
-                    records.append(unfinished.removesuffix(_RECORD_END))
-                    unfinished = ""
-            last_two.extend(records)
-            while len(last_two) > 2:
-                digest.update((last_two.popleft() + _RECORD_END).encode())
-            numbers = pa.array(range(count + 1, count + len(records) + 1), pa.int64())
-            count += len(records)
-            yield pa.record_batch({"line_no": numbers, "line": pa.array(records, pa.string())})
-        if unfinished or list(last_two) != ["", f"{_CHECKSUM_LABEL},{digest.hexdigest()}"]:
-            raise ValueError(f"the checksum of {path} does not match its content")
-
-    pieces = spark.read.text(path, lineSep=_RECORD_END)
-    pieces = pieces.selectExpr("value", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS place")
-    ordered = pieces.repartition(1).sortWithinPartitions("split", "place").select("value")
-    return ordered.mapInArrow(verify, "line_no bigint, line string")
+def _closing_text(digest: str) -> str:
+    return "".join(record + _RECORD_END for record in _closing_records(digest))

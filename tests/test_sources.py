@@ -1,10 +1,10 @@
 """Readers and writers."""
 
+import hashlib
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from fleetlens.operators import logs
@@ -16,7 +16,7 @@ from fleetlens.sources.snapshots import SnapshotFolder
 from fleetlens.sources.tables import Fleet
 from tests.brute_force import load_tables
 from tests.brute_force.logs import files as files_of
-from tests.compare import assert_same_rows, rows_of, values_of
+from tests.compare import assert_same_rows, values_of
 
 
 class TestSnapshotFolder:
@@ -48,6 +48,25 @@ class TestSnapshotFolder:
             assert_same_rows(folder.read("t"), state.items())
         assert len(folder.parts("t")) == 2
 
+    def test_a_replaced_group_may_shrink_to_nothing(self, spark, out, monkeypatch):
+        monkeypatch.setattr(snapshots, "MAX_PARTS", 3)
+        folder, state = SnapshotFolder(spark, out), {}
+        for groups in [{1: [1, 2], 2: [3]}, {1: [4], 3: [5, 6]}, {2: [], 3: [7]}, {1: []}, {2: [8]}]:
+            state |= groups
+            rows, expected = ([(key, value) for key in own for value in own[key]] for own in (groups, state))
+            with folder.commit("next") as draft:
+                keys = spark.createDataFrame(list(groups), "int").toDF("key")
+                draft.replace_groups("t", spark.createDataFrame(rows, "key int, value int"), keys)
+            assert_same_rows(SnapshotFolder(spark, out).read("t"), expected)
+
+    def test_opening_reads_only_the_newest_manifest(self, spark, out, monkeypatch):
+        folder, opened, read_text = SnapshotFolder(spark, out), [], files.read_text
+        for number in range(11):
+            with folder.commit(str(number)):
+                assert SnapshotFolder(spark, out).version == number
+        monkeypatch.setattr(files, "read_text", lambda *arguments: opened.append(arguments) or read_text(*arguments))
+        assert (SnapshotFolder(spark, out).last_label, len(opened)) == ("10", 1)
+
     def test_an_output_folder_falls_back_to_its_input(self, spark, dirty_fleet, out, tmp_path):
         Fleet.for_writing(spark, dirty_fleet, out).publish("nodes", Fleet(spark, dirty_fleet).nodes.where("id = 1"))
         Fleet.for_writing(spark, out, str(tmp_path / "next")).publish("other", spark.range(1))
@@ -65,6 +84,17 @@ def test_a_scratch_scope_removes_only_what_was_staged_in_it(spark):
     assert lasting.count() == 3
 
 
+def test_an_outcome_outlives_the_tables_that_it_was_made_from(spark):
+    steps = []
+
+    def work():
+        steps.append(staging.stage(spark.range(3)))
+        return steps[0].distinct()
+
+    assert values_of(staging.stage_outcome(spark, work), "id") == [0, 1, 2]
+    assert not any(files.exists(spark, path) for path in steps[0].inputFiles())
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert staging.shared_folder(
@@ -98,13 +128,23 @@ class TestBackup:
         assert not Path(out).exists()
 
 
-def test_a_signed_sheet_is_refused_once_it_is_edited(spark, tmp_path, out):
-    records = spark.createDataFrame([(2, "|a\r\nb|,1"), (1, "head")], "place int, line string")
-    path = sheets.write_signed_sheet(records, out, "sheet.csv")
-    assert rows_of(sheets.read_signed_sheet(spark, path))[:3] == [(1, "head"), (2, "|a\r\nb|,1"), (3, "")]
-    (tmp_path / "edited.csv").write_bytes(Path(path).read_bytes().replace(b"|,1", b"|,2"))
-    with pytest.raises(PythonException, match="checksum"):
-        sheets.read_signed_sheet(spark, f"{tmp_path}/edited.csv").collect()
+def test_a_signed_sheet_is_refused_once_it_is_edited(spark, many_partitions, tmp_path, out):
+    lines = ["head", "|a\r\nb|,1", *map(str, range(50))]
+    records = spark.createDataFrame(list(enumerate(lines, 1))[::-1], "line_no bigint, line string")
+    written = sheets.write_signed_sheet(records, out, "sheet.csv")
+    lines += ["", f"Checksum,{hashlib.md5('\r\n'.join([*lines, '']).encode()).hexdigest()}"]
+    assert_same_rows(written, enumerate(lines, 1))
+    assert Path(out, "sheet.csv").read_bytes().decode() == "\r\n".join([*lines, ""])
+    sheets.verify_signed_sheet(spark, f"{out}/sheet.csv")
+    (tmp_path / "edited.csv").write_bytes(Path(out, "sheet.csv").read_bytes().replace(b"|,1", b"|,2"))
+    with pytest.raises(ValueError, match="checksum"):
+        sheets.verify_signed_sheet(spark, f"{tmp_path}/edited.csv")
+
+
+def test_csv_tells_null_from_any_text(spark, out):
+    texts = spark.createDataFrame([None, "", " ", "N", r"\N", r"\\N", '""', "a\r\nb"], "string")
+    formats.write_table(texts, out, "csv")
+    assert_same_rows(formats.read_table(spark, out, "csv", texts.schema), texts)
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc", "parquet"])
@@ -158,3 +198,10 @@ class TestLogFiles:
         assert_same_rows(
             ingested.drop("node_id"), shipped.drop("line_no").withColumn("folder", F.translate("folder", "/", "_"))
         )
+
+    def test_a_rewritten_log_is_replaced_and_its_byte_order_mark_counts(self, spark, empty_fleet, tmp_path, out):
+        (tmp_path / "logs/host").mkdir(parents=True)
+        log, line = tmp_path / "logs/host/boot.log", "2024-03-05T00:00:00 info: a\n"
+        for text, offsets in [(line * 3, [0, 28, 56]), (f"\ufeff{line}{line}".strip(), [3, 31]), ("junk", [])]:
+            log.write_text(text, encoding="utf-8")
+            assert values_of(log_ingest(spark, empty_fleet, out, str(tmp_path / "logs")), "byte_offset") == offsets
