@@ -9,11 +9,13 @@ from fleetlens.functions import documents, json_values
 from fleetlens.functions.arrays import has_item, items, sorted_set
 from fleetlens.functions.fleet import held_roles
 from fleetlens.functions.scalars import or_default
+from fleetlens.operators.graphs import with_descendants
 from fleetlens.operators.lookups import carried_network_ids, cluster_nodes, keyed
-from fleetlens.operators.rows import union_all, update_rows, where_in, where_not_in, with_computed
+from fleetlens.operators.rows import latest_per_key, union_all, update_rows, where_in, where_not_in, with_computed
 from fleetlens.sources.json_files import EXACT_TIMES
 from fleetlens.sources.staging import stage
 
+ROLLOUT_TASKS = ("deploy", "deployment", "provision")
 # What a new node starts with, where nothing else is known.
 NEW_NODE = {
     "status": "discover",
@@ -33,15 +35,31 @@ def insert_nodes(nodes: DataFrame, new_rows: DataFrame) -> DataFrame:
     return nodes.unionByName(widened.fillna(NEW_NODE))
 
 
-def clusters_with_finished(tasks: DataFrame, clusters: DataFrame, name: str) -> DataFrame:
-    """``cluster_id`` of the known clusters that have a successful task of the given name."""
-    finished = tasks.where((F.col("name") == name) & (F.col("status") == "ready")).select("cluster_id").distinct()
-    return keyed(clusters, "cluster_id").join(finished, "cluster_id", "left_semi")
+def finished(tasks: DataFrame, name: str) -> DataFrame:
+    """The successful tasks of a name."""
+    return tasks.where((F.col("name") == name) & (F.col("status") == "ready"))
 
 
-def nodes_to_reset(tasks: DataFrame, clusters: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
-    """The cluster nodes that a successful task of this name and their own cluster lists, with their addresses."""
-    resets = tasks.where((F.col("name") == name) & (F.col("status") == "ready"))
+def clusters_of(tasks: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``cluster_id`` of the known clusters that have one of these tasks."""
+    return keyed(clusters, "cluster_id").join(tasks.select("cluster_id").distinct(), "cluster_id", "left_semi")
+
+
+def standing_stops(tasks: DataFrame) -> DataFrame:
+    """Each cluster's last successful stop, unless a rollout began after it. A task without a time comes first."""
+    events = finished(tasks, "stop_deployment").union(where_in(tasks, "name", ROLLOUT_TASKS))
+    last = latest_per_key(events.select("cluster_id", "ts", "id", "name", "node_ids"), ["cluster_id"], ["ts", "id"])
+    return last.where("name = 'stop_deployment'")
+
+
+def without_rollouts(tasks: DataFrame, cluster_ids: DataFrame) -> DataFrame:
+    """The tasks less the rollouts of some clusters, and less all subtasks of these."""
+    rollouts = where_in(where_in(tasks, "name", ROLLOUT_TASKS), "cluster_id", cluster_ids)
+    return where_not_in(tasks, "id", with_descendants(tasks, rollouts.select("id")))
+
+
+def nodes_to_reset(resets: DataFrame, clusters: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The cluster nodes that one of these tasks of their own cluster lists, with their addresses."""
     listed = resets.select("cluster_id", F.explode("node_ids").alias("id")).distinct()
     members = cluster_nodes(nodes, clusters).join(listed, ["cluster_id", "id"], "left_semi")
     return keyed(members, "node_id", sorted_set("leases.ip").alias("freed_ips"))
@@ -56,6 +74,7 @@ def reset_nodes(nodes: DataFrame, resets: DataFrame) -> DataFrame:
         "pending_deletion": F.lit(False),
         "roles": F.array(),
         "pending_roles": held_roles(),
+        "primary_roles": F.array(),
         "leases": F.array(),
     }
     return update_rows(nodes, resets.select("node_id"), "node_id", values)
@@ -84,7 +103,7 @@ def repair_summary(clusters: DataFrame, tasks: DataFrame, repaired: DataFrame) -
 
 def find_deletions(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``(table_name, row_id)`` of deleted clusters with all they own, and of nodes reported as removed."""
-    gone = clusters_with_finished(tables["tasks"], tables["clusters"], "cluster_deletion")
+    gone = clusters_of(finished(tables["tasks"], "cluster_deletion"), tables["clusters"])
     answers = tables["task_messages"].where("method IN ('remove_nodes_resp', 'remove_cluster_resp')")
     answers = with_computed(answers, said=json_values.decode("payload", "struct<result: string>"))
     removed = answers.where("said.result IN ('removed', 'inaccessible')").select("node_id").distinct()

@@ -208,6 +208,7 @@ def apply_assignments(nodes: DataFrame, judged: DataFrame) -> DataFrame:
         "pending_roles": sorted_set(
             F.when(~free, F.when(assigned, F.col("assignment.roles")).otherwise(F.col("pending_roles")))
         ),
+        "primary_roles": F.when(released, F.array()).otherwise(F.col("primary_roles")),
         "pending_addition": is_true("pending_addition") | assigned,
         "pending_deletion": is_true("pending_deletion") | (taken_out & ~released),
     }

@@ -78,9 +78,9 @@ def reconcile_interfaces(nodes: DataFrame, networks: DataFrame) -> DataFrame:
     return keyed(paired, "node_id", F.inline_outer(F.when(_is_safe(), actions))).fillna({"action": "skip"})
 
 
-def store_interfaces(nodes: DataFrame, actions: DataFrame) -> DataFrame:
+def store_interfaces(nodes: DataFrame, actions: DataFrame, past_nodes: DataFrame) -> DataFrame:
     """The nodes after reconciling. Bonds stay, and so do the networks, MTU and bond of a paired NIC."""
-    used_ids = nodes.select(F.explode("interfaces.id").alias("id"))
+    used_ids = past_nodes.select(F.explode("interfaces.id").alias("id"))
     inserts = with_unused_ids(actions.where("action = 'insert'"), used_ids, ["node_id", *REPORTED_FIELDS])
     others = actions.where("action IN ('update', 'delete')").withColumnRenamed("interface_id", "id")
     edit = F.struct("id", "action", *REPORTED_FIELDS)

@@ -117,10 +117,10 @@ def _with_replaced_ids(machines: DataFrame, nodes: DataFrame) -> DataFrame:
     return machines.join(at_address, "ip", "left").select(*machines.columns, or_empty("ids").alias("replaced_ids"))
 
 
-def as_new_nodes(machines: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Discovered machines as rows for the node table, under unused ids."""
+def as_new_nodes(machines: DataFrame, past_nodes: DataFrame) -> DataFrame:
+    """Discovered machines as rows for the node table, under ids that none of ``past_nodes`` has."""
     rows = machines.selectExpr("name", "mac", "ip", "power_ip", "node_type", "meta", "discovered_at AS last_seen")
-    return with_unused_ids(rows, nodes, ["last_seen", "mac"])
+    return with_unused_ids(rows, past_nodes, ["last_seen", "mac"])
 
 
 def discovery_notifications(new_nodes: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from fleetlens.sources.staging import stage
 from fleetlens.sources.tables import Fleet
 
 STUCK_STATUSES = ("deployment", "error")
-ROLLOUT_TASKS = ("deploy", "deployment", "provision")
 
 
 def cluster_repair(
@@ -37,11 +36,11 @@ def cluster_repair(
     return summary
 
 
-def _return_to_discovery(fleet: Fleet, draft: Draft, task_name: str, cluster_status: str) -> DataFrame:
-    """Write the nodes and clusters after the successful tasks of a name, and return the nodes that these reset."""
-    resets = lifecycle.nodes_to_reset(fleet.tasks, fleet.clusters, fleet.nodes, task_name)
+def _return_to_discovery(fleet: Fleet, draft: Draft, tasks: DataFrame, cluster_status: str) -> DataFrame:
+    """Write the nodes and clusters after some successful tasks, and return the nodes that these reset."""
+    resets = lifecycle.nodes_to_reset(tasks, fleet.clusters, fleet.nodes)
     draft.replace("nodes", lifecycle.reset_nodes(fleet.nodes, resets))
-    affected = lifecycle.clusters_with_finished(fleet.tasks, fleet.clusters, task_name)
+    affected = lifecycle.clusters_of(tasks, fleet.clusters)
     draft.replace("clusters", lifecycle.set_cluster_status(fleet.clusters, affected, cluster_status))
     state = ("cluster_id", "status", "online", "pending_addition", "pending_deletion", "roles", "pending_roles")
     return keyed(draft.read("nodes"), "node_id", *state).join(resets, "node_id")
@@ -54,20 +53,20 @@ def cluster_reset(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     fleet = Fleet.for_writing(spark, data_dir, out_dir)
     with fleet.commit("cluster_reset") as draft:
-        return _return_to_discovery(fleet, draft, "reset_environment", "new")
+        return _return_to_discovery(fleet, draft, lifecycle.finished(fleet.tasks, "reset_environment"), "new")
 
 
 def deployment_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Wind up stopped deployments: return their nodes to discovery and drop the tasks that were rolling them out.
 
+    Only a cluster's last stop counts, and not even that if a rollout began after it.
     Writes the next ``nodes``, ``clusters`` and ``tasks``. Returns the nodes as ``cluster_reset`` does.
     """
     fleet = Fleet.for_writing(spark, data_dir, out_dir)
-    stopped = lifecycle.clusters_with_finished(fleet.tasks, fleet.clusters, "stop_deployment")
-    rollouts = where_in(where_in(fleet.tasks, "name", ROLLOUT_TASKS), "cluster_id", stopped)
+    stops = stage(lifecycle.standing_stops(fleet.tasks))
     with fleet.commit("deployment_stop") as draft:
-        draft.replace("tasks", where_not_in(fleet.tasks, "id", rollouts.select("id")))
-        return _return_to_discovery(fleet, draft, "stop_deployment", "stopped")
+        draft.replace("tasks", lifecycle.without_rollouts(fleet.tasks, lifecycle.clusters_of(stops, fleet.clusters)))
+        return _return_to_discovery(fleet, draft, stops, "stopped")
 
 
 def removal_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

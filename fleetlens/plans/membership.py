@@ -40,9 +40,8 @@ def node_change_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
         )
         draft.append("rejected_node_changes", membership.rejected_changes(updates, inserts))
         edited, created = membership.edit_nodes(nodes, updates, requests), membership.created_nodes(inserts, nodes)
-        draft.replace(
-            "nodes", insert_nodes(edited.drop("change"), with_unused_ids(created, nodes, ["last_seen", "mac"]))
-        )
+        numbered = with_unused_ids(created, fleet.history("nodes"), ["last_seen", "mac"])
+        draft.replace("nodes", insert_nodes(edited.drop("change"), numbered))
     inserted = created.selectExpr("mac", "name", "false AS pending_deletion", "'inserted' AS change")
     return union_all([edited.selectExpr("mac", "id AS node_id", *membership.EDITABLE_FIELDS, "change"), inserted])
 

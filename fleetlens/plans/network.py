@@ -76,7 +76,7 @@ def interface_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None
     """Reconcile each node's configured NICs with those its hardware reports, and write the next ``nodes``."""
     fleet = Fleet.for_writing(spark, data_dir, out_dir)
     actions = stage(reconcile.reconcile_interfaces(spread(fleet.nodes), fleet.networks))
-    fleet.publish("nodes", reconcile.store_interfaces(fleet.nodes, actions))
+    fleet.publish("nodes", reconcile.store_interfaces(fleet.nodes, actions, fleet.history("nodes")))
     return actions
 
 

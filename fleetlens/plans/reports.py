@@ -63,7 +63,7 @@ def node_discovery(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     with fleet.commit("node_discovery") as draft:
         draft.append_new("rejected_registrations", attempts.where("NOT valid").drop("valid"), ["seq"])
         machines = roster.discover_machines(attempts, fleet.nodes, fleet.roster)
-        new_nodes = roster.as_new_nodes(machines, fleet.nodes)
+        new_nodes = roster.as_new_nodes(machines, fleet.history("nodes"))
         remaining = where_not_in(fleet.nodes, "id", machines.select(F.explode("replaced_ids")))
         draft.replace("nodes", insert_nodes(remaining, new_nodes))
         draft.append("discovery_notifications", roster.discovery_notifications(new_nodes))
