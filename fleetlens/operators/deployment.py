@@ -1,11 +1,13 @@
 """Planning a deployment: which nodes it touches, whether it may start, and the orders that carry it out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import documents, json_values
 from fleetlens.functions.addresses import span_size
-from fleetlens.functions.arrays import items, names_where, or_empty, ordered_by, sorted_list, sorted_set, total
+from fleetlens.functions.arrays import items, names_where, or_empty, ordered_by, sorted_set, total
 from fleetlens.functions.conditions import setting_is
 from fleetlens.functions.fleet import (
     CONTROLLER,
@@ -18,26 +20,17 @@ from fleetlens.functions.fleet import (
     nics,
     pool,
 )
-from fleetlens.functions.scalars import is_true, lookup, non_empty
+from fleetlens.functions.scalars import is_true, lookup, non_empty, or_default
 from fleetlens.operators.disks import audit_disks
 from fleetlens.operators.inventory import work_flags
 from fleetlens.operators.lookups import cluster_nodes, keyed
 from fleetlens.operators.roles import cluster_roles
-from fleetlens.operators.rows import (
-    in_parts,
-    splittable,
-    union_all,
-    update_rows,
-    where_in,
-    with_computed,
-    with_unused_ids,
-)
+from fleetlens.operators.rows import splittable, union_all, update_rows, where_in, with_computed, with_unused_ids
 
 # The type of cluster that runs a cloud, and so needs controllers, public addresses and checks.
 CLOUD_CLUSTER_TYPE = 1
 # The share of each subtask in the progress of a deployment.
 SUBTASK_WEIGHTS = {"node_deletion": 0.4, "provision": 0.4, "deployment": 1.0}
-MAX_NODES_PER_TASK = 100_000
 DOMAIN = "fleet.test"
 
 
@@ -239,38 +232,29 @@ def decide_clusters(clusters: DataFrame, nodes: DataFrame, plan: DataFrame, find
     )
 
 
-def deployment_tasks(plan: DataFrame, tasks: DataFrame, max_nodes: int = MAX_NODES_PER_TASK) -> DataFrame:
-    """New rows for the task table: a ``deploy`` task per cluster in the plan, with a subtask per kind of work.
+def new_tasks(rows: DataFrame, past_tasks: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Make running tasks of some rows, under ids that none of ``past_tasks`` has."""
+    started = {"status": F.lit("running"), "progress": F.lit(0), "ts": F.current_timestamp()}
+    return with_unused_ids(rows, past_tasks, order).withColumns(started)
+
 
-    A subtask lists its nodes in one row. Work on more than ``max_nodes`` is therefore spread over several
-    subtasks of about that size, which share its weight.
+def deployment_tasks(plan: DataFrame, past_tasks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A ``deploy`` task per cluster in the plan with a subtask per kind of work, and ``(task_id, node_id)`` for these.
+
+    The nodes are rows of their own because a list of a large cluster's would not fit into one.
     """
     kinds = {
         "node_deletion": F.col("to_delete"),
         "provision": F.col("to_provision"),
         "deployment": F.isnotnull("deploy_reason"),
     }
-    work = plan.select("cluster_id", "node_id", F.explode(names_where(kinds)).alias("name"))
-    subtasks = (
-        in_parts(work, ["cluster_id", "name"], "node_id", max_nodes)
-        .groupBy("cluster_id", "name", "count", "part")
-        .agg(sorted_list("node_id").alias("node_ids"))
-        .withColumn("weight", lookup(SUBTASK_WEIGHTS, "name") * (F.size("node_ids") / F.col("count")))
-    )
-    roots = plan.selectExpr("cluster_id", "'deploy' AS name", "1D AS weight").distinct()
-    numbered = with_unused_ids(union_all([roots, subtasks]), tasks, ["cluster_id", "name", "part"])
-    parents = numbered.where("name = 'deploy'").selectExpr("cluster_id", "id AS root_id")
-    return numbered.join(parents, "cluster_id").selectExpr(
-        "id",
-        "nullif(root_id, id) AS parent_id",
-        "cluster_id",
-        "name",
-        "weight",
-        "node_ids",
-        "'running' AS status",
-        "0 AS progress",
-        "current_timestamp() AS ts",
-    )
+    work = plan.select("cluster_id", "node_id", F.explode(F.array_append(names_where(kinds), "deploy")).alias("name"))
+    numbered = new_tasks(work.drop("node_id").distinct(), past_tasks, ["cluster_id", "name"])
+    roots = numbered.where("name = 'deploy'").selectExpr("cluster_id", "id AS root_id")
+    links = {"parent_id": F.nullif("root_id", "id"), "weight": or_default(lookup(SUBTASK_WEIGHTS, "name"), 1.0)}
+    task_nodes = work.where("name != 'deploy'").join(numbered, ["cluster_id", "name"])
+    tasks = numbered.join(roots, "cluster_id").withColumns(links).drop("root_id")
+    return tasks, keyed(task_nodes, "task_id", "node_id")
 
 
 def change_summary(

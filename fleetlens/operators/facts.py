@@ -13,7 +13,7 @@ from fleetlens.functions.fleet import held_roles, is_staying, primary_name
 from fleetlens.functions.scalars import is_true, or_default
 from fleetlens.operators import inventory, settings, wiring
 from fleetlens.operators.lookups import cluster_nodes, keyed
-from fleetlens.operators.rows import splittable
+from fleetlens.operators.rows import splittable, union_all, with_computed
 from fleetlens.operators.steps import CONTAINER_TYPES, STEP, definitions, edges
 
 
@@ -39,12 +39,7 @@ def cluster_members(nodes: DataFrame, clusters: DataFrame, primaries: DataFrame,
 
 def cluster_facts(clusters: DataFrame, releases: DataFrame, members: DataFrame, vips: DataFrame) -> DataFrame:
     """What all documents of a cluster share, as JSON text: ``cluster``, ``settings`` and ``peers``."""
-    values = (
-        settings.effective_settings(settings.merged_settings(clusters))
-        .groupBy("cluster_id")
-        .agg(F.collect_list(F.struct("path", "value_json")).alias("leaves"))
-        .select("cluster_id", documents.from_leaves("leaves").alias("settings"))
-    )
+    values = settings.as_documents(settings.effective_settings(settings.merged_settings(clusters)), "settings")
     leader = F.min_by(F.struct("node_id", "fqdn", "primary", "addresses"), F.struct(~F.col("primary"), "node_id"))
     peers = (
         members.groupBy("cluster_id", "role")
@@ -109,9 +104,12 @@ def role_steps(steps: DataFrame, levels: DataFrame, members: DataFrame) -> DataF
 
 
 def deployment_facts(
-    members: DataFrame, shared: DataFrame, schemes: DataFrame, steps: DataFrame, waves: DataFrame
+    members: DataFrame, shared: DataFrame, schemes: DataFrame, steps: DataFrame, waves: DataFrame, uploaded: DataFrame
 ) -> DataFrame:
-    """One ``document`` per member row. Its ``priority`` is the first wave it runs in, null if no group has its role."""
+    """One ``document`` per member row. Its ``priority`` is the first wave it runs in, null if no group has its role.
+
+    A node that has ``uploaded`` documents is ``overridden`` and gets only those.
+    """
     unit = ["cluster_id", "node_id", "role"]
     document = json_values.object_of(
         {
@@ -122,10 +120,23 @@ def deployment_facts(
             **{name: F.col(name) for name in ("cluster", "settings", "peers", "network_scheme")},
         }
     )
-    return (
-        members.join(waves.groupBy(*unit).agg(F.min("wave").alias("priority")), unit, "left")
+    generated = (
+        members.join(uploaded, "node_id", "left_anti")
+        .join(waves.groupBy(*unit).agg(F.min("wave").alias("priority")), unit, "left")
         .join(schemes, "node_id")
         .join(steps, ["cluster_id", "role"], "left")
         .join(shared, "cluster_id")
-        .select(*unit, "primary", "priority", document.alias("document"))
+        .select(*unit, "primary", "priority", F.lit(False).alias("overridden"), document.alias("document"))
     )
+    return union_all([generated, uploaded.withColumn("overridden", F.lit(True))])
+
+
+def uploaded_documents(uploads: DataFrame, nodes: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The distinct hand-edited documents that each staying node has in the latest upload to its own cluster."""
+    latest = uploads.groupBy("cluster_id").agg(F.max("upload_no").alias("upload_no"))
+    current = uploads.join(splittable(latest, *latest.columns), latest.columns)
+    named = with_computed(current, said=json_values.decode("document", "struct<uid: string, role: string>"))
+    owners = cluster_nodes(nodes.where(is_staying()), clusters).selectExpr("cluster_id", "id", "string(id) AS uid")
+    owned = named.select("cluster_id", "said.*", "document").join(owners, ["cluster_id", "uid"])
+    canonical = keyed(owned, "node_id", "cluster_id", "role", documents.canonical("document").alias("document"))
+    return canonical.distinct().where("document IS NOT NULL")

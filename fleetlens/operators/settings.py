@@ -12,13 +12,10 @@ from fleetlens.functions.scalars import is_true
 from fleetlens.operators.lookups import accepted_requests, keyed
 from fleetlens.operators.rows import union_all, update_rows, where_in, with_computed
 
-# The placeholders that every settings template may use besides those of the site.
-CLUSTER_PLACEHOLDERS = {
-    "CLUSTER_ID": "string(cluster_id)",
-    "CLUSTER_NAME": "name",
-    "VERSION": "version",
-    "OS": "lower(operating_system)",
-}
+# The placeholders that a settings template may use besides those of the site, and how each is computed.
+RELEASE_PLACEHOLDERS = {"VERSION": "version", "OS": "lower(operating_system)"}
+CLUSTER_PLACEHOLDERS = {"CLUSTER_ID": "string(cluster_id)", "CLUSTER_NAME": "name", **RELEASE_PLACEHOLDERS}
+MASTER_IP = "10.0.0.2"
 
 
 def with_pointers(leaves: DataFrame) -> DataFrame:
@@ -84,18 +81,15 @@ def patch_settings(clusters: DataFrame, patches: DataFrame) -> DataFrame:
         .where("layer.seq IS NULL OR (path[0] = 'editable' AND size(path) > 1)")
         .withColumn("path", F.expr("if(layer.seq IS NULL, path, slice(path, 2, size(path)))"))
     )
-    merged = (
-        merge_layers(leaves).groupBy("cluster_id").agg(F.collect_list(F.struct("path", "value_json")).alias("leaves"))
-    )
-    texts = merged.select("cluster_id", documents.from_leaves("leaves").alias("text"))
+    texts = as_documents(merge_layers(leaves), "text")
     return update_rows(clusters, texts, "cluster_id", {"editable_attrs": F.col("change.text")})
 
 
 def unreadable_settings(clusters: DataFrame, patches: DataFrame) -> DataFrame:
     """The stored documents and patches that merging had to treat as empty."""
     stored = keyed(clusters, "cluster_id", "base_attrs", "editable_attrs").unpivot("cluster_id", None, "origin", "text")
-    bad_documents = stored.where(F.col("text").isNotNull() & json_values.parse("text", "struct<>").isNull())
-    bad_patches = patches.where(json_values.parse("body", "struct<editable: struct<>>")["editable"].isNull())
+    bad_documents = stored.where(F.col("text").isNotNull() & ~documents.has_object("text"))
+    bad_patches = patches.where(~documents.has_object("body", "editable"))
     return union_all([bad_documents, bad_patches.selectExpr("cluster_id", "'patch' AS origin", "body AS text", "seq")])
 
 
@@ -136,29 +130,43 @@ def effective_settings(leaves: DataFrame) -> DataFrame:
     )
 
 
-def template_leaves(releases: DataFrame, site: Mapping[str, str]) -> DataFrame:
+def template_leaves(
+    releases: DataFrame, site: Mapping[str, str], placeholders: Mapping[str, str] = CLUSTER_PLACEHOLDERS
+) -> DataFrame:
     """Each release's settings template cut into leaves, once, however many clusters use it."""
-    leaves = documents.template_leaves("defaults", [*site, *CLUSTER_PLACEHOLDERS])
+    leaves = documents.template_leaves("defaults", [*site, *placeholders])
     return keyed(releases, "release_id", "version", "operating_system", leaves.alias("leaves"))
 
 
 def expand_templates(clusters: DataFrame, templates: DataFrame, site: Mapping[str, str]) -> DataFrame:
     """The leaves of each cluster's template with its placeholders filled in one pass."""
-    values = (
-        {name: F.lit(value) for name, value in site.items()} | {n: F.expr(e) for n, e in CLUSTER_PLACEHOLDERS.items()}
-    )
+    own_templates = keyed(clusters, "cluster_id", "name", "release_id").join(templates, "release_id")
+    return _filled(own_templates, "cluster_id", site, CLUSTER_PLACEHOLDERS)
+
+
+def release_settings(releases: DataFrame, site: Mapping[str, str]) -> DataFrame:
+    """The leaves of each release's template for a machine outside any cluster, whose placeholders stay unfilled."""
+    return _filled(template_leaves(releases, site, RELEASE_PLACEHOLDERS), "release_id", site, RELEASE_PLACEHOLDERS)
+
+
+def _filled(templates: DataFrame, key: str, site: Mapping[str, str], placeholders: Mapping[str, str]) -> DataFrame:
+    values = {name: F.lit(value) for name, value in site.items()} | {n: F.expr(e) for n, e in placeholders.items()}
     context = F.create_map(*(part for name, value in values.items() for part in (F.lit(name), value)))
     escaped = F.transform_values(context, lambda _, value: F.regexp_replace(json_values.quoted(value), r'\A"|"\z', ""))
     filled = F.transform("pieces", lambda piece: F.coalesce(piece["text"], F.try_element_at("context", piece["slot"])))
     return (
-        keyed(clusters, "cluster_id", "name", "release_id")
-        .join(templates, "release_id")
-        .select("cluster_id", escaped.alias("context"), "leaves")
-        .select("cluster_id", "context", F.inline("leaves"))
-        .select("cluster_id", "path", F.array_join(filled, "").alias("value_json"))
+        templates.select(key, escaped.alias("context"), "leaves")
+        .select(key, "context", F.inline("leaves"))
+        .select(key, "path", F.array_join(filled, "").alias("value_json"))
     )
 
 
+def as_documents(leaves: DataFrame, name: str) -> DataFrame:
+    """Each cluster's leaves put together again, as canonical JSON in a column of the given name."""
+    gathered = leaves.groupBy("cluster_id").agg(F.collect_list(F.struct("path", "value_json")).alias("leaves"))
+    return gathered.select("cluster_id", documents.from_leaves("leaves").alias(name))
+
+
 def template_gaps(templates: DataFrame) -> DataFrame:
     """The placeholders and generators in each release's template that nothing fills."""
     leaves = templates.select("release_id", F.inline("leaves"))

@@ -39,3 +39,9 @@ def release_role_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the roles that each release lists with those in use, to tell which could be removed from it."""
     fleet = Fleet(spark, data_dir)
     return roles.role_usage(fleet.nodes, fleet.clusters, fleet.releases)
+
+
+def release_catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the releases that share a name and version, and say which may be deleted because no cluster runs them."""
+    fleet = Fleet(spark, data_dir)
+    return catalog.audit_releases(fleet.releases, fleet.clusters)

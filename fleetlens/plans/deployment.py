@@ -6,7 +6,7 @@ from fleetlens.operators import addressing, catalog, deployment, facts, network_
 from fleetlens.operators.lookups import keyed
 from fleetlens.operators.rows import union_all, where_in, where_not_in
 from fleetlens.operators.waves import role_order_waves, rollout_waves
-from fleetlens.sources.json_files import write_by_cluster
+from fleetlens.sources.json_files import read_all_clusters, write_by_cluster
 from fleetlens.sources.staging import concurrently, stage
 from fleetlens.sources.tables import Fleet
 
@@ -44,9 +44,9 @@ def upgrade_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         fleet.clusters.where("pending_release_id IS NOT NULL"), "cluster_id", "release_id", "pending_release_id"
     )
     fleet.publish("refused_upgrades", requested.join(allowed, "cluster_id", "left_anti"))
-    clusters = stage(where_in(fleet.clusters.select("id", "mode"), "id", allowed.select("cluster_id")))
+    clusters = stage(where_in(fleet.clusters.select("id", "mode", "release_id"), "id", allowed.select("cluster_id")))
     nodes = deployment.nodes_to_upgrade(fleet.nodes, clusters)
-    return role_order_waves(nodes, clusters, one_by_one=True).join(allowed, "cluster_id")
+    return role_order_waves(nodes, clusters, fleet.releases, one_by_one=True).join(allowed, "cluster_id")
 
 
 def deployment_readiness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -114,7 +114,8 @@ def apply_cluster_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
         draft.replace("rollout_waves", of_clusters("planned", waves))
         manifests = deployment.provisioning_manifests(of_clusters("planned", nodes), clusters)
         draft.export("manifests", write_by_cluster, manifests, document="manifest")
-        new_tasks = deployment.deployment_tasks(unordered, fleet.tasks)
+        new_tasks, task_nodes = deployment.deployment_tasks(unordered, fleet.history("tasks"))
+        draft.append("task_nodes", task_nodes)
         draft.replace("tasks", union_all([fleet.tasks, new_tasks]))
         draft.append("issued_tasks", new_tasks.where("parent_id IS NULL").select("id"))
     return deployment.change_summary(outcomes, plan, union_all([vips, addresses]), primaries, waves)
@@ -124,6 +125,7 @@ def deployment_facts_export(spark: SparkSession, data_dir: str, out_dir: str | N
     """Export the deployment document of every node and role: settings, network scheme, peers, steps and priority.
 
     The documents show the fleet with all addresses allocated and primaries elected, without storing either.
+    A node with hand-edited documents in its cluster's latest upload, in ``deployment_overrides``, gets those instead.
     They are written to ``deployment_facts`` as JSON that can be fetched by cluster, beside ``cluster_members``.
     Their settings include each cluster's generated secrets, so protect the output as you do the input.
     """
@@ -140,12 +142,13 @@ def deployment_facts_export(spark: SparkSession, data_dir: str, out_dir: str | N
     with fleet.commit("deployment_facts_export") as draft:
         draft.replace("cluster_members", facts.cluster_members(fleet.nodes, clusters, primaries, endpoints))
         members = draft.read("cluster_members")
-        shared, schemes, role_steps = concurrently(
+        uploaded, shared, schemes, role_steps = concurrently(
             spark,
+            lambda: stage(facts.uploaded_documents(fleet.deployment_overrides, fleet.nodes, clusters)),
             lambda: stage(facts.cluster_facts(clusters, fleet.releases, members, vips)),
             lambda: stage(facts.network_schemes(fleet.nodes, clusters, fleet.networks, endpoints)),
             lambda: stage(facts.role_steps(fleet.deploy_steps, levels, members)),
         )
-        documents = stage(facts.deployment_facts(members, shared, schemes, role_steps, waves))
-        draft.export("deployment_facts", write_by_cluster, documents, document="document")
-    return documents
+        documents = facts.deployment_facts(members, shared, schemes, role_steps, waves, uploaded)
+        path = draft.export("deployment_facts", write_by_cluster, documents, document="document")
+    return read_all_clusters(spark, path, documents.drop("document").schema, "document")

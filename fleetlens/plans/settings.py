@@ -31,7 +31,11 @@ def effective_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settings_template_expansion(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, master_ip: str = "10.0.0.2", domain: str = DOMAIN
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    master_ip: str = settings.MASTER_IP,
+    domain: str = DOMAIN,
 ) -> DataFrame:
     """Fill its release's settings template for each cluster, and write what nothing fills to ``template_gaps``."""
     fleet = Fleet.for_writing(spark, data_dir, out_dir)

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.fleet import is_staying
 from fleetlens.operators import steps, waves
+from fleetlens.operators.deployment import deployment_plan
+from fleetlens.operators.rows import where_in
+from fleetlens.sources.staging import stage
 from fleetlens.sources.tables import Fleet
 
 
@@ -43,6 +46,21 @@ def step_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.step_targets(fleet.deploy_steps, fleet.nodes)
 
 
+def stage_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Plan what runs before and after each cluster's deployment: every stage's steps in order, with their targets.
+
+    Writes ``stage_plan``. A cluster whose graph has a cycle gets a single row that says so, and is listed in
+    ``unplanned_clusters``.
+    """
+    fleet = Fleet.for_writing(spark, data_dir, out_dir)
+    deployed = deployment_plan(fleet.nodes, fleet.clusters, fleet.releases).where("deploy_reason IS NOT NULL")
+    nodes = where_in(fleet.nodes.select("id", "cluster_id", "roles", "pending_roles"), "id", deployed.select("node_id"))
+    with fleet.commit("stage_plan") as draft:
+        draft.replace("stage_plan", steps.stage_plan(fleet.deploy_steps, stage(nodes)))
+        draft.replace("unplanned_clusters", draft.read("stage_plan").where("cyclic").select("cluster_id"))
+    return fleet.table("stage_plan")
+
+
 def rollout_waves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Schedule every cluster's nodes and roles into numbered waves; ``cyclic_clusters`` lists those left out."""
     fleet = Fleet.for_writing(spark, data_dir, out_dir)
@@ -54,4 +72,4 @@ def rollout_waves(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def role_order_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule every cluster's staying nodes into waves by a fixed order of roles, for releases without a graph."""
     fleet = Fleet(spark, data_dir)
-    return waves.role_order_waves(fleet.nodes.where(is_staying()), fleet.clusters)
+    return waves.role_order_waves(fleet.nodes.where(is_staying()), fleet.clusters, fleet.releases)

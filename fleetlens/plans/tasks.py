@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import tasks
+from fleetlens.operators.feedback import node_messages
 from fleetlens.operators.lookups import cluster_nodes, keyed
 from fleetlens.operators.rows import union_all
 from fleetlens.sources.staging import stage
@@ -44,3 +45,9 @@ def failure_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize per cluster which nodes failed in deployment or provisioning, and why."""
     fleet = Fleet(spark, data_dir)
     return tasks.failure_digest(fleet.clusters, fleet.nodes)
+
+
+def rollout_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long nodes take to provision and deploy per cluster, how often they fail and which was slowest."""
+    fleet = Fleet(spark, data_dir)
+    return tasks.rollout_durations(node_messages(fleet.task_messages), fleet.tasks, fleet.nodes)

@@ -32,12 +32,22 @@ def write_by_cluster(rows: DataFrame, path: str, document: str) -> None:
     lines.hint("rebalance", "cluster_block").write.partitionBy("cluster_block").text(path)
 
 
+def read_all_clusters(spark: SparkSession, path: str, others: StructType, document: str) -> DataFrame:
+    """The rows that ``write_by_cluster`` wrote, given the schema of their other columns."""
+    head, text = (F.split("value", f',"{document}":', 2)[n] for n in (0, 1))
+    fields = F.inline(F.array(F.from_json(F.concat(head, F.lit("}")), others)))
+    return _read_lines(spark, path).select(fields, F.left(text, F.length(text) - 1).alias(document))
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("value string, cluster_block bigint").text(path)
+
+
 def read_cluster(spark: SparkSession, path: str, cluster_id: int | None) -> DataFrame:
     """The lines, as ``value``, that ``write_by_cluster`` wrote for one cluster, or for None for no cluster."""
     wanted = F.lit(cluster_id).cast("bigint")
     return (
-        spark.read.schema("value string, cluster_block bigint")
-        .text(path)
+        _read_lines(spark, path)
         .where(F.col("cluster_block").eqNullSafe(F.call_function("div", wanted, F.lit(CLUSTERS_PER_FOLDER))))
         .where(F.get_json_object("value", "$.cluster_id").cast("bigint").eqNullSafe(wanted))
         .select("value")

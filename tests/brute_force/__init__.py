@@ -3,18 +3,13 @@
 These versions share no logic with the library and are as slow as they are simple.
 """
 
-from tests.brute_force import changes, deployment, inventory, logs, network, reports, settings, tasks
+import importlib
+import pkgutil
+
 from tests.brute_force.terms import EXPECTED, load_tables
 
-__all__ = [
-    "EXPECTED",
-    "changes",
-    "deployment",
-    "inventory",
-    "load_tables",
-    "logs",
-    "network",
-    "reports",
-    "settings",
-    "tasks",
-]
+__all__ = ["EXPECTED", "load_tables"]
+
+# Each module adds its jobs to EXPECTED as it is imported.
+for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+    importlib.import_module(module.name)

@@ -13,6 +13,7 @@ from tests.brute_force.terms import (
     items,
     merge,
     nics,
+    nulls_first,
     objects,
     readable,
     returns,
@@ -133,8 +134,7 @@ def cluster_repair(t):
         yield cluster.id, stuck, *(("operational", count, 0) if stuck else (cluster.status, 0, count))
 
 
-def reset_nodes(t, name):
-    resets = [task for task in t.tasks if (task.name, task.status) == (name, "ready")]
+def reset_nodes(t, resets):
     listed = {(task.cluster_id, node_id) for task in resets for node_id in items(task.node_ids)}
     for node, cluster in t.cluster_nodes:
         if (cluster.id, node.id) in listed:
@@ -144,12 +144,18 @@ def reset_nodes(t, name):
 
 @returns(RESET_NODES)
 def cluster_reset(t):
-    return reset_nodes(t, "reset_environment")
+    return reset_nodes(t, [task for task in t.tasks if (task.name, task.status) == ("reset_environment", "ready")])
 
 
 @returns(RESET_NODES)
 def deployment_stop(t):
-    return reset_nodes(t, "stop_deployment")
+    stops = {}
+    for task in sorted(t.tasks, key=lambda task: nulls_first(task.ts)):
+        if (task.name, task.status) == ("stop_deployment", "ready"):
+            stops[task.cluster_id] = task
+        elif task.name in ("deploy", "deployment", "provision"):
+            stops.pop(task.cluster_id, None)
+    return reset_nodes(t, stops.values())
 
 
 @returns("seq bigint, cluster_id bigint, reasons array<string>, valid boolean")
@@ -171,7 +177,7 @@ def cluster_update_validation(t):
 
 @returns(TABLES["nodes"])
 def table_export(t):
-    return ([None if value == "" else value for value in node.values()] for node in t.nodes)
+    return t.nodes
 
 
 @returns("table_name string, row_id bigint, action string")

@@ -412,12 +412,17 @@ def group_steps(t):
                 yield cluster_id, container, name, steps[name].type, levels[cluster_id, name], position
 
 
-def ordered_waves(cluster, nodes, one_by_one):
+def ordered_waves(t, cluster, nodes, one_by_one):
     def shown(node, role):
-        return f"primary-{role}" if is_ha(cluster) and role in items(node.primary_roles) else role
+        rivals = [other for other in nodes if role in held(other) and not other.pending_deletion]
+        rivals.sort(key=lambda n: (0 if role in items(n.primary_roles) else 1 if n.status == "ready" else 2, n.id))
+        leads = is_ha(cluster) and get(t.roles_of(cluster).get(role), "has_primary") and rivals[:1] == [node]
+        return f"primary-{role}" if leads else role
 
+    version = get(t.by_id("releases").get(cluster.release_id), "version") or ""
+    controllers = 6 if is_ha(cluster) and not re.fullmatch(r"2014\.1|[^-]*-5\.0([.-].*)?", version) else 1
     rest, waves = sorted((node.id, shown(node, role)) for node in nodes for role in held(node)), []
-    for role, size in [("primary-controller", 1), ("controller", 6 if is_ha(cluster) else 1), (None, len(rest) + 1)]:
+    for role, size in [("primary-controller", 1), ("controller", controllers), (None, len(rest) + 1)]:
         units, size = [unit for unit in rest if role in (unit[1], None)], 1 if one_by_one else size
         waves += [units[start : start + size] for start in range(0, len(units), size)]
         rest = [unit for unit in rest if unit[1] != role]
@@ -427,7 +432,7 @@ def ordered_waves(cluster, nodes, one_by_one):
 @returns("cluster_id bigint, node_id bigint, role string, wave bigint")
 def role_order_waves(t):
     for cluster in t.clusters:
-        yield from ordered_waves(cluster, [node for node in t.nodes_of(cluster) if not node.pending_deletion], False)
+        yield from ordered_waves(t, cluster, [node for node in t.nodes_of(cluster) if not node.pending_deletion], False)
 
 
 @returns("cluster_id bigint, node_id bigint, role string, wave bigint, target_release_id bigint")
@@ -438,4 +443,4 @@ def upgrade_plan(t):
             nodes = {node.id: node for node in t.nodes_of(cluster) if work_flags(node)[3]}
             if is_ha(cluster) and any("controller" in held(node) for node in nodes.values()):
                 nodes |= {node.id: node for node in holders(t, cluster.id, "controller")}
-            yield from ((*row, target.id) for row in ordered_waves(cluster, nodes.values(), True))
+            yield from ((*row, target.id) for row in ordered_waves(t, cluster, nodes.values(), True))

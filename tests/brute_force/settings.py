@@ -45,32 +45,34 @@ def effective_settings(t):
         yield from ((cluster.id, *leaf) for leaf in leaves(root))
 
 
-@returns(LEAVES)
-def settings_template_expansion(t):
-    def expand(value, context):
+def expanded_defaults(release, **own):
+    context = {"MASTER_IP": "10.0.0.2", "DOMAIN": "fleet.test", **own}
+    context |= {"VERSION": release.version, "OS": release.operating_system.lower()}
+
+    def expand(value):
         if isinstance(value, str):
             return re.sub(r"\{([A-Z_]+)\}", lambda found: context.get(found[1], found[0]), value)
         if isinstance(value, list):
-            return [expand(item, context) for item in value]
+            return list(map(expand, value))
         if not isinstance(value, dict):
             return value
         if "generator" not in value:
-            return {key: item if key == "regex" else expand(item, context) for key, item in value.items()}
+            return {key: item if key == "regex" else expand(item) for key, item in value.items()}
         argument = typed(value, "generator_arg", str)
         address = context["MASTER_IP"] if argument in ("admin", "master") else "127.0.0.1"
         results = {"ip": address, "identical": argument, "from_settings": context.get(argument)}
         return results.get(typed(value, "generator", str))
 
+    expanded = expand(readable(release.defaults))
+    return expanded if isinstance(expanded, dict) else {}
+
+
+@returns(LEAVES)
+def settings_template_expansion(t):
     for cluster in t.clusters:
         if release := t.by_id("releases").get(cluster.release_id):
-            context = {"MASTER_IP": "10.0.0.2", "DOMAIN": "fleet.test", "CLUSTER_ID": str(cluster.id)}
-            context |= {
-                "CLUSTER_NAME": cluster.name,
-                "VERSION": release.version,
-                "OS": release.operating_system.lower(),
-            }
-            for expanded in objects([expand(readable(release.defaults), context)]):
-                yield from ((cluster.id, *leaf) for leaf in leaves(expanded))
+            expanded = expanded_defaults(release, CLUSTER_ID=str(cluster.id), CLUSTER_NAME=cluster.name)
+            yield from ((cluster.id, *leaf) for leaf in leaves(expanded))
 
 
 @returns("cluster_id bigint, rule string, holds boolean")

@@ -9,14 +9,27 @@ from fleetlens.plans.deployment import deployment_facts_export
 from fleetlens.sources.json_files import read_cluster
 from fleetlens.sources.tables import Fleet
 from tests.brute_force import deployment, load_tables, network, settings
-from tests.brute_force.terms import cidr, group, held, items, leaves, parse
-from tests.compare import rows_of, values_of
+from tests.brute_force.terms import canonical, cidr, group, held, items, leaves, parse, typed
+from tests.compare import assert_same_rows, rows_of, values_of
+
+
+def overrides(tables):
+    found = set()
+    for node, cluster in tables.cluster_nodes:
+        uploads = group(tables.by("deployment_overrides", "cluster_id")[cluster.id], lambda row: row.upload_no)
+        for document in (parse(row.document) for row in uploads[max(uploads, default=None)]):
+            if typed(document, "uid", str) == str(node.id) and not node.pending_deletion:
+                found.add((node.id, canonical(document)))
+    assert found
+    return found
 
 
 @pytest.fixture(scope="module", params=["dirty_fleet", "sample_fleet"])
 def export(request, spark, tmp_path_factory):
     folder, out = request.getfixturevalue(request.param), str(tmp_path_factory.mktemp("facts"))
-    rows = rows_of(deployment_facts_export(spark, folder, out))
+    result = deployment_facts_export(spark, folder, out)
+    assert_same_rows(result.where("overridden").select("node_id", "document"), overrides(load_tables(folder)))
+    rows = rows_of(result.where("NOT overridden"))
     documents = {row[:3]: parse(row[-1]) for row in rows}
     assert len(documents) == len(rows)
     return load_tables(folder), documents, out
@@ -27,7 +40,8 @@ def test_every_staying_node_and_role_has_a_document_that_counts_its_peers(export
     units = [
         (c.id, node.id, role) for node, c in tables.cluster_nodes if not node.pending_deletion for role in held(node)
     ]
-    assert set(documents) == set(units)
+    overridden = dict(overrides(tables))
+    assert set(documents) == {unit for unit in units if unit[1] not in overridden}
     roles = {
         cluster_id: Counter(unit[2] for unit in found) for cluster_id, found in group(units, lambda u: u[0]).items()
     }
@@ -81,7 +95,8 @@ def test_steps_of_a_role_are_complete_and_follow_their_dependencies(export):
 def test_documents_can_be_fetched_by_cluster(spark, export):
     _, documents, out = export
     (path,) = Fleet(spark, out).stored.paths("deployment_facts")
-    fetched = map(json.loads, values_of(read_cluster(spark, path, 1), "value"))
+    lines = map(json.loads, values_of(read_cluster(spark, path, 1), "value"))
+    fetched = (line for line in lines if not line["overridden"])
     assert {(1, line["node_id"], line["role"]): line["document"] for line in fetched} == {
         unit: document for unit, document in documents.items() if unit[0] == 1
     }

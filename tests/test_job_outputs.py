@@ -23,6 +23,7 @@ from fleetlens.plans import (
     steps,
     tasks,
 )
+from fleetlens.session import REQUIRED_SETTINGS
 from fleetlens.sources import files
 from fleetlens.sources.json_files import read_cluster
 from fleetlens.sources.tables import Fleet
@@ -245,6 +246,49 @@ def test_ingested_logs_lose_no_line_and_serve_the_other_log_jobs(spark, dirty_fl
         assert_job_result(job.__name__, result.dtypes, result, dirty_fleet)
 
 
+def test_ingesting_shuffled_thirds_equals_ingesting_all(spark, dirty_fleet, tmp_path, out):
+    tables = load_tables(dirty_fleet)
+    for third in (1, 2, 3):
+        lines = [line for n, line in enumerate(tables.log_lines) if n % 3 < third]
+        entries = logs.log_ingest(spark, write_fleet(tmp_path / str(third), nodes=tables.nodes, log_lines=lines), out)
+    assert_job_result("log_ingest", entries.dtypes, entries, dirty_fleet)
+
+
+def test_only_grown_logs_are_parsed_again_and_searches_see_their_new_lines(spark, tmp_path, out):
+    def ship(**files: list[str]) -> str:
+        lines = [(name, n, line) for name, own in files.items() for n, line in enumerate(own)]
+        rows = [{"folder": name, "source": "s", "line_no": n, "line": line} for name, n, line in lines]
+        return write_fleet(tmp_path / "in", log_lines=rows)
+
+    header = "2024-03-05T00:00:00 err: "
+    quiet = ["\ufeffx", "\ufeff\ufeff", header + "q", "\ufeff"]
+    logs.log_ingest(spark, ship(quiet=quiet, busy=[header + "a"]), out)
+    folder = ship(quiet=quiet, busy=[header + "a", header + "b"])
+    entries = [(12, "q\n\ufeff"), (0, "a"), (27, "b")]
+    assert_same_rows(logs.log_search(spark, out).select("byte_offset", "text"), entries)
+    assert_same_rows(logs.log_ingest(spark, folder, out).select("byte_offset", "text"), entries)
+    archive = Path(Fleet(spark, out).stored.paths("log_archive")[-1])
+    assert [path.name for path in archive.glob("folder=*")] == ["folder=busy"]
+
+
+def test_the_id_of_a_deleted_node_is_not_given_out_again(spark, tmp_path, out):
+    nodes, request = [{"id": n, "mac": str(n)} for n in (1, 2)], {"ts": START, "status": "200 OK"}
+    creation = {"method": "POST", "url": "/api/nodes", "body": '{"mac": "02:00:00:00:00:09"}'}
+    history = [change for n in (2, 3) for change in ({"method": "DELETE", "url": f"/api/nodes/{n}"}, creation)]
+    for seq, change in enumerate(history):
+        folder = write_fleet(tmp_path / str(seq), nodes=nodes, api_requests=[request | change | {"seq": seq}])
+        membership.node_change_merge(spark, folder, out)
+    assert values_of(Fleet(spark, out).nodes, "id") == [1, 4]
+
+
+def test_a_session_built_elsewhere_gives_the_same_rows(spark, tmp_path):
+    folder = write_fleet(tmp_path, agent_reports=[{"seq": 1, "ts": START, "meta": '{"cpu": {}, "cpu": {"total": 4}}'}])
+    plain = spark.newSession()
+    for key in REQUIRED_SETTINGS:
+        plain.conf.set(key, "false")
+    assert_same_rows(reports.report_validation(plain, folder), reports.report_validation(spark, folder))
+
+
 def test_the_request_audit_has_no_repeats_and_no_tokens(spark, dirty_fleet, out):
     audit.request_audit_log(spark, dirty_fleet, out)
     assert_same_rows(audit.request_audit_log(spark, dirty_fleet, out), expected("request_audit_log", dirty_fleet))

@@ -1,5 +1,6 @@
 """Every job against its brute-force version and, where there is one, its SQL statement."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
@@ -11,7 +12,7 @@ from fleetlens.sources.schemas import TABLES
 from tests.brute_force import EXPECTED
 from tests.compare import assert_job_result, assert_same_rows
 
-FLEETS = ["dirty_fleet", "sample_fleet", "empty_fleet"]
+FLEETS = ["dirty_fleet", "empty_fleet", *(["sample_fleet"] if os.environ.get("TEST_DATA_DIR") else [])]
 
 
 @pytest.fixture(scope="module")
@@ -48,5 +49,5 @@ def test_job_matches_sql(request, results, name, fleet):
 
 
 def test_only_jobs_with_tests_of_their_own_lack_a_brute_force_version():
-    tested_apart = {"deployment_facts_export", "node_failure_risk", "fleet_backup", "fleet_restore", "table_import"}
-    assert set(jobs()) - set(EXPECTED) == tested_apart
+    own_input = {"create_clusters", "fleet_restore", "table_import"}
+    assert set(jobs()) - set(EXPECTED) == own_input | {"deployment_facts_export", "node_failure_risk", "fleet_backup"}

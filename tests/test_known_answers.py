@@ -12,12 +12,15 @@ from fleetlens.plans import (
     deployment,
     inventory,
     logs,
+    maintenance,
+    membership,
     network,
     settings,
     steps,
     storage,
     tasks,
 )
+from fleetlens.sources.tables import Fleet
 from tests.compare import assert_same_rows, rows_of, values_of
 from tests.dirty_fleet import START, write_fleet
 
@@ -100,19 +103,53 @@ def test_waves_follow_the_graph_and_give_a_node_one_role_at_a_time(spark, tmp_pa
     assert_same_rows(schedule.select("node_id", "role", "wave"), units)
 
 
-def test_fixed_role_order_deploys_six_controllers_at_a_time(spark, tmp_path):
+def release(version: str) -> dict:
+    roles = [{"name": name, "has_primary": True} for name in ("mongo", "controller")]
+    return {"id": 1, "version": version, "operating_system": "Ubuntu", "can_update_from_versions": [], "roles": roles}
+
+
+@pytest.mark.parametrize(
+    ("version", "expected"),
+    [("2014.2-6.0", [7, 3, 2, 4, 5, 5, 5, 5, 5, 5, 6, 1, 1]), ("2014.1", [12, 3, 2, 4, 5, 6, 7, 8, 9, 10, 11, 1, 1])],
+)
+def test_controllers_follow_their_primary_six_at_a_time_or_in_old_releases_singly(spark, tmp_path, version, expected):
     roles = ["compute", "mongo", "mongo", *["controller"] * 8, "storage", "storage"]
-    nodes = members(
-        *({"roles": [role], "primary_roles": [role] if n in (2, 4) else []} for n, role in enumerate(roles, 1))
-    )
-    waves = dict(
-        rows_of(
-            steps.role_order_waves(
-                spark, write_fleet(tmp_path, clusters=[CLUSTER], nodes=nodes)
-            ).select("node_id", "wave")
-        )
-    )
-    assert [waves[node["id"]] // 100 for node in nodes] == [7, 3, 2, 4, 5, 5, 5, 5, 5, 5, 6, 1, 1]
+    nodes = members(*({"roles": [role]} for role in roles))
+    folder = write_fleet(tmp_path, clusters=[CLUSTER], nodes=nodes, releases=[release(version)])
+    waves = dict(rows_of(steps.role_order_waves(spark, folder).select("node_id", "wave")))
+    assert [waves[node["id"]] // 100 for node in nodes] == expected
+
+
+@pytest.mark.parametrize("job", [steps.role_order_waves, deployment.upgrade_plan])
+@pytest.mark.parametrize(("marked", "leader"), [((), 1), ((2, 3), 2)])
+def test_a_schedule_has_exactly_one_primary_whatever_is_stored(spark, tmp_path, job, marked, leader):
+    nodes = members(*({"roles": ["controller"], "primary_roles": ["controller"] * (n in marked)} for n in (1, 2, 3)))
+    clusters = [CLUSTER | {"pending_release_id": 1}]
+    waves = job(spark, write_fleet(tmp_path, clusters=clusters, nodes=nodes, releases=[release("2014.2-6.0")]))
+    assert rows_of(waves.where("role = 'primary-controller'").select("node_id", "wave")) == [(leader, 100)]
+
+
+@pytest.mark.parametrize("job", [maintenance.cluster_reset, membership.node_assignment_apply])
+def test_a_wiped_or_released_node_is_primary_no_more(spark, tmp_path, out, job):
+    nodes = members(*[{"status": "discover", "roles": ["controller"], "primary_roles": ["controller"]}] * 2)
+    reset = {"id": 1, "cluster_id": 1, "name": "reset_environment", "status": "ready", "node_ids": [1]}
+    request = {"seq": 1, "ts": START, "method": "POST", "status": "200 OK", "body": '[{"id": 1}]'}
+    requests = [request | {"url": "/api/clusters/1/unassignment"}]
+    job(spark, write_fleet(tmp_path / "in", clusters=[CLUSTER], nodes=nodes, tasks=[reset], api_requests=requests), out)
+    assert_same_rows(Fleet(spark, out).nodes.select("id", "primary_roles"), [(1, []), (2, ["controller"])])
+
+
+def test_a_stop_drops_whole_rollouts_unless_a_later_one_supersedes_it(spark, tmp_path, out):
+    history = [(1, "deploy", None), (1, "stop_deployment", None), (1, "deploy", None)]
+    history += [(2, "deploy", None), (2, "node_deletion", 3), (2, "dump", 4), (2, "stop_deployment", None)]
+    done = [
+        {"id": n, "cluster_id": own, "name": name, "parent_id": parent, "status": "ready", "ts": START + timedelta(n)}
+        for n, (own, name, parent) in enumerate(history)
+    ]
+    clusters = [CLUSTER | {"id": n, "status": "operational"} for n in (1, 2)]
+    maintenance.deployment_stop(spark, write_fleet(tmp_path / "in", clusters=clusters, tasks=done), out)
+    assert values_of(Fleet(spark, out).tasks, "id") == [0, 1, 2, 6]
+    assert_same_rows(Fleet(spark, out).clusters.select("id", "status"), [(1, "operational"), (2, "stopped")])
 
 
 def test_a_pool_of_a_billion_addresses_serves_many_nodes_in_order(spark, tmp_path, many_partitions):
