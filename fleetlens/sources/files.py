@@ -6,6 +6,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Writer options without which Hadoop puts a checksum file beside each file on a mounted file system.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -16,13 +16,7 @@ _FILE = ("folder", "source")
 # Spark's reader swallows a byte order mark at the start of a file.
 _MARK = "\ufeff"
 _TREE_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.log"}
-_ARCHIVE_OPTIONS = {
-    "lineSep": "\n",
-    "maxRecordsPerFile": 0,
-    # On a mounted file system, Hadoop would put a checksum file beside each of the many small logs.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
-}
+_ARCHIVE_OPTIONS = {"lineSep": "\n", "maxRecordsPerFile": 0, **files.NO_CHECKSUM_FILES}
 
 
 def write_log_archive(shipped: DataFrame, path: str) -> None:

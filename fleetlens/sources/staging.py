@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.session import with_setting
-from fleetlens.sources.files import TemporaryFolder
+from fleetlens.sources.files import NO_CHECKSUM_FILES, TemporaryFolder
 
+# Parquet pages have checksums of their own, and a staged table is read only after its write has returned.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False, **NO_CHECKSUM_FILES}
 _scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scoped_scratch", default=None)
 
 
@@ -61,7 +63,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or rows.sparkSession
     scratch = _scoped_scratch.get() or _application_scratch(spark, shared_folder(spark))
     path = f"{scratch.path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
