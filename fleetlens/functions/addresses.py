@@ -6,7 +6,7 @@ Malformed text, IPv6 included, gives null and never an error.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlens.functions.arrays import ColumnOrName, column, items, let
+from fleetlens.functions.arrays import ColumnOrName, column, items, let, total
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _PADDED_OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -101,6 +101,20 @@ def outside_spans(merged: ColumnOrName) -> Column:
     return F.zip_with(starts, ends, span)
 
 
+def addresses_below(address: Column, merged: ColumnOrName) -> Column:
+    """How many addresses of merged spans lie below a given one, which is its place among them."""
+    return total(F.transform(merged, lambda run: F.greatest(F.least(address, run["hi"] + 1) - run["lo"], F.lit(0))))
+
+
+def address_at(place: Column, merged: ColumnOrName) -> Column:
+    """The address of merged spans that has ``place`` others below it."""
+
+    def skip(address: Column, gap: Column) -> Column:
+        return F.when(address >= gap["lo"], address + span_size(gap)).otherwise(address)
+
+    return F.aggregate(outside_spans(merged), place - 1, skip)
+
+
 def canonical_mac(text: ColumnOrName) -> Column:
     """Any common spelling of a MAC as six lower-case hex pairs joined by colons."""
     padded = F.regexp_replace(F.lower(text), r"\b(\w)\b", "0$1")

@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.addresses import (
+    LAST_ADDRESS,
+    address_at,
+    addresses_below,
     canonical_mac,
     cidr_span,
     ip_number,
@@ -24,7 +27,7 @@ from fleetlens.functions.fleet import ADMIN_NETWORK, CONTROLLER, holds_role, is_
 from fleetlens.functions.scalars import is_true, non_empty, or_default
 from fleetlens.operators.intervals import gaps_between, join_containing
 from fleetlens.operators.lookups import cluster_nodes, keyed, with_admin_network
-from fleetlens.operators.ordering import number_rows, over_earlier_rows, running_sum
+from fleetlens.operators.ordering import number_rows, over_earlier_rows, running_max, running_sum
 from fleetlens.operators.rows import first_per_key, splittable, union_all, update_rows, with_computed
 from fleetlens.sources.staging import concurrently, stage
 
@@ -116,16 +119,8 @@ def _with_stored_vip(networks: DataFrame) -> DataFrame:
     return with_computed(pools, vip=_lowest_in_pool(F.transform("vips", lambda vip: ip_number(vip))))
 
 
-def _allocation(kept: str, new: str) -> list[Column]:
-    outcome = F.when(F.col(kept).isNotNull(), "kept").when(F.col(new).isNotNull(), "new").otherwise("exhausted")
-    return [ip_text(F.coalesce(kept, new)).alias("ip"), outcome.alias("outcome")]
-
-
-def allocate_vips(clusters: DataFrame, nodes: DataFrame, networks: DataFrame, free: DataFrame) -> DataFrame:
-    """One virtual address for each network that needs one in the controllers' group of an HA cluster.
-
-    A stored address inside the pool is ``kept``; otherwise the lowest of the ``free`` spans is ``new``.
-    """
+def _vip_needs(clusters: DataFrame, nodes: DataFrame, networks: DataFrame) -> DataFrame:
+    """The networks that need a virtual address in the controllers' group of an HA cluster, with the one ``kept``."""
     controllers = nodes.where(is_staying() & holds_role(CONTROLLER) & F.col("group_id").isNotNull())
     deployed_first = F.struct(~has_item("roles", CONTROLLER), "id")
     homes = controllers.groupBy("cluster_id").agg(F.min_by("group_id", deployed_first).alias("home"))
@@ -134,66 +129,80 @@ def allocate_vips(clusters: DataFrame, nodes: DataFrame, networks: DataFrame, fr
         .join(homes, "cluster_id", "left")
         .select("cluster_id", F.coalesce("home", "default_group_id").alias("group_id"))
     )
+    needy = _with_stored_vip(networks.where("assign_vip")).join(groups, ["cluster_id", "group_id"])
+    return needy.selectExpr("bigint(NULL) AS node_id", "cluster_id", "id AS network_id", "pool", "vip AS kept")
+
+
+def _node_needs(members: DataFrame, networks: DataFrame) -> DataFrame:
+    """Each member in each of its group's node networks, with the lease that is ``kept``."""
+    pools = keyed(networks.where(F.col("name").isin(*NODE_NETWORKS)), "network_id", "group_id", pool().alias("pool"))
     return (
-        keyed(_with_stored_vip(networks.where("assign_vip")), "network_id", "cluster_id", "group_id", "vip")
-        .join(groups, ["cluster_id", "group_id"])
-        .join(free.groupBy("network_id").agg(F.min("span.lo").alias("lowest_free")), "network_id", "left")
-        .select("network_id", "cluster_id", *_allocation("vip", "lowest_free"))
+        members.withColumn("group_id", F.coalesce("group_id", "default_group_id"))
+        .join(pools, "group_id")
+        .select("node_id", "cluster_id", "network_id", "pool", _lowest_in_pool(leased_on("network_id")).alias("kept"))
     )
 
 
-def free_after_vips(free: DataFrame, vips: DataFrame) -> DataFrame:
-    """The free spans less the new virtual addresses, each of which starts a span."""
-    taken = vips.where("outcome = 'new'").select("network_id", ip_number("ip").alias("vip"))
-    rest = span(F.expr("span.lo + int(span.lo <=> vip)"), F.col("span.hi")).alias("span")
-    return free.join(taken, "network_id", "left").select("network_id", rest).where("span.lo <= span.hi")
+def _with_outcomes(*parts: DataFrame) -> DataFrame:
+    outcome = "CASE WHEN kept IS NOT NULL THEN 'kept' WHEN new IS NOT NULL THEN 'new' ELSE 'exhausted' END AS outcome"
+    address = ip_text(F.coalesce("kept", "new")).alias("ip")
+    return union_all(parts).select("node_id", "network_id", address, F.expr(outcome), "cluster_id")
+
+
+def _virtual(allocations: DataFrame) -> DataFrame:
+    return allocations.where("node_id IS NULL").select("network_id", "cluster_id", "ip", "outcome")
+
 
+def allocate_vips(clusters: DataFrame, nodes: DataFrame, networks: DataFrame) -> DataFrame:
+    """One virtual address for each network that needs one: a stored one inside the pool, else the lowest free one."""
+    needs = stage(_vip_needs(clusters, nodes, networks))
+    return _virtual(_with_outcomes(needs.where("kept IS NOT NULL"), _serve_in_order(needs, networks, nodes)))
 
-def allocate_node_addresses(nodes: DataFrame, clusters: DataFrame, networks: DataFrame, free: DataFrame) -> DataFrame:
-    """An address for every cluster node in each of its group's node networks and in its admin network.
 
-    A lease inside the pool is ``kept``. The n-th of the other nodes, by id, gets the n-th free address as
-    ``new``, until the pool is ``exhausted``. In the admin network a node keeps the address it booted with.
+def allocate_addresses(clusters: DataFrame, nodes: DataFrame, networks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The virtual addresses, and one for every cluster node in its group's node networks and in its admin network.
+
+    A lease inside the pool is ``kept``. The others queue up, the virtual address first and then the nodes by id, and
+    the n-th gets the n-th free address as ``new`` until the pool is ``exhausted``. In the admin network a node keeps
+    the address it booted with.
     """
     members = cluster_nodes(keyed(nodes, "node_id", "*"), clusters, "default_group_id")
-    pools = keyed(networks.where(F.col("name").isin(*NODE_NETWORKS)), "network_id", "group_id", pool().alias("pool"))
-    needs = stage(
-        members.withColumn("group_id", F.coalesce("group_id", "default_group_id"))
-        .join(pools, "group_id")
-        .select("node_id", "cluster_id", "network_id", _lowest_in_pool(leased_on("network_id")).alias("kept"))
-    )
+    needs = stage(_vip_needs(clusters, nodes, networks).unionByName(_node_needs(members, networks)))
     admin = with_admin_network(members, networks).where("admin IS NOT NULL")
     admin = with_computed(
         admin, network_id=F.col("admin.id"), kept=F.array_min(leased_on("admin.id")), new=ip_number("ip")
     )
-    parts = [needs.where("kept IS NOT NULL"), _serve_in_order(needs.where("kept IS NULL"), free), admin]
-    return union_all(parts).select("node_id", "network_id", *_allocation("kept", "new"), "cluster_id")
+    served = stage(_with_outcomes(needs.where("kept IS NOT NULL"), _serve_in_order(needs, networks, nodes), admin))
+    return _virtual(served), served.where("node_id IS NOT NULL")
 
 
-def _serve_in_order(waiting: DataFrame, free: DataFrame) -> DataFrame:
-    """Add ``new`` by numbering both the waiting nodes and the free addresses of a network and joining on that."""
-    queue, runs = concurrently(
-        waiting.sparkSession,
+def _serve_in_order(needs: DataFrame, networks: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Give ``new`` addresses to the needs that keep none. Only their networks are looked at.
+
+    Addresses are counted by their place in the pool. The n-th free place is n plus the taken places before it, so a
+    single sort of the taken places tells which turns each gap between them serves.
+    """
+    waiting = needs.where("kept IS NULL")
+    pools = waiting.groupBy("network_id", "pool").agg(F.count("*").alias("demand"))
+    used = _reserved(networks).unionByName(nodes.select(F.inline("leases")))
+    used = with_computed(used.join(splittable(pools, "network_id"), "network_id"), number=ip_number("ip"))
+    bounds = union_all([used.where(within_any("number", "pool")), pools.withColumn("number", F.lit(LAST_ADDRESS + 1))])
+    taken = bounds.select("network_id", "demand", addresses_below(F.col("number"), "pool").alias("place")).distinct()
+    earlier = {"last": running_max("place"), "taken": running_sum(F.lit(1))}
+    queue, gaps = concurrently(
+        needs.sparkSession,
         lambda: number_rows(waiting, ["network_id"], ["node_id"], "turn"),
-        lambda: over_earlier_rows(free, ["network_id"], ["span.lo"], before=running_sum(span_size("span"))),
+        lambda: over_earlier_rows(taken, ["network_id"], ["place"], **earlier),
     )
-    demand = waiting.groupBy("network_id").agg(F.count("*").alias("demand"))
     offers = (
-        runs.join(splittable(demand, "network_id"), "network_id")
-        .where("before < demand")
-        .withColumn("last_turn", F.least(F.col("before") + span_size("span"), F.col("demand")))
-        .withColumn("block", F.expr(f"explode(sequence(before + 1, last_turn, {_BLOCK}L))"))
-        .withColumn("turn", F.expr(f"explode(sequence(block, least(block + {_BLOCK - 1}, last_turn)))"))
-        .selectExpr("network_id", "turn", "span.lo + turn - before - 1 AS new")
+        gaps.withColumn("first_turn", F.expr("coalesce(last, -1) + 2 - taken"))
+        .withColumn("last_turn", F.expr("least(place - taken, demand)"))
+        .where("first_turn <= last_turn")
+        .withColumn("block", F.expr(f"explode(sequence(first_turn, last_turn, {_BLOCK}L))"))
+        .selectExpr("network_id", "taken", f"explode(sequence(block, least(block + {_BLOCK - 1}, last_turn))) AS turn")
     )
-    return queue.join(offers, ["network_id", "turn"], "left")
-
-
-def allocate_addresses(clusters: DataFrame, nodes: DataFrame, networks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Virtual addresses first and node addresses from what is left, so that the two cannot collide."""
-    free = stage(free_spans(networks.where(F.col("assign_vip") | F.col("name").isin(*NODE_NETWORKS)), nodes))
-    vips = stage(allocate_vips(clusters, nodes, networks, free))
-    return vips, stage(allocate_node_addresses(nodes, clusters, networks, free_after_vips(free, vips)))
+    served = queue.join(offers, ["network_id", "turn"], "left")
+    return served.withColumn("new", address_at(F.expr("turn - 1 + taken"), "pool"))
 
 
 def mirrored_addresses(nodes: DataFrame, networks: DataFrame, vips: DataFrame, addresses: DataFrame) -> DataFrame:

@@ -210,26 +210,16 @@ def blocking_findings(blockers: DataFrame, violations: DataFrame) -> DataFrame:
     return union_all([unready, violations.where("category != 'warnings'")])
 
 
-def decide_clusters(clusters: DataFrame, nodes: DataFrame, plan: DataFrame, findings: DataFrame) -> DataFrame:
-    """``(cluster_id, outcome)``: ``no_changes``, ``blocked`` by any of the ``findings``, or ``planned``.
+def changed_clusters(clusters: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The clusters that have any row in the deployment plan, and whether they are ``checked`` first.
 
-    Only cloud clusters can be blocked, and not those in which an administrator has overridden a manifest.
+    Only cloud clusters are checked, and not those in which an administrator has overridden a manifest.
     """
-    marks = union_all(
-        [
-            plan.selectExpr("cluster_id", "true AS has_changes"),
-            findings.selectExpr("cluster_id", "true AS has_findings"),
-            nodes.where(is_overridden()).selectExpr("cluster_id", "true AS has_overrides"),
-        ]
-    )
-    marked = marks.groupBy("cluster_id").agg(*(is_true(F.bool_or(name)).alias(name) for name in marks.columns[1:]))
-    blocked = _is_cloud() & F.expr("has_findings AND NOT has_overrides")
-    outcome = F.when(~is_true("has_changes"), "no_changes").when(blocked, "blocked").otherwise("planned")
-    return (
-        keyed(clusters, "cluster_id", "cluster_type")
-        .join(marked, "cluster_id", "left")
-        .select("cluster_id", outcome.alias("outcome"))
-    )
+    flags = work_flags()
+    has_work = is_true("pending_addition") | flags["needs_redeploy"] | flags["needs_delete"] | flags["needs_provision"]
+    marks = [F.bool_or(has_work).alias("has_work"), F.bool_or(is_overridden()).alias("has_overrides")]
+    changed = clusters.join(nodes.groupBy(F.col("cluster_id").alias("id")).agg(*marks).where("has_work"), "id")
+    return changed.select(*clusters.columns, is_true(_is_cloud() & ~F.col("has_overrides")).alias("checked"))
 
 
 def new_tasks(rows: DataFrame, past_tasks: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -258,9 +248,14 @@ def deployment_tasks(plan: DataFrame, past_tasks: DataFrame) -> tuple[DataFrame,
 
 
 def change_summary(
-    outcomes: DataFrame, plan: DataFrame, allocations: DataFrame, primaries: DataFrame, waves: DataFrame
+    clusters: DataFrame,
+    planned: DataFrame,
+    plan: DataFrame,
+    allocations: DataFrame,
+    primaries: DataFrame,
+    waves: DataFrame,
 ) -> DataFrame:
-    """Each cluster's outcome with the size of its rollout, which is 0 unless it is planned."""
+    """Each cluster's ``outcome`` with the size of its rollout, which is 0 unless it is among the ``planned``."""
     tallies = union_all(
         [
             plan.selectExpr("cluster_id", "to_delete", "to_provision", "deploy_reason IS NOT NULL AS to_deploy"),
@@ -269,8 +264,8 @@ def change_summary(
             waves.select("cluster_id", "wave").distinct().selectExpr("cluster_id", "true AS waves"),
         ]
     )
-    names = tallies.columns[1:]
-    counts = tallies.groupBy("cluster_id", F.lit("planned").alias("outcome")).agg(
-        *(F.count_if(n).alias(n) for n in names)
-    )
-    return outcomes.join(counts, ["cluster_id", "outcome"], "left").fillna(0, names)
+    marks = [planned.selectExpr("cluster_id", "true AS planned"), clusters.selectExpr("id AS cluster_id", "id")]
+    outcome = "if(bool_or(planned), 'planned', if(count(to_deploy) > 0, 'blocked', 'no_changes')) AS outcome"
+    sizes = (f"if(bool_or(planned), count_if({name}), 0) AS {name}" for name in tallies.columns[1:])
+    summary = union_all([tallies, *marks]).groupBy("cluster_id").agg(*map(F.expr, ["max(id) AS id", outcome, *sizes]))
+    return summary.where("id IS NOT NULL").drop("id")

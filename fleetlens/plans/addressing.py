@@ -36,8 +36,7 @@ def free_address_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def vip_allocation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every HA cluster a virtual address in each network that needs one, and write the next ``networks``."""
     fleet = Fleet.for_writing(spark, data_dir, out_dir)
-    free = addressing.free_spans(fleet.networks.where("assign_vip"), fleet.nodes)
-    vips = stage(addressing.allocate_vips(fleet.clusters, fleet.nodes, fleet.networks, free))
+    vips = stage(addressing.allocate_vips(fleet.clusters, fleet.nodes, fleet.networks))
     fleet.publish("networks", addressing.store_vips(fleet.networks, vips))
     return vips
 

@@ -7,7 +7,8 @@ from fleetlens.operators.lookups import keyed
 from fleetlens.operators.rows import union_all, where_in, where_not_in
 from fleetlens.operators.waves import role_order_waves, rollout_waves
 from fleetlens.sources.json_files import read_all_clusters, write_by_cluster
-from fleetlens.sources.staging import concurrently, stage
+from fleetlens.sources.snapshots import Draft
+from fleetlens.sources.staging import concurrently, in_background, stage
 from fleetlens.sources.tables import Fleet
 
 
@@ -81,44 +82,52 @@ def provisioning_manifests(
 def apply_cluster_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the pending changes of all clusters: check them, then allocate, elect and schedule the rollout.
 
-    A blocked cluster gets only its ``blocking_findings``. A planned one gets a deploy task with subtasks, its
-    leases and primaries, its ``rollout_waves`` and its ``manifests``. It all lands in one commit, and a cluster
-    whose task from an earlier run is still running gets no second one.
+    A blocked cluster gets only its ``blocking_findings``. A planned one gets a deploy task with subtasks and their
+    ``task_nodes``, its leases and primaries, its ``rollout_waves`` and its ``manifests``. It all lands in one commit,
+    and a cluster whose task from an earlier run is still running gets no second one.
     """
     fleet = Fleet.for_writing(spark, data_dir, out_dir)
     clusters, nodes, networks, releases = fleet.clusters, fleet.nodes, fleet.networks, fleet.releases
-    (vips, addresses), waves, violations, blockers, plan, primaries = concurrently(
+    # Clusters can share a network, so a node's turn for an address depends on the nodes of all of them.
+    allocation = in_background(spark, lambda: addressing.allocate_addresses(clusters, nodes, networks))
+    changed = stage(deployment.changed_clusters(clusters, nodes))
+    checked, own_steps = changed.where("checked"), where_in(fleet.deploy_steps, "cluster_id", changed.select("id"))
+    schedule = in_background(spark, lambda: stage(rollout_waves(own_steps, nodes)[0]))
+    violations, blockers, plan, primaries = concurrently(
         spark,
-        lambda: addressing.allocate_addresses(clusters, nodes, networks),
-        lambda: stage(rollout_waves(fleet.deploy_steps, nodes)[0]),
-        lambda: stage(network_audit.network_violations(clusters, networks, nodes)),
-        lambda: stage(deployment.deployment_blockers(clusters, nodes, networks, releases)),
-        lambda: stage(deployment.deployment_plan(nodes, clusters, releases)),
-        lambda: stage(roles.elect_primaries(nodes, clusters, releases)),
+        lambda: stage(network_audit.network_violations(checked, networks, nodes)),
+        lambda: stage(deployment.deployment_blockers(checked, nodes, networks, releases)),
+        lambda: stage(deployment.deployment_plan(nodes, changed, releases)),
+        lambda: stage(roles.elect_primaries(nodes, changed, releases)),
     )
     findings = deployment.blocking_findings(blockers, violations)
-    outcomes = stage(deployment.decide_clusters(clusters, nodes, plan, findings))
+    planned = stage(keyed(changed, "cluster_id").join(findings, "cluster_id", "left_anti"))
 
-    def of_clusters(outcome: str, rows: DataFrame) -> DataFrame:
-        return where_in(rows, "cluster_id", where_in(outcomes, "outcome", [outcome]).select("cluster_id"))
+    def of_planned(rows: DataFrame) -> DataFrame:
+        return rows.join(planned, "cluster_id", "left_semi").select(rows.columns)
 
-    unordered = of_clusters("planned", plan)
-    if issued := fleet.find_all("issued_tasks"):
-        under_way = where_in(fleet.tasks.where("status = 'running'"), "id", union_all(issued))
-        unordered = where_not_in(unordered, "cluster_id", under_way.select("cluster_id"))
     with fleet.commit("apply_cluster_changes") as draft:
-        leased = addressing.store_leases(nodes, of_clusters("planned", addresses))
-        draft.replace("nodes", roles.store_primaries(leased, of_clusters("planned", primaries)))
-        draft.replace("networks", addressing.store_vips(networks, of_clusters("planned", vips)))
-        draft.replace("blocking_findings", of_clusters("blocked", findings))
-        draft.replace("rollout_waves", of_clusters("planned", waves))
-        manifests = deployment.provisioning_manifests(of_clusters("planned", nodes), clusters)
+        draft.replace("blocking_findings", findings)
+        manifests = deployment.provisioning_manifests(of_planned(nodes), changed)
         draft.export("manifests", write_by_cluster, manifests, document="manifest")
-        new_tasks, task_nodes = deployment.deployment_tasks(unordered, fleet.history("tasks"))
-        draft.append("task_nodes", task_nodes)
-        draft.replace("tasks", union_all([fleet.tasks, new_tasks]))
-        draft.append("issued_tasks", new_tasks.where("parent_id IS NULL").select("id"))
-    return deployment.change_summary(outcomes, plan, union_all([vips, addresses]), primaries, waves)
+        _issue_tasks(fleet, draft, of_planned(plan))
+        (vips, addresses), waves = allocation.result(), schedule.result()
+        leased = addressing.store_leases(nodes, of_planned(addresses))
+        draft.replace("nodes", roles.store_primaries(leased, of_planned(primaries)))
+        draft.replace("networks", addressing.store_vips(networks, of_planned(vips)))
+        draft.replace("rollout_waves", of_planned(waves))
+        return stage(deployment.change_summary(clusters, planned, plan, union_all([vips, addresses]), primaries, waves))
+
+
+def _issue_tasks(fleet: Fleet, draft: Draft, plan: DataFrame) -> None:
+    """Write the tasks for a plan, except for the clusters whose task from an earlier run is still running."""
+    if issued := fleet.find_all("issued_tasks"):
+        under_way = where_in(fleet.tasks.where("status = 'running'"), "id", union_all(issued))
+        plan = where_not_in(plan, "cluster_id", under_way.select("cluster_id"))
+    new_tasks, task_nodes = deployment.deployment_tasks(plan, fleet.history("tasks"))
+    draft.replace("tasks", union_all([fleet.tasks, new_tasks]))
+    draft.append("task_nodes", task_nodes)
+    draft.append("issued_tasks", new_tasks.where("parent_id IS NULL").select("id"))
 
 
 def deployment_facts_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

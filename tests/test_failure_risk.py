@@ -20,7 +20,7 @@ def roc_auc(scored: list[tuple[int, float]]) -> float:
 
 
 def test_the_model_beats_the_failure_rate_of_the_manufacturer(spark, out):
-    folder = str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    folder = str(Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"), "sf0.1"))
     makers = {node.id: get(node, "meta.system.manufacturer") for node in load_tables(folder).nodes}
     splits = group(rows_of(node_failure_risk(spark, folder, out)), lambda row: row[2])
     rates = {
