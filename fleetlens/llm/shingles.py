@@ -72,7 +72,7 @@ class ShingleSets(NamedTuple):
     def leaders(self, min_percent: int) -> np.ndarray:
         """For each set, the first that a chain of pairs with at least this Jaccard similarity connects it with."""
         shared, sizes = self.overlaps(), self.sizes()
-        linked = 100 * shared >= min_percent * (sizes[:, None] + sizes - shared)
+        linked = (shared > 0) & (100 * shared >= min_percent * (sizes[:, None] + sizes - shared))
         leaders = np.arange(len(sizes))
         while True:
             lowest = np.minimum(leaders, np.where(linked, leaders, len(sizes)).min(axis=1))

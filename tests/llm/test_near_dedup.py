@@ -58,6 +58,10 @@ def test_null_and_shared_ids(spark):
     assert by_id(keep_one_of_each_group(docs)) == [(None, "a b"), (1, "a b"), (4, "e")]
 
 
+def test_empty_sets_in_one_block_stay_apart():
+    assert ShingleSets.of(pa.array([None, "a b", " ", "A B"]), 5).leaders(75).tolist() == [0, 1, 2, 1]
+
+
 def test_tokens_agree_as_often_as_sets_are_similar():
     words = prose(random.Random(3), 1004, vocabulary=10**6).split()
     tokens = ShingleSets.of(pa.array([" ".join(words), " ".join(words[:604])]), 5).minwise_tokens(2000)
