@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.rows import union_all
+from fleetlens.operators.rows import splittable, union_all
 from fleetlens.sources.staging import stage, stage_counting
 
 TOKENS = 128
@@ -41,32 +41,26 @@ def trees_needed(similarity: float, recall: float) -> int:
 
 
 def leaves(sketches: DataFrame, similarity: float, recall: float, leaf_size: int) -> DataFrame:
-    """The leaves of two or more of ``sketches (doc_id, tokens)``, as rows ``(first, doc_id)``.
+    """The leaves of two or more of ``sketches (doc_id, weight, tokens)``, as rows ``(first, doc_id, weight)``.
 
     ``first`` is a leaf's lowest id. A node becomes a leaf once it has at most ``leaf_size`` members, or if they are
     so alike that its children would hold more pairs than it does; such a leaf can be of any size. Each level of
-    all trees is one aggregation and one join of narrow rows, so no node is ever gathered in a task.
+    all trees is an aggregation and a join of narrow rows, so no node is ever gathered in a task.
     """
-    width = tokens_per_branch(similarity)
+    width, is_large = tokens_per_branch(similarity), F.col("size") > leaf_size
     members = sketches.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(trees_needed(similarity, recall)))))
     found = []
     while True:
-        children = members.select("doc_id", F.explode(_children(width)).alias("node"))
+        children = members.select("doc_id", "weight", F.explode(_children(width)).alias("node"))
         sizes = children.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
-        is_large = F.col("size") > leaf_size
-        placed, any_large = stage_counting(children.join(stage(sizes.where("size > 1")), "node"), is_large)
-        found.append(placed.where(~is_large))
+        placed, any_large = stage_counting(children.join(splittable(sizes.where("size > 1"), "node"), "node"), is_large)
         if not any_large:
-            break
-        large = placed.where(is_large).join(sketches, "doc_id")
-        pair_growth = BRANCHES * F.pow(_mean_similarity(), width)
-        verdicts, any_open = stage_counting(large.groupBy("node").agg((pair_growth < 1).alias("open")), F.col("open"))
-        found.append(placed.where(is_large).join(verdicts.where("NOT open"), "node", "left_semi"))
-        if not any_open:
-            break
-        opened = placed.where(is_large).join(verdicts.where("open"), "node", "left_semi")
-        members = stage(opened.select("node", "doc_id").distinct().join(sketches, "doc_id"))
-    return union_all(level.select("first", "doc_id") for level in found)
+            return union_all([*found, placed]).drop("node", "size")
+        large = placed.where(is_large).select("node", "doc_id").distinct().join(sketches, "doc_id")
+        growth = large.groupBy("node").agg((BRANCHES * F.pow(_mean_similarity(), width)).alias("growth"))
+        branching = stage(growth.where("growth < 1").select("node"))
+        found.append(placed.join(branching, "node", "left_anti"))
+        members = large.join(branching, "node", "left_semi")
 
 
 def _children(width: int) -> Column:
@@ -86,4 +80,4 @@ def _mean_similarity() -> Column:
     of the signs holds the products of all pairs.
     """
     squares = " + ".join(f"pow(sum((hash(tokens[{n}]) & 2) - 1), 2)" for n in range(_SKETCH_BITS))
-    return F.expr(f"greatest(0, (({squares}) / {_SKETCH_BITS} / count(*) - 1) / (count(*) - 1))")
+    return F.expr(f"greatest(0, try_divide(({squares}) / {_SKETCH_BITS} / count(*) - 1, count(*) - 1))")

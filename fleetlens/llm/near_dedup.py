@@ -14,7 +14,7 @@ from fleetlens.llm.chosen_path import TOKENS, leaves
 from fleetlens.llm.corpus import annotate, attach, document_key, one_row_per_key
 from fleetlens.llm.shingles import ShingleSets
 from fleetlens.operators.graphs import connected_components
-from fleetlens.operators.rows import latest_per_key
+from fleetlens.operators.rows import latest_per_key, splittable
 from fleetlens.sources.staging import stage, stage_counting, stage_outcome
 
 # Toward the size of a block, each document counts this many shingles more than it has, for its row of the matrix.
@@ -36,7 +36,7 @@ class Search:
     shingle_words: int = 5
     min_percent: int = 75
     recall: float = 0.9999
-    leaf_size: int = 64
+    leaf_size: int = 500
     block_shingles: int = 600_000
 
     def __post_init__(self):
@@ -70,14 +70,15 @@ def _verdicts(texts: DataFrame, search: Search) -> DataFrame:
     originals = distinct.select("digest", F.col("doc_id").alias("b"))
     copies = linkable.join(originals, "digest").select(F.col("doc_id").alias("a"), "b")
     members = stage(_candidate_groups(distinct, search).join(texts, "doc_id"))
-    labels = stage(_components(copies.union(_links_within_blocks(_own_blocks(members), search))))
-    labels = _with_strays(labels, members.where("blocks > 1"), search)
+    labels = _components(copies.union(_links_within_blocks(_own_blocks(members), search)))
     found = _labelled(sketches.select("key", "doc_id", "n_shingles").distinct(), labels)
+    if (bridges := _links_across_blocks(members.where("blocks > 1"), labels, search)) is not None:
+        found = _labelled(found.withColumnRenamed("component_id", "part"), _components(bridges), "part")
     return found.select("key", "n_shingles", "component_id", F.expr("component_id <=> doc_id").alias("kept"))
 
 
 def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links).select(F.col("vertex").alias("doc_id"), F.col("component").alias("component_id"))
+    return stage(connected_components(links).select("vertex", "component"))
 
 
 def _labelled(rows: DataFrame, labels: DataFrame, column: str = "doc_id", name: str = "component_id") -> DataFrame:
@@ -97,16 +98,15 @@ def _sketches(texts: DataFrame, width: int) -> DataFrame:
 
 def _candidate_groups(sketches: DataFrame, search: Search) -> DataFrame:
     """Most leaves recur in several trees, so all those with the same ``first`` member are compared as one group."""
-    tokens = sketches.select("doc_id", "tokens")
-    groups = leaves(tokens, search.min_percent / 100, search.recall, search.leaf_size).distinct()
-    weights = sketches.groupBy("doc_id").agg(F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"))
-    return _in_blocks(stage(groups.join(weights, "doc_id")), search.block_shingles)
+    weighted = sketches.select("doc_id", (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"), "tokens")
+    groups = leaves(weighted, search.min_percent / 100, search.recall, search.leaf_size).distinct()
+    return _in_blocks(groups, search.block_shingles)
 
 
 def _in_blocks(members: DataFrame, size: int) -> DataFrame:
     """Add how many ``blocks`` of about ``size`` each member's group needs, and which ``block`` the member is in."""
-    counts = stage(members.groupBy("first").agg(F.ceil(F.sum("weight") / size).alias("blocks")).where("blocks > 1"))
-    counted = members.join(counts, "first", "left").fillna({"blocks": 1})
+    counts = members.groupBy("first").agg(F.ceil(F.sum("weight") / size).alias("blocks")).where("blocks > 1")
+    counted = members.join(splittable(counts, "first"), "first", "left").fillna({"blocks": 1})
     return counted.withColumn("block", _draw("block", F.col("blocks")))
 
 
@@ -120,32 +120,27 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     return seated.select(F.xxhash64("first", "block").alias("block"), "doc_id", "text")
 
 
-def _with_strays(labels: DataFrame, members: DataFrame, search: Search) -> DataFrame:
-    """Correct the labels by the links that were missed because a group had several blocks.
+def _links_across_blocks(members: DataFrame, labels: DataFrame, search: Search) -> DataFrame | None:
+    """The links between components that were missed because a group had several blocks; None if there can be none.
 
-    Pairs within the group's largest component need no link. Each other member, a stray, meets every block.
+    Pairs within the group's largest component need no link. The other members, its strays, form parties of the
+    size of a block, and each party meets every block.
     """
     labelled, any_members = stage_counting(_labelled(members.select("first", "doc_id", "weight"), labels))
     if not any_members:
-        return labels
-    shares = labelled.groupBy("first", "component_id").count()
-    largest = stage(latest_per_key(shares, ["first"], ["count", "component_id"]))
-    strays, any_strays = stage_counting(labelled.join(largest, ["first", "component_id"], "left_anti").distinct())
+        return None
+    group = ["first", "component_id"]
+    largest = latest_per_key(labelled.groupBy(group).count(), ["first"], ["count", "component_id"])
+    strays = _in_blocks(labelled.join(splittable(largest, *group), group, "left_anti"), search.block_shingles)
+    parties, any_strays = stage_counting(strays.selectExpr("first", "doc_id", "blocks AS parties", "block AS party"))
     if not any_strays:
-        return labels
-    links = _links_within_blocks(_meetings(members, strays, search.block_shingles), search)
-    ends = _labelled(_labelled(links, labels, "a", "of_a"), labels, "b", "of_b").select("of_a", "of_b")
-    bridges, any_bridges = stage_counting(ends.where("of_a != of_b").distinct())
-    return _components(bridges.union(labels).toDF("a", "b")) if any_bridges else labels
-
-
-def _meetings(members: DataFrame, strays: DataFrame, size: int) -> DataFrame:
-    """A block for every party of a group's strays with every block of that group."""
-    parties = stage(_in_blocks(strays, size).selectExpr("first", "doc_id", "blocks AS parties", "block AS party"))
-    hosts = members.join(stage(parties.select("first", "parties").distinct()), "first")
+        return None
+    hosts = members.join(splittable(parties.select("first", "parties").distinct(), "first"), "first")
     guests = members.join(parties, ["first", "doc_id"])
     seated = hosts.withColumn("party", _each_of("parties")).unionByName(guests.withColumn("block", _each_of("blocks")))
-    return seated.select(F.xxhash64("first", "block", "party").alias("block"), "doc_id", "text")
+    meetings = seated.select(F.xxhash64("first", "block", "party").alias("block"), "doc_id", "text")
+    links = _links_within_blocks(meetings, search).toDF("one", "other")
+    return _labelled(_labelled(links, labels, "one", "a"), labels, "other", "b").select("a", "b")
 
 
 def _each_of(count: str) -> Column:
