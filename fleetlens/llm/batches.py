@@ -67,12 +67,12 @@ class Texts(NamedTuple):
         """Which bytes belong to a ``byte_class``."""
         return np.frombuffer(self.data.tobytes().translate(members.tobytes()), bool)
 
-    def words(self, members: np.ndarray) -> Words:
-        """The longest runs of bytes of a ``byte_class`` within each text."""
+    def words(self, members: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+        """The longest runs of bytes of a ``byte_class`` that go across neither two texts nor any of the ``cuts``."""
         inside = self.mask(members)
         before, after = np.append(False, inside), np.append(inside, False)
         edges = before != after
-        edges[self.offsets] = True
+        edges[self.offsets if cuts is None else np.append(self.offsets, cuts)] = True
         starts, ends = np.flatnonzero(edges & after), np.flatnonzero(edges & before)
         values = binary_array(self.data[inside], offsets_of(ends - starts))
         return Words(values, starts, ends, np.searchsorted(starts, self.offsets))

@@ -39,10 +39,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = 500_000,
     text = F.make_valid_utf8("text")
     texts = docs.select(text.alias("text"))
     common = stage_outcome(docs.sparkSession, lambda: _encode_common(texts, vocabulary, common_words))
-    cache = WordCache(vocabulary.encode_words, common.toArrow())
+    cache = WordCache(common.toArrow())
 
     def describe(rows: pa.RecordBatch) -> dict:
-        token_ids = cache.encode(*split_words(rows["text"]))
+        token_ids = cache.encode(*split_words(rows["text"]), vocabulary.encode_words)
         return {"token_ids": token_ids} | ({"decoded": _decoded(token_ids, vocabulary.tokens)} if round_trip else {})
 
     schema = "token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>"

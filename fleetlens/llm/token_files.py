@@ -12,7 +12,7 @@ import itertools
 import math
 import os
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import quote
@@ -24,10 +24,9 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from fleetlens.llm.batches import NOT_SPACE, Texts, binary_array, in_slices, offsets_of
-from fleetlens.llm.word_cache import TOKEN_IDS, WordCache
+from fleetlens.llm.batches import binary_array, in_slices, offsets_of
+from fleetlens.llm.tokenization import TextEncoder, WordEncoder
 from fleetlens.operators.ordering import over_earlier_rows, running_sum
 from fleetlens.sources import files
 from fleetlens.sources.staging import stage
@@ -85,8 +84,8 @@ def write_token_files(
 ) -> DataFrame:
     """Encode all texts, end each with ``end_id``, write them to a new folder by ``doc_id``, and return its manifest.
 
-    ``tokenizer_file`` is a file of the ``tokenizers`` library. If that tokenizer drops white space and encodes
-    each word on its own, ``by_word`` saves most of its work. Executors must reach ``folder`` through PyArrow.
+    ``tokenizer_file`` is a file of the ``tokenizers`` library. If that tokenizer marks word ends in place of
+    white space, ``by_word`` saves most of its work. Executors must reach ``folder`` through PyArrow.
 
     Each attempt of a task writes a file of a new name and the manifest lists only those of attempts that
     succeeded, so a lost executor leaves at worst a file that nobody reads.
@@ -98,16 +97,14 @@ def write_token_files(
     if files.exists(spark, folder):
         raise FileExistsError(folder)
     folder, definition = files.absolute(spark, folder), Path(tokenizer_file).read_text(encoding="utf-8")
-    tokenizer = Tokenizer.from_str(definition)
-    if by_word and not _ignores_spacing(tokenizer):
-        raise ValueError("this tokenizer encodes white space, so it cannot be applied word by word")
-    highest_id = max(end_id, pad_id, *tokenizer.get_vocab().values())
+    encoder_type = WordEncoder if by_word else TextEncoder
+    highest_id = max(end_id, pad_id, *encoder_type(definition).tokenizer.get_vocab().values())
     layout = _Layout(pa.uint16() if highest_id < 1 << 16 else pa.uint32(), sequence_length, batch_sequences, pad_id)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
-            encode = _encoder(definition, by_word)
-            slices = in_slices(itertools.chain([first], batches), "text", 4 << 20)
+            encode = encoder_type(definition)
+            slices = in_slices(itertools.chain([first], batches), "text", 3 << 20)
             yield _write_file(folder, (_ended(rows["doc_id"], encode(rows["text"]), end_id) for rows in slices), layout)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -189,36 +186,6 @@ def _file_count(texts: DataFrame, bytes_per_file: int) -> int:
     return math.ceil(total / bytes_per_file / cores) * cores
 
 
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    text = "Some  words,\nspaced\tin 4 ways"
-    whole, *words = (tokenizer.encode(part, add_special_tokens=False).ids for part in [text, *text.split()])
-    return whole == sum(words, [])
-
-
-def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
-    # A task has one core, and the library would start a thread for each core of the machine.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_few(strings: tuple[str, ...]) -> pa.ListArray:
-        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], TOKEN_IDS)
-
-    def encode_each(texts: pa.Array) -> pa.ListArray:
-        strings = texts.cast(pa.large_string()).fill_null("").to_numpy(zero_copy_only=False)
-        return pa.chunked_array(map(encode_few, itertools.batched(strings, 256)), TOKEN_IDS).combine_chunks()
-
-    cache = WordCache(encode_each)
-
-    def encode_by_word(texts: pa.Array) -> pa.ListArray:
-        words = Texts.of(texts).words(NOT_SPACE)
-        return cache.encode(words.values.dictionary_encode(), words.offsets)
-
-    return encode_by_word if by_word else encode_each
-
-
 def _ended(doc_ids: pa.Array, token_ids: pa.ListArray, end_id: int) -> _Stream:
     lengths = token_ids.value_lengths().to_numpy()
     ids = np.insert(token_ids.flatten().to_numpy(), np.cumsum(lengths), end_id)

@@ -15,16 +15,16 @@ class WordCache:
     ``known`` holds the ``word`` and ``token_ids`` of words that are encoded already.
     """
 
-    def __init__(
-        self, encode_words: Callable[[pa.Array], pa.ListArray], known: pa.Table | None = None, max_bytes: int = 32 << 20
-    ):
-        self.encode_words, self.max_bytes = encode_words, max_bytes
+    def __init__(self, known: pa.Table | None = None, max_bytes: int = 24 << 20):
+        self.max_bytes = max_bytes
         self.words, self.token_ids = pa.array([], pa.large_binary()), pa.array([], TOKEN_IDS)
         if known:
             self.words = known["word"].combine_chunks().cast(pa.large_binary())
             self.token_ids = known["token_ids"].combine_chunks().cast(TOKEN_IDS)
 
-    def encode(self, occurrences: pa.DictionaryArray, offsets: np.ndarray) -> pa.ListArray:
+    def encode(
+        self, occurrences: pa.DictionaryArray, offsets: np.ndarray, encode_words: Callable[[pa.Array], pa.ListArray]
+    ) -> pa.ListArray:
         """The token ids of each text, where text ``n`` has the words ``occurrences[offsets[n]:offsets[n + 1]]``."""
         # Probing with the cache keeps the hash table as small as the batch.
         matches = pc.index_in(self.words, occurrences.dictionary).fill_null(-1).to_numpy()
@@ -32,7 +32,7 @@ class WordCache:
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         new_words = occurrences.dictionary.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new_words))
-        token_ids = pa.concat_arrays([self.token_ids, self.encode_words(new_words)])
+        token_ids = pa.concat_arrays([self.token_ids, encode_words(new_words)])
         if self.words.nbytes + self.token_ids.nbytes < self.max_bytes:
             self.words, self.token_ids = pa.concat_arrays([self.words, new_words]), token_ids
         by_word = token_ids.take(places[occurrences.indices.to_numpy()])

@@ -27,9 +27,10 @@ def library_ids(ranks_file):
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text("  \n\taaesthl'-=.01é  \x1fя漢😀", max_size=60), min_size=1, max_size=6))
 def test_replayed_merges_give_the_ids_of_the_library(vocabulary, library_ids, texts):
-    cache = WordCache(vocabulary.encode_words, max_bytes=100)
+    cache = WordCache(max_bytes=100)
     for batch in (texts[:1], texts, texts[::-1]):
-        assert cache.encode(*bpe.split_words(pa.array(batch))).to_pylist() == list(map(library_ids, batch))
+        encoded = cache.encode(*bpe.split_words(pa.array(batch)), vocabulary.encode_words)
+        assert encoded.to_pylist() == list(map(library_ids, batch))
 
 
 def test_equal_neighbours_merge_from_the_left():

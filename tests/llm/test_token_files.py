@@ -2,6 +2,7 @@ import itertools
 import random
 import shutil
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from tokenizers import Tokenizer
 
 from fleetlens.llm import queries
 from fleetlens.llm.token_files import TokenFile, read_documents, write_token_files
+from fleetlens.llm.tokenization import WordEncoder
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, stored_texts, table
 
 TEXTS = ODD_TEXTS + ["# # #x", *(prose(random.Random(n), n) for n in range(40))]
@@ -30,6 +32,14 @@ def read_back(spark, folder):
     return [(row.doc_id, row.start, np.frombuffer(row.token_bytes, "<u4").tolist()) for row in rows]
 
 
+def test_encoding_by_word_changes_no_id(tokenizer_file):
+    rng = random.Random(4)
+    pieces = [*"  \n.,.'satIJΣé\u0301\u030c\u00a0\u0958漢7", "word", "<|endoftext|>"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(3000)]
+    encoded = WordEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))(pa.array(texts))
+    assert [[*ids, 2] for ids in encoded.to_pylist()] == library_ids(tokenizer_file, texts)
+
+
 @pytest.mark.parametrize("by_word", [False, True])
 def test_documents_come_back_in_order_with_the_ids_of_the_library(spark, scattered, tokenizer_file, out, by_word):
     write_token_files(table(spark, reversed(list(enumerate(TEXTS)))), out, tokenizer_file, by_word=by_word, **SMALL)
