@@ -38,7 +38,7 @@ RESULT_NAMES = ["KEPT", "n_words", "clean_text", "hit_spans", "license", "shard"
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_every_row_and_every_other_column_comes_through(spark, name):
-    rows = [*enumerate(ODD_TEXTS), (None, None), (None, "no id"), (4, "one"), (4, "other"), (20, "long line\n" * 50_000)]
+    rows = [*enumerate(ODD_TEXTS), (None, None), (None, "no id"), (4, "one"), (4, "other"), (20, "a line\n" * 50_000)]
     # Deliberately corrupted text, made up for the test.
     broken = spark.sql("SELECT 21L, cast(X'61FF20C3' AS string)")
     docs = table(spark, rows).union(broken).select("*", *(F.lit(n).alias(n) for n in WORKING_NAMES + RESULT_NAMES))
