@@ -21,6 +21,11 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs consist of many short queries. These three spare each of them from describing its plan at length
+    # after every stage, from looking up classes through the session, and from compiling the same code again.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
