@@ -54,13 +54,18 @@ def leaves(sketches: DataFrame, similarity: float, recall: float, leaf_size: int
         children = members.select("doc_id", "weight", F.explode(_children(width)).alias("node"))
         sizes = children.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
         placed, any_large = stage_counting(children.join(splittable(sizes.where("size > 1"), "node"), "node"), is_large)
+        found.append(placed.where(~is_large))
         if not any_large:
-            return union_all([*found, placed]).drop("node", "size")
-        large = placed.where(is_large).select("node", "doc_id").distinct().join(sketches, "doc_id")
+            break
+        seats = placed.where(is_large).select("node", "first", "doc_id").repartition("doc_id").distinct()
+        large = stage(seats.join(sketches, "doc_id"))
         growth = large.groupBy("node").agg((BRANCHES * F.pow(_mean_similarity(), width)).alias("growth"))
-        branching = stage(growth.where("growth < 1").select("node"))
-        found.append(placed.join(branching, "node", "left_anti"))
+        branching, any_branching = stage_counting(growth.where("growth < 1").select("node"))
+        found.append(large.join(branching, "node", "left_anti"))
+        if not any_branching:
+            break
         members = large.join(branching, "node", "left_semi")
+    return union_all(level.select("first", "doc_id", "weight") for level in found)
 
 
 def _children(width: int) -> Column:

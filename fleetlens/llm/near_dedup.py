@@ -68,7 +68,7 @@ def _verdicts(texts: DataFrame, search: Search) -> DataFrame:
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     distinct = stage(linkable.groupBy("digest", "n_shingles", "tokens").agg(F.min("doc_id").alias("doc_id")))
     originals = distinct.select("digest", F.col("doc_id").alias("b"))
-    copies = linkable.join(originals, "digest").select(F.col("doc_id").alias("a"), "b")
+    copies = stage(linkable.join(originals, "digest").where("doc_id != b").select(F.col("doc_id").alias("a"), "b"))
     members = stage(_candidate_groups(distinct, search).join(texts, "doc_id"))
     labels = _components(copies.union(_links_within_blocks(_own_blocks(members), search)))
     found = _labelled(sketches.select("key", "doc_id", "n_shingles").distinct(), labels)
@@ -100,7 +100,7 @@ def _candidate_groups(sketches: DataFrame, search: Search) -> DataFrame:
     """Most leaves recur in several trees, so all those with the same ``first`` member are compared as one group."""
     weighted = sketches.select("doc_id", (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"), "tokens")
     groups = leaves(weighted, search.min_percent / 100, search.recall, search.leaf_size).distinct()
-    return _in_blocks(groups, search.block_shingles)
+    return _in_blocks(stage(groups), search.block_shingles)
 
 
 def _in_blocks(members: DataFrame, size: int) -> DataFrame:
