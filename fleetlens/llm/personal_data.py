@@ -56,13 +56,13 @@ _DOUBT = 2
 
 
 def find_personal_data(
-    docs: DataFrame, seeds: DataFrame | None = None, min_confidence: float = 0.7, rounds: int = 3
+    docs: DataFrame, seeds: DataFrame | None = None, min_confidence: float = 0.7, iterations: int = 3
 ) -> DataFrame:
     """Add ``pii_spans``: the ``kind``, ``start`` and ``end`` (code points, the end excluded) of all personal data.
 
     The base spans are the leftmost, non-overlapping matches of each of the ``FORMATS`` that pass its check. Their
     values, and those of the one-column table ``seeds``, are certain. The words next to a value form its patterns,
-    and values and patterns form a graph over the whole corpus. In each of up to ``rounds`` rounds, a pattern scores
+    and values and patterns form a graph over the whole corpus. Up to ``iterations`` times over, a pattern scores
     the mean confidence of its distinct values, and those that reach ``min_confidence`` pass their score on to all
     their values. Wherever a value with a score occurs outside the base spans, it adds a span of kind ``identifier``.
 
@@ -75,7 +75,7 @@ def find_personal_data(
         certain = mentions.where(F.col("kind") != DISCOVERED).select("value")
         if seeds is not None:
             certain = certain.union(seeds.toDF("value").select(F.col("value").cast("string")))
-        scores = _bootstrap(mentions, certain, round(min_confidence * _CERTAIN), rounds)
+        scores = _bootstrap(mentions, certain, round(min_confidence * _CERTAIN), iterations)
         place = F.array_position(F.lit([*FORMATS, DISCOVERED]), F.col("kind"))
         ordered = F.sort_array(F.collect_set(F.struct(place, F.struct("kind", "start", "end").alias("span"))))
         return mentions.join(scores, "value", "left_semi").groupBy("key").agg(ordered["span"].alias("pii_spans"))
@@ -162,11 +162,11 @@ def _patterns() -> Column:
     return F.array_compact(F.array(*(F.concat(*shape) for shape in shapes)))
 
 
-def _bootstrap(mentions: DataFrame, certain: DataFrame, min_score: int, rounds: int) -> DataFrame:
+def _bootstrap(mentions: DataFrame, certain: DataFrame, min_score: int, iterations: int) -> DataFrame:
     """The ``score`` of every ``value`` that is certain or that a trusted pattern vouches for."""
     edges = stage(mentions.select("value", F.explode("patterns").alias("pattern")).distinct())
     scores, mass = stage_measuring(certain.distinct().withColumn("score", F.lit(_CERTAIN)), F.sum("score"))
-    for _ in range(rounds):
+    for _ in range(iterations):
         mean = divide_whole(or_default(F.sum("score"), 0), F.count("*") + _DOUBT)
         patterns = edges.join(scores, "value", "left").groupBy("pattern").agg(mean.alias("score"))
         vouched = edges.join(splittable(patterns.where(F.col("score") >= min_score), "pattern"), "pattern")

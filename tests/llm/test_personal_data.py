@@ -68,7 +68,7 @@ def test_patterns_of_seeds_reveal_identifiers_and_these_further_patterns(spark):
         *(f"see user{n}@example.org" for n in range(10)),
     ]
     docs = documents(spark, texts)
-    assert discovered(docs, rounds=1) == first_generation
+    assert discovered(docs, iterations=1) == first_generation
     assert discovered(docs) == first_generation | {"ZX/4471-B"}
     assert find_personal_data(docs).where("text LIKE 'Nothing%'").first().pii_spans == [("identifier", 22, 31)]
 
