@@ -31,7 +31,9 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row for each ``document_key`` in its column ``key``."""
     key, packed = _unused_name(), _unused_name()
     lookup = findings.select(F.col("key").alias(key), F.struct(*findings.drop("key").columns).alias(packed))
-    return _unpack(docs.withColumn(key, document_key()).join(splittable(lookup, key), key, "left").drop(key), packed)
+    # Findings grow with the corpus, and their lists are many times larger in memory than the files that Spark judges.
+    lookup = splittable(lookup, key).hint("merge")
+    return _unpack(docs.withColumn(key, document_key()).join(lookup, key, "left").drop(key), packed)
 
 
 def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
