@@ -65,6 +65,7 @@ def leaves(sketches: DataFrame, similarity: float, recall: float, leaf_size: int
         if not any_branching:
             break
         members = large.join(branching, "node", "left_semi")
+        sketches = members.select(sketches.columns).repartition("doc_id").distinct()
     return union_all(level.select("first", "doc_id", "weight") for level in found)
 
 
