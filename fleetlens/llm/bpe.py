@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.arrays import ColumnOrName
+from fleetlens.llm.annotation import annotate
 from fleetlens.llm.batches import Texts, binary_array, byte_class, in_slices, offsets_of, ranges
-from fleetlens.llm.corpus import annotate
 from fleetlens.llm.merge_replay import Vocabulary
 from fleetlens.llm.word_cache import WordCache
 from fleetlens.sources.staging import stage, stage_outcome

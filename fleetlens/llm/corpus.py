@@ -1,15 +1,10 @@
 """Adding findings to a table of documents, whatever other columns it has."""
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from fleetlens.llm.batches import in_slices
 from fleetlens.operators.rows import splittable
 
 
@@ -18,45 +13,27 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def _unused_name() -> str:
+def unused_name() -> str:
+    """A name for a working column that no table of a caller can have."""
     return f"_{uuid.uuid4().int}"
 
 
-def _unpack(docs: DataFrame, packed: str) -> DataFrame:
+def unpack(docs: DataFrame, packed: str) -> DataFrame:
+    """Replace a struct column by its fields, which take the place of any columns of the same names."""
     fields = docs.schema[packed].dataType.names
     return docs.withColumns({field: F.col(packed)[field] for field in fields}).drop(packed)
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row for each ``document_key`` in its column ``key``."""
-    key, packed = _unused_name(), _unused_name()
+    key, packed = unused_name(), unused_name()
     lookup = findings.select(F.col("key").alias(key), F.struct(*findings.drop("key").columns).alias(packed))
     # Findings grow with the corpus, and their lists are many times larger in memory than the files that Spark judges.
     lookup = splittable(lookup, key).hint("merge")
-    return _unpack(docs.withColumn(key, document_key()).join(lookup, key, "left").drop(key), packed)
+    return unpack(docs.withColumn(key, document_key()).join(lookup, key, "left").drop(key), packed)
 
 
 def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of each document whose ``document_key`` is in a one-column table."""
-    key = _unused_name()
+    key = unused_name()
     return docs.withColumn(key, document_key()).dropDuplicates([key]).join(keys.toDF(key), key, "left_semi").drop(key)
-
-
-def annotate(
-    docs: DataFrame, describe: Callable[[pa.RecordBatch], Mapping], schema: str, slice_bytes: int, **inputs: Column
-) -> DataFrame:
-    """Add the columns that ``describe`` computes from slices of ``text`` and of any further ``inputs``.
-
-    Only these inputs travel to Python. Each task has its own copy of ``describe`` and of what it refers to.
-    """
-    result_type = StructType.fromDDL(schema)
-    arrow_schema = pa.schema(to_arrow_type(result_type))
-
-    def describe_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in in_slices(map(pa.RecordBatch.from_struct_array, batches), "text", slice_bytes):
-            yield pa.RecordBatch.from_pydict(describe(rows), arrow_schema).to_struct_array()
-
-    arguments = F.struct(*(value.alias(name) for name, value in {"text": F.col("text"), **inputs}.items()))
-    packed, described = _unused_name(), F.arrow_udf(describe_texts, result_type)(arguments)
-    # Behind a generator, the call is not repeated in each filter that uses one of its results.
-    return _unpack(docs.withColumn(packed, F.explode(F.array(described))), packed)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.scalars import divide_whole
+from fleetlens.llm.annotation import annotate
 from fleetlens.llm.batches import DIGITS, LETTERS, Texts, Words, places_in, true_runs
-from fleetlens.llm.corpus import annotate
 from fleetlens.llm.suffix_automaton import SuffixAutomaton
 from fleetlens.operators.ordering import over_earlier_rows, running_sum
 from fleetlens.sources.staging import stage

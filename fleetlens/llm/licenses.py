@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.annotation import annotate
 from fleetlens.llm.batches import DIGITS, LETTERS, Texts, Words, offsets_of, places_in, ranges, run_offsets
-from fleetlens.llm.corpus import annotate
 from fleetlens.llm.license_templates import TEMPLATES
 
 # Words that count as another spelling of the same word.

@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.annotation import annotate
 from fleetlens.llm.batches import in_whole_groups, run_offsets
 from fleetlens.llm.chosen_path import TOKENS, leaves
-from fleetlens.llm.corpus import annotate, attach, document_key, one_row_per_key
+from fleetlens.llm.corpus import attach, document_key, one_row_per_key
 from fleetlens.llm.shingles import ShingleSets
 from fleetlens.operators.graphs import connected_components
 from fleetlens.operators.rows import latest_per_key, splittable

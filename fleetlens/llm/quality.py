@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.annotation import annotate
 from fleetlens.llm.batches import DIGITS, LETTERS, NOT_SPACE, Texts, Words, byte_class, chain_hashes, sliding
 from fleetlens.llm.boosting import Forest, fit_forest
-from fleetlens.llm.corpus import annotate
 from fleetlens.sources.staging import stage
 
 MIN_WORDS = 20
