@@ -4,7 +4,9 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return the columns that they were given.
 """
 
+import argparse
 import functools
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from fleetlens.llm.merge_replay import Vocabulary
 from fleetlens.llm.near_dedup import keep_one_of_each_group
 from fleetlens.llm.quality import fit_quality_model, judge_quality
 from fleetlens.llm.queries import RANKS_FILE, read_table, tokenizer_path
+from fleetlens.session import build_session
 from fleetlens.sources.staging import stage_outcome
 
 
@@ -84,3 +87,15 @@ def _rewritten(docs: DataFrame, cleaned: DataFrame) -> DataFrame:
     text, untouched = F.col("clean_text"), F.col("clean_text").eqNullSafe(F.col("text"))
     n_chars = F.when(untouched, F.col("aside.n_chars")).otherwise(F.length(text))
     return _like(docs, cleaned.where(untouched | text.rlike(r"[\p{L}\p{N}]")), text=text, n_chars=n_chars)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--save", required=True, metavar="PATH", help="write the token ids to this new Parquet folder")
+    options = parser.parse_args(argv)
+    run(build_session(), options.data).write.parquet(options.save)
+
+
+if __name__ == "__main__":
+    main()
