@@ -53,4 +53,5 @@ def test_later_stages_take_odd_rows_too(spark, out, number):
 
 def test_empty_tables_give_an_empty_result(spark, out):
     write_tables(spark, out, table(spark, []))
-    assert corpus_pipeline.run(spark, out).collect() == []
+    corpus_pipeline.main(["--data", out, "--save", f"{out}/tokens"])
+    assert spark.read.parquet(f"{out}/tokens").collect() == []
