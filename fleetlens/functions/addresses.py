@@ -6,7 +6,7 @@ Malformed text, IPv6 included, gives null and never an error.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlens.functions.arrays import ColumnOrName, column, items, let, total
+from fleetlens.functions.arrays import ColumnOrName, built_once, column, items, let, total
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _PADDED_OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -46,12 +46,14 @@ def _dotted_to_number(dotted: Column) -> Column:
     return F.aggregate(octets, F.lit(0).cast("bigint"), lambda number, octet: number * 256 + octet)
 
 
+@built_once
 def ip_number(text: ColumnOrName) -> Column:
     """The number of a dotted address without leading zeros."""
     text = column(text)
     return F.when(text.rlike(IP_PATTERN), _dotted_to_number(text))
 
 
+@built_once
 def ip_text(number: ColumnOrName) -> Column:
     number = column(number)
     octets = (F.shiftright(number, bits).bitwiseAND(255).cast("string") for bits in (24, 16, 8, 0))
@@ -62,6 +64,7 @@ def prefix_length(cidr: ColumnOrName) -> Column:
     return F.when(column(cidr).rlike(CIDR_PATTERN), F.substring_index(cidr, "/", -1).cast("int"))
 
 
+@built_once
 def cidr_span(cidr: ColumnOrName) -> Column:
     """First and last address of a CIDR with a prefix of 1 to 32; host bits are ignored."""
     cidr = column(cidr)
@@ -75,6 +78,7 @@ def netmask(subnet: ColumnOrName) -> Column:
     return ip_text(LAST_ADDRESS + 1 - span_size(subnet))
 
 
+@built_once
 def range_spans(ranges: ColumnOrName) -> Column:
     """The span of each ``(first, last)`` text range; null in the place of a malformed or reversed one."""
     numeric = F.transform(ranges, lambda ends: span(ip_number(ends["first"]), ip_number(ends["last"])))

@@ -1,5 +1,6 @@
 """Array expressions under the fleet's conventions: a null list is empty and null items are skipped."""
 
+import functools
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -12,6 +13,17 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse an expression that is asked for by column names alone. Each of its parts costs a call to the JVM."""
+    remembered = functools.cache(build)
+
+    @functools.wraps(build)
+    def expression(*arguments: ColumnOrName) -> Column:
+        return (remembered if all(isinstance(argument, str) for argument in arguments) else build)(*arguments)
+
+    return expression
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often the body refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -21,11 +33,13 @@ def or_empty(array: ColumnOrName) -> Column:
     return F.coalesce(array, F.array())
 
 
+@built_once
 def items(array: ColumnOrName) -> Column:
     """The non-null items, in order."""
     return or_empty(F.array_compact(array))
 
 
+@built_once
 def sorted_set(array: ColumnOrName) -> Column:
     return F.sort_array(F.array_distinct(items(array)))
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetlens.functions.addresses import ip_number, merge_spans, range_spans
-from fleetlens.functions.arrays import ColumnOrName, column, has_item, items, or_empty, sorted_set
+from fleetlens.functions.arrays import ColumnOrName, built_once, column, has_item, items, or_empty, sorted_set
 from fleetlens.functions.scalars import is_true
 
 NODE_STATUSES = ("ready", "discover", "provisioning", "provisioned", "deploying", "error", "removing")
@@ -24,15 +24,18 @@ def is_offline() -> Column:
     return F.col("online").eqNullSafe(False)
 
 
+@built_once
 def failed_with(error_type: str) -> Column:
     return (F.col("status") == "error") & F.col("error_type").eqNullSafe(error_type)
 
 
+@built_once
 def held_roles() -> Column:
     """A node's deployed and pending roles, distinct and sorted."""
     return sorted_set(F.concat(or_empty("roles"), or_empty("pending_roles")))
 
 
+@built_once
 def holds_role(role: str) -> Column:
     return has_item("roles", role) | has_item("pending_roles", role)
 
@@ -50,11 +53,13 @@ def has_pending_roles() -> Column:
     return F.size(items("pending_roles")) > 0
 
 
+@built_once
 def nics() -> Column:
     """A node's physical interfaces."""
     return or_empty(F.filter("interfaces", lambda interface: interface["type"] == "ether"))
 
 
+@built_once
 def bonds() -> Column:
     return or_empty(F.filter("interfaces", lambda interface: interface["type"] == "bond"))
 
@@ -64,6 +69,7 @@ def node_macs() -> Column:
     return F.array_distinct(F.transform(F.array_prepend(nics()["mac"], F.col("mac")), lambda mac: F.lower(mac)))
 
 
+@built_once
 def leased_on(network_id: ColumnOrName) -> Column:
     """The numbers of a node's valid leases on a network."""
     leases = F.filter("leases", lambda lease: lease["network_id"] == column(network_id))
@@ -79,6 +85,7 @@ def is_untagged() -> Column:
     return F.col("vlan_start").isNull() & ~is_true("uses_vlan_range") & (F.col("name") != "fixed")
 
 
+@built_once
 def pool() -> Column:
     """A network's address pool: the union of its valid ranges."""
     return merge_spans(range_spans("ip_ranges"))

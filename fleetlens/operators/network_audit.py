@@ -1,6 +1,7 @@
 """Checks of every cluster's network plan and wiring. Each returns all findings, not just the first."""
 
-from collections.abc import Mapping
+import functools
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from fleetlens.operators.lookups import (
 )
 from fleetlens.operators.rows import union_all, with_computed
 from fleetlens.operators.wiring import bond_of, carries_networks
+from fleetlens.sources.staging import concurrently, stage
 
 # The kinds of address space that may not overlap under each network provider, in alphabetical pairs.
 COMPARED_SPACES = {
@@ -232,15 +234,19 @@ def audit_interfaces(nodes: DataFrame, clusters: DataFrame, networks: DataFrame)
 
 
 def network_violations(clusters: DataFrame, networks: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The findings of all four checks in one table. Mixed bond speeds are only ``warnings``."""
+    """The findings of all four checks, which run side by side. Mixed bond speeds are only ``warnings``."""
     wiring = F.when(F.col("rule") == "bond_speeds", "warnings").otherwise("interface_findings")
-    findings = [
-        address_overlaps(clusters, networks).withColumns({"category": F.lit("overlaps"), "rule": F.lit("overlap")}),
-        vlan_conflicts(clusters, networks).withColumn("category", F.lit("vlan_findings")),
-        audit_addresses(clusters, networks).withColumn("category", F.lit("address_findings")),
-        audit_interfaces(nodes, clusters, networks).withColumn("category", wiring),
+    checks = [
+        (lambda: address_overlaps(clusters, networks).withColumn("rule", F.lit("overlap")), F.lit("overlaps")),
+        (lambda: vlan_conflicts(clusters, networks), F.lit("vlan_findings")),
+        (lambda: audit_addresses(clusters, networks), F.lit("address_findings")),
+        (lambda: audit_interfaces(nodes, clusters, networks), wiring),
     ]
-    return union_all(findings)
+
+    def staged(check: Callable[[], DataFrame], category: Column) -> DataFrame:
+        return stage(check().withColumn("category", category))
+
+    return union_all(concurrently(clusters.sparkSession, *(functools.partial(staged, *check) for check in checks)))
 
 
 def network_verdicts(clusters: DataFrame, violations: DataFrame) -> DataFrame:

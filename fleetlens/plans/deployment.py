@@ -108,15 +108,18 @@ def apply_cluster_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     with fleet.commit("apply_cluster_changes") as draft:
         draft.replace("blocking_findings", findings)
+        issuing = in_background(spark, lambda: _issue_tasks(fleet, draft, of_planned(plan)))
         manifests = deployment.provisioning_manifests(of_planned(nodes), changed)
         draft.export("manifests", write_by_cluster, manifests, document="manifest")
-        _issue_tasks(fleet, draft, of_planned(plan))
         (vips, addresses), waves = allocation.result(), schedule.result()
         leased = addressing.store_leases(nodes, of_planned(addresses))
         draft.replace("nodes", roles.store_primaries(leased, of_planned(primaries)))
         draft.replace("networks", addressing.store_vips(networks, of_planned(vips)))
         draft.replace("rollout_waves", of_planned(waves))
-        return stage(deployment.change_summary(clusters, planned, plan, union_all([vips, addresses]), primaries, waves))
+        allocations = union_all([vips, addresses])
+        summary = stage(deployment.change_summary(clusters, planned, plan, allocations, primaries, waves))
+        issuing.result()
+    return summary
 
 
 def _issue_tasks(fleet: Fleet, draft: Draft, plan: DataFrame) -> None:
