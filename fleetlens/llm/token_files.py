@@ -28,9 +28,11 @@ from pyspark.sql import functions as F
 from fleetlens.llm.batches import binary_array, in_slices, offsets_of
 from fleetlens.llm.tokenization import TextEncoder, WordEncoder
 from fleetlens.operators.ordering import over_earlier_rows, running_sum
+from fleetlens.session import with_setting
 from fleetlens.sources import files
 from fleetlens.sources.staging import stage
 
+_BATCH_BYTES = 3 << 20
 _WRITTEN = "part bigint, file string, n_tokens bigint, n_sequences bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, token_bytes binary"
 
@@ -104,15 +106,17 @@ def write_token_files(
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
             encode = encoder_type(definition)
-            slices = in_slices(itertools.chain([first], batches), "text", 3 << 20)
+            slices = in_slices(itertools.chain([first], batches), "text", 2 * _BATCH_BYTES)
             yield _write_file(folder, (_ended(rows["doc_id"], encode(rows["text"]), end_id) for rows in slices), layout)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     parts = texts.repartitionByRange(_file_count(texts, text_bytes_per_file), "doc_id")
     ordered = parts.sortWithinPartitions("doc_id", "text").withColumn("text", F.make_valid_utf8("text"))
+    # The sort fills the heap, so the buffers on both sides of the Arrow stream are kept small.
+    with with_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES)):
+        written = stage(ordered.mapInArrow(write_part, _WRITTEN))
     offsets = {"first_token": running_sum("n_tokens"), "first_sequence": running_sum("n_sequences")}
-    manifest = over_earlier_rows(stage(ordered.mapInArrow(write_part, _WRITTEN)), [], ["part"], **offsets)
-    manifest.write.parquet(f"{folder}/manifest")
+    over_earlier_rows(written, [], ["part"], **offsets).write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
 
