@@ -2,19 +2,21 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.scalars import divide_whole
 from fleetlens.llm.annotation import annotate
 from fleetlens.llm.batches import DIGITS, LETTERS, Texts, Words, places_in, true_runs
+from fleetlens.llm.corpus import attach, document_key
 from fleetlens.llm.suffix_automaton import SuffixAutomaton
 from fleetlens.operators.ordering import over_earlier_rows, running_sum
+from fleetlens.operators.rows import union_all
 from fleetlens.sources.staging import stage
 
 _SPANS = "array<struct<start:bigint,end:bigint>>"
@@ -34,32 +36,46 @@ def decontaminate(
     ``item_ids`` (distinct, sorted as strings) and ``clean_text``, the text without the spans.
 
     Items are compiled into suffix automata of about ``automaton_bytes`` of text each, which bounds what is
-    collected and broadcast. Every automaton takes one pass over the documents, and none of them a shuffle.
+    collected and broadcast. Every automaton takes one pass over the documents. All but the last write only their
+    hits, which are joined to the documents for the last pass; with a single automaton nothing is shuffled.
 
     A null text has no words and stays null. Items without words match nothing, and one with a null id is cut out
     but not listed. Rows are judged one by one, so their ids may be null or repeated.
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive and min_coverage above 0 and at most 1")
-    so_far = {
+    nothing = {
         "hit_spans": F.array().cast(_SPANS),
         "item_ids": F.array().cast("array<string>"),
         "longest_match": F.lit(0).cast("bigint"),
     }
-    for number, part in enumerate(_parts(items, automaton_bytes)):
-        scanner = _Scanner(part, min_words, min_coverage)
-        docs = annotate(stage(docs) if number else docs, scanner.describe, _FINDINGS, 2 << 20, **so_far)
-        so_far = {name: F.col(name) for name in so_far}
-    return docs.withColumn("clean_text", F.coalesce("clean_text", "text"))
+    items = _in_parts(items, automaton_bytes)
 
+    def scanned(rows: DataFrame, part: int, so_far: Mapping[str, Column]) -> DataFrame:
+        scanner = _Scanner(items.where(F.col("part") == part).toArrow(), min_words, min_coverage)
+        return annotate(rows, scanner.describe, _FINDINGS, 2 << 20, **so_far)
 
-def _parts(items: DataFrame, size: int) -> Iterator[pa.Table]:
-    """The items in tables of about ``size`` bytes; at least one."""
+    *earlier, last = sorted(row.part for row in items.select("part").distinct().collect()) or [0]
+    so_far = nothing
+    if earlier:
+        texts = docs.select(document_key().alias("key"), "text")
+        hits = [stage(scanned(texts, part, nothing).where("n_hit > 0").select("key", *nothing)) for part in earlier]
+        docs = attach(docs, _by_document(union_all(hits)))
+        so_far = {name: F.coalesce(name, empty) for name, empty in nothing.items()}
+    return scanned(docs, last, so_far).withColumn("clean_text", F.coalesce("clean_text", "text"))
+
+
+def _in_parts(items: DataFrame, size: int) -> DataFrame:
+    """The items that have a text, each with the number of its ``part`` of about ``size`` bytes."""
     items = items.select(F.col("item_id").cast("string"), "text").where("text != ''")
     placed = over_earlier_rows(items, [], ["item_id", "text"], offset=running_sum(F.octet_length("text")))
-    placed = stage(placed.withColumn("part", divide_whole("offset", size)))
-    for part in sorted(row.part for row in placed.select("part").distinct().collect()) or [0]:
-        yield placed.where(F.col("part") == part).toArrow()
+    return stage(placed.withColumn("part", divide_whole("offset", size)))
+
+
+def _by_document(hits: DataFrame) -> DataFrame:
+    """One row for each ``key``, with the hits of all automata. Repeated rows of a document add nothing."""
+    lists = (F.flatten(F.collect_set(name)).alias(name) for name in ("hit_spans", "item_ids"))
+    return hits.groupBy("key").agg(*lists, F.max("longest_match").alias("longest_match"))
 
 
 def _normalized_words(texts: Texts) -> Words:
@@ -91,7 +107,7 @@ class _Scanner:
                 spans[row].append({"start": first + end - length, "end": first + end})
                 windows[row].add((state, length))
                 found["longest_match"][row] = max(found["longest_match"][row], matched)
-        for row in spans:
+        for row in spans.keys() | {row for row, earlier in enumerate(found["hit_spans"]) if earlier}:
             named = {self.item_ids[n] for state, length in windows[row] for n in self.automaton.windows[state][length]}
             found["item_ids"][row] = sorted(named.union(found["item_ids"][row]) - {None})
             found["hit_spans"][row] = _merged(found["hit_spans"][row] + spans[row])

@@ -6,9 +6,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from fleetlens.llm import decontamination
 from fleetlens.llm.decontamination import decontaminate
 from fleetlens.llm.suffix_automaton import SuffixAutomaton
-from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
+from fleetlens.sources.staging import stage
+from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, table
 
 TOKENS = st.lists(st.integers(0, 2), min_size=1, max_size=12)
 
@@ -79,3 +81,14 @@ def test_only_the_span_is_cut_and_no_match_crosses_documents(spark):
 def test_an_empty_benchmark_changes_nothing(spark):
     rows = by_id(decontaminate(documents(spark, ODD_TEXTS), benchmark(spark, [])))
     assert [(row.clean_text, row.n_hit) for row in rows] == [(text, 0) for text in ODD_TEXTS]
+
+
+def test_several_automata_give_the_rows_of_one_and_write_no_copy_of_the_corpus(spark, monkeypatch):
+    rows = [(1, "a b c d e"), (1, "a b c d e"), (1, "x a b c"), (None, "c d e x"), (2, "f g"), (3, None), (4, "x")]
+    docs = table(spark, rows).selectExpr("*", "'mine' AS key", "1 AS item_ids")
+    items = benchmark(spark, [(1, "a b c"), (2, "c d e"), (2, "b c d"), (3, "f g")])
+    whole, staged = decontaminate(docs, items), []
+    monkeypatch.setattr(decontamination, "stage", lambda rows: staged.append(set(rows.columns)) or stage(rows))
+    parted = decontaminate(docs, items, automaton_bytes=1).select(whole.columns)
+    assert parted.orderBy("doc_id", "text").collect() == whole.orderBy("doc_id", "text").collect()
+    assert staged[1:] == [{"key", "hit_spans", "item_ids", "longest_match"}] * 3
