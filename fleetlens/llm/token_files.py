@@ -33,6 +33,7 @@ from fleetlens.sources import files
 from fleetlens.sources.staging import stage
 
 _BATCH_BYTES = 3 << 20
+_RANGE_BYTES = 64
 _WRITTEN = "part bigint, file string, n_tokens bigint, n_sequences bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, token_bytes binary"
 
@@ -110,7 +111,9 @@ def write_token_files(
             yield _write_file(folder, (_ended(rows["doc_id"], encode(rows["text"]), end_id) for rows in slices), layout)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    parts = texts.repartitionByRange(_file_count(texts, text_bytes_per_file), "doc_id")
+    # The first bytes of the texts divide the rows of a frequent id, such as null, and keep the range bounds small.
+    opening = F.substring(F.col("text").cast("binary"), 1, _RANGE_BYTES)
+    parts = texts.repartitionByRange(_file_count(texts, text_bytes_per_file), "doc_id", opening)
     ordered = parts.sortWithinPartitions("doc_id", "text").withColumn("text", F.make_valid_utf8("text"))
     # The sort fills the heap, so the buffers on both sides of the Arrow stream are kept small.
     with with_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES)):

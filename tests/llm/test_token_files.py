@@ -70,6 +70,13 @@ def test_null_and_repeated_ids_are_all_written(spark, tokenizer_file, out):
     assert read_back(spark, out) == list(zip([None, 5, 5, 5], [0, 2, 4, 6], ids))
 
 
+def test_the_rows_of_one_frequent_id_are_divided_among_files(spark, tokenizer_file, out):
+    texts = sorted(filter(None, TEXTS))
+    manifest = write_token_files(table(spark, [(None, text) for text in texts[::-1]]), out, tokenizer_file, **SMALL)
+    assert manifest.count() > 1
+    assert [ids for *_, ids in read_back(spark, out)] == library_ids(tokenizer_file, texts)
+
+
 def test_the_file_of_a_lost_attempt_is_not_read(spark, tokenizer_file, out):
     entry = write_token_files(documents(spark, ["one"]), out, tokenizer_file, 2).first()
     shutil.copy(f"{out}/{entry.file}", f"{out}/part-000000-lost.arrow")
