@@ -149,6 +149,26 @@ def canonical(text: Column | str, without: Sequence[str] = ()) -> Column:
     return _per_row(rewrite, "string", text)
 
 
+def upper_levels(text: Column | str, levels: int = 200) -> Column:
+    """A text from which Spark, whose parser gives up at 1,000 levels, can read the fields of the upper ``levels``.
+
+    Objects and lists below these are emptied. Only texts that have enough brackets to be so deep are walked.
+    """
+
+    def rewrite(source):
+        if (document := _load(source)) is None:
+            return None
+        level = [document]
+        for _ in range(levels):
+            level = [member for container in level for *_, member in _members(container) if _has_members(member)]
+        for container in level:
+            container.clear()
+        return _dump(document)
+
+    may_be_deep = F.when(F.regexp_count(text, F.lit(r"[\[{]")) > levels, column(text))
+    return F.coalesce(_per_row(rewrite, "string", may_be_deep), text)
+
+
 def has_object(text: Column | str, key: str | None = None) -> Column:
     """Whether a document is readable and, if ``key`` is given, has an object under that top-level key."""
 

@@ -29,11 +29,12 @@ def load_outcomes(records: DataFrame, nodes: DataFrame, clusters: DataFrame) ->
     A record inherits all but its key from the one under ``extend``. Only the first node record with an unused
     key is a candidate, and has ``fields``; it is ``inserted`` unless it names an unknown cluster.
     """
-    read = with_computed(records, own=json_values.decode("record", "struct<pk: bigint, extend: struct<>>"))
-    inherited = documents.inherit(F.expr("if(own.extend IS NULL, NULL, record)"), "extend")
+    read = with_computed(records, text=documents.upper_levels("record"))
+    read = with_computed(read, own=json_values.decode("text", "struct<pk: bigint, extend: struct<>>"))
+    read = with_computed(read, inherited=documents.inherit(F.expr("if(own.extend IS NULL, NULL, record)"), "extend"))
     read = with_computed(
-        read.withColumn("resolved", F.coalesce(inherited, "record")),
-        resolved=json_values.decode("resolved", _RESOLVED_RECORD),
+        read.withColumn("text", F.coalesce(documents.upper_levels("inherited"), "text")),
+        resolved=json_values.decode("text", _RESOLVED_RECORD),
     ).selectExpr("seq", "record", "own IS NOT NULL AS readable", "own.pk", "resolved.*")
     first_uses = read.where("model = 'node'").groupBy("pk").agg(F.min("seq").alias("first_seq"))
     outcome = F.expr("""

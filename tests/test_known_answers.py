@@ -10,6 +10,7 @@ from fleetlens.plans import (
     capacity,
     catalog,
     deployment,
+    exchange,
     inventory,
     logs,
     maintenance,
@@ -232,3 +233,27 @@ def test_conditions_can_be_given_as_sql(spark, tmp_path):
     }
     verdicts = settings.condition_evaluation(spark, folder, rules).select("rule", "holds")
     assert dict(rows_of(verdicts)) == {"large": True, "unknown": None, "decided": False}
+
+
+def test_fixture_records_load_however_deep_they_are(spark, tmp_path):
+    def nested(key: str, inner: str) -> str:
+        return f'{{"{key}":' * 3_000 + inner + "}" * 3_000
+
+    ancestor = '{"model":"node","fields":{"name":"inherited","meta":{"cpu":{"total":4}}}}'
+    bulky = f'{{"name":"bulky","status":{nested("a", "1")}}}'
+    records = [
+        f'{{"pk":1,"extend":{nested("extend", ancestor)}}}',
+        f'{{"pk":2,"model":"node","fields":{bulky}}}',
+        f'{{"pk":3,"fields":{bulky},"extend":{ancestor}}}',
+        f'{{"pk":4,"model":"node","fields":{bulky}',
+    ]
+    folder = write_fleet(tmp_path, fixture_records=[{"seq": n, "record": text} for n, text in enumerate(records)])
+    assert_same_rows(
+        rows_of(exchange.fixture_load(spark, folder).select("pk", "outcome", "name", "status", "cpu_total")),
+        [
+            (1, "inserted", "inherited", None, 4),
+            (2, "inserted", "bulky", None, None),
+            (3, "inserted", "bulky", None, 4),
+            (None, "unreadable", None, None, None),
+        ],
+    )
