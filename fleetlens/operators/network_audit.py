@@ -1,7 +1,7 @@
 """Checks of every cluster's network plan and wiring. Each returns all findings, not just the first."""
 
-import functools
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from fleetlens.operators.lookups import (
 )
 from fleetlens.operators.rows import union_all, with_computed
 from fleetlens.operators.wiring import bond_of, carries_networks
-from fleetlens.sources.staging import concurrently, stage
+from fleetlens.sources.staging import concurrently, in_background, stage
 
 # The kinds of address space that may not overlap under each network provider, in alphabetical pairs.
 COMPARED_SPACES = {
@@ -60,43 +60,75 @@ LOOPBACK_OCTET, FIRST_RESERVED_OCTET = 127, 224
 VERDICT_COUNTS = ("overlaps", "vlan_findings", "address_findings", "interface_findings", "warnings")
 
 
-def _broken(rules: Mapping[str, Column]) -> Column:
-    """One row, with the column ``rule``, for each of the rules whose test is true."""
-    return F.explode(names_where(rules)).alias("rule")
+class _Rules(NamedTuple):
+    """Tests by name, for a row of ``_planned_networks`` and for one of ``_plans``."""
+
+    of_network: Mapping[str, Column]
+    of_plan: Mapping[str, Column]
+
+
+def _broken(**categories: Mapping[str, Column]) -> Column:
+    """One row, with the columns ``category`` and ``rule``, for each of the rules whose test is true."""
+
+    def of(category: str) -> Column:
+        names = names_where(categories[category])
+        return F.transform(names, lambda rule: F.struct(F.lit(category).alias("category"), rule.alias("rule")))
+
+    return F.inline(F.concat(*map(of, categories)))
 
 
 def _plans(clusters: DataFrame) -> DataFrame:
-    return keyed(clusters, "cluster_id", "net_provider", "net_config.*")
+    """Each cluster's network settings, with their addresses parsed."""
+    return with_computed(
+        keyed(clusters, "cluster_id", "net_provider", "net_config.*"),
+        internal=cidr_span("internal_cidr"),
+        internal_router=ip_number("internal_gateway"),
+        fixed=cidr_span("fixed_cidr"),
+        floating=or_empty(range_spans("floating_ranges")),
+        fixed_lo=F.expr("bigint(fixed_vlan_start)"),
+        fixed_hi=F.expr("bigint(fixed_vlan_start) + fixed_amount - 1"),
+    )
+
+
+def _planned_networks(plans: DataFrame, networks: DataFrame) -> DataFrame:
+    """The networks of the clusters in ``plans``, with their addresses parsed and the settings that bear on them."""
+    own = keyed(networks, "network_id", "cluster_id", "group_id", "name", "cidr", "gateway", "vlan_start", "ip_ranges")
+    settings = ("net_provider", "segmentation_type", "vlan_lo", "vlan_hi", "fixed_lo", "fixed_hi", "floating")
+    return with_computed(
+        own.join(plans.select("cluster_id", *settings), "cluster_id"),
+        subnet=cidr_span("cidr"),
+        router=ip_number("gateway"),
+        ranges=or_empty(range_spans("ip_ranges")),
+    )
 
 
 def address_overlaps(clusters: DataFrame, networks: DataFrame) -> DataFrame:
     """The pairs of address spaces within a cluster that share addresses although its provider forbids it."""
+    plans = _plans(clusters)
+    return _overlaps(plans, _planned_networks(plans, networks), networks)
+
 
+def _overlaps(plans: DataFrame, planned: DataFrame, networks: DataFrame) -> DataFrame:
     def space(kind: Column, label: Column, stretch: Column) -> Column:
         return F.struct(kind.alias("kind"), label.alias("label"), stretch.alias("span"))
 
-    def listed(kind: str, ranges: str, *owner: str) -> Column:
+    def listed(kind: str, spans: str, *owner: str) -> Column:
         name = F.lit(kind)
-        return F.transform(
-            or_empty(range_spans(ranges)), lambda s, n: space(name, F.concat_ws(":", name, *owner, n + 1), s)
-        )
+        return F.transform(spans, lambda stretch, n: space(name, F.concat_ws(":", name, *owner, n + 1), stretch))
 
     is_public = F.col("name") == "public"
-    subnet = space(F.when(is_public, "public").otherwise("network"), F.expr("'network:' || id"), cidr_span("cidr"))
-    shared = shared_admin_network(networks, "cluster_id", subnet.alias("space"))
-    of_networks = F.array_append(F.filter(listed("range", "ip_ranges", "id"), lambda _: is_public), subnet)
+    own_kind = F.when(is_public, "public").otherwise("network")
+    subnet = space(own_kind, F.expr("'network:' || network_id"), F.col("subnet"))
+    admin = space(F.lit("network"), F.expr("'network:' || id"), cidr_span("cidr")).alias("space")
+    of_networks = F.array_append(F.filter(listed("range", "ranges", "network_id"), lambda _: is_public), subnet)
     of_plan = F.concat(
-        F.array(*(space(F.lit(kind), F.lit(kind), cidr_span(f"{kind}_cidr")) for kind in ("fixed", "internal"))),
+        F.array(*(space(F.lit(kind), F.lit(kind), F.col(kind)) for kind in ("fixed", "internal"))),
         F.array(F.expr("if(shared.cluster_id <=> cluster_id, NULL, shared.space)")),
-        listed("floating", "floating_ranges"),
-    )
-    providers = keyed(clusters, "cluster_id", "net_provider")
-    spaces = union_all(
-        [
-            networks.select("cluster_id", F.inline(of_networks)).join(providers, "cluster_id"),
-            _plans(clusters).withColumn("shared", shared).select(*providers.columns, F.inline(of_plan)),
-        ]
+        listed("floating", "floating"),
     )
+    plans = plans.withColumn("shared", shared_admin_network(networks, "cluster_id", admin))
+    owner = ("cluster_id", "net_provider")
+    spaces = union_all([planned.select(*owner, F.inline(of_networks)), plans.select(*owner, F.inline(of_plan))])
     pairs = [f"{provider}/{pair}" for provider, kinds in COMPARED_SPACES.items() for pair in kinds]
     kinds = {f"{provider}/{kind}" for provider, *both in (pair.split("/") for pair in pairs) for kind in both}
     spaces = spaces.where(F.col("span").isNotNull() & F.concat_ws("/", "net_provider", "kind").isin(sorted(kinds)))
@@ -115,11 +147,37 @@ def address_overlaps(clusters: DataFrame, networks: DataFrame) -> DataFrame:
 
 def vlan_conflicts(clusters: DataFrame, networks: DataFrame) -> DataFrame:
     """VLAN tags that a group uses twice, that are out of bounds or that fall into a tenant range."""
-    tagged = keyed(networks.where("vlan_start IS NOT NULL"), "network_id", "cluster_id", "group_id", "vlan_start")
+    plans = _plans(clusters)
+    planned = _planned_networks(plans, networks)
+    broken = _rule_findings(plans, planned, vlan_findings=_vlan_rules())
+    return union_all([_shared_tags(planned), broken]).drop("category")
+
+
+def audit_addresses(clusters: DataFrame, networks: DataFrame) -> DataFrame:
+    """Malformed, reserved and misplaced addresses, per network or (null ``network_id``) per cluster."""
+    plans = _plans(clusters)
+    planned = _planned_networks(plans, networks)
+    return _rule_findings(plans, planned, address_findings=_address_rules()).drop("category")
+
+
+def _rule_findings(plans: DataFrame, planned: DataFrame, **categories: _Rules) -> DataFrame:
+    """The broken rules of all categories, from one pass over the networks and one over the plans."""
+    of_networks = _broken(**{name: rules.of_network for name, rules in categories.items()})
+    of_plans = _broken(**{name: rules.of_plan for name, rules in categories.items()})
+    return union_all([planned.select("cluster_id", of_networks, "network_id"), plans.select("cluster_id", of_plans)])
+
+
+def _shared_tags(planned: DataFrame) -> DataFrame:
+    place = ["cluster_id", "group_id", "vlan_start"]
+    tagged = planned.select(*place, "network_id")
+    pairs = tagged.join(tagged.withColumnRenamed("network_id", "other_id"), place).where("network_id < other_id")
+    return pairs.selectExpr("cluster_id", "'vlan_findings' AS category", "'same_tag' AS rule", "network_id", "other_id")
+
+
+def _vlan_rules() -> _Rules:
     nova, neutron = F.col("net_provider") == "nova_network", F.col("net_provider") == "neutron"
     tag, segmentation = F.col("vlan_start"), F.col("segmentation_type")
-    fixed_lo = F.col("fixed_vlan_start").cast("bigint")
-    fixed_hi = fixed_lo + F.col("fixed_amount") - 1
+    fixed_lo, fixed_hi = F.col("fixed_lo"), F.col("fixed_hi")
 
     def out_of_bounds(lo: Column, hi: Column, limit: int) -> Column:
         return lo.isNotNull() & hi.isNotNull() & ((lo < MIN_TAG) | (hi > limit))
@@ -137,32 +195,17 @@ def vlan_conflicts(clusters: DataFrame, networks: DataFrame) -> DataFrame:
         "fixed_out_of_range": nova & out_of_bounds(fixed_lo, fixed_hi, MAX_VLAN_TAG),
         "bad_segment_range": neutron & (bad_segments("vlan", MAX_VLAN_TAG) | bad_segments("gre", MAX_GRE_TAG)),
     }
-    planned = tagged.join(_plans(clusters), "cluster_id")
-    same_tag = (
-        planned.join(tagged.withColumnRenamed("network_id", "other_id"), ["cluster_id", "group_id", "vlan_start"])
-        .where("network_id < other_id")
-        .select("cluster_id", F.lit("same_tag").alias("rule"), "network_id", "other_id")
-    )
-    of_networks = planned.select("cluster_id", _broken(network_rules), "network_id")
-    return union_all([same_tag, of_networks, _plans(clusters).select("cluster_id", _broken(cluster_rules))])
+    return _Rules(network_rules, cluster_rules)
 
 
-def audit_addresses(clusters: DataFrame, networks: DataFrame) -> DataFrame:
-    """Malformed, reserved and misplaced addresses, per network or (null ``network_id``) per cluster."""
-    floating = items(range_spans("net_config.floating_ranges")).alias("floating")
-    networks = with_computed(
-        networks.join(keyed(clusters, "cluster_id", floating), "cluster_id"),
-        subnet=cidr_span("cidr"),
-        router=ip_number("gateway"),
-        ranges=range_spans(items("ip_ranges")),
-    )
+def _address_rules() -> _Rules:
     lo, hi, router = F.col("subnet.lo"), F.col("subnet.hi"), F.col("router")
     first_octet, last_octet = F.shiftright(lo, 24), F.shiftright(hi, 24)
     loopback = (first_octet == LOOPBACK_OCTET) & (last_octet == LOOPBACK_OCTET)
     network_rules = {
         "bad_cidr": F.expr("cidr IS NOT NULL AND subnet IS NULL"),
         "bad_gateway": F.expr("gateway IS NOT NULL AND router IS NULL"),
-        "bad_range": F.exists("ranges", F.isnull),
+        "bad_range": F.size(items("ranges")) < F.size(items("ip_ranges")),
         "reserved_cidr": loopback | (first_octet >= FIRST_RESERVED_OCTET),
         "gateway_on_edge": (router == lo) | (router == hi),
         "gateway_outside": ~within(router, "subnet"),
@@ -171,20 +214,14 @@ def audit_addresses(clusters: DataFrame, networks: DataFrame) -> DataFrame:
         "range_outside": F.exists("ranges", lambda stretch: (stretch["lo"] < lo) | (stretch["hi"] > hi)),
         "floating_on_edge": (F.col("name") == "public") & (within_any(lo, "floating") | within_any(hi, "floating")),
     }
-    plans = with_computed(
-        _plans(clusters),
-        subnet=cidr_span("internal_cidr"),
-        router=ip_number("internal_gateway"),
-        fixed=cidr_span("fixed_cidr"),
-    )
+    misplaced = F.expr("internal_router <= internal.lo OR internal_router >= internal.hi")
     uses_fixed_vlans = F.expr("net_provider = 'nova_network' AND net_manager = 'VlanManager'")
     cluster_rules = {
-        "internal_gateway_misplaced": (F.col("net_provider") == "neutron") & ((router <= lo) | (router >= hi)),
+        "internal_gateway_misplaced": (F.col("net_provider") == "neutron") & misplaced,
         "fixed_too_large": uses_fixed_vlans & (F.expr("bigint(fixed_size) * fixed_amount") > span_size("fixed")),
         "bad_nameserver": F.exists("dns_nameservers", lambda server: ~server.rlike(IP_PATTERN)),
     }
-    of_networks = networks.select("cluster_id", _broken(network_rules), F.col("id").alias("network_id"))
-    return union_all([of_networks, plans.select("cluster_id", _broken(cluster_rules))])
+    return _Rules(network_rules, cluster_rules)
 
 
 def _finding(rule: Column, subject: Column) -> Column:
@@ -234,19 +271,27 @@ def audit_interfaces(nodes: DataFrame, clusters: DataFrame, networks: DataFrame)
 
 
 def network_violations(clusters: DataFrame, networks: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The findings of all four checks, which run side by side. Mixed bond speeds are only ``warnings``."""
-    wiring = F.when(F.col("rule") == "bond_speeds", "warnings").otherwise("interface_findings")
-    checks = [
-        (lambda: address_overlaps(clusters, networks).withColumn("rule", F.lit("overlap")), F.lit("overlaps")),
-        (lambda: vlan_conflicts(clusters, networks), F.lit("vlan_findings")),
-        (lambda: audit_addresses(clusters, networks), F.lit("address_findings")),
-        (lambda: audit_interfaces(nodes, clusters, networks), wiring),
-    ]
-
-    def staged(check: Callable[[], DataFrame], category: Column) -> DataFrame:
-        return stage(check().withColumn("category", category))
-
-    return union_all(concurrently(clusters.sparkSession, *(functools.partial(staged, *check) for check in checks)))
+    """The findings of all four checks. Mixed bond speeds are only ``warnings``.
+
+    Addresses are parsed once for the three checks of the plan, and the wiring is checked beside them.
+    """
+    spark = clusters.sparkSession
+    category = F.when(F.col("rule") == "bond_speeds", "warnings").otherwise("interface_findings")
+
+    def wiring_faults() -> DataFrame:
+        return stage(audit_interfaces(nodes, clusters, networks).withColumn("category", category))
+
+    def overlaps() -> DataFrame:
+        return stage(_overlaps(plans, planned, networks).selectExpr("*", "'overlap' AS rule", "'overlaps' AS category"))
+
+    def broken_rules() -> DataFrame:
+        broken = _rule_findings(plans, planned, vlan_findings=_vlan_rules(), address_findings=_address_rules())
+        return stage(union_all([_shared_tags(planned), broken]))
+
+    wiring = in_background(spark, wiring_faults)
+    plans = stage(_plans(clusters))
+    planned = stage(_planned_networks(plans, networks))
+    return union_all([*concurrently(spark, overlaps, broken_rules), wiring.result()])
 
 
 def network_verdicts(clusters: DataFrame, violations: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def apply_cluster_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     schedule = in_background(spark, lambda: stage(rollout_waves(own_steps, nodes)[0]))
     violations, blockers, plan, primaries = concurrently(
         spark,
-        lambda: stage(network_audit.network_violations(checked, networks, nodes)),
+        lambda: network_audit.network_violations(checked, networks, nodes),
         lambda: stage(deployment.deployment_blockers(checked, nodes, networks, releases)),
         lambda: stage(deployment.deployment_plan(nodes, changed, releases)),
         lambda: stage(roles.elect_primaries(nodes, changed, releases)),
