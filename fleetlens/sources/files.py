@@ -31,6 +31,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it; None unless it lies on a mounted file system."""
+    scheme, _, rest = absolute(spark, path).partition(":")
+    return rest if scheme == "file" else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder; none if it is missing."""
     system, location = _locate(spark, folder)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.session import with_setting
-from fleetlens.sources import files
+from fleetlens.sources import files, mounted_logs
 
 _FILE = ("folder", "source")
 # Spark's reader swallows a byte order mark at the start of a file.
@@ -23,22 +23,30 @@ def write_log_archive(shipped: DataFrame, path: str) -> None:
     """Store shipped lines, each once and in order, as text under ``folder=<name>/source=<name>``.
 
     A large log is written by several tasks, as numbered parts. Byte order marks at the start of a line are doubled,
-    so that their number is still known if the reader swallows one.
+    so that their number is still known if the reader swallows one. On a mounted file system the archive also gets
+    an index of its files, by which it is read without being listed.
     """
-    line = _with_leading_marks(_MARK, _MARK * 2)
-    named = shipped.select(*(F.url_encode(name).alias(name) for name in _FILE), "line_no", line.alias("line"))
+    lines = shipped.select(*_FILE, "line_no", _with_leading_marks(_MARK, _MARK * 2).alias("line"))
+    if files.mounted_path(shipped.sparkSession, path):
+        mounted_logs.write_logs(lines, path)
+        return
+    named = lines.withColumns({name: F.url_encode(name) for name in _FILE})
     ordered = named.repartitionByRange(*_FILE, "line_no").distinct().sortWithinPartitions(*_FILE, "line_no")
     ordered.drop("line_no").write.partitionBy(*_FILE).options(**_ARCHIVE_OPTIONS).text(path)
 
 
 def read_log_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read what ``write_log_archive`` wrote."""
+    read = mounted_logs.read_logs if mounted_logs.is_indexed(spark, path) else _read_listed_archive
+    return read(spark, path).withColumn("line", _with_leading_marks(f"{_MARK}{_MARK}?", _MARK))
+
+
+def _read_listed_archive(spark: SparkSession, path: str) -> DataFrame:
     with with_setting(spark, "spark.sql.sources.partitionColumnTypeInference.enabled", "false"):
         lines = _load(spark, _text_reader(spark), path)
     # An empty name is stored as null, and an empty archive has no folders to take the columns from.
     names = (F.url_decode(F.coalesce(name, F.lit(""))) if name in lines.columns else F.lit("") for name in _FILE)
-    blocks = _in_blocks(lines, *names, part=F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("int"))
-    return blocks.withColumn("line", _with_leading_marks(f"{_MARK}{_MARK}?", _MARK))
+    return _in_blocks(lines, *names, part=F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("int"))
 
 
 def _with_leading_marks(pattern: str, replacement: str) -> Column:

@@ -187,6 +187,30 @@ class TestLogFiles:
         read = logs.log_records(log_files.read_log_archive(spark, out)).where("ts IS NOT NULL")
         assert_same_rows(read.drop("line_no"), logs.log_entries(shipped, block_bits=1).drop("line_no"))
 
+    def test_an_archive_is_read_without_listing_its_logs(self, spark, out):
+        shipped = spark.range(300).selectExpr("string(id) AS folder", "'s' AS source", "id AS line_no", "'a' AS line")
+        log_files.write_log_archive(shipped, out)
+        (log,) = Path(out).glob("folder=7/source=s/*")
+        assert log.read_text() == "a\n"
+        log.write_text("b\n")
+        read = log_files.read_log_archive(spark, out)
+        assert not [name for name in read.inputFiles() if name.endswith(".txt")]
+        assert_same_rows(read.select("folder", "line"), [(str(n), "b" if n == 7 else "a") for n in range(300)])
+
+    @pytest.mark.parametrize("mounted", [(True, True), (True, False), (False, True), (False, False)])
+    def test_an_archive_is_the_same_on_any_file_system(self, spark, out, monkeypatch, mounted):
+        # The odd names and lines are made up for the test.
+        names, lines = ["", "..", "a/b c+%2F", "é*~=:"], ["\ufeffa", "", "b\r", "é", ""]
+        rows = [(name, name, n, line) for name in names for n, line in enumerate(lines)]
+        shipped = spark.createDataFrame(rows * 2, "folder string, source string, line_no bigint, line string")
+        on_writing, on_reading = (files.mounted_path if is_mounted else lambda *_: None for is_mounted in mounted)
+        monkeypatch.setattr(files, "mounted_path", on_writing)
+        with with_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
+            log_files.write_log_archive(shipped, out)
+        monkeypatch.setattr(files, "mounted_path", on_reading)
+        read = sorted(log_files.read_log_archive(spark, out).collect())
+        assert [(row.folder, row.source, row.line) for row in read] == [(*row[:2], row[3]) for row in rows]
+
     def test_the_folder_of_a_log_server_is_ingested(self, spark, dirty_fleet, tmp_path):
         root = tmp_path / "var log+"
         for (folder, source), lines in files_of(load_tables(dirty_fleet)).items():
