@@ -1,7 +1,7 @@
 """Session settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +55,22 @@ def with_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(key, before)
+
+
+@contextmanager
+def with_task_bytes(spark: SparkSession, most: int) -> Iterator[None]:
+    """Aim at tasks that read no more than so many compressed bytes of files or of a shuffle."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with ExitStack() as settings:
+        for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+            if as_bytes(spark.conf.get(key)) > most:
+                settings.enter_context(with_setting(spark, key, str(most)))
+        yield
+
+
+@contextmanager
+def with_shuffle_partitions(spark: SparkSession, least: int) -> Iterator[None]:
+    """Shuffle into at least so many partitions. Adaptive execution merges small ones, but seldom splits any."""
+    key = "spark.sql.shuffle.partitions"
+    with with_setting(spark, key, str(max(int(spark.conf.get(key)), least))):
+        yield

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 from fleetlens.functions.scalars import utc_date
 from fleetlens.operators.folds import Fold
 from fleetlens.operators.rows import where_in
+from fleetlens.session import with_shuffle_partitions, with_task_bytes
 from fleetlens.sources import files
 from fleetlens.sources.snapshots import Draft, SnapshotFolder, match_keys
 from fleetlens.sources.staging import output_folder, scratch_scope, stage
 from fleetlens.sources.tables import Fleet, scan_stream
 
 FILES_PER_BATCH = 1_000
+# Spark sizes tasks by compressed bytes, but sorts whole rows. Events repeat most of their text, so in memory they
+# are ten times as large or more.
+_TASK_BYTES = 8 << 20
+_PARTITIONS_PER_SPLIT = 2
 
 
 class Once(NamedTuple):
@@ -49,20 +54,29 @@ class StreamJob:
         return scan_stream(self.spark, self.fleet.input_folder, table, self.files_per_batch)
 
     def run(self, rows: DataFrame, handle: Callable[[DataFrame, Draft], None], once: Once | None = None) -> None:
-        """Call ``handle(batch, draft)`` for each micro-batch of all that has arrived; ``once`` drops repeats."""
+        """Call ``handle(batch, draft)`` for each micro-batch of all that has arrived; ``once`` drops repeats.
+
+        A larger batch gets more tasks, not larger ones.
+        """
 
         @scratch_scope(self.spark)
         def on_batch(batch: DataFrame, batch_id: int | str) -> None:
             label = f"{self.name} batch {batch_id}"
             if label == self.stored.last_label:
                 return
+            partitions = _PARTITIONS_PER_SPLIT * batch.rdd.getNumPartitions()
+            if once:
+                # Repeats are rare. Looking for them before the shuffle too would sort a whole file for no gain.
+                batch = batch.repartition(*once.keys).dropDuplicates(list(once.keys))
             # Staging reads the batch once, and moves it from the stream's own session to the main one.
-            batch = stage(batch.dropDuplicates(list(once.keys)) if once else batch, self.spark)
-            with self.stored.commit(label) as draft:
+            with with_shuffle_partitions(batch.sparkSession, partitions):
+                batch = stage(batch, self.spark)
+            with with_shuffle_partitions(self.spark, partitions), self.stored.commit(label) as draft:
                 handle(self._unseen(batch, once, draft) if once else batch, draft)
 
         writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", self.progress)
-        writer.trigger(availableNow=True).start().awaitTermination()
+        with with_task_bytes(self.spark, _TASK_BYTES):
+            writer.trigger(availableNow=True).start().awaitTermination()
         if not self.stored.version:
             on_batch(self.spark.createDataFrame([], rows.schema), "without input")
 

@@ -7,14 +7,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fleetlens.cli import jobs
 from fleetlens.plans.capacity import capacity_report
+from fleetlens.session import with_setting
 from fleetlens.sources import files, snapshots
 from fleetlens.sources.schemas import TABLES
 from fleetlens.sources.tables import Fleet
 from fleetlens.streaming.logs import log_error_rate_stream, log_follow_stream
 from fleetlens.streaming.reports import agent_report_ingest, changed_reports_stream, node_liveness_stream
+from fleetlens.streaming.runner import Once, StreamJob
 from fleetlens.streaming.tasks import node_status_stream, task_feedback_stream
 from tests.compare import assert_job_result, assert_same_rows, values_of
 from tests.dirty_fleet import START, write_fleet, write_table
@@ -132,6 +135,26 @@ def test_a_repeat_counts_once_however_late_it_comes(spark, tmp_path, out):
     assert not Path(out, "_progress/state").exists()
 
 
+def test_a_large_batch_gets_more_tasks_than_the_session_would_give_it(spark, tmp_path, out):
+    meta = F.concat(*(F.sha2(F.concat(F.lit(f"{n} "), "id"), 512) for n in range(8)))
+    reports = spark.range(40_000, numPartitions=8).select(F.col("id").alias("seq"), meta.alias("meta"))
+    reports.write.parquet(f"{tmp_path}/in/agent_reports.parquet")
+    job, largest = StreamJob(spark, "sizes", f"{tmp_path}/in", out, 8), []
+
+    def measure(batch, _draft):
+        for rows in (batch, batch.repartition("meta")):
+            sizes = values_of(rows.groupBy(F.spark_partition_id()).count(), "count")
+            assert sum(sizes) == 40_000
+            largest.append(max(sizes))
+
+    with with_setting(spark, "spark.sql.shuffle.partitions", "2"):
+        keys = ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")
+        before = [spark.conf.get(key) for key in keys]
+        job.run(job.source("agent_reports"), measure, Once(["seq"], "ts"))
+        assert [spark.conf.get(key) for key in keys] == before
+    assert max(largest) < 12_000
+
+
 def test_late_reports_take_their_place_among_the_changes(spark, tmp_path, out):
     inbox = small_inbox(tmp_path, "agent_reports")
 
