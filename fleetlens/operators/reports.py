@@ -126,6 +126,14 @@ def with_fingerprints(reports: DataFrame) -> DataFrame:
     return reports.select("seq", "mac", "ts", fingerprint.alias("fingerprint"), "ip", "status", "meta")
 
 
+def distinct_contents(reports: DataFrame, prints: DataFrame) -> DataFrame:
+    """The content behind each fingerprint in ``prints``, taken from ``reports``, which holds each report once."""
+    examples = prints.groupBy("fingerprint").agg(F.min("seq").alias("example"))
+    # Only the narrow side is held in memory. The hardware texts pass by without being sorted.
+    found = reports.join(examples.hint("shuffle_hash"), F.col("seq").eqNullSafe(F.col("example")))
+    return found.select("fingerprint", "ip", "status", "meta")
+
+
 def changed_reports(prints: DataFrame, last_changes: DataFrame | None = None) -> DataFrame:
     """The reports whose fingerprint differs from their machine's previous one, numbered per machine.
 

@@ -47,11 +47,9 @@ def changed_reports_stream(
     job = StreamJob(spark, "changed_reports_stream", data_dir, out_dir, files_per_batch)
 
     def compare(batch: DataFrame, draft: Draft) -> None:
-        batch = reports.with_fingerprints(batch)
-        draft.append("report_fingerprints", batch.select("seq", "mac", "ts", "fingerprint"))
-        contents = batch.select("fingerprint", "ip", "status", "meta").dropDuplicates(["fingerprint"])
-        draft.append_new("report_contents", contents, ["fingerprint"])
+        draft.append("report_fingerprints", reports.with_fingerprints(batch).select("seq", "mac", "ts", "fingerprint"))
         arrived = draft.written("report_fingerprints")
+        draft.append_new("report_contents", reports.distinct_contents(batch, arrived), ["fingerprint"])
         if (stored := job.stored.read("changed_reports")) is None:
             changes = reports.changed_reports(arrived)
         else:

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from fleetlens.cli import jobs
 from fleetlens.operators import logs, ordering, reports
 from fleetlens.session import with_setting
+from fleetlens.sources.snapshots import Draft
 from fleetlens.sources.tables import Fleet
+from tests.compare import assert_same_rows
+from tests.dirty_fleet import START, write_fleet
 
 
 def plan_of(rows) -> str:
@@ -82,3 +85,20 @@ def test_the_reports_of_a_hot_machine_are_split_in_the_join(spark, dirty_fleet,
         identified = reports.identify(sent, Fleet(spark, dirty_fleet).nodes)
         identified.collect()
     assert re.search(r"SortMergeJoin\(skew=true\) \[ip", plan_of(identified))
+
+
+def test_report_contents_are_stored_once_without_sorting_their_texts(spark, tmp_path, out, monkeypatch):
+    append_new, plans = Draft.append_new, []
+
+    def recording(draft, table, rows, keys):
+        plans.append(plan_of(rows))
+        append_new(draft, table, rows, keys)
+
+    monkeypatch.setattr(Draft, "append_new", recording)
+    sent = [(1, None, "a"), (2, "m", "a"), (3, "n", "a"), (4, "m", None), (None, "m", "b"), (5, "", "c")]
+    rows = [{"seq": seq, "ts": START, "mac": mac, "meta": meta} for seq, mac, meta in sent]
+    changes = jobs()["changed_reports_stream"](spark, write_fleet(tmp_path / "in", agent_reports=rows * 2), out)
+    contents = Fleet(spark, out).table("report_contents")
+    assert contents.count() == 3
+    assert_same_rows(changes.join(contents, "fingerprint").select("seq", "mac", "meta"), sent[1:-1])
+    assert plans and not re.search(r"\bSort", plans[0])
