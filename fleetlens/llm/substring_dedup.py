@@ -9,7 +9,9 @@ No suffix array can hold a corpus, so Spark first deals the windows out in such
 3. The segments of each home are searched through their Burrows-Wheeler transform.
 
 A passage that very many documents share gives its home too many segments for one task. Those are dealt out again
-with whole windows as anchors, which strips them of their differing surroundings and so makes them equal.
+in short segments, by anchors nearly as long as a window. Within the passage these are equal and travel once; only
+the few at its edges still differ by their surroundings. Where even those crowd a home, whole windows become the
+anchors. That makes them equal too, but takes a row for every byte, which is why it comes last.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -57,7 +59,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200, home_bytes
 
     def spans_by_document() -> DataFrame:
         pieces = docs.select(document_key().alias("key"), content.alias("content"))
-        deals = [_Deal(max(min_bytes // 3, 1), 8192), _Deal(min_bytes, 128)]
+        deals = [_Deal(max(min_bytes // 3, 1), 8192), _Deal(min_bytes - min_bytes // 8, 16), _Deal(min_bytes, 128)]
         spans = _repeated(pieces.where(F.length("content") >= min_bytes), min_bytes, deals, home_bytes)
         gathered = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
         return gathered.select("key", _merged(F.col("spans")).alias("removed_spans"))
