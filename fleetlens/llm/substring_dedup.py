@@ -7,6 +7,7 @@ No suffix array can hold a corpus, so Spark first deals the windows out in such
 2. Every other anchor gets a *home*: the block of text in which it first occurs. Neighbouring windows with the same
    home travel there as one *segment*, so a copied passage moves in one piece. Equal segments travel once.
 3. The segments of each home are searched through their Burrows-Wheeler transform.
+4. The spans of each distinct segment are merged, and go back as one row to each place where it occurs.
 
 A passage that very many documents share gives its home too many segments for one task. Those are dealt out again
 in short segments, by anchors nearly as long as a window. Within the passage these are equal and travel once; only
@@ -61,8 +62,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200, home_bytes
         pieces = docs.select(document_key().alias("key"), content.alias("content"))
         deals = [_Deal(max(min_bytes // 3, 1), 8192), _Deal(min_bytes - min_bytes // 8, 16), _Deal(min_bytes, 128)]
         spans = _repeated(pieces.where(F.length("content") >= min_bytes), min_bytes, deals, home_bytes)
-        gathered = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-        return gathered.select("key", _merged(F.col("spans")).alias("removed_spans"))
+        return _merged_by(spans, "key").withColumnRenamed("spans", "removed_spans")
 
     found = attach(docs, stage_outcome(docs.sparkSession, spans_by_document))
     spans = or_empty("removed_spans")
@@ -84,8 +84,9 @@ def _repeated(pieces: DataFrame, length: int, deals: Sequence[_Deal], home_bytes
             again = stage(distinct.join(crowded, "home", "left_semi").select(F.col("digest").alias("key"), "content"))
             found.append(_repeated(again, length, finer_deals, home_bytes).withColumnRenamed("key", "digest"))
             distinct = distinct.join(crowded, "home", "left_anti")
-    spans = stage(union_all([*found, _search_homes(distinct, length)]))
-    placed = segments.select("key", "offset", "digest").join(spans, "digest")
+    # Merging leaves a segment that has copies a single span, all of it, so copies and spans never multiply.
+    spans = stage(_merged_by(union_all([*found, _search_homes(distinct, length)]), "digest"))
+    placed = segments.select("key", "offset", "digest").join(spans, "digest").select("key", "offset", F.inline("spans"))
     return placed.select("key", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
 
 
@@ -179,6 +180,12 @@ def _merged(spans: Column) -> Column:
     return let(reaching, lambda spans: _fused(spans, lambda earlier, later: later["start"] <= earlier["end"]))
 
 
+def _merged_by(spans: DataFrame, owner: str) -> DataFrame:
+    """One row for each ``owner``, whose ``spans`` are the longest runs that its rows ``(start, end)`` cover."""
+    gathered = spans.groupBy(owner).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    return gathered.select(owner, _merged(F.col("spans")).alias("spans"))
+
+
 def _without(content: Column, spans: Column) -> Column:
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(content))
     gaps = let(content, lambda whole: F.zip_with(starts, ends, lambda start, end: whole.substr(start + 1, end - start)))
