@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from fleetlens.functions.arrays import or_empty, sorted_list
 from fleetlens.functions.scalars import BIG_INTEGER, is_true, non_empty, or_default, utc_hour
 from fleetlens.operators.folds import Fold
-from fleetlens.operators.rows import first_per_key, splittable, with_computed
-from fleetlens.sources.staging import stage
+from fleetlens.operators.rows import first_per_key, splittable, union_all, with_computed
+from fleetlens.sources.staging import stage, stage_apart
 
 FILE = ["folder", "source"]
 _BLOCK = [*FILE, "block"]
@@ -130,11 +130,15 @@ def log_records(lines: DataFrame, wanted: Column | None = None, formats: Sequenc
 
     ``wanted`` selects records by their header. It is tested before the shuffle, which then carries only the
     length of every other header.
+
+    Entries of a single line only need their offset, so they are stored apart from the lines that have to be put
+    together. The result reads staged tables, and can be used several times without parsing or grouping again.
     """
-    marked = stage(_mark_lines(with_headers(lines, formats), F.lit(True) if wanted is None else wanted))
+    marked = _mark_lines(with_headers(lines, formats), F.lit(True) if wanted is None else wanted)
+    marked = stage_apart(marked, "stands_alone")
     earlier = Window.partitionBy(*FILE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    later_blocks = (
-        marked.where("ends_block")
+    later_blocks = stage(
+        marked.where("ends_block AND NOT stands_alone")
         .select(
             *_BLOCK,
             F.sum("end").over(earlier).alias("block_offset"),
@@ -148,30 +152,42 @@ def log_records(lines: DataFrame, wanted: Column | None = None, formats: Sequenc
         .withColumn("header_no", F.coalesce("header_no", "open_header_no"))
         .withColumn("byte_offset", F.expr("coalesce(block_offset, 0) + end - width"))
     )
-    continuations = (
-        placed.where("level IS NULL AND header_no IS NOT NULL")
-        .groupBy(*FILE, F.col("header_no").alias("line_no"))
-        .agg(sorted_list(F.struct("byte_offset", "text"))["text"].alias("rest"))
+    # These all have a time. Once Spark knows that, a filter for the records without one skips their files.
+    known_time = F.coalesce("ts", F.timestamp_seconds(F.lit(0))).alias("ts")
+    single = placed.where("stands_alone").select(*FILE, "line_no", "byte_offset", known_time, "level", "text")
+    gathered = stage(_gather_lines(placed.where("NOT stands_alone")))
+    return union_all([single, gathered]).select(
+        *FILE,
+        "line_no",
+        "byte_offset",
+        "ts",
+        "level",
+        F.concat_ws("\n", "text", "rest").alias("text"),
+        (F.size(or_empty("rest")) + 1).alias("line_count"),
     )
+
+
+def _gather_lines(placed: DataFrame) -> DataFrame:
+    """The first line of each record, with the texts of the others as ``rest``. Without a folder it has no others."""
+    opens = F.expr("level IS NOT NULL OR (header_no IS NULL AND wanted)")
+    continues = F.expr("level IS NULL AND header_no IS NOT NULL AND folder IS NOT NULL")
     return (
-        placed.where("level IS NOT NULL OR (header_no IS NULL AND wanted)")
-        .join(continuations, [*FILE, "line_no"], "left")
-        .select(
-            *FILE,
-            "line_no",
-            "byte_offset",
-            "ts",
-            "level",
-            F.concat_ws("\n", "text", "rest").alias("text"),
-            (F.size(or_empty("rest")) + 1).alias("line_count"),
+        placed.where(opens | continues)
+        .groupBy(*FILE, F.coalesce("header_no", "line_no").alias("line_no"))
+        .agg(
+            F.max(F.when(opens, F.struct("byte_offset", "ts", "level", "text"))).alias("opening"),
+            sorted_list(F.when(continues, F.struct("byte_offset", "text")))["text"].alias("rest"),
         )
+        .where("opening IS NOT NULL")
+        .select(*FILE, "line_no", "opening.*", "rest")
     )
 
 
 def _mark_lines(parsed: DataFrame, wanted: Column) -> DataFrame:
     """Give each line its header and its ``end`` offset within its block.
 
-    Only lines that may be part of a wanted record keep their text and remain, and the last of each block.
+    Only lines that may be part of a wanted record keep their text and remain, and the last of each block. An entry
+    ``stands_alone`` if the next line of its block is a header too.
     """
     in_order = Window.partitionBy(*_BLOCK).orderBy("line_no")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -184,6 +200,7 @@ def _mark_lines(parsed: DataFrame, wanted: Column) -> DataFrame:
         .withColumns(
             {
                 "ends_block": F.isnull("next_no"),
+                "stands_alone": F.isnotnull("ts") & F.isnotnull(F.lead("level").over(in_order)),
                 "end": F.sum("width").over(so_far),
                 "header_no": F.max(F.expr("if(level IS NULL, NULL, line_no)")).over(so_far),
                 "wanted_no": F.max(F.expr("if(level IS NOT NULL AND wanted, line_no, NULL)")).over(so_far),

@@ -58,7 +58,7 @@ def log_ingest(
             changed = _changed_files(fleet, draft, listed)
             (oldest,) = listed.join(changed, FILE).select(F.min(F.unix_micros("modified"))).first()
             lines = read_syslog_tree(spark, syslog_dir, oldest or 0).join(changed, FILE, "left_semi")
-        records, files = stage(logs.log_records(lines)), changed.select(*FILE)
+        records, files = logs.log_records(lines), changed.select(*FILE)
         entries = records.where("ts IS NOT NULL").join(changed, FILE).withColumn("date", utc_date("ts"))
         columns = (*FILE, "byte_offset", "node_id", "ts", "level", "text", "line_count", "date")
         draft.replace_groups("log_entries", entries.select(*columns), files, partition_by=["date", "source"])

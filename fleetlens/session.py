@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # What the jobs rely on. They apply these to any session that they are given.
 REQUIRED_SETTINGS = {
@@ -57,6 +57,15 @@ def with_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def with_own_setting(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The same rows in a copy of their session with one setting changed, which work running beside them never sees."""
+    spark = rows.sparkSession
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set(key, value)
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(copy._jsparkSession, rows._jdf.logicalPlan()), copy)
+
+
 @contextmanager
 def with_task_bytes(spark: SparkSession, most: int) -> Iterator[None]:
     """Aim at tasks that read no more than so many compressed bytes of files or of a shuffle."""

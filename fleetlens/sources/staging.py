@@ -11,11 +11,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.session import with_setting
+from fleetlens.session import with_own_setting, with_setting
 from fleetlens.sources.files import NO_CHECKSUM_FILES, TemporaryFolder
 
 # Parquet pages have checksums of their own, and a staged table is read only after its write has returned.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False, **NO_CHECKSUM_FILES}
+# Two open files together buffer no more than one does with Parquet's default of 128 MB.
+_TWO_FILE_OPTIONS = {"parquet.block.size": 64 << 20, **NO_CHECKSUM_FILES}
 _scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scoped_scratch", default=None)
 
 
@@ -67,6 +69,17 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_apart(rows: DataFrame, flag: str) -> DataFrame:
+    """Stage ``rows`` partitioned by a boolean column, so that a filter on it reads only the rows that it keeps."""
+    spark = rows.sparkSession
+    scratch = _scoped_scratch.get() or _application_scratch(spark, shared_folder(spark))
+    path = f"{scratch.path}/{uuid.uuid4().hex}"
+    # Spark sorts a task's rows by the flag once it has this many files open, which two never reach.
+    unsorted = with_own_setting(rows, "spark.sql.maxConcurrentOutputFileWriters", "3")
+    unsorted.write.options(**_TWO_FILE_OPTIONS).partitionBy(flag).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def stage_outcome(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
     """Stage what ``work`` returns, and free the disk space of the steps that led there.
 

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from fleetlens.operators.logs import LogFormat, log_entries
+from fleetlens.operators.logs import LogFormat, log_entries, log_records
 from fleetlens.plans import (
     addressing,
     capacity,
@@ -224,6 +224,29 @@ def test_a_log_format_of_ones_own(spark, multiline, text):
     assert_same_rows(entries, [(0, "INFO", text), (39, "ERROR", "two")])
 
 
+def test_records_across_blocks_with_null_repeated_and_empty_lines(spark):
+    # The impossible date is made up for the test.
+    dated, undated = "2024-03-05T00:00:00 info: ", "2024-13-05T00:00:00 info: "
+    lines = ["junk", dated + "a", dated + "b", "c", None, "", "d", "e", "f", undated + "g", "h", dated]
+    numbered = [(n // 4, n, line) for n, line in enumerate(lines)] + [(None, None, dated + "unnumbered")]
+    rows = [(*file, *line) for file in [("f", "s"), (None, "s"), ("f", None)] for line in numbered]
+    given = spark.createDataFrame(rows * 2, "folder string, source string, block int, line_no bigint, line string")
+    records = log_records(given).selectExpr("folder", "byte_offset", "ts IS NOT NULL", "text", "line_count")
+    assert_same_rows(
+        records.where("folder = 'f'").drop("folder"),
+        [
+            (0, False, "junk", 1),
+            (5, True, "a", 1),
+            (33, True, "b\nc\nd\ne\nf", 5),
+            (70, False, undated + "g\nh", 2),
+            (100, True, "", 1),
+        ],
+    )
+    without_folder = records.where("folder IS NULL").select("text", "line_count")
+    assert_same_rows(without_folder, [(text, 1) for text in ("junk", "a", "b", "d", "e", "f", undated + "g", "")])
+    assert log_records(given.limit(0)).isEmpty()
+
+
 def test_conditions_can_be_given_as_sql(spark, tmp_path):
     folder = write_fleet(tmp_path, clusters=[CLUSTER | {"editable_attrs": '{"a": {"b": 3}}'}])
     rules = {

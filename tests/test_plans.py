@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetlens.cli import jobs
 from fleetlens.operators import logs, ordering, reports
 from fleetlens.session import with_setting
 from fleetlens.sources.snapshots import Draft
+from fleetlens.sources.staging import stage_apart
 from fleetlens.sources.tables import Fleet
 from tests.compare import assert_same_rows
 from tests.dirty_fleet import START, write_fleet
@@ -24,6 +26,22 @@ def no_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def scanned(monkeypatch) -> list[int]:
+    """The number of rows that each scan reads, for all tables that are written or staged during the test."""
+    write, counts = DataFrameWriter.parquet, []
+
+    def counting(writer, path):
+        scans = writer._df._jdf.queryExecution().sparkPlan().collectLeaves()
+        for scan in map(scans.apply, range(scans.size())):
+            (scan.executeColumnar() if scan.supportsColumnar() else scan.execute()).count()
+            counts.append(scan.metrics().apply("numOutputRows").value())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return counts
+
+
 @pytest.fixture(autouse=True)
 def whole_scan_details(spark):
     with with_setting(spark, "spark.sql.maxMetadataStringLength", "2000"):
@@ -70,6 +88,34 @@ def test_the_tail_of_a_log_is_cut_before_the_shuffle(spark, dirty_fleet):
     assert re.search("WindowGroupLimit .* Partial", plan_of(logs.tail_lines(Fleet(spark, dirty_fleet).log_lines, 100)))
 
 
+def test_rows_are_staged_apart_without_changing_the_session_for_other_writes(spark, monkeypatch):
+    key, write, settings = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def recording(writer, path):
+        settings.append((writer._df.sparkSession.conf.get(key), spark.conf.get(key)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    even = stage_apart(spark.range(6, numPartitions=1).selectExpr("id", "id % 2 = 0 AS even"), "even").where("even")
+    assert_same_rows(even, [(0, True), (2, True), (4, True)])
+    assert re.search(r"PartitionFilters: \[[^]]*even", plan_of(even))
+    assert settings == [("3", "0")]
+
+
+def log_of(folder: str, numbers: range) -> list[dict]:
+    """Made-up lines, of which every hundredth is no header."""
+    lines = {n: f"2024-03-05T00:00:00 info: {n}" if n % 100 else "trace" for n in numbers}
+    return [{"folder": folder, "source": "s", "line_no": n, "line": line} for n, line in lines.items()]
+
+
+def test_an_ingest_reads_the_parsed_lines_about_once(spark, tmp_path, out, scanned):
+    entries = jobs()["log_ingest"](spark, write_fleet(tmp_path / "in", log_lines=log_of("f", range(2_000))), out)
+    assert_same_rows(entries.groupBy("line_count").count(), [(1, 1_961), (2, 19)])
+    assert_same_rows(Fleet(spark, out).table("dropped_log_lines"), [("f", "s", 0, 0, "trace")])
+    # The shipped lines are read for their revisions and for the archive, and the parsed ones for the entries.
+    assert sum(scanned) < 3.2 * 2_000
+
+
 def test_a_hot_key_is_numbered_by_several_tasks(spark, many_partitions):
     numbered = ordering.number_rows(spark.range(8_000).withColumn("key", F.lit(1)), ["key"], ["id"], "row")
     sizes = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("row") > 0).alias("rows"))
