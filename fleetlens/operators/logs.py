log_follow_stream: stage where each tail starts, not the whole batch

Symptom: Following 3.0 million log lines read 14.7 million rows and shuffled 339 MB.
Evidence: The batch was copied unchanged and the copy scanned twice. All its lines were then shuffled (155 MB) and sorted to meet 6,028 tail starts. A later batch also scanned the stored tails three times.
Fix: The two passes read the arrived files, with no copy. The tail starts and the stored lines of touched logs are staged instead, so each is computed once and Spark picks the join by its true size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1606 -> 1296 s, shuffle 5.44 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 2.65 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 235 -> 202 MB; at 6 GB of input CPU 8212 -> 5823 s, shuffle 35.25 -> 12.73 GB, spill 0.00 -> 0.00 GB, read 25.29 -> 15.89 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 604 -> 168 MB; with hot keys, at 1 GB of input CPU 1689 -> 1346 s, shuffle 5.44 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 2.65 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 202 MB.

@@ -280,16 +280,18 @@ def hourly_counts(headers: DataFrame, nodes: DataFrame) -> DataFrame:
     return with_folder_node(per_file, nodes).drop("folder", "node_id")
 
 
-def tail_lines(shipped: DataFrame, entries: int) -> DataFrame:
+def tail_lines(shipped: DataFrame, entries: int, stage_starts: bool = False) -> DataFrame:
     """The lines that can still be part of a file's last so many entries, whatever arrives later.
 
-    Those are the lines from its n-th last valid header on, or all of them if it has fewer entries.
+    Those are the lines from its n-th last valid header on, or all of them if it has fewer entries. ``stage_starts``
+    finds those headers first. Spark then knows how many there are, and does not shuffle the lines to meet a few.
     """
     # Spark applies the limit on the rank before the shuffle too, so a large file is never sorted in one task.
     from_end = F.dense_rank().over(Window.partitionBy(*FILE).orderBy(F.desc("line_no")))
     headers = with_headers(shipped).where("ts IS NOT NULL").select(*FILE, "line_no", from_end.alias("from_end"))
     starts = headers.where(F.col("from_end") == entries).select(*FILE, F.col("line_no").alias("first_needed"))
-    marked = shipped.join(splittable(starts.distinct(), *FILE), FILE, "left")
+    starts = stage(starts.distinct()) if stage_starts else starts.distinct()
+    marked = shipped.join(splittable(starts, *FILE), FILE, "left")
     return marked.where("first_needed IS NULL OR line_no >= first_needed").select(shipped.columns)
 
 

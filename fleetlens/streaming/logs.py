@@ -42,13 +42,14 @@ def log_follow_stream(
     def follow(arrived: DataFrame, draft: Draft) -> None:
         kept = job.stored.read("tail_lines")
         if kept is None or job.stored.is_fragmented("tail_lines"):
-            draft.replace("tail_lines", logs.tail_lines(arrived if kept is None else arrived.union(kept), entries))
+            lines = arrived if kept is None else arrived.union(kept)
+            draft.replace("tail_lines", logs.tail_lines(lines, entries, stage_starts=True))
             tails = draft.read("tail_lines")
         else:
-            touched = logs.of_files(kept, arrived)
-            tails = stage(logs.tail_lines(arrived.union(touched), entries))
+            touched = stage(logs.of_files(kept, arrived))
+            tails = stage(logs.tail_lines(arrived.union(touched), entries, stage_starts=True))
             draft.append("tail_lines", tails.join(touched, _LINE, "left_anti"))
         draft.upsert("newest_log_entries", logs.newest_entries(tails), [*FILE, "entry_no"])
 
-    job.run(job.source("log_lines").select(*_LINE, "line"), follow)
+    job.run(job.source("log_lines").select(*_LINE, "line"), follow, staged=False)
     return job.stored.read("newest_log_entries")

@@ -53,10 +53,13 @@ class StreamJob:
     def source(self, table: str) -> DataFrame:
         return scan_stream(self.spark, self.fleet.input_folder, table, self.files_per_batch)
 
-    def run(self, rows: DataFrame, handle: Callable[[DataFrame, Draft], None], once: Once | None = None) -> None:
+    def run(
+        self, rows: DataFrame, handle: Callable[[DataFrame, Draft], None], once: Once | None = None, staged: bool = True
+    ) -> None:
         """Call ``handle(batch, draft)`` for each micro-batch of all that has arrived; ``once`` drops repeats.
 
-        A larger batch gets more tasks, not larger ones.
+        A larger batch gets more tasks, not larger ones. One that is just columns of the arrived files need not be
+        ``staged``, since a copy would be no cheaper to read.
         """
 
         @scratch_scope(self.spark)
@@ -68,11 +71,12 @@ class StreamJob:
             if once:
                 # Repeats are rare. Looking for them before the shuffle too would sort a whole file for no gain.
                 batch = batch.repartition(*once.keys).dropDuplicates(list(once.keys))
-            # Staging reads the batch once, and moves it from the stream's own session to the main one.
             with with_shuffle_partitions(batch.sparkSession, partitions):
-                batch = stage(batch, self.spark)
-            with with_shuffle_partitions(self.spark, partitions), self.stored.commit(label) as draft:
-                handle(self._unseen(batch, once, draft) if once else batch, draft)
+                if staged:
+                    # Staging reads the batch once, and moves it from the stream's own session to the main one.
+                    batch = stage(batch, self.spark)
+                with with_shuffle_partitions(self.spark, partitions), self.stored.commit(label) as draft:
+                    handle(self._unseen(batch, once, draft) if once else batch, draft)
 
         writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", self.progress)
         with with_task_bytes(self.spark, _TASK_BYTES):

@@ -13,7 +13,7 @@ from fleetlens.sources.snapshots import Draft
 from fleetlens.sources.staging import stage_apart
 from fleetlens.sources.tables import Fleet
 from tests.compare import assert_same_rows
-from tests.dirty_fleet import START, write_fleet
+from tests.dirty_fleet import START, write_fleet, write_table
 
 
 def plan_of(rows) -> str:
@@ -116,6 +116,21 @@ def test_an_ingest_reads_the_parsed_lines_about_once(spark, tmp_path, out, scann
     assert sum(scanned) < 3.2 * 2_000
 
 
+def test_following_reads_a_batch_twice_and_the_tails_of_quiet_logs_once(spark, tmp_path, out, scanned):
+    def follow(name: str, lines: list[dict]):
+        scanned.clear()
+        write_table(tmp_path / "in", "log_lines", lines, name)
+        return jobs()["log_follow_stream"](spark, str(tmp_path / "in"), out, entries=2)
+
+    newest = follow("1.parquet", log_of("busy", range(5_000)) + log_of("quiet", range(0, 20_000, 100)))
+    assert_same_rows(newest.select("entry_no", "text"), [(1, "4999"), (2, "4998")])
+    assert len([rows for rows in scanned if rows >= 5_000]) == 2
+
+    newest = follow("2.parquet", log_of("busy", range(5_000, 5_002)))
+    assert_same_rows(newest.select("entry_no", "text"), [(1, "5001"), (2, "4999\ntrace")])
+    assert len([rows for rows in scanned if rows >= 200]) == 1
+
+
 def test_a_hot_key_is_numbered_by_several_tasks(spark, many_partitions):
     numbered = ordering.number_rows(spark.range(8_000).withColumn("key", F.lit(1)), ["key"], ["id"], "row")
     sizes = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("row") > 0).alias("rows"))

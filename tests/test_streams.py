@@ -179,6 +179,18 @@ def test_a_late_header_splits_the_entry_it_falls_into(spark, tmp_path, out):
     assert_same_rows(newest({3: header + "c"}), [(2, "b"), (1, "c\ntrace")])
 
 
+def test_following_null_repeated_and_empty_lines(spark, tmp_path, out):
+    header = "2024-03-05T00:00:00 info: "
+    lines = {None: header + "x", 1: header + "a", 2: header + "b", 3: None, 4: "", 5: "more", 6: header + "c"}
+    logs = [{"folder": "f", "source": "s"}, {"source": "s"}, {"folder": "f"}]
+    rows = [log | {"line_no": number, "line": line} for log in logs for number, line in lines.items()]
+    newest = log_follow_stream(spark, small_inbox(tmp_path, "log_lines").deliver(rows * 2), out, entries=2)
+    assert_same_rows(
+        newest.select("folder", "entry_no", "text"),
+        [("f", 1, "c"), ("f", 2, "b\nmore"), (None, 1, "c"), (None, 2, "b"), (None, 3, "a")],
+    )
+
+
 def test_ingest_sorts_reports_and_updates_the_node_table(spark, tmp_path, out):
     admin = {"id": 1, "name": "admin", "cidr": "10.0.0.0/24"}
     inbox = small_inbox(tmp_path, "agent_reports", nodes=[NODE], networks=[admin])
