agent_report_ingest: check each report once

Symptom: Ingesting 586,265 reports read 4.0 million rows and shuffled 659 MB.
Evidence: Rejected reports, unmatched reports and node updates each scanned the whole batch, hashed its hardware texts and shuffled 126 MB to run the same checks.
Fix: The checks run once and are staged, keeping every report that may be set aside and each sender's last writes. The three outputs read only the part of that table they need.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1256 -> 1325 s, shuffle 7.22 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.86 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 289 -> 289 MB; at 6 GB of input CPU 6301 -> 4729 s, shuffle 50.49 -> 34.88 GB, spill 0.00 -> 0.00 GB, read 27.82 -> 17.82 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 323 -> 345 MB; with hot keys, at 1 GB of input CPU 1775 -> 1368 s, shuffle 7.21 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 2.85 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 289 -> 289 MB.

@@ -175,6 +175,25 @@ def is_applicable() -> Column:
     return ~F.arrays_overlap("reasons", F.lit(["bad_meta", "bad_status"]))
 
 
+def needed_reports(checked: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The checked reports, given once each, that may have to be set aside or may hold a last write to their node.
+
+    Only a ``doubtful`` report can be set aside: one that is not applicable, or whose MAC no node has. All of these
+    remain. Of a sender's others with the same status and the same lists filled, the last overwrites all the rest.
+    """
+    macs = splittable(nodes.selectExpr("mac AS node_mac").distinct(), "node_mac")
+    flagged = checked.join(macs, F.expr("lower(mac) = node_mac"), "left").select(
+        *checked.columns, (~is_applicable() | F.isnull("node_mac")).alias("doubtful")
+    )
+    traits = {
+        "has_disks": F.col("disk_count") > 0,
+        "has_nics": F.col("nic_count") > 0,
+        "doubtful_seq": F.when(F.col("doubtful"), F.col("seq")),
+    }
+    alike = ["mac", "ip", "status", "doubtful", *traits]
+    return latest_per_key(flagged.withColumns(traits), alike, ["ts", "seq"]).select(flagged.columns)
+
+
 def report_writes(checked: DataFrame, nodes: DataFrame, networks: DataFrame) -> DataFrame:
     """What checked reports write to their nodes, as input for ``REPORT_FOLD``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import liveness, reports
 from fleetlens.operators.rows import union_all, where_in
 from fleetlens.sources.snapshots import Draft
-from fleetlens.sources.staging import stage
+from fleetlens.sources.staging import stage, stage_apart
 from fleetlens.streaming.runner import FILES_PER_BATCH, Once, StreamJob
 
 
@@ -22,9 +22,10 @@ def agent_report_ingest(
     arriving = job.source("agent_reports").drop("facts")
 
     def apply(arrived: DataFrame, draft: Draft) -> None:
-        checked = reports.check_reports(arrived)
-        applicable = checked.where(reports.is_applicable()).select(arriving.columns)
-        draft.append("rejected_reports", checked.where(~reports.is_applicable()).select(*arriving.columns, "reasons"))
+        checked = stage_apart(reports.needed_reports(reports.check_reports(arrived), job.fleet.nodes), "doubtful")
+        doubtful = checked.where("doubtful")
+        applicable = doubtful.where(reports.is_applicable()).select(arriving.columns)
+        draft.append("rejected_reports", doubtful.where(~reports.is_applicable()).select(*arriving.columns, "reasons"))
         draft.append("unmatched_reports", reports.from_unknown_machines(applicable, job.fleet.nodes))
         writes = reports.report_writes(checked, job.fleet.nodes, job.fleet.networks)
         folded = job.fold(draft, "report_writes", reports.REPORT_FOLD, writes)

@@ -131,6 +131,14 @@ def test_following_reads_a_batch_twice_and_the_tails_of_quiet_logs_once(spark, t
     assert len([rows for rows in scanned if rows >= 200]) == 1
 
 
+def test_ingested_reports_are_checked_once(spark, tmp_path, out, scanned):
+    sent = [{"seq": seq, "ts": START, "mac": "m" if seq else "stranger", "meta": "{}"} for seq in range(1_000)]
+    folder = write_fleet(tmp_path / "in", agent_reports=sent, nodes=[{"id": 1, "mac": "m"}])
+    assert_same_rows(jobs()["agent_report_ingest"](spark, folder, out).select("node_id", "last_seen"), [(1, START)])
+    # One scan each drops the repeats, notes the keys, finds the distinct texts and checks the reports.
+    assert len([rows for rows in scanned if rows > 100]) == 4
+
+
 def test_a_hot_key_is_numbered_by_several_tasks(spark, many_partitions):
     numbered = ordering.number_rows(spark.range(8_000).withColumn("key", F.lit(1)), ["key"], ["id"], "row")
     sizes = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("row") > 0).alias("rows"))

@@ -208,6 +208,39 @@ def test_ingest_sorts_reports_and_updates_the_node_table(spark, tmp_path, out):
     assert_same_rows(written.nodes.select("last_seen", "meta.disks"), [(after(1), [("sda", None, 7)])])
 
 
+def test_ingest_keeps_the_last_write_of_each_field_and_all_that_it_sets_aside(spark, tmp_path, out):
+    admin = {"id": 1, "name": "admin", "cidr": "10.0.0.0/24"}
+    nodes = [NODE, NODE | {"id": 2, "ip": None}, NODE | {"id": 3, "mac": None, "ip": "10.0.0.7"}]
+    inbox = small_inbox(tmp_path, "agent_reports", nodes=nodes, networks=[admin])
+    sender = {"mac": NODE["mac"], "ip": NODE["ip"]}
+    # The cut-off JSON and the unknown status are made up for the test.
+    contents = [
+        sender | {"meta": '{"disks": [{"size": 5}]}'},
+        sender | {"meta": '{"disks": [{"size": 7}]}', "ts": after(0)},
+        sender | {"meta": '{"disks": [{"size": 9}]}', "ts": None},
+        sender | {"meta": '{"interfaces": [{}, {}]}'},
+        sender | {"status": "error"},
+        sender | {"status": "discover"},
+        sender | {"meta": '{"disks": [], "interfaces": []}'},
+        sender,
+        *[sender | {"meta": "{"}, sender | {"status": "odd"}, {"mac": "stranger"}, {}] * 2,
+        {"seq": None},
+        {"ip": "10.0.0.7", "status": "discover"},
+    ]
+    reports = [{"seq": seq, "ts": after(seq)} | content for seq, content in enumerate(contents)]
+    assert_same_rows(
+        agent_report_ingest(spark, inbox.deliver(reports * 2), out),
+        [
+            (1, "error", NODE["ip"], after(7), 7, 2, True),
+            (2, "ready", None, START, 0, 0, False),
+            (3, "discover", "10.0.0.7", after(17), 0, 0, False),
+        ],
+    )
+    written = Fleet(spark, out)
+    assert values_of(written.table("rejected_reports"), "seq") == [8, 9, 12, 13]
+    assert_same_rows(written.table("unmatched_reports").select("seq"), [(10,), (11,), (14,), (15,), (None,)])
+
+
 @pytest.mark.parametrize(
     ("job", "node_id", "unknown"),
     [(node_status_stream, 9, "unknown_node"), (task_feedback_stream, None, "unknown_task")],
